@@ -12,7 +12,8 @@ from tillscope.schema import DELIVERY_SCHEMA, EXPORT_SCHEMA, TRANSACTION_SCHEMA
 
 NAN, INFINITY = float("nan"), float("inf")
 TEXTS = [
-    *(None, "", " ", "mug", "Mug", "mug ", "#1", "007", "null", "a,b", 'say "hi"', '"', "\\", 'a\\"'),
+    *(None, "", " ", "mug", "Mug", "mug ", "#1", "007", "null", "a,b"),
+    *('say "hi"', '"', "\\", 'a\\"'),
     *("two\nlines", "cr\rlf\r\n", "caf\N{LATIN SMALL LETTER E WITH ACUTE}"),
     *("cafe\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{TEAPOT}"),
 ]
@@ -60,7 +61,8 @@ def _deliveries(rng, history):
             if rng.random() < 0.25:
                 fresh[rng.choice([0, 3, 4, 5, 6])] = None
             resent = rng.choice(rows)[2:] if rows else fresh
-            rows.append([upload, received, *rng.choice([fresh, fresh, resent, rng.choice(history)])])
+            known = rng.choice(history)
+            rows.append([upload, received, *rng.choice([fresh, fresh, resent, known])])
     return rows + rng.choices(rows, k=10)
 
 
@@ -135,7 +137,8 @@ def write_awkward_tables(folder, seed=1):
     history += rng.choices(history[:40], k=80)
     files = [[n, f"shop/{n}.csv", _moment(rng), _export(rng)] for n in range(400)]
     write_table(folder, "invoice_lines", history, to_arrow_schema(TRANSACTION_SCHEMA))
-    write_table(folder, "line_deliveries", _deliveries(rng, history), to_arrow_schema(DELIVERY_SCHEMA))
+    feed = _deliveries(rng, history)
+    write_table(folder, "line_deliveries", feed, to_arrow_schema(DELIVERY_SCHEMA))
     write_table(folder, "export_files", files, to_arrow_schema(EXPORT_SCHEMA))
     manifest = _manifest(rng, files)
     write("export_manifest", manifest, file_id=whole, declared_bytes=whole, declared_sha256=text)

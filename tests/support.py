@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 
+from tillscope.plans.customers_sql import SEGMENT_CUSTOMERS
 from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_SCHEMA
 from tillscope.sources.tables import constant_table
 
@@ -87,3 +88,20 @@ def assert_matches_sql(table, data_dir, sql):
         zip(expected.schema.names, expected.schema.types)
     )
     assert_rows(table, zip(*expected.to_pydict().values()))
+
+
+def segmented_of(spark, *rows):
+    """A segmented table from (segment, recency_days, frequency, monetary) rows."""
+    numbered = [(n, *row[:3], Decimal(str(row[3]))) for n, row in enumerate(rows)]
+    schema = "customer_id long, segment string, recency_days long, frequency long"
+    return constant_table(spark, numbered, f"{schema}, monetary decimal(38,4)")
+
+
+def expected_customers(data_dir):
+    """The segmented customers according to the SQL, as dicts."""
+    return run_sql(data_dir, SEGMENT_CUSTOMERS).to_pylist()
+
+
+def column(rows, name, **where):
+    """One column of dicts or rows, from those that have the given values."""
+    return [row[name] for row in rows if all(row[key] == value for key, value in where.items())]

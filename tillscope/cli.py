@@ -62,7 +62,8 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
     verdict = verdicts.where("dataset = 'working'").first()
     if not verdict.verified:
-        failed = [name for name in verdicts.columns if name.endswith("_valid") and not verdict[name]]
+        checks = [name for name in verdicts.columns if name.endswith("_valid")]
+        failed = [name for name in checks if not verdict[name]]
         raise InvalidDataError(f"The working set fails on {', '.join(failed)}")
     print(verdict.decision)
 

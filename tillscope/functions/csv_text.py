@@ -13,7 +13,8 @@ _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote opens only at the start of a field. One that never closes runs to the end of the text.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN_TEXT}'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN_TEXT}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _OPEN_RECORD = rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 _INTEGER = r"\A-?[0-9]++\z"
@@ -46,16 +47,11 @@ def _unquoted(field: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record, unquoted and untrimmed."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """The fields of one record, unquoted and untrimmed. An empty field is null."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(plain)
-
-
-def field_at(fields: Column, index: Column) -> Column:
-    """The field at a position counted from 0; null if it is empty or the record is too short."""
-    field = F.get(fields, index)
-    return F.when(field != "", field)
+    fields = F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
+    return F.transform(fields, lambda field: F.when(F.octet_length(field) > 0, field))
 
 
 def as_integer(field: Column) -> Column:

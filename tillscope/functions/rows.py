@@ -19,6 +19,11 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def each_index(start: Column, stop: Column) -> Column:
+    """Generate one output row per whole number from `start` up to but excluding `stop`."""
+    return F.explode(F.when(start < stop, F.sequence(start, stop - 1)))
+
+
 def evaluated_once(**columns: Column) -> Column:
     """Add the named columns through a generator of one row.
 

@@ -110,4 +110,5 @@ def exact_rank_sum_p_value(lower_u: Column, size_a: Column, size_b: Column) -> C
             u //= 2
         return min(1.0, 2 * top[0] / math.comb(a + b, min(a, b)))
 
-    return _as_p_value(F.udf(p_value, "double")(lower_u.cast("long"), size_a, size_b))
+    in_python = F.udf(p_value, "double", useArrow=True)
+    return _as_p_value(in_python(lower_u.cast("long"), size_a, size_b))

@@ -10,6 +10,7 @@ from tillscope.functions.money import MONEY, line_revenue
 from tillscope.incremental.batch_table import NO_BATCH, BatchTable
 from tillscope.incremental.ledger import Ledger, in_months_of
 from tillscope.operators.joins import absent_from
+from tillscope.operators.stacking import sums_of, union_all
 from tillscope.sources.scratch import materialize
 
 _MEASURES = (
@@ -63,11 +64,10 @@ class RunningTotals(BatchTable):
                 earlier = in_months_of(earlier, added)
             invoice = [*self.key, "invoice_no"]
             new_invoices = absent_from(gains.select(*invoice), self._keyed(earlier), invoice)
-            parts = gains.unionByName(
-                new_invoices.withColumn("invoices", F.lit(1)), allowMissingColumns=True
-            ).unionByName(self.read(among=gains), allowMissingColumns=True)
+            counted = new_invoices.withColumn("invoices", F.lit(1))
+            parts = union_all(self.read(among=gains), gains, counted)
 
-        sums = [F.sum(n).alias(n) for n in ("line_count", "added_lines", "invoices", "revenue")]
+        sums = sums_of("line_count", "added_lines", "invoices", "revenue")
         last_purchase = F.max("last_purchase").alias("last_purchase")
         self.append(latest, parts.groupBy(*self.key).agg(*sums, last_purchase))
 

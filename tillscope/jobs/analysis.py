@@ -13,6 +13,7 @@ from tillscope.errors import require_rows
 from tillscope.functions.dates import Moment, moment_literal
 from tillscope.jobs.cleaning import WORKING_SET, CleaningRecord, clean
 from tillscope.operators import charts, comparisons, exploration, profiles, rfm, scoring, segments
+from tillscope.operators.sales import invoice_sales, line_sales
 from tillscope.operators.study import SegmentStudy, study_segments
 from tillscope.reporting.facts import gather_facts
 from tillscope.reporting.findings import findings_table
@@ -33,21 +34,21 @@ def _read(spark: SparkSession, working: LineFiles) -> DataFrame:
     return lines
 
 
-def _segment_and_rank(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    segmented = segments.segment_customers(lines)
+def _segment_and_rank(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    segmented = segments.segment_sales(sales)
     return segmented, materialize(segments.rank_by_segment(segmented))
 
 
-def _publish_exploration(lines: DataFrame, folder: str) -> Tables:
-    summaries = (
-        exploration.dataset_summary,
-        exploration.revenue_by_country,
-        exploration.numeric_distribution,
-        exploration.transaction_correlations,
-        exploration.monthly_trends,
+def _publish_exploration(lines: DataFrame, invoices: DataFrame, folder: str) -> Tables:
+    return publish(
+        lines.sparkSession,
+        folder,
+        dataset_summary=lambda: exploration.dataset_summary(invoices),
+        revenue_by_country=lambda: exploration.revenue_by_country(invoices),
+        monthly_trends=lambda: exploration.monthly_trends(invoices),
+        numeric_distribution=lambda: exploration.numeric_distribution(lines),
+        transaction_correlations=lambda: exploration.transaction_correlations(lines),
     )
-    tables = {summary.__name__: partial(summary, lines) for summary in summaries}
-    return publish(lines.sparkSession, folder, **tables)
 
 
 def _publish_statistics(study: SegmentStudy, folder: str) -> Tables:
@@ -73,19 +74,24 @@ def _publish_charts(segmented: DataFrame, ranks: DataFrame, folder: str) -> Tabl
 
 def _publish_report(study: SegmentStudy, folder: str) -> Tables:
     spark = study.figures.sparkSession
-    facts = gather_facts(study)
-    filesystem.write_text(spark, f"{folder}/{REPORT_FILE}", render_report(facts))
+
+    def write_report() -> DataFrame:
+        facts = gather_facts(study)
+        filesystem.write_text(spark, f"{folder}/{REPORT_FILE}", render_report(facts))
+        return findings_table(spark, facts)
+
     return publish(
         spark,
         folder,
         headline=lambda: profiles.headline_facts(study.figures, study.strengths()),
-        findings=lambda: findings_table(spark, facts),
+        findings=write_report,
     )
 
 
 def explore(spark: SparkSession, working: LineFiles, folder: str) -> Tables:
     """Describe the working set: totals, countries, distributions, correlations and months."""
-    return _publish_exploration(working.read(spark, WORKING_SET), folder)
+    lines = working.read(spark, WORKING_SET)
+    return _publish_exploration(lines, invoice_sales(lines), folder)
 
 
 def score(
@@ -102,30 +108,35 @@ def segment(
     spark: SparkSession, working: LineFiles, folder: str, reference_date: Moment | None = None
 ) -> Tables:
     """Assign every customer to a segment, and count the segments."""
-    segmented = segments.segment_customers(_read(spark, working), reference_date)
+    customers = rfm.customer_metrics(_read(spark, working), reference_date)
+    return segment_scored(scoring.score_customers(customers.drop("reference_date")), folder)
+
+
+def segment_scored(scored: DataFrame, folder: str) -> Tables:
+    """`segment` for customers who already have their three scores."""
+    segmented = materialize(segments.assign_segments(scored))
+    sizes = segments.segment_sizes(segmented)
     return publish(
-        spark,
-        folder,
-        customers=lambda: segmented,
-        segment_sizes=lambda: segments.per_segment(segmented),
+        scored.sparkSession, folder, customers=lambda: segmented, segment_sizes=lambda: sizes
     )
 
 
 def statistics(spark: SparkSession, working: LineFiles, folder: str) -> Tables:
     """Correlate the metrics, test their normality, and profile and compare the segments."""
-    segmented, ranks = _segment_and_rank(_read(spark, working))
+    segmented, ranks = _segment_and_rank(line_sales(_read(spark, working)))
     comparisons.require_comparable(segmented)
     return _publish_statistics(study_segments(segmented, ranks), folder)
 
 
 def chart(spark: SparkSession, working: LineFiles, folder: str) -> Tables:
     """Store the data behind the four standard charts."""
-    return _publish_charts(*_segment_and_rank(_read(spark, working)), folder)
+    return _publish_charts(*_segment_and_rank(line_sales(_read(spark, working))), folder)
 
 
 def report(spark: SparkSession, working: LineFiles, folder: str) -> Tables:
     """Write the findings report, and store its headline facts and findings as tables."""
-    return _publish_report(study_segments(*_segment_and_rank(_read(spark, working))), folder)
+    segmented, ranks = _segment_and_rank(line_sales(_read(spark, working)))
+    return _publish_report(study_segments(segmented, ranks), folder)
 
 
 def run_overview(segmented: DataFrame, record: CleaningRecord) -> DataFrame:
@@ -149,6 +160,7 @@ def full_run(spark: SparkSession, raw: LineFiles, folder: str) -> DataFrame:
     working = LineFiles(f"{folder}/working_set")
     record = clean(spark, raw, working)
     lines = _read(spark, working)
+    invoices = invoice_sales(lines)
 
     def report_on(segmented: DataFrame, ranks: DataFrame) -> None:
         study = study_segments(segmented, ranks)
@@ -159,16 +171,15 @@ def full_run(spark: SparkSession, raw: LineFiles, folder: str) -> DataFrame:
         )
 
     def analyse_customers() -> Tables:
-        segmented, ranks = _segment_and_rank(lines)
-        tables = {"customers": lambda: segmented, "overview": lambda: run_overview(segmented, record)}
+        segmented, ranks = _segment_and_rank(invoices)
+        overview = partial(run_overview, segmented, record)
         return run_together(
             spark,
             lambda: report_on(segmented, ranks),
             lambda: _publish_charts(segmented, ranks, f"{folder}/charts"),
-            lambda: publish(spark, folder, **tables),
+            lambda: publish(spark, folder, customers=lambda: segmented, overview=overview),
         )[-1]
 
-    tables, _ = run_together(
-        spark, analyse_customers, lambda: _publish_exploration(lines, f"{folder}/exploration")
-    )
+    describe_lines = partial(_publish_exploration, lines, invoices, f"{folder}/exploration")
+    tables, _ = run_together(spark, analyse_customers, describe_lines)
     return tables["overview"]

@@ -20,14 +20,14 @@ _HISTORY_SCHEMA = (
 _TICK = timedelta(microseconds=1)
 
 
-def store_snapshots(lines: DataFrame, dates: Sequence[datetime], path: str) -> DataFrame:
+def store_snapshots(sales: DataFrame, dates: Sequence[datetime], path: str) -> DataFrame:
     """Replace the snapshots of the ascending `dates`, keep all others and return the whole table.
 
     The table has one partition per date, named by its digits as in `review=20240101120000`.
     """
-    spark = lines.sparkSession
+    spark = sales.sparkSession
     review = F.translate(F.col("reference_date").cast("string"), "-: ", "")
-    fresh = decimals_as_doubles(snapshots.segment_snapshots(lines, dates))
+    fresh = decimals_as_doubles(snapshots.segment_snapshots(sales, dates))
     partitioned = fresh.withColumn("review", review)
 
     # Overwriting touches only partitions that get rows, so a date that has lost all is emptied.

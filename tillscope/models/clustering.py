@@ -107,8 +107,9 @@ def _starting_centres(points: DataFrame, sizes: Sequence[int]) -> dict[int, list
     recency, frequency, monetary = map(F.col, AXES)
     standing = (1 + F.tanh((frequency + monetary - recency) / 3)) / 2
     k = F.col("k")
-    band = F.when(k == len(SEGMENTS), segment_order()).otherwise(F.least(F.floor(standing * k), k - 1))
-    banded = points.withColumn("k", F.explode(F.lit(list(sizes)))).withColumn("cluster", band)
+    band = F.least(F.floor(standing * k), k - 1)
+    start = F.when(k == len(SEGMENTS), segment_order()).otherwise(band)
+    banded = points.withColumn("k", F.explode(F.lit(list(sizes)))).withColumn("cluster", start)
     return {k: list(_means(clusters).values()) for k, clusters in _summarise(banded).items()}
 
 

@@ -7,19 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import elapsed_days, moment_literal
-from tillscope.functions.money import line_revenue
 from tillscope.functions.rows import as_rows
 from tillscope.sources.scratch import materialize
 
 HORIZON = timedelta(days=90)
 
 
-def invoice_sales(lines: DataFrame) -> DataFrame:
-    """Revenue per customer, invoice and moment: all that the models need, materialised."""
-    sales = lines.groupBy("customer_id", "invoice_no", "invoice_date")
-    return materialize(sales.agg(F.sum(line_revenue()).alias("revenue")))
-
-
 def histories(
     sales: DataFrame, moments: Sequence[datetime], horizon: timedelta = HORIZON
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.models.features import HORIZON, histories, invoice_sales, training_set
+from tillscope.models.features import HORIZON, histories, training_set
+from tillscope.operators.sales import invoice_sales
 from tillscope.sources.tables import require_path
 
 # Logarithms keep the few very large accounts from dominating a fit.
@@ -69,7 +70,8 @@ def fit_future_spend(training: DataFrame) -> PipelineModel:
     lowest, highest = buyers.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         spend = 0.0 if highest is None else math.exp(highest)
-        return PipelineModel([*lapse.stages, _select(f"(1 - risk) * {spend}D AS predicted_revenue")])
+        flat = _select(f"(1 - risk) * {spend}D AS predicted_revenue")
+        return PipelineModel([*lapse.stages, flat])
 
     amount = GeneralizedLinearRegression(predictionCol="log_spend", regParam=_RIDGE).fit(buyers)
     residual = F.col("label") - F.col("log_spend")

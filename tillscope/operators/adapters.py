@@ -6,7 +6,6 @@ from pyspark.sql.types import DecimalType
 
 from tillscope.functions.money import exact_amount, is_positive_finite
 from tillscope.operators.joins import lookup
-from tillscope.sources.scratch import materialize
 
 # Narrow enough that the product of two such amounts keeps all its eight decimals.
 _FACTOR = DecimalType(18, 4)
@@ -37,16 +36,12 @@ def order_customer_totals(lineitem: DataFrame, orders: DataFrame, part: DataFram
         F.col("p_partkey").alias("l_partkey"),
         exact_amount(F.col("p_retailprice"), _FACTOR).alias("price"),
     )
-    quantities = materialize(
-        lineitem.where(is_positive_finite(F.col("l_quantity")) & F.col("l_partkey").isNotNull())
-        .distinct()
-        .groupBy("l_orderkey", "l_partkey")
-        .agg(F.sum(exact_amount(F.col("l_quantity"), _FACTOR)).cast(_FACTOR).alias("quantity"))
-    )
+    ordered = lineitem.where(is_positive_finite(F.col("l_quantity")))
     order_values = (
-        lookup(quantities, prices, ["l_partkey"])
+        lookup(ordered, prices, ["l_partkey"])
+        .distinct()
         .groupBy(F.col("l_orderkey").alias("o_orderkey"))
-        .agg(F.sum(F.col("quantity") * F.col("price")).alias("value"))
+        .agg(F.sum(exact_amount(F.col("l_quantity"), _FACTOR) * F.col("price")).alias("value"))
     )
     return (
         orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())

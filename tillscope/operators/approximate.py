@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_of
 from tillscope.functions.scores import TOP_SCORE, Cut
-from tillscope.operators.exploration import LINE_MEASURES, with_revenue
+from tillscope.operators.exploration import LINE_MEASURES
 from tillscope.operators.ranking import QUARTILES, estimated_quantiles
+from tillscope.operators.sales import line_sales
 from tillscope.operators.scoring import STEPS, Scale
 from tillscope.schema import METRICS
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
-# Estimated quantiles are off by at most one part in this many, in rank.
+# KLL sketches of this size misplace a quantile by less than 0.0004 in rank, 99 times in 100.
+KLL_SIZE = 8_192
+_MERGE_PARTS = 512
+# Estimated score cuts are off by at most one part in this many, in rank.
 RANK_ACCURACY = 5_000
 # A population is summarised by this many evenly spaced quantiles.
 SCALE_POINTS = 1_000
@@ -40,24 +44,33 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 
 def line_quartiles(lines: DataFrame) -> DataFrame:
-    """Estimated quartiles of quantity, unit price and revenue, per month and overall."""
-    periods = F.array(month_of(F.col("invoice_date")), F.lit("all"))
-    estimates = [
-        estimated_quantiles(F.col(name).cast("double"), QUARTILES.values(), RANK_ACCURACY).alias(name)
+    """Estimated quartiles of quantity, unit price and revenue, per month and overall.
+
+    Each task sketches its own lines. The sketches are merged in two steps, so that no task has to
+    take in one from every other.
+    """
+    sketches = [
+        F.kll_sketch_agg_double(F.col(name).cast("double"), KLL_SIZE).alias(name)
         for name in LINE_MEASURES
     ]
-    return (
-        with_revenue(lines)
-        .withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(F.count("*").alias("n"), *estimates)
-        .unpivot(["period", "n"], list(LINE_MEASURES), "column_name", "quartiles")
-        .select(
-            "period",
-            "column_name",
-            "n",
-            *[F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)],
-        )
+    merged = (
+        line_sales(lines)
+        .withColumn("part", F.spark_partition_id() % _MERGE_PARTS)
+        .groupBy(month_of(F.col("invoice_date")).alias("month"), "part")
+        .agg(*sketches)
+        .unpivot("month", list(LINE_MEASURES), "column_name", "sketch")
+        .withColumn("period", F.explode(F.array("month", F.lit("all"))))
+        .groupBy("period", "column_name")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+    )
+    return merged.select(
+        "period",
+        "column_name",
+        F.kll_sketch_get_n_double("sketch").alias("n"),
+        *[
+            F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+            for name, share in QUARTILES.items()
+        ],
     )
 
 

@@ -6,19 +6,45 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.rows import as_rows
-from tillscope.operators.scoring import score_within
+from tillscope.functions.rows import as_rows, each_index
+from tillscope.functions.scores import TOP_SCORE
+from tillscope.operators.partitioning import on_all_cores
+from tillscope.operators.scoring import STEPS, score_within
 from tillscope.operators.segments import assign_segments
+from tillscope.operators.stacking import sums_of
 from tillscope.schema import METRICS, SEGMENTS
+from tillscope.sources.scratch import materialize
 
 _OBSERVED = 0
+_MOST_DRAWS = 17
+_QUANTILE_ERROR = 1e-4
 
 
 def _poisson_draw(uniform: Column) -> Column:
     """A Poisson variate of mean 1, by inverting its distribution up to double precision."""
-    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(17))
+    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MOST_DRAWS))
     below_step = [F.when(uniform < step, count) for count, step in enumerate(steps)]
-    return F.coalesce(*below_step, F.lit(len(below_step)))
+    return F.coalesce(*below_step, F.lit(_MOST_DRAWS))
+
+
+def _blurred_between_cuts(customers: DataFrame) -> DataFrame:
+    """Merge the metric values that lie too far from every score cut for resampling to matter.
+
+    Among n customers, resampling moves a value's position with a standard deviation of at most
+    0.5 / sqrt(n). Values more than eight of those away from a cut keep their score, so only about
+    sqrt(n) distinct values have to be ranked again in each replicate.
+    """
+    margin = 4 / math.sqrt(max(customers.count(), 1)) + _QUANTILE_ERROR
+    edges = [step / TOP_SCORE + side * margin for step in STEPS for side in (-1, 1)]
+    shares = [min(max(edge, 0.0), 1.0) for edge in edges]
+    blurred = {}
+    for metric, bounds in zip(METRICS, customers.approxQuantile(METRICS, shares, _QUANTILE_ERROR)):
+        value = F.col(metric).cast("double")
+        merged = F.greatest(value, F.lit(min(bounds, default=0.0) - 1))
+        for low, high in zip(bounds[::2], bounds[1::2]):
+            merged = F.when(value >= low, F.least(value, F.lit(high + 1))).otherwise(merged)
+        blurred[metric] = merged
+    return customers.withColumns(blurred)
 
 
 def resample(customers: DataFrame, replicates: int, seed: int) -> DataFrame:
@@ -30,8 +56,7 @@ def resample(customers: DataFrame, replicates: int, seed: int) -> DataFrame:
     bits = F.xxhash64("customer_id", "replicate", F.lit(seed))
     drawn = _poisson_draw(F.col("uniform"))
     return (
-        customers.select("customer_id", *METRICS)
-        .withColumn("replicate", F.explode(F.sequence(F.lit(_OBSERVED), F.lit(replicates))))
+        customers.withColumn("replicate", each_index(F.lit(_OBSERVED), F.lit(replicates + 1)))
         .withColumn("uniform", F.shiftrightunsigned(bits, 11) / 2**53)
         .withColumn("draws", F.when(F.col("replicate") == _OBSERVED, 1).otherwise(drawn))
         .drop("uniform")
@@ -45,14 +70,18 @@ def share_intervals(
 
     Every replicate is scored afresh, so the intervals include the movement of the score cuts.
     """
-    draws = F.col("draws")
-    scored = score_within(resample(customers, replicates, seed), ["replicate"], draws)
-    measures = {"customer_share": draws, "revenue_share": draws * F.col("monetary").cast("double")}
-    tallies = (
-        assign_segments(scored)
-        .groupBy("replicate", "segment")
-        .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+    spend = F.col("monetary").cast("double").alias("spend")
+    blurred = _blurred_between_cuts(customers.select("customer_id", *METRICS, spend))
+    cells = (
+        resample(on_all_cores(blurred, "customer_id"), replicates, seed)
+        .where(F.col("draws") > 0)
+        .withColumn("spend", F.col("draws") * F.col("spend"))
+        .groupBy("replicate", *METRICS)
+        .agg(*sums_of("draws", "spend"))
     )
+    scored = assign_segments(score_within(materialize(cells), ["replicate"], F.col("draws")))
+    tallies = scored.groupBy("replicate", "segment").agg(*sums_of("draws", "spend"))
+    measures = {"customer_share": "draws", "revenue_share": "spend"}
 
     def share(name: str, segment: str) -> Column:
         own = F.when(F.col("segment") == segment, F.col(name)).otherwise(0)
@@ -61,7 +90,7 @@ def share_intervals(
     shares = tallies.groupBy("replicate").agg(
         as_rows(
             {"segment_order": order, "segment": segment}
-            | {name: share(name, segment) for name in measures}
+            | {name: share(tally, segment) for name, tally in measures.items()}
             for order, segment in enumerate(SEGMENTS, start=1)
         )
     )

@@ -17,7 +17,7 @@ def reengagement_list(lines: DataFrame, segmented: DataFrame, segment: str = AT_
     age = moment_literal("1970-01-01") - F.col("invoice_date")
     country, stock_code = F.col("country"), F.col("stock_code")
     habits = (
-        with_segment(lines.drop("description"), members)
+        with_segment(lines, members)
         .groupBy("customer_id", stock_code)
         .agg(
             F.sum(line_revenue()).alias("spend"),
@@ -49,9 +49,11 @@ def reengagement_list(lines: DataFrame, segmented: DataFrame, segment: str = AT_
 def top_products(lines: DataFrame, segmented: DataFrame, size: int = 10) -> DataFrame:
     """The products that earn most in each segment, with the share of the segment that buys them."""
     products = (
-        with_segment(lines.drop("description").dropna(subset=["stock_code"]), segmented)
+        with_segment(lines.dropna(subset=["stock_code"]), segmented)
         .groupBy("segment", "stock_code")
-        .agg(F.sum(line_revenue()).alias("revenue"), F.count_distinct("customer_id").alias("buyers"))
+        .agg(
+            F.sum(line_revenue()).alias("revenue"), F.count_distinct("customer_id").alias("buyers")
+        )
     )
     order = [F.desc("revenue"), F.asc("stock_code")]
     best = top_per_group(products, ["segment"], order, size, "stock_code")

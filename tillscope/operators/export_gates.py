@@ -1,6 +1,6 @@
 """Read-only quality gates on CSV exports, judging each file by what its text really holds.
 
-Files that are missing, empty or unreadable have nothing to judge and give no row. Like loading,
+Files that are missing, empty or unreadable have nothing to check and give no row. Like loading,
 all gates work within the file's own row and need no shuffle.
 """
 
@@ -41,7 +41,7 @@ def _readable(files: DataFrame) -> DataFrame:
 
 
 def _values_at(index: Column) -> Column:
-    return F.array_compact(F.transform("records", lambda record: csv_text.field_at(record, index)))
+    return F.array_compact(F.transform("records", lambda record: F.get(record, index)))
 
 
 def _if_all_columns(result: Column) -> Column:
@@ -50,11 +50,14 @@ def _if_all_columns(result: Column) -> Column:
 
 def _kind_issues(accepted: Mapping[str, list[str]]) -> Column:
     def is_issue(rule: Column) -> Column:
-        index = (F.array_position("header", rule["name"]) - 1).cast("int")
-        return ~F.array_contains(rule["kinds"], csv_text.kind_of(_values_at(index)))
+        return ~F.array_contains(rule["kinds"], csv_text.kind_of(_values_at(rule["position"])))
 
     rules = [
-        F.struct(F.lit(name).alias("name"), F.lit(["empty", *kinds]).alias("kinds"))
+        F.struct(
+            F.lit(name).alias("name"),
+            F.col("position_of")[name].alias("position"),
+            F.lit(["empty", *kinds]).alias("kinds"),
+        )
         for name, kinds in accepted.items()
     ]
     return _if_all_columns(F.array_join(F.filter(F.array(*rules), is_issue)["name"], ","))
@@ -78,7 +81,7 @@ def _is_invalid(record: Column) -> Column:
 
 def _repeated_records() -> Column:
     def as_text(record: Column) -> Column:
-        padding = F.array_repeat(F.lit(""), F.size("header") - F.size(record))
+        padding = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size(record))
         return F.to_json(F.concat(record, padding))
 
     # Distinct texts are found by hashing, whereas distinct arrays would be compared pair by pair.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import csv_text
 from tillscope.functions.rows import evaluated_once
+from tillscope.operators.partitioning import on_all_cores
 from tillscope.schema import REQUIRED_COLUMNS, TRANSACTION_COLUMNS
 
 LOADED = "loaded"
@@ -27,11 +28,13 @@ def split_files(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `header` and its data `records`, as arrays of fields.
 
     `fault` is a struct of status and message for a file that is missing, empty or unreadable, and
-    null for the others.
+    null for the others. `position_of` says where the header first names each transaction column.
     """
     kept = [name for name in files.columns if name != "content"]
     lines = csv_text.split_records(csv_text.decoded_text(F.col("content")))
-    as_lines = files.select(*kept, evaluated_once(absent=F.isnull("content"), lines=lines))
+    as_lines = on_all_cores(files, "file_id").select(
+        *kept, evaluated_once(absent=F.isnull("content"), lines=lines)
+    )
     as_fields = as_lines.select(
         *kept,
         "absent",
@@ -50,8 +53,18 @@ def split_files(files: DataFrame) -> DataFrame:
         .when(F.col("open_quote"), _verdict("unreadable", "A quote is never closed"))
         .when(too_long, _verdict("unreadable", "A record has more fields than the header"))
     )
-    records = F.slice("fields", 2, F.size("fields"))
-    return as_fields.select(*kept, evaluated_once(fault=fault, header=header, records=records))
+    positions = [
+        (F.array_position(header, name) - 1).cast("int").alias(name) for name in TRANSACTION_COLUMNS
+    ]
+    return as_fields.select(
+        *kept,
+        evaluated_once(
+            fault=fault,
+            header=F.transform(header, lambda name: F.coalesce(name, F.lit(""))),
+            position_of=F.struct(*positions),
+            records=F.slice("fields", 2, F.size("fields")),
+        ),
+    )
 
 
 def _verdict(status: str, message: str, names: Column | None = None) -> Column:
@@ -62,8 +75,8 @@ def _verdict(status: str, message: str, names: Column | None = None) -> Column:
 
 
 def field_named(record: Column, name: str) -> Column:
-    """A record's field under the first header entry of that name; null if empty or absent."""
-    return csv_text.field_at(record, (F.array_position("header", name) - 1).cast("int"))
+    """A record's value for a transaction column; null if it is empty or absent."""
+    return F.get(record, F.col("position_of")[name])
 
 
 def absent_columns() -> Column:

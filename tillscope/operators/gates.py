@@ -73,11 +73,15 @@ def _row_faults(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if _missing(lines):
         unknown = [F.lit(None).cast("long").alias(name) for name in ROW_FAULTS]
         return lines.groupBy(*by).agg(F.count("*").alias("row_count"), *unknown)
-    readable = lines.withColumns({"invoice_no": F.col("invoice_no").cast("string")})
-    amounts = {name: F.col(name).try_cast("double") for name in ("quantity", "unit_price")}
+    # Wrong types are a finding of their own, so the rules read whatever they can through text.
+    readable = {
+        name: F.col(name).cast("string").try_cast("double")
+        for name in ("quantity", "unit_price")
+        if not isinstance(lines.schema[name].dataType, NumericType)
+    }
     return (
-        count_copies(readable, by)
-        .withColumns(amounts)
+        count_copies(lines, by)
+        .withColumns({"invoice_no": F.col("invoice_no").cast("string"), **readable})
         .groupBy(*by)
         .agg(
             copies_where().alias("row_count"),

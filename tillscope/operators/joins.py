@@ -33,8 +33,10 @@ def lookup(
     """Join many `facts` to a `table` with one row per key, as an inner or left join.
 
     A table that measures small enough is broadcast. Otherwise each key with more facts than one
-    task should take is split by a hash of the fact row, and its table row is repeated once per
-    part. Both sides may be read twice, so neither should be expensive to compute.
+    task should take is split into parts, and its table row is repeated once per part. A fact's part
+    follows from the input partition it lies in: that separates even identical rows and, unlike a
+    random salt, is the same when a lost task is run again. Both sides may be read twice, so they
+    should be stored or materialised.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
@@ -53,7 +55,7 @@ def lookup(
         return side.withColumn("_key_hash", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
 
     parts = F.coalesce("_parts", F.lit(1))
-    own_part = F.pmod(F.xxhash64(*facts.columns), parts).alias("_part")
+    own_part = (F.spark_partition_id() % parts).alias("_part")
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
     split = with_parts(facts).select(*facts.columns, own_part)
     repeated = with_parts(table).select(*table.columns, every_part)

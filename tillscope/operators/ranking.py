@@ -14,11 +14,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.partitioning import shuffle_partitions
 from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import constant_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Bounds the borders held in a plan, and the range totals that one task adds up per group.
+_MOST_RANGES = 8_192
+
 
 def estimated_quantiles(value: Column, shares: Iterable[float], accuracy: int) -> Column:
     """Aggregate: an array of quantiles whose ranks are off by at most one part in `accuracy`."""
@@ -32,15 +36,14 @@ def _with_value_range(rows: DataFrame) -> DataFrame:
     The borders are estimated quantiles. They only spread the work and never change a result, and
     as constants they put a row into the same range when a lost task is run again.
     """
-    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
-    number = F.col("value").cast("double")
-    shares = [step / ranges for step in range(1, ranges)]
-    estimates = rows.agg(estimated_quantiles(number, shares, 10 * ranges)).first()[0] or []
-    borders = sorted({-math.inf, 0.0, math.inf, *filter(math.isfinite, estimates)})
+    ranges = min(shuffle_partitions(rows), _MOST_RANGES)
+    numbered = rows.withColumn("_number", F.expr("coalesce(double(value), double('NaN'))"))
+    shares = [step / ranges for step in range(ranges)]
+    estimates = numbered.approxQuantile("_number", shares, 0.25 / ranges)
+    borders = sorted({-math.inf, 0.0, math.inf, *estimates})
     bucketizer = Bucketizer(
         splits=borders, inputCol="_number", outputCol="_range", handleInvalid="keep"
     )
-    numbered = rows.withColumn("_number", F.coalesce(number, F.lit(math.nan)))
     return bucketizer.transform(numbered).withColumn("_range", F.col("_range").cast("int"))
 
 
@@ -132,7 +135,7 @@ def top_per_group(
     Each group is first thinned in many parts, split by `unique_key`, so the final ranking sees at
     most `size` rows from each part however large the group is.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(rows)
 
     def leading(table: DataFrame, *keys: str | Column) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

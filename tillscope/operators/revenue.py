@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_of
 from tillscope.functions.money import line_revenue
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import centred_rank, cumulative_counts
+from tillscope.operators.stacking import sums_of, union_all
+from tillscope.sources.scratch import materialize
 
 TOP_PERCENTS = (1, 5, 10, 20, 50)
 
@@ -24,12 +26,14 @@ def concentration(customers: DataFrame, top_percents: Sequence[int] = TOP_PERCEN
     taken = F.greatest(F.least(wanted - (total - below - at), at), F.lit(0))
     all_revenue = F.sum(value * at).cast("double")
     inequality = F.sum(value * at * 2 * centred_rank(at, below, total) / total)
+    # Keeps every percentage in the result when there are no customers.
+    nobody = customers.sparkSession.sql("SELECT 0 AS value, 0 AS n")
     return (
-        cumulative_counts(spend, ["metric"])
+        union_all(cumulative_counts(spend, ["metric"]), nobody)
         .withColumn("top_percent", F.explode(F.lit(list(top_percents))))
         .groupBy("top_percent")
         .agg(
-            F.max(wanted).alias("customers"),
+            F.sum(taken).alias("customers"),
             F.sum(value * taken).alias("revenue"),
             F.try_divide(100 * F.sum(value * taken), all_revenue).alias("revenue_share_percent"),
             F.min(F.when(taken > 0, value)).alias("min_monetary"),
@@ -38,29 +42,43 @@ def concentration(customers: DataFrame, top_percents: Sequence[int] = TOP_PERCEN
     )
 
 
-def with_segment(lines: DataFrame, segmented: DataFrame) -> DataFrame:
-    """Give each stored line its customer's `segment`, however many lines one customer has."""
-    return lookup(lines, segmented.select("customer_id", "segment"), ["customer_id"])
+def with_segment(facts: DataFrame, segmented: DataFrame) -> DataFrame:
+    """Give each stored row its customer's `segment`, however many rows one customer has."""
+    return lookup(facts, segmented.select("customer_id", "segment"), ["customer_id"])
 
 
-def revenue_cube(lines: DataFrame, segmented: DataFrame) -> DataFrame:
+def _cube(cells: DataFrame, *measures: Column) -> DataFrame:
+    flags = [(F.grouping(dimension) == 1).alias(flag) for dimension, flag in CUBE_FLAGS.items()]
+    return cells.cube(*CUBE_FLAGS).agg(*flags, *measures)
+
+
+def revenue_cube(sales: DataFrame, segmented: DataFrame) -> DataFrame:
     """Customers, invoices and revenue by segment, month and country, with every subtotal.
 
-    Lines are summed per invoice before the cube multiplies them by its eight groupings.
+    A cube with two distinct counts would shuffle each sale sixteen times. But nearly every invoice
+    lies in a single cell, and such invoices add up just as revenue does. Only the few others, and
+    one row per customer and cell, need counting in each of the eight groupings.
     """
-    invoices = (
-        with_segment(lines.drop("description"), segmented)
-        .withColumn("month", month_of(F.col("invoice_date")))
-        .groupBy(*CUBE_FLAGS, "customer_id", "invoice_no")
-        .agg(F.sum(line_revenue()).alias("revenue"))
+    dated = with_segment(sales, segmented).withColumn("month", month_of(F.col("invoice_date")))
+    invoices = materialize(
+        dated.groupBy(*CUBE_FLAGS, "invoice_no")
+        .agg(F.sum("revenue").alias("revenue"))
+        .withColumn("alone", F.count("*").over(Window.partitionBy("invoice_no")) == 1)
     )
-    cube = invoices.cube(*CUBE_FLAGS).agg(
-        *[(F.grouping(dimension) == 1).alias(flag) for dimension, flag in CUBE_FLAGS.items()],
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("invoice_no").alias("invoices"),
-        F.sum("revenue").alias("revenue"),
+    cells = invoices.groupBy(*CUBE_FLAGS).agg(
+        F.count_if("alone").alias("invoices"), F.sum("revenue").alias("revenue")
+    )
+    buyers = dated.select(*CUBE_FLAGS, "customer_id").distinct()
+    parts = [
+        _cube(buyers, F.count_distinct("customer_id").alias("customers")),
+        _cube(invoices.where(~F.col("alone")), F.count_distinct("invoice_no").alias("invoices")),
+        _cube(cells, *sums_of("invoices", "revenue")),
+    ]
+    return (
+        union_all(*parts)
+        .groupBy(*CUBE_FLAGS.values(), *CUBE_FLAGS)
+        .agg(*sums_of("customers", "invoices", "revenue"))
     )
-    return cube.select(*CUBE_FLAGS.values(), *CUBE_FLAGS, "customers", "invoices", "revenue")
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:

@@ -6,26 +6,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.errors import require_columns, require_numeric, require_rows
+from tillscope.errors import require_numeric, require_rows
 from tillscope.functions.dates import Moment, elapsed_days, moment_literal
-from tillscope.functions.money import line_revenue
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import cumulative_counts, quantile
-from tillscope.schema import METRICS, REQUIRED_COLUMNS
+from tillscope.operators.sales import line_sales
+from tillscope.schema import METRICS
 from tillscope.sources.scratch import materialize
 
 
-def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def customer_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each customer's `last_purchase`, distinct invoices (`frequency`) and exact spend.
 
     Spark shuffles by customer and invoice first and combines before it shuffles by customer, so an
     account with a large part of all lines is spread over all tasks.
     """
-    require_columns(lines, REQUIRED_COLUMNS, "transactions")
-    return lines.groupBy(*by, "customer_id").agg(
+    return sales.groupBy(*by, "customer_id").agg(
         F.max("invoice_date").cast("timestamp_ntz").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
-        F.coalesce(F.sum(line_revenue()), F.lit(0)).alias("monetary"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("monetary"),
     )
 
 
@@ -64,7 +63,7 @@ def customer_metrics(
     lines: DataFrame, reference_date: Moment | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """The three metrics of every customer in `lines`, which are taken as they are."""
-    return with_recency(customer_totals(lines, by), reference_date, by)
+    return with_recency(customer_totals(line_sales(lines), by), reference_date, by)
 
 
 def report_summary(customers: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ customers are scored by comparison with those cuts and are never joined to their
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_numeric
-from tillscope.functions.rows import as_rows
+from tillscope.functions.rows import as_rows, each_index
 from tillscope.functions.scores import TOP_SCORE, Cut, score_on_cuts
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import cumulative_counts
@@ -30,32 +31,36 @@ def _nan_as_null(customers: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return customers.withColumns({name: F.nanvl(name, F.lit(None)) for name in inexact})
 
 
-def _cuts_per_metric(
-    customers: DataFrame, metrics: Sequence[str], by: Sequence[str], weight: Column
+def _cuts(
+    customers: DataFrame, metrics: Sequence[str], by: Sequence[str], weight: Column | int
 ) -> DataFrame:
-    """One row per group and metric, with `value_k` and `inclusive_k` for each of the four cuts.
+    """One row per group, metric and `step` from 1 to 4, with the fields of its `Cut`.
 
-    Cut k is the first value at which k fifths of the population are reached. Every greater value,
-    even one that no customer has, is past it; the value itself is if the middle of its tie is.
+    Cut k is the value at which k fifths of the population are reached. Every greater value, even
+    one that no customer has, is past it; the value itself is if the middle of its tie is. A cut
+    that only nulls reach has no row.
     """
-    weighted = _nan_as_null(customers, metrics).withColumn("_weight", weight)
+    weighted = _nan_as_null(customers, metrics).withColumn("_weight", F.lit(weight))
     values = weighted.unpivot([*by, "_weight"], list(metrics), "metric", "value")
     counts = cumulative_counts(values, [*by, "metric"], {"n": F.col("_weight")})
-    at, below, total = F.col("n"), F.col("n_below"), F.col("n_total")
-    tie_end, tie_middle = 2 * TOP_SCORE * (below + at), TOP_SCORE * (2 * below + at)
-    cuts = []
-    for step in STEPS:
-        reaching = F.min(F.when(tie_end >= 2 * step * total, F.col("value")))
-        passing = F.min(F.when(tie_middle >= 2 * step * total, F.col("value")))
-        cuts += [reaching.alias(f"value_{step}"), (reaching == passing).alias(f"inclusive_{step}")]
-    return counts.groupBy(*by, "metric").agg(*cuts)
+
+    def next_step(reached: str) -> Column:
+        return F.expr(f"least({TOP_SCORE} * ({reached}) div nullif(n_total, 0) + 1, {TOP_SCORE})")
+
+    tie_middle = TOP_SCORE * (2 * F.col("n_below") + F.col("n"))
+    return (
+        counts.withColumn("step", each_index(next_step("n_below"), next_step("n_below + n")))
+        .withColumn("inclusive", tie_middle >= 2 * F.col("step") * F.col("n_total"))
+        .dropna(subset=["value"])
+        .select(*by, "metric", "step", *Cut._fields)
+    )
 
 
 def fit_scale(customers: DataFrame, metrics: Sequence[str] = METRICS) -> Scale:
     """The exact cuts of a stored or materialised population: four constants per metric."""
     scale = {metric: [] for metric in metrics}
-    for row in _cuts_per_metric(customers, metrics, (), F.lit(1)).collect():
-        scale[row.metric] = [Cut(row[f"value_{k}"], bool(row[f"inclusive_{k}"])) for k in STEPS]
+    for metric, _, *cut in sorted(_cuts(customers, metrics, by=(), weight=1).collect()):
+        scale[metric].append(Cut(*cut))
     return scale
 
 
@@ -74,24 +79,15 @@ def score_customers(customers: DataFrame, metrics: Sequence[str] = METRICS) -> D
     return apply_scale(customers, fit_scale(customers, metrics))
 
 
-def score_within(
-    customers: DataFrame, by: Sequence[str], weight: Column | None = None
-) -> DataFrame:
+def score_within(customers: DataFrame, by: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """Score each group as a population of its own; a row may stand for `weight` customers."""
-    per_metric = _cuts_per_metric(customers, METRICS, by, F.lit(1) if weight is None else weight)
-    per_group = per_metric.groupBy(*by).agg(
-        *[
-            F.max(F.when(F.col("metric") == metric, F.col(name))).alias(f"_{metric}_{name}")
-            for metric in METRICS
-            for name in per_metric.columns[len(by) + 1 :]
-        ]
-    )
-    scale = {
-        metric: [
-            Cut(F.col(f"_{metric}_value_{k}"), F.col(f"_{metric}_inclusive_{k}")) for k in STEPS
-        ]
-        for metric in METRICS
-    }
+    scale, columns = {metric: [] for metric in METRICS}, []
+    for metric, step in product(METRICS, STEPS):
+        is_cut = (F.col("metric") == metric) & (F.col("step") == step)
+        names = {field: f"_{metric}_{field}_{step}" for field in Cut._fields}
+        columns += [F.max(F.when(is_cut, F.col(field))).alias(names[field]) for field in names]
+        scale[metric].append(Cut(*map(F.col, names.values())))
+    per_group = _cuts(customers, METRICS, by, weight).groupBy(*by).agg(*columns)
     with_cuts = lookup(customers, materialize(per_group), by)
     return apply_scale(with_cuts, scale).select(*customers.columns, *SCORES)
 

@@ -10,11 +10,10 @@ from tillscope.functions.dates import Moment
 from tillscope.functions.rows import as_rows
 from tillscope.functions.scores import segment_of
 from tillscope.operators.ranking import cumulative_counts
-from tillscope.operators.rfm import customer_metrics
+from tillscope.operators.rfm import customer_metrics, customer_totals, with_recency
 from tillscope.operators.scoring import score_customers, score_within
 from tillscope.schema import METRICS, SCORES, SEGMENTS
 from tillscope.sources.scratch import materialize
-from tillscope.sources.tables import constant_table
 
 # The column of `rank_by_segment` that counts each segment's customers.
 COUNT_OF = {segment: f"n{order}" for order, segment in enumerate(SEGMENTS, start=1)}
@@ -40,6 +39,11 @@ def segment_customers(lines: DataFrame, reference_date: Moment | None = None) ->
     return segment_metrics(customer_metrics(lines, reference_date))
 
 
+def segment_sales(sales: DataFrame) -> DataFrame:
+    """`segment_customers` for lines that have already been turned into sales."""
+    return segment_metrics(with_recency(customer_totals(sales)))
+
+
 def segment_within(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Segment each group of lines as if it were the whole input. A null is not a group."""
     customers = customer_metrics(lines.dropna(subset=list(by)), by=by)
@@ -52,8 +56,8 @@ def per_segment(segmented: DataFrame, *aggregates: Column) -> DataFrame:
     An absent segment has 0 customers and null aggregates. Other labels are not counted.
     """
     require_columns(segmented, ["segment"], "segmented table")
-    listed = constant_table(
-        segmented.sparkSession, enumerate(SEGMENTS, start=1), "segment_order int, segment string"
+    listed = segmented.sparkSession.range(1, numPartitions=1).select(
+        as_rows({"segment_order": n, "segment": name} for n, name in enumerate(SEGMENTS, start=1))
     )
     present = (
         segmented.where(F.col("segment").isin(*SEGMENTS))
@@ -61,8 +65,7 @@ def per_segment(segmented: DataFrame, *aggregates: Column) -> DataFrame:
         .agg(F.count("*").alias("customers"), *aggregates)
     )
     return (
-        listed.coalesce(1)
-        .join(F.broadcast(present), "segment", "left")
+        listed.join(F.broadcast(present), "segment", "left")
         .fillna({"customers": 0})
         .select("segment_order", *present.columns)
     )

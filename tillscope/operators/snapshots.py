@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.errors import InvalidDataError
 from tillscope.functions.dates import count_before, elapsed_days, moment_literal
-from tillscope.functions.money import line_revenue
+from tillscope.functions.rows import each_index
 from tillscope.operators.scoring import score_within
 from tillscope.operators.segments import assign_segments
 from tillscope.schema import SEGMENTS
@@ -35,24 +35,20 @@ def _date_at(dates: Sequence[datetime], index: Column) -> Column:
     return F.get(F.array(*map(moment_literal, dates)).cast("array<timestamp_ntz>"), index)
 
 
-def _each_index(start: Column, stop: Column) -> Column:
-    return F.explode(F.when(start < stop, F.sequence(start, stop - 1)))
+def metrics_at(sales: DataFrame, dates: Sequence[datetime]) -> DataFrame:
+    """Every customer's metrics at each of the ascending `dates`, from the sales up to that date.
 
-
-def metrics_at(lines: DataFrame, dates: Sequence[datetime]) -> DataFrame:
-    """Every customer's metrics at each of the ascending `dates`, from the lines up to that date.
-
-    Lines are not repeated per date. Each goes to the first date that sees it, an invoice counts at
+    Sales are not repeated per date. Each goes to the first date that sees it, an invoice counts at
     the first date that sees any of it, and running totals over a customer's dates do the rest.
     """
     period = F.col("period")
     by_customer = Window.partitionBy("customer_id").orderBy(period)
     is_new = period == F.min(period).over(Window.partitionBy("customer_id", "invoice_no"))
     gains = (
-        lines.withColumn("period", count_before(F.col("invoice_date"), dates))
+        sales.withColumn("period", count_before(F.col("invoice_date"), dates))
         .where(F.col("invoice_date") <= moment_literal(max(dates, default=None)))
         .groupBy("customer_id", "invoice_no", period)
-        .agg(F.max("invoice_date").alias("last_purchase"), F.sum(line_revenue()).alias("revenue"))
+        .agg(F.max("invoice_date").alias("last_purchase"), F.sum("revenue").alias("revenue"))
         .withColumn("is_new", is_new)
         .groupBy("customer_id", period)
         .agg(
@@ -69,7 +65,7 @@ def metrics_at(lines: DataFrame, dates: Sequence[datetime]) -> DataFrame:
         }
     )
     reference_date = _date_at(dates, F.col("review"))
-    return standing.withColumn("review", _each_index(period, F.col("next_gain"))).select(
+    return standing.withColumn("review", each_index(period, F.col("next_gain"))).select(
         reference_date.alias("reference_date"),
         "customer_id",
         "last_purchase",
@@ -79,9 +75,9 @@ def metrics_at(lines: DataFrame, dates: Sequence[datetime]) -> DataFrame:
     )
 
 
-def segment_snapshots(lines: DataFrame, dates: Sequence[datetime]) -> DataFrame:
+def segment_snapshots(sales: DataFrame, dates: Sequence[datetime]) -> DataFrame:
     """The segmentation at each of the ascending `dates`, each scored on its own customers."""
-    return assign_segments(score_within(materialize(metrics_at(lines, dates)), ["reference_date"]))
+    return assign_segments(score_within(materialize(metrics_at(sales, dates)), ["reference_date"]))
 
 
 def migration(snapshots: DataFrame, dates: Sequence[datetime]) -> DataFrame:
@@ -123,23 +119,24 @@ def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def backtest(
-    lines: DataFrame, dates: Sequence[datetime], follow_up: timedelta = FOLLOW_UP
+    sales: DataFrame, dates: Sequence[datetime], follow_up: timedelta = FOLLOW_UP
 ) -> DataFrame:
     """For each review date and segment, who bought again within the follow-up, and for how much.
 
-    Dates whose follow-up is not over by the latest of the stored `lines` are left out.
+    Dates whose follow-up is not over by the latest of the stored `sales` are left out.
     """
     moment = F.col("invoice_date")
-    latest = lines.agg(F.max(moment)).first()[0]
+    latest = sales.agg(F.max(moment)).first()[0]
     dates = [date for date in dates if latest and date + follow_up <= latest]
     ends = [date + follow_up for date in dates]
+    open_reviews = each_index(count_before(moment, ends), count_before(moment, dates))
     later = (
-        lines.withColumn("review", _each_index(count_before(moment, ends), count_before(moment, dates)))
+        sales.withColumn("review", open_reviews)
         .groupBy(_date_at(dates, F.col("review")).alias("reference_date"), "customer_id")
-        .agg(F.sum(line_revenue()).alias("later"))
+        .agg(F.sum("revenue").alias("later"))
     )
     return (
-        segment_snapshots(lines, dates)
+        segment_snapshots(sales, dates)
         .join(later, ["reference_date", "customer_id"], "left")
         .groupBy("reference_date", "segment")
         .agg(

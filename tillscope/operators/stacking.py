@@ -1,13 +1,22 @@
-"""Putting results of the same shape under each other."""
+"""Putting partial results under each other and adding them up."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The union of the tables, with each one's name in a first column called `label`."""
-    labelled = [table.select(F.lit(name).alias(label), "*") for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(*[rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()])
+
+
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates: the sum of each named column, under the same name."""
+    return [F.sum(name).alias(name) for name in names]

@@ -47,7 +47,7 @@ def refine_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def customer_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centres, sizes and costs of two to eight clusters, to judge whether five suit the data."""
+    """Centres, sizes and costs of two to eight clusters, to see whether five suit the data."""
     return clustering.cluster_sweep(inputs.segmented(spark, data_dir))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs import analysis
 from tillscope.operators import exploration, revenue
+from tillscope.operators.sales import line_sales
 from tillscope.plans.inputs import purchases, query, working_set
 from tillscope.sources.scratch import scratch_folder
 
@@ -18,13 +19,13 @@ def exploratory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its revenue."""
-    return exploration.with_revenue(purchases(spark, data_dir))
+    return line_sales(purchases(spark, data_dir))
 
 
 @query
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """All countries, ranked by revenue."""
-    return exploration.revenue_by_country(purchases(spark, data_dir))
+    return exploration.revenue_by_country(line_sales(purchases(spark, data_dir)))
 
 
 @query
@@ -36,7 +37,7 @@ def numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices and revenue per month."""
-    return exploration.monthly_trends(purchases(spark, data_dir))
+    return exploration.monthly_trends(line_sales(purchases(spark, data_dir)))
 
 
 @query

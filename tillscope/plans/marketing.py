@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import campaigns, returns, revenue
-from tillscope.operators.segments import segment_customers
+from tillscope.operators.sales import invoice_sales
+from tillscope.operators.segments import segment_customers, segment_sales
 from tillscope.plans import inputs
 from tillscope.plans.inputs import query
 
@@ -17,8 +18,8 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def segment_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, invoices and revenue by segment, month and country, with all subtotals."""
-    lines = inputs.stored_purchases(spark, data_dir)
-    return revenue.revenue_cube(lines, segment_customers(lines))
+    sales = invoice_sales(inputs.purchases(spark, data_dir))
+    return revenue.revenue_cube(sales, segment_sales(sales))
 
 
 @query

@@ -49,6 +49,12 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.segment_revenue(_figures(spark, data_dir))
 
 
+@query
+def segment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments lead and trail by mean spend, size and revenue, without writing a report."""
+    return profiles.segment_ranking(_figures(spark, data_dir))
+
+
 @query
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers at each score of each metric."""

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.snapshots import merge_history, store_snapshots
 from tillscope.operators import snapshots
-from tillscope.plans.inputs import purchases, query, stored_purchases
+from tillscope.operators.sales import invoice_sales, line_sales
+from tillscope.plans.inputs import purchases, query
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import read_table
 
 
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_sales(purchases(spark, data_dir))
+
+
 def _dates(spark: SparkSession, data_dir: str) -> list[datetime]:
     return snapshots.review_dates(read_table(spark, data_dir, "reference_dates"))
 
@@ -19,32 +24,32 @@ def _dates(spark: SparkSession, data_dir: str) -> list[datetime]:
 def segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segmentation as it would have been at each review date."""
     path = scratch_folder(spark, "snapshots")
-    return store_snapshots(purchases(spark, data_dir), _dates(spark, data_dir), path)
+    return store_snapshots(_sales(spark, data_dir), _dates(spark, data_dir), path)
 
 
 @query
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between segments from each review date to the next."""
     dates = _dates(spark, data_dir)
-    taken = snapshots.segment_snapshots(purchases(spark, data_dir), dates)
+    taken = snapshots.segment_snapshots(_sales(spark, data_dir), dates)
     return snapshots.migration(taken, dates)
 
 
 @query
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each customer was in which segment."""
-    taken = snapshots.segment_snapshots(purchases(spark, data_dir), _dates(spark, data_dir))
+    taken = snapshots.segment_snapshots(_sales(spark, data_dir), _dates(spark, data_dir))
     return merge_history(taken, scratch_folder(spark, "segment_history"))
 
 
 @query
 def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each segment went on to buy in the 90 days after each review date."""
-    return snapshots.backtest(stored_purchases(spark, data_dir), _dates(spark, data_dir))
+    return snapshots.backtest(invoice_sales(purchases(spark, data_dir)), _dates(spark, data_dir))
 
 
 @query
 def segment_share_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment sizes to expect over the next twelve review periods."""
-    taken = snapshots.segment_snapshots(purchases(spark, data_dir), _dates(spark, data_dir))
+    taken = snapshots.segment_snapshots(_sales(spark, data_dir), _dates(spark, data_dir))
     return snapshots.share_projection(taken)

@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets Spark drop a checkpoint once nothing refers to it, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full run or a micro-batch has more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One class loader for the application, so that streams share that generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

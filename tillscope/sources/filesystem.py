@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, through Hadoop so that any cluster storage works."""
 
 import os
+import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -35,14 +36,20 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def first_file_smaller_than(spark: SparkSession, path: str, size: int) -> tuple[str, int] | None:
-    """Name and size of a data file at or directly under `path` with fewer than `size` bytes."""
+def zero_byte_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files at or directly under `path` that have no bytes, which Spark does not scan."""
     system, location = _open(spark, path)
-    for status in system.listStatus(location):
-        if status.getLen() < size and status.isFile():
-            if not status.getPath().getName().startswith(("_", ".")):
-                return status.getPath().toString(), status.getLen()
-    return None
+    empty = [s.getPath() for s in system.listStatus(location) if s.getLen() == 0 and s.isFile()]
+    return [file.toString() for file in empty if not file.getName().startswith(("_", "."))]
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder that goes away when the application ends."""
+    path = f"{parent}/tillscope-{uuid.uuid4().hex}"
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
 
 
 def canonical(spark: SparkSession, path: str) -> str:

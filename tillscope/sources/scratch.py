@@ -1,23 +1,29 @@
 """Intermediate results, kept where every executor can reach them and none can lose them."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """This application's own folder under the one that the cluster names for checkpoints."""
+    """This application's own folder under the one that the cluster names for checkpoints.
+
+    Only a session on a single machine may do without that setting and use a temporary folder.
+    """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tillscope-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        parent = current and filesystem.canonical(spark, current).rpartition("/")[0]
+        if parent != filesystem.canonical(spark, named):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
     return context.getCheckpointDir()
 
 
@@ -29,4 +35,4 @@ def materialize(table: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in shared storage for outputs that are needed only during this application."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{filesystem.make_temporary_folder(spark, _shared_folder(spark))}/{label}"

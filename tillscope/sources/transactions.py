@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillscope.errors import InvalidDataError, require_columns
@@ -25,6 +26,8 @@ _CSV_DIALECT = {
 # By default Spark reads both an empty field and "" as null. With a null marker that is not text
 # (U+FFFF is a noncharacter), only the empty field is.
 _NULL_MARKER = "\uffffnull\uffff"
+# Files up to this size are opened to see whether they hold anything but white space.
+_BLANK_FILE_BYTES = 64 * 1024
 
 
 @dataclass(frozen=True)
@@ -68,12 +71,7 @@ class LineFiles:
         ).csv(self.path)
 
     def _read_csv(self, spark: SparkSession) -> DataFrame:
-        # Spark skips a file without a header silently, which would hide a failed export.
-        stub = filesystem.first_file_smaller_than(spark, self.path, len(",".join(self.csv.header)))
-        if stub:
-            name, size = stub
-            problem = "could not be read or parsed: it has no header" if size else "is empty"
-            raise InvalidDataError(f"{name} {problem}")
+        _require_no_empty_file(spark, self.path)
         fields = zip(self.csv.header, TRANSACTION_SCHEMA, strict=True)
         schema = StructType([StructField(name, field.dataType) for name, field in fields])
         reader = spark.read.schema(schema).options(
@@ -89,14 +87,24 @@ class LineFiles:
         return reader.csv(self.path).toDF(*TRANSACTION_COLUMNS)
 
 
+def _require_no_empty_file(spark: SparkSession, path: str) -> None:
+    """Spark skips a file without a header silently, which would hide a failed export."""
+    small = spark.read.format("binaryFile").load(path).where(F.col("length") <= _BLANK_FILE_BYTES)
+    is_blank = F.col("content").cast("string").rlike(r"\A[\s\x{FEFF}]*\z")
+    blank = [row.path for row in small.where(is_blank).select("path").orderBy("path").take(1)]
+    empty = filesystem.zero_byte_files(spark, path) + blank
+    if empty:
+        raise InvalidDataError(f"{empty[0]} is empty")
+
+
 @contextmanager
 def explaining_read_errors(path: str) -> Iterator[None]:
     """Report a job that failed on an unreadable file as bad data rather than as a Spark error."""
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
-        causes = [line for line in str(error).splitlines() if "Exception: " in line]
         if "FAILED_READ_FILE" not in str(error):
             raise
+        causes = [line for line in str(error).splitlines() if "Exception: " in line]
         details = " ".join(line.partition("Exception: ")[2] for line in causes[:2]) or str(error)
         raise InvalidDataError(f"{path} could not be read or parsed: {details}") from error

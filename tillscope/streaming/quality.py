@@ -7,6 +7,7 @@ from tillscope.functions import rules
 from tillscope.incremental.batch_table import BatchTable
 from tillscope.incremental.ledger import Ledger
 from tillscope.operators.gates import all_equal
+from tillscope.operators.stacking import sums_of, union_all
 from tillscope.streaming.base import StreamJob
 
 _FAULTS = ("missing_required", "invalid_rows", "duplicate_rows")
@@ -35,8 +36,8 @@ class QualityMonitor(StreamJob):
             F.to_date("first_received_at").alias("day"), F.lit(-1).alias("duplicate_rows")
         )
         earlier = self.days.read().join(arrived, "day", "left_semi")
-        parts = arrived.unionByName(earlier).unionByName(first_seen, allowMissingColumns=True)
-        self.days.append(batch, parts.groupBy("day").agg(*[F.sum(n).alias(n) for n in _COUNTS]))
+        parts = union_all(earlier, arrived, first_seen)
+        self.days.append(batch, parts.groupBy("day").agg(*sums_of(*_COUNTS)))
 
     def result(self) -> DataFrame:
         return self.days.read().withColumn("verified", all_equal(0, *_FAULTS))
