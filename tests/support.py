@@ -105,3 +105,7 @@ def expected_customers(data_dir):
 def column(rows, name, **where):
     """One column of dicts or rows, from those that have the given values."""
     return [row[name] for row in rows if all(row[key] == value for key, value in where.items())]
+
+
+def physical_plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()

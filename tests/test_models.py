@@ -16,6 +16,7 @@ from tests.support import (
 )
 from tillscope.functions.dates import moment_literal
 from tillscope.models import clustering, forecasts
+from tillscope.operators.sales import invoice_sales
 from tillscope.plans import estimates, inputs
 from tillscope.plans.inputs_sql import WITH_PURCHASES, days_between
 from tillscope.schema import AVERAGE, LOST, METRICS, SEGMENTS
@@ -122,15 +123,22 @@ def test_later_purchases_change_no_forecast_and_the_stored_model_agrees(spark, s
     other_future = lines.where(F.col("invoice_date") <= moment_literal(cut_off)).union(
         lines_of(spark, line(invoice_date=latest))
     )
-    first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    expected = forecasts.hold_out(lines, forecasts.fit_future_spend, first).select(names).collect()
-    changed = forecasts.hold_out(other_future, forecasts.fit_future_spend, second)
+    sales, fit, stored = invoice_sales(lines), forecasts.fit_future_spend, f"{tmp_path}/first"
+    expected = forecasts.hold_out(sales, fit, stored).select(names).collect()
+    changed = forecasts.hold_out(invoice_sales(other_future), fit, f"{tmp_path}/second")
     assert_rows(changed.select(names), expected)
-    assert_rows(forecasts.forecast(lines, first, cut_off).select(names), expected)
+    assert_rows(forecasts.forecast(sales, stored, cut_off).select(names), expected)
 
 
 def test_a_history_too_short_to_learn_from_gives_the_base_rate(spark, tmp_path):
-    lines = lines_of(spark, line(), line(customer_id=2, invoice_date="2024-06-01"))
-    tested = forecasts.hold_out(lines, forecasts.fit_future_spend, str(tmp_path / "model"))
+    sales = invoice_sales(lines_of(spark, line(), line(customer_id=2, invoice_date="2024-06-01")))
+    tested = forecasts.hold_out(sales, forecasts.fit_future_spend, str(tmp_path / "model"))
     assert_rows(tested.select("customer_id", "lapsed", "predicted_revenue"), [(1, True, 0.0)])
     assert 0 < tested.first().risk < 1
+
+
+def test_outlook_worsens_from_segment_to_segment(spark, medium_dir):
+    rows = sorted(estimates.segment_outlook(spark, medium_dir).collect())
+    assert sum(column(rows, "customers")) == len(expected_customers(medium_dir))
+    assert np.diff([row.expected_lapses / row.customers for row in rows]).min() > 0
+    assert np.diff([row.expected_revenue / row.customers for row in rows]).max() < 0

@@ -1,13 +1,20 @@
-"""Every query that has a SQL statement returns what that statement does."""
+"""Every query that has a SQL statement returns what that statement does, by a plan that scales."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
+from tillscope.operators import joins
 from tillscope.plans.catalog import QUERIES
 
+ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.* Sort .*\n)?.* Exchange SinglePartition")
+
 
 def sql_of(name):
     module = f"{QUERIES[name].__module__}_sql"
@@ -17,6 +24,52 @@ def sql_of(name):
 STATED = [name for name in QUERIES if sql_of(name)]
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of everything that is materialised, collected or written during a test."""
+    recorded = []
+
+    def record(owner, method, table_of):
+        action = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            recorded.append(physical_plan(table_of(self)))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrame, "checkpoint", lambda table: table)
+    record(DataFrame, "collect", lambda table: table)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return recorded
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dir, plans, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+    for plan in plans:
+        assert not ALL_PAIRS_OR_PYTHON.search(plan) and not WINDOW_IN_ONE_TASK.search(plan), plan
+
+
+@pytest.mark.parametrize("window", ["rank() OVER (ORDER BY -id)", "sum(id) OVER ()"])
+def test_a_window_in_one_task_would_be_noticed(spark, window):
+    assert WINDOW_IN_ONE_TASK.search(physical_plan(spark.range(0, 9, 1, 2).selectExpr(window)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "segments_within_country",
+        "order_history_segments",
+        "segment_revenue_cube",
+        "reengagement_list",
+        "cancellation_matching",
+        "upsert_customer_metrics",
+    ],
+)
+def test_results_hold_when_no_table_may_be_broadcast(spark, awkward_dir, settings, name):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings(joins.BROADCAST_BYTES_SETTING, 0)
+    settings(joins.ROWS_PER_TASK_SETTING, 3)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(name))

@@ -80,7 +80,7 @@ def test_deliveries_survive_a_stop_and_other_cuts(spark, awkward_dir, tmp_path,
     with stopping_while_writing(getattr(store, victim)):
         apply(second)
     assert_matches_sql(decimals_as_doubles(apply(feed, batches=2)), awkward_dir, sql)
-    incomplete = sum(None in row for row in feed.select(*REQUIRED_COLUMNS).collect())
+    incomplete = sum(None in tuple(row) for row in feed.select(*REQUIRED_COLUMNS).collect())
     assert store.quarantine.read().agg(F.sum("copies")).first()[0] == incomplete
 
 

@@ -18,7 +18,7 @@ def in_arrival_order(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
     borders = []
     if batches > 1:
         shares = [step / batches for step in range(1, batches)]
-        borders = rows.agg(estimated_quantiles(received, shares, 10 * batches)).first()[0] or []
+        (borders,) = estimated_quantiles(rows, ["received_at"], shares, accuracy=10 * batches)
     rest = rows
     for border in map(moment_literal, sorted(set(borders))):
         yield rest.where(received <= border)

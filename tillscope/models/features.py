@@ -13,13 +13,18 @@ from tillscope.sources.scratch import materialize
 HORIZON = timedelta(days=90)
 
 
+def latest_sale(sales: DataFrame) -> datetime:
+    """When the data ends; an arbitrary moment if there is none."""
+    return sales.agg(F.max("invoice_date")).first()[0] or datetime(1970, 1, 1)
+
+
 def histories(
     sales: DataFrame, moments: Sequence[datetime], horizon: timedelta = HORIZON
 ) -> DataFrame:
     """One row per moment (`as_of`) and customer who had bought by then.
 
-    `lapsed` and `actual_revenue` describe the horizon after the moment. Every other column uses
-    only purchases up to it.
+    `lapsed` and `actual_revenue` describe the horizon after the moment, whose length is `window`
+    times the usual 90 days. Every other column uses only purchases up to the moment.
     """
     windows = as_rows(
         {"as_of": moment_literal(moment), "until": moment_literal(moment + horizon)}
@@ -46,7 +51,8 @@ def histories(
             F.max(age).alias("tenure_days"),
             F.count_if(age < 90).alias("quarter_invoices"),
             F.count_if(age < 365).alias("year_invoices"),
-            F.avg(F.log1p(revenue)).alias("typical_log_invoice"),
+            F.avg(F.log1p(revenue)).alias("mean_log_invoice"),
+            F.lit(horizon / HORIZON).alias("window"),
             (F.count("later") == 0).alias("lapsed"),
             F.coalesce(F.sum("later"), F.lit(0)).alias("actual_revenue"),
         )

@@ -8,55 +8,61 @@ import math
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.models.features import HORIZON, histories, training_set
-from tillscope.operators.sales import invoice_sales
+from tillscope.models.features import HORIZON, histories, latest_sale, training_set
+from tillscope.operators.segments import per_segment
 from tillscope.sources.tables import require_path
 
-# Logarithms keep the few very large accounts from dominating a fit.
+# An account with more invoices than this is modelled as several ordinary ones (`accounts`). Its
+# forecast then grows in step with its size instead of following a curve far beyond the data.
+ORDINARY_INVOICES = 30
+
 PREDICTORS = {
     "log_recency": "log1p(recency_days)",
-    "log_frequency": "ln(frequency)",
     "log_tenure": "log1p(tenure_days)",
-    "log_quarter_invoices": "log1p(quarter_invoices)",
-    "log_year_invoices": "log1p(year_invoices)",
+    "log_frequency": "ln(frequency / accounts)",
+    "log_quarter_invoices": "log1p(quarter_invoices / accounts)",
+    "log_year_invoices": "log1p(year_invoices / accounts)",
     "log_missed_orders": "log1p(recency_days * frequency / (tenure_days - recency_days + 90))",
-    "log_invoice_value": "typical_log_invoice",
+    "log_mean_invoice": "log1p(monetary / frequency)",
+    "log_typical_invoice": "mean_log_invoice",
 }
 _RIDGE = 1e-3
 
-
-def _select(*expressions: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
+Fit = Callable[[DataFrame], PipelineModel]
 
 
-def _preparation() -> list:
-    return [
-        _select(*[f"{formula} AS {name}" for name, formula in PREDICTORS.items()]),
-        VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"),
-    ]
+def _adding(**formulas: str) -> Transformer:
+    columns = ", ".join(f"{formula} AS {name}" for name, formula in formulas.items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
 def fit_lapse_risk(training: DataFrame) -> PipelineModel:
     """A logistic regression that adds `risk`, the probability of no purchase within the horizon.
 
     Without examples of both outcomes there is nothing to separate, and everyone gets the smoothed
-    base rate.
+    base rate. A risk learned on shorter windows is compounded up to the full horizon.
     """
-    rows, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
+    rows, lapsed, window = training.agg(F.count("*"), F.count_if("lapsed"), F.max("window")).first()
     if 0 < lapsed < rows:
-        model = GeneralizedLinearRegression(
-            family="binomial", predictionCol="risk", regParam=_RIDGE, tol=1e-3
+        per_window = GeneralizedLinearRegression(
+            family="binomial", predictionCol="window_risk", regParam=_RIDGE, tol=1e-3
         )
     else:
-        model = _select(f"{(lapsed + 1) / (rows + 2)}D AS risk")
-    labelled = training.withColumn("label", F.col("lapsed").cast("double"))
-    return Pipeline(stages=[*_preparation(), model]).fit(labelled)
+        per_window = _adding(window_risk=f"{(lapsed + 1) / (rows + 2)}D")
+    stages = [
+        _adding(accounts=f"greatest(frequency / {ORDINARY_INVOICES}, 1)"),
+        _adding(**PREDICTORS),
+        VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"),
+        per_window,
+        _adding(risk=f"pow(window_risk, {1 / (window or 1)}D)"),
+    ]
+    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("lapsed").cast("double")))
 
 
 def fit_future_spend(training: DataFrame) -> PipelineModel:
@@ -65,42 +71,46 @@ def fit_future_spend(training: DataFrame) -> PipelineModel:
     That spend is taken as log-normal, whose mean lies half the residual variance above its median.
     """
     lapse = fit_lapse_risk(training)
-    buyers = training.where(F.col("actual_revenue") > 0)
-    buyers = lapse.transform(buyers).withColumn("label", F.log("actual_revenue"))
+    buyers = lapse.transform(training.where(F.col("actual_revenue") > 0)).withColumn(
+        "label", F.log(F.col("actual_revenue") / F.col("accounts"))
+    )
     lowest, highest = buyers.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        spend = 0.0 if highest is None else math.exp(highest)
-        flat = _select(f"(1 - risk) * {spend}D AS predicted_revenue")
-        return PipelineModel([*lapse.stages, flat])
-
-    amount = GeneralizedLinearRegression(predictionCol="log_spend", regParam=_RIDGE).fit(buyers)
-    residual = F.col("label") - F.col("log_spend")
-    variance = amount.transform(buyers).agg(F.var_pop(residual)).first()[0]
-    # Far outside the training data, a forecast stops at ten times the largest spend seen.
-    log_mean = f"least(log_spend + {variance / 2}D, {highest + math.log(10)}D)"
-    combined = _select(f"(1 - risk) * exp({log_mean}) AS predicted_revenue")
-    return PipelineModel([*lapse.stages, amount, combined])
-
+        stages, per_account = [], f"{0 if highest is None else math.exp(highest)}D"
+    else:
+        amount = GeneralizedLinearRegression(predictionCol="log_spend", regParam=_RIDGE).fit(buyers)
+        residual = F.col("label") - F.col("log_spend")
+        variance = amount.transform(buyers).agg(F.var_pop(residual)).first()[0]
+        stages, per_account = [amount], f"exp(least(log_spend, {highest}D) + {variance / 2}D)"
+    combined = _adding(predicted_revenue=f"(1 - risk) * accounts * {per_account}")
+    return PipelineModel([*lapse.stages, *stages, combined])
 
-def hold_out(
-    lines: DataFrame, fit: Callable[[DataFrame], PipelineModel], model_path: str
-) -> DataFrame:
-    """Train without the last 90 days, store the model and set its forecasts beside the outcomes.
 
-    `model_path` must be new: a stored model is never replaced.
-    """
-    sales = invoice_sales(lines)
-    latest = sales.agg(F.max("invoice_date")).first()[0] or datetime(1970, 1, 1)
-    cut_off = latest - HORIZON
+def train(sales: DataFrame, fit: Fit, cut_off: datetime, model_path: str) -> PipelineModel:
+    """Fit a model on the materialised sales up to `cut_off` and store it at a path that is new."""
     model = fit(training_set(sales, cut_off))
     model.save(model_path)
-    return model.transform(histories(sales, [cut_off]))
+    return model
+
 
+def hold_out(sales: DataFrame, fit: Fit, model_path: str) -> DataFrame:
+    """Train without the last 90 days, and set the forecasts for them beside what happened."""
+    cut_off = latest_sale(sales) - HORIZON
+    return train(sales, fit, cut_off, model_path).transform(histories(sales, [cut_off]))
 
-def forecast(lines: DataFrame, model_path: str, as_of: datetime | None = None) -> DataFrame:
-    """Apply a stored model to every customer as of a moment, by default the latest purchase."""
-    require_path(lines.sparkSession, model_path, "model")
-    sales = invoice_sales(lines)
-    as_of = as_of or sales.agg(F.max("invoice_date")).first()[0] or datetime(1970, 1, 1)
+
+def forecast(sales: DataFrame, model_path: str, as_of: datetime) -> DataFrame:
+    """Apply a stored model to every customer as they stood at a moment."""
+    require_path(sales.sparkSession, model_path, "model")
     known = histories(sales, [as_of]).drop("lapsed", "actual_revenue")
     return PipelineModel.load(model_path).transform(known)
+
+
+def segment_outlook(segmented: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """How many of each segment's customers a spend model expects to lapse, and what revenue."""
+    outlook = per_segment(
+        segmented.select("customer_id", "segment").join(forecasts, "customer_id"),
+        F.sum("risk").alias("expected_lapses"),
+        F.sum("predicted_revenue").alias("expected_revenue"),
+    )
+    return outlook.fillna(0.0)

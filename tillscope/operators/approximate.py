@@ -81,9 +81,7 @@ def estimate_scale(customers: DataFrame) -> Scale:
     usual rule applied to it also places heavily tied values well.
     """
     shares = [(point + 0.5) / SCALE_POINTS for point in range(SCALE_POINTS)]
-    miniatures = customers.agg(
-        *[estimated_quantiles(F.col(name), shares, RANK_ACCURACY).alias(name) for name in METRICS]
-    ).first()
+    miniatures = estimated_quantiles(customers, METRICS, shares, RANK_ACCURACY)
 
     def cut(values: list, step: int) -> Cut:
         value = values[step * SCALE_POINTS // TOP_SCORE - 1]
@@ -92,5 +90,5 @@ def estimate_scale(customers: DataFrame) -> Scale:
 
     return {
         metric: [cut(values, step) for step in STEPS] if values else []
-        for metric, values in miniatures.asDict().items()
+        for metric, values in zip(METRICS, miniatures, strict=True)
     }

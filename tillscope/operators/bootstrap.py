@@ -6,9 +6,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.money import decimals_as_doubles
 from tillscope.functions.rows import as_rows, each_index
 from tillscope.functions.scores import TOP_SCORE
 from tillscope.operators.partitioning import on_all_cores
+from tillscope.operators.ranking import estimated_quantiles
 from tillscope.operators.scoring import STEPS, score_within
 from tillscope.operators.segments import assign_segments
 from tillscope.operators.stacking import sums_of
@@ -17,7 +19,7 @@ from tillscope.sources.scratch import materialize
 
 _OBSERVED = 0
 _MOST_DRAWS = 17
-_QUANTILE_ERROR = 1e-4
+_RANK_ACCURACY = 10_000
 
 
 def _poisson_draw(uniform: Column) -> Column:
@@ -34,12 +36,13 @@ def _blurred_between_cuts(customers: DataFrame) -> DataFrame:
     0.5 / sqrt(n). Values more than eight of those away from a cut keep their score, so only about
     sqrt(n) distinct values have to be ranked again in each replicate.
     """
-    margin = 4 / math.sqrt(max(customers.count(), 1)) + _QUANTILE_ERROR
+    margin = 4 / math.sqrt(max(customers.count(), 1)) + 1 / _RANK_ACCURACY
     edges = [step / TOP_SCORE + side * margin for step in STEPS for side in (-1, 1)]
     shares = [min(max(edge, 0.0), 1.0) for edge in edges]
+    estimates = estimated_quantiles(customers, METRICS, shares, _RANK_ACCURACY)
     blurred = {}
-    for metric, bounds in zip(METRICS, customers.approxQuantile(METRICS, shares, _QUANTILE_ERROR)):
-        value = F.col(metric).cast("double")
+    for metric, bounds in zip(METRICS, estimates, strict=True):
+        value = F.col(metric)
         merged = F.greatest(value, F.lit(min(bounds, default=0.0) - 1))
         for low, high in zip(bounds[::2], bounds[1::2]):
             merged = F.when(value >= low, F.least(value, F.lit(high + 1))).otherwise(merged)
@@ -70,8 +73,8 @@ def share_intervals(
 
     Every replicate is scored afresh, so the intervals include the movement of the score cuts.
     """
-    spend = F.col("monetary").cast("double").alias("spend")
-    blurred = _blurred_between_cuts(customers.select("customer_id", *METRICS, spend))
+    metrics = decimals_as_doubles(customers.select("customer_id", *METRICS))
+    blurred = _blurred_between_cuts(metrics.withColumn("spend", F.col("monetary")))
     cells = (
         resample(on_all_cores(blurred, "customer_id"), replicates, seed)
         .where(F.col("draws") > 0)

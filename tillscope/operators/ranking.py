@@ -22,12 +22,20 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # Bounds the borders held in a plan, and the range totals that one task adds up per group.
 _MOST_RANGES = 8_192
+# One task merges the quantile sketches of all others, so a huge table is scanned in fewer tasks.
+_MOST_SKETCHES = 2_048
 
 
-def estimated_quantiles(value: Column, shares: Iterable[float], accuracy: int) -> Column:
-    """Aggregate: an array of quantiles whose ranks are off by at most one part in `accuracy`."""
+def estimated_quantiles(
+    rows: DataFrame, names: Sequence[str], shares: Iterable[float], accuracy: int
+) -> list[list]:
+    """Quantiles of each named column, off in rank by at most one part in `accuracy`.
+
+    A column without values gives an empty list.
+    """
     listed = F.expr("array({})".format(", ".join(f"{share}D" for share in shares)))
-    return F.percentile_approx(value, listed, accuracy)
+    estimates = [F.percentile_approx(name, listed, accuracy) for name in names]
+    return [values or [] for values in rows.coalesce(_MOST_SKETCHES).agg(*estimates).first()]
 
 
 def _with_value_range(rows: DataFrame) -> DataFrame:
@@ -37,14 +45,15 @@ def _with_value_range(rows: DataFrame) -> DataFrame:
     as constants they put a row into the same range when a lost task is run again.
     """
     ranges = min(shuffle_partitions(rows), _MOST_RANGES)
-    numbered = rows.withColumn("_number", F.expr("coalesce(double(value), double('NaN'))"))
+    numbered = rows.withColumn("_number", F.col("value").cast("double"))
     shares = [step / ranges for step in range(ranges)]
-    estimates = numbered.approxQuantile("_number", shares, 0.25 / ranges)
-    borders = sorted({-math.inf, 0.0, math.inf, *estimates})
+    (estimates,) = estimated_quantiles(numbered, ["_number"], shares, accuracy=4 * ranges)
+    borders = sorted({-math.inf, 0.0, math.inf, *filter(math.isfinite, estimates)})
     bucketizer = Bucketizer(
         splits=borders, inputCol="_number", outputCol="_range", handleInvalid="keep"
     )
-    return bucketizer.transform(numbered).withColumn("_range", F.col("_range").cast("int"))
+    value_range = F.coalesce(F.col("_range").cast("int"), F.lit(len(borders)))
+    return bucketizer.transform(numbered).withColumn("_range", value_range)
 
 
 def cumulative_counts(

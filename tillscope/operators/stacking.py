@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.rules import is_purchase
 from tillscope.models import clustering, forecasts
+from tillscope.models.features import latest_sale
 from tillscope.operators import approximate, bootstrap, scoring, segments
+from tillscope.operators.sales import invoice_sales
 from tillscope.plans import inputs
 from tillscope.plans.inputs import query
 from tillscope.schema import METRICS
@@ -54,14 +56,24 @@ def customer_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's learned risk of not buying for 90 days, beside what really happened."""
-    lines, path = inputs.purchases(spark, data_dir), scratch_folder(spark, "lapse_model")
-    tested = forecasts.hold_out(lines, forecasts.fit_lapse_risk, path)
+    sales = invoice_sales(inputs.purchases(spark, data_dir))
+    tested = forecasts.hold_out(sales, forecasts.fit_lapse_risk, scratch_folder(spark, "model"))
     return tested.select("customer_id", *METRICS, "lapsed", "risk")
 
 
 @query
 def future_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted spend over 90 days, beside what they really spent."""
-    lines, path = inputs.purchases(spark, data_dir), scratch_folder(spark, "spend_model")
-    tested = forecasts.hold_out(lines, forecasts.fit_future_spend, path)
+    sales = invoice_sales(inputs.purchases(spark, data_dir))
+    tested = forecasts.hold_out(sales, forecasts.fit_future_spend, scratch_folder(spark, "model"))
     return tested.select("customer_id", *METRICS, "actual_revenue", "predicted_revenue")
+
+
+@query
+def segment_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lapses and revenue to expect from each of today's segments over the next 90 days."""
+    sales = invoice_sales(inputs.purchases(spark, data_dir))
+    today, model_path = latest_sale(sales), scratch_folder(spark, "model")
+    forecasts.train(sales, forecasts.fit_future_spend, today, model_path)
+    expected = forecasts.forecast(sales, model_path, today)
+    return forecasts.segment_outlook(segments.segment_sales(sales), expected)

@@ -18,7 +18,8 @@ ranked AS (
     FROM segmented),
 marked AS (
     SELECT *, n - i < ceil(n * top_percent / 100) AS taken
-    FROM (SELECT *, unnest([1, 5, 10, 20, 50]) AS top_percent FROM ranked))
+    FROM (SELECT *, unnest([1, 5, 10, 20, 50]) AS top_percent FROM ranked)
+    RIGHT JOIN (SELECT unnest([1, 5, 10, 20, 50]) AS top_percent) USING (top_percent))
 SELECT top_percent, count(*) FILTER (taken) AS customers,
     (sum(monetary) FILTER (taken))::DOUBLE AS revenue,
     100 * revenue / nullif(sum(monetary), 0) AS revenue_share_percent,

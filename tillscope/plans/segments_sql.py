@@ -88,3 +88,5 @@ SELECT sum(customers)::BIGINT AS total_customers, {to_cents("sum(spend)")} AS to
     {to_cents("100 * max(spend)", "sum(spend)")} AS highest_revenue_share_percent,
     (SELECT pair FROM strongest) AS strongest_pair, (SELECT r FROM strongest) AS strongest_r
 FROM figures"""
+
+SEGMENT_RANKING = f"SELECT * EXCLUDE (strongest_pair, strongest_r) FROM ({INSIGHTS_REPORT})"
