@@ -180,8 +180,8 @@ def test_outlier_gate(spark, data_dir, readable):
         issues = ["invoice_date"] * (file.kind("invoice_date") in ("integer", "number", "text"))
         issues += [name for name in amounts if file.kind(name) in ("timestamp", "text")]
         issues += [name for name in texts if file.kind(name) in ("integer", "number")]
-        judged = zip(*map(file.values, ["invoice_no", "quantity", "unit_price"]))
-        invalid = sum(no[:1] == "C" or not_positive(q) or not_positive(p) for no, q, p in judged)
+        checked = zip(*map(file.values, ["invoice_no", "quantity", "unit_price"]))
+        invalid = sum(no[:1] == "C" or not_positive(q) or not_positive(p) for no, q, p in checked)
         repeats = len(file.records) - len(set(file.records))
         return ",".join(issues), file.values("customer_id").count(""), repeats, invalid
 
@@ -240,6 +240,6 @@ def test_huge_fields_and_long_files(spark):
     record = 'A1,S1,"{}",1,2024-01-01 10:00:00,1.5,7,Home\n'
     huge = record.format(text.replace('"', '""'))
     files = files_of(spark, f"{HEADER}\n{huge}{record * 50_000}")
-    lines = exports.loaded_lines(exports.judge_files(files))
+    lines = exports.loaded_lines(exports.check_files(files))
     assert_rows(lines.groupBy("description").count(), [(text, 1), ("{}", 50_000)])
     assert export_gates.outlier_gate(files).first().duplicate_rows == 49_999

@@ -5,7 +5,15 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import HEADER
-from tests.support import assert_matches_sql, assert_rows, line, lines_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    delivered,
+    deliveries_of,
+    line,
+    lines_of,
+    run_sql,
+)
 from tillscope.cli import main
 from tillscope.errors import InvalidDataError, MissingInputError, UnsafeDestinationError
 from tillscope.jobs import analysis, cleaning
@@ -160,6 +168,22 @@ def test_clean_validate_and_score_from_the_command_line(spark, tmp_path, capsys)
     assert "transaction_level_valid, raw_integrity_valid" in capsys.readouterr().err
 
 
+def test_snapshot_update_and_alert_from_the_command_line(spark, tmp_path, capsys):
+    working, feed = f"{tmp_path}/working", f"{tmp_path}/feed"
+    regular = [line(customer_id=2, invoice_no=no, invoice_date="2024-03-01") for no in "XY"]
+    LineFiles(working).write(lines_of(spark, line(), *regular))
+    comeback = delivered(1, "2024-04-02", invoice_no="BACK", invoice_date="2024-04-01")
+    deliveries_of(spark, comeback).write.parquet(feed)
+
+    assert main(["snapshot", working, f"{tmp_path}/reviews", "2024-03-15", "2024-02-01"]) == 0
+    assert capsys.readouterr().out.count("Customers") == 3
+    assert main(["update", working, f"{tmp_path}/store", feed, "--table", "months"]) == 0
+    assert "2024-04" in capsys.readouterr().out
+    alerts = ["stream", "winback_alerts", feed, f"{tmp_path}/alerts"]
+    assert main(alerts) == 1 and "--working" in capsys.readouterr().err
+    assert main([*alerts, "--working", working]) == 0 and "BACK" in capsys.readouterr().out
+
+
 def test_named_query_and_failure_from_the_command_line(spark, small_dir, tmp_path, capsys):
     assert main(["query", "monthly_trends", small_dir, "--output", f"{tmp_path}/trend"]) == 0
     stored = spark.read.parquet(f"{tmp_path}/trend")

@@ -3,6 +3,7 @@
 import re
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -51,6 +52,11 @@ def test_query_matches_its_sql(spark, data_dir, plans, name):
         assert not ALL_PAIRS_OR_PYTHON.search(plan) and not WINDOW_IN_ONE_TASK.search(plan), plan
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
+
+
 @pytest.mark.parametrize("window", ["rank() OVER (ORDER BY -id)", "sum(id) OVER ()"])
 def test_a_window_in_one_task_would_be_noticed(spark, window):
     assert WINDOW_IN_ONE_TASK.search(physical_plan(spark.range(0, 9, 1, 2).selectExpr(window)))

@@ -189,6 +189,14 @@ def test_late_rows_are_set_aside_and_future_rows_make_nothing_late(spark, tmp_pa
     assert_rows(job.late_rows.read(), [late])
 
 
+def test_a_second_replay_lands_only_what_is_new(spark, tmp_path):
+    first, resent = delivered(1, "2024-01-02"), delivered(2, "2024-01-03")
+    job = QualityMonitor(spark, str(tmp_path))
+    job.replay(deliveries_of(spark, first), batches=1)
+    days = job.replay(deliveries_of(spark, first, resent), batches=1)
+    assert_rows(days.select(F.day("day"), "row_count", "duplicate_rows"), [(2, 1, 0), (3, 1, 1)])
+
+
 def test_incomplete_rows_are_quarantined_with_upload_and_reason(spark, tmp_path):
     rows = [delivered(1, "2024-01-02"), delivered(2, "2024-01-02", quantity=None)]
     deliveries_of(spark, *rows).write.parquet(f"{tmp_path}/landing")

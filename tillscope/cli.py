@@ -3,21 +3,32 @@
 import argparse
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.errors import InvalidDataError
-from tillscope.jobs import analysis, cleaning
+from tillscope.errors import InvalidDataError, MissingInputError
+from tillscope.jobs import analysis, cleaning, snapshots
+from tillscope.jobs.deliveries import DeliveryStore
+from tillscope.operators.sales import line_sales
+from tillscope.operators.segments import segment_customers
 from tillscope.plans.catalog import QUERIES
-from tillscope.schema import TRANSACTION_COLUMNS
+from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_COLUMNS
 from tillscope.session import build_session
 from tillscope.sources.outputs import protect_raw, store
 from tillscope.sources.transactions import CsvLayout, LineFiles
+from tillscope.streaming.customers import LiveSegments, WinbackAlerts
 from tillscope.streaming.lines import CleanLines, CsvIntake, CustomerMetrics, DailyRevenue
 from tillscope.streaming.quality import QualityMonitor
 
 ANALYSES = (analysis.explore, analysis.statistics, analysis.chart, analysis.report)
 DATED_ANALYSES = (analysis.score, analysis.segment)
+UPDATES = {
+    "lines": DeliveryStore.merge_lines,
+    "customers": DeliveryStore.upsert_customers,
+    "months": DeliveryStore.restate_months,
+    "segments": DeliveryStore.refresh_segments,
+}
 STREAMS = {
     "clean_lines": CleanLines,
     "csv_intake": CsvIntake,
@@ -25,6 +36,10 @@ STREAMS = {
     "daily_revenue": DailyRevenue,
     "quality_monitor": QualityMonitor,
 }
+STREAMS_FROM_HISTORY = {
+    "live_segments": LiveSegments,
+    "winback_alerts": lambda history, folder: WinbackAlerts(segment_customers(history), folder),
+}
 
 
 def _raw(arguments: argparse.Namespace) -> LineFiles:
@@ -38,6 +53,12 @@ def _working(arguments: argparse.Namespace) -> LineFiles:
     return LineFiles(arguments.working, CsvLayout() if arguments.working_format == "csv" else None)
 
 
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if not arguments.working:
+        raise MissingInputError("This job starts from a working set: name it with --working")
+    return _working(arguments).read(spark, cleaning.WORKING_SET)
+
+
 def _show(table: DataFrame) -> None:
     table.show(truncate=False)
 
@@ -74,6 +95,21 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{arguments.output}/{name}")
 
 
+def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the segments as they stood at the given dates, and extend the segment history."""
+    sales, dates = line_sales(_history(spark, arguments)), sorted(set(arguments.dates))
+    stored = snapshots.store_snapshots(sales, dates, f"{arguments.output}/snapshots")
+    _show(snapshots.merge_history(stored, f"{arguments.output}/history"))
+
+
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Bring a stored table up to date with delivered lines."""
+    protect_raw(spark, arguments.deliveries, arguments.output)
+    deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(arguments.deliveries)
+    tables = DeliveryStore(_history(spark, arguments), arguments.output)
+    _show(UPDATES[arguments.table](tables, deliveries, arguments.batches))
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of tables, and show or store its result."""
     if arguments.output:
@@ -85,7 +121,10 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Process the files that have landed since the last run, or keep following them."""
     protect_raw(spark, arguments.landing, arguments.output)
-    job = STREAMS[arguments.name](spark, arguments.output)
+    if arguments.name in STREAMS:
+        job = STREAMS[arguments.name](spark, arguments.output)
+    else:
+        job = STREAMS_FROM_HISTORY[arguments.name](_history(spark, arguments), arguments.output)
     if arguments.every:
         job.start(job.watch(arguments.landing), processingTime=arguments.every).awaitTermination()
     else:
@@ -130,15 +169,25 @@ def _parser() -> argparse.ArgumentParser:
         dated.add_argument("--reference-date", help="ISO date or time that recency runs to")
     for job in ANALYSES:
         command(job.__name__, _analyse, working, output, job=job)
+
+    snapshot = command("snapshot", _snapshot, working, output)
+    snapshot.add_argument("dates", nargs="+", type=datetime.fromisoformat, help="ISO review dates")
+    update = command("update", _update, working, output)
+    update.add_argument("deliveries", help="Parquet file or folder of delivered lines")
+    update.add_argument("--table", choices=UPDATES, default="lines")
+    update.add_argument("--batches", type=int, default=1, help="steps in which to apply them")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("tables", help="folder that holds the input tables as NAME.parquet")
     query.add_argument("--output", help="where to store the result as Parquet")
     stream = command("stream", _stream)
-    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("name", choices=[*STREAMS, *STREAMS_FROM_HISTORY])
     stream.add_argument("landing", help="folder in which Parquet files arrive")
     stream.add_argument("output", help="folder for the stream's tables and checkpoint")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--working", help="Parquet working set, for the streams that need history")
+    stream.set_defaults(working_format="parquet")
     return parser
 
 

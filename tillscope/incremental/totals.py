@@ -1,6 +1,7 @@
 """Totals per customer, month or day that follow a ledger without being recomputed."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ _MEASURES = (
 )
 
 
-class RunningTotals(BatchTable):
+class RunningTotals(BatchTable, ABC):
     """Lines, distinct invoices, revenue and latest purchase per key, upserted batch by batch.
 
     `added_lines` counts the lines that came with deliveries rather than with the history. Lines
@@ -35,13 +36,13 @@ class RunningTotals(BatchTable):
         super().__init__(ledger.spark, path, schema, key=list(self.key_columns()))
         self.ledger = ledger
 
+    @abstractmethod
     def key_columns(self) -> Mapping[str, Column]:
         """The key of a ledger line."""
-        raise NotImplementedError
 
-    def catch_up(self) -> None:
+    def catch_up(self, through: float = math.inf) -> None:
         """Take in whatever the ledger has gained since the last call, rewriting only those keys."""
-        done, latest = self.last_batch(), self.ledger.last_batch()
+        done, latest = self.last_batch(), min(self.ledger.last_batch(), through)
         if latest <= done:
             return
         added = self.ledger.added(done, latest)

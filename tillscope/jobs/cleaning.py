@@ -79,10 +79,10 @@ def validate(
 
 def load_exports(files: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Parse each CSV export once and store the `lines` that load and the `refused_files`."""
-    judged = materialize(exports.judge_files(files.select("file_id", "file_name", "content")))
+    checked = materialize(exports.check_files(files.select("file_id", "file_name", "content")))
     return publish(
         files.sparkSession,
         folder,
-        lines=lambda: exports.loaded_lines(judged),
-        refused_files=lambda: exports.refused_files(judged),
+        lines=lambda: exports.loaded_lines(checked),
+        refused_files=lambda: exports.refused_files(checked),
     )

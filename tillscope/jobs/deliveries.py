@@ -18,7 +18,7 @@ from tillscope.incremental.ledger import QUARANTINE_SCHEMA, Ledger, incomplete_r
 from tillscope.incremental.totals import CustomerTotals, MonthlyTotals, RunningTotals
 from tillscope.operators.joins import absent_from
 from tillscope.operators.rfm import with_recency
-from tillscope.operators.segments import segment_customers, segment_metrics
+from tillscope.operators.segments import segment_metrics
 from tillscope.schema import DELIVERY_SCHEMA, METRICS
 from tillscope.session import run_together
 from tillscope.sources.scratch import materialize
@@ -81,8 +81,8 @@ class DeliveryStore:
 
     def _store_initial_segments(self) -> None:
         if not self.segments.has(INITIAL_BATCH):
-            history = self.ledger.read(through=INITIAL_BATCH)
-            self.segments.append(INITIAL_BATCH, segment_customers(history))
+            initial = with_recency(self.customers.customers(through=INITIAL_BATCH))
+            self.segments.append(INITIAL_BATCH, segment_metrics(initial))
 
     def _apply(
         self, deliveries: DataFrame, batches: int, followers: Sequence[RunningTotals] = ()
@@ -90,7 +90,7 @@ class DeliveryStore:
         def merge() -> None:
             self.ledger.seed(self.history)
             for totals in followers:
-                totals.catch_up()
+                totals.catch_up(through=INITIAL_BATCH)
             for batch in in_arrival_order(deliveries, batches):
                 self.ledger.merge(self.ledger.last_batch() + 1, batch.where(rules.is_purchase()))
                 for totals in followers:

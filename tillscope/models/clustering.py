@@ -5,7 +5,7 @@ iteration is a grouped mean, so it is written out here and serves every k in the
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.scores import segment_order
 from tillscope.functions.significance import varies
 from tillscope.schema import METRICS, SEGMENTS
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import kept_in_memory, materialize
 from tillscope.sources.tables import constant_table
 
 AXES = ("centre_recency", "centre_frequency", "centre_monetary")
@@ -85,17 +85,17 @@ def refine_segments(segmented: DataFrame, max_iterations: int = 20) -> DataFrame
 
     Returns each customer's `segment`, final `cluster` and `distance` to its centre.
     """
-    points, k = standardised_points(segmented), len(SEGMENTS)
+    k, centres, membership = len(SEGMENTS), {}, None
     members = F.bit_xor(F.xxhash64("customer_id")).alias("members")
-    assigned = points.withColumns({"k": F.lit(k), "cluster": segment_order()})
-    centres, membership = {}, None
-    for _ in range(max_iterations):
-        clusters = _summarise(assigned, members).get(k, {})
-        earlier, membership = membership, {number: row.members for number, row in clusters.items()}
-        if membership == earlier:
-            break
-        centres |= _means(clusters)
-        assigned = _assign(points, {k: centres}, slots=k)
+    with kept_in_memory(standardised_points(segmented)) as points:
+        assigned = points.withColumns({"k": F.lit(k), "cluster": segment_order()})
+        for _ in range(max_iterations):
+            clusters = _summarise(assigned, members).get(k, {})
+            earlier, membership = membership, {n: row.members for n, row in clusters.items()}
+            if membership == earlier:
+                break
+            centres |= _means(clusters)
+            assigned = _assign(points, {k: centres}, slots=k)
     return assigned.select("customer_id", "segment", "cluster", F.sqrt("cost").alias("distance"))
 
 
@@ -118,19 +118,9 @@ def _farthest_points(assigned: DataFrame) -> dict[int, Point]:
     return {k: tuple(point) for k, (_, *point) in assigned.groupBy("k").agg(farthest).collect()}
 
 
-def cluster_sweep(
-    segmented: DataFrame, sizes: Sequence[int] = range(2, 9), tolerance: float = 0.02
-) -> DataFrame:
-    """Cluster the customers for each number of clusters that their distinct points allow.
-
-    A k is finished when no cluster is empty and every centre is within `tolerance` of its members'
-    mean. An empty cluster restarts at the point that is farthest from all centres.
-    """
-    points = standardised_points(segmented)
-    distinct = points.select(*AXES).distinct().count()
-    sizes = [k for k in sizes if k <= distinct]
+def _settle(points: DataFrame, sizes: Sequence[int], tolerance: float) -> Iterator[tuple]:
+    """Iterate for all `sizes` at once, giving each k's clusters as soon as they have settled."""
     pending = _starting_centres(points, sizes) if sizes else {}
-    finished = []
     while pending:
         centres = {
             k: dict(enumerate(sorted(group, key=lambda point: point[::-1], reverse=True), start=1))
@@ -149,10 +139,22 @@ def cluster_sweep(
                 pending[k] = list(means.values())
             else:
                 del pending[k]
-                finished += [
-                    (k, number, *centres[k][number], row.customers, row.cost)
-                    for number, row in clusters.items()
-                ]
+                for number, row in clusters.items():
+                    yield k, number, *centres[k][number], row.customers, row.cost
+
+
+def cluster_sweep(
+    segmented: DataFrame, sizes: Sequence[int] = range(2, 9), tolerance: float = 0.02
+) -> DataFrame:
+    """Cluster the customers for each number of clusters that their distinct points allow.
+
+    A k is finished when no cluster is empty and every centre is within `tolerance` of its members'
+    mean. An empty cluster restarts at the point that is farthest from all centres. Clusters are
+    numbered by falling monetary value.
+    """
+    with kept_in_memory(standardised_points(segmented)) as points:
+        distinct = points.select(*AXES).distinct().count()
+        clusters = sorted(_settle(points, [k for k in sizes if k <= distinct], tolerance))
     axes = ", ".join(f"{axis} double" for axis in AXES)
     schema = f"k int, cluster int, {axes}, customers long, cost double"
-    return constant_table(segmented.sparkSession, sorted(finished), schema)
+    return constant_table(segmented.sparkSession, clusters, schema)

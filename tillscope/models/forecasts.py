@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillscope.models.features import HORIZON, histories, latest_sale, training_set
 from tillscope.operators.segments import per_segment
+from tillscope.sources.scratch import kept_in_memory
 from tillscope.sources.tables import require_path
 
 # An account with more invoices than this is modelled as several ordinary ones (`accounts`). Its
@@ -88,7 +89,8 @@ def fit_future_spend(training: DataFrame) -> PipelineModel:
 
 def train(sales: DataFrame, fit: Fit, cut_off: datetime, model_path: str) -> PipelineModel:
     """Fit a model on the materialised sales up to `cut_off` and store it at a path that is new."""
-    model = fit(training_set(sales, cut_off))
+    with kept_in_memory(training_set(sales, cut_off)) as training:
+        model = fit(training)
     model.save(model_path)
     return model
 

@@ -1,7 +1,7 @@
 """Loading CSV exports that arrive as one binary value per file.
 
 A broken file is refused whole instead of having its bad values turned into nulls. Each file is
-split, judged and typed within its own row, so loading needs no shuffle and one bad file cannot
+split, checked and typed within its own row, so loading needs no shuffle and one bad file cannot
 affect another.
 """
 
@@ -84,7 +84,7 @@ def absent_columns() -> Column:
     return F.array_except(F.lit(list(TRANSACTION_COLUMNS)), "header")
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
+def _names_where(conditions: dict[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
 
@@ -104,7 +104,7 @@ def _has_bad_value(name: str) -> Column:
     return F.array_contains(unread, True)
 
 
-def judge_files(files: DataFrame, require_complete: bool = False) -> DataFrame:
+def check_files(files: DataFrame, require_complete: bool = False) -> DataFrame:
     """One row per file: `status`, `message`, `records`, `missing_columns` and its typed `lines`.
 
     `lines` is null unless the file loads. With `require_complete`, a null in a required column
@@ -120,7 +120,7 @@ def judge_files(files: DataFrame, require_complete: bool = False) -> DataFrame:
         ),
     )
     checked = typed.select(
-        "*", evaluated_once(unreadable=names_where({n: _has_bad_value(n) for n in READERS}))
+        "*", evaluated_once(unreadable=_names_where({n: _has_bad_value(n) for n in READERS}))
     )
     verdict = (
         F.when(fault.isNotNull(), fault)
@@ -128,8 +128,8 @@ def judge_files(files: DataFrame, require_complete: bool = False) -> DataFrame:
         .when(F.size(unreadable) > 0, _verdict("bad_values", "Values do not parse in", unreadable))
     )
     if require_complete:
-        gaps = names_where({name: F.exists(f"lines.{name}", F.isnull) for name in REQUIRED_COLUMNS})
-        verdict = verdict.when(F.size(gaps) > 0, _verdict("incomplete", "Values lack in", gaps))
+        gaps = _names_where({n: F.exists(f"lines.{n}", F.isnull) for n in REQUIRED_COLUMNS})
+        verdict = verdict.when(F.size(gaps) > 0, _verdict("incomplete", "Nulls in", gaps))
     verdict = verdict.otherwise(_verdict(LOADED, "The file loads"))
     return checked.select("*", F.inline(F.array(verdict))).select(
         *kept,
@@ -141,25 +141,25 @@ def judge_files(files: DataFrame, require_complete: bool = False) -> DataFrame:
     )
 
 
-def loaded_lines(judged: DataFrame) -> DataFrame:
+def loaded_lines(checked: DataFrame) -> DataFrame:
     """One typed row per data record of each file that loads, numbered from 1 within its file."""
     return (
-        judged.where(F.col("status") == LOADED)
+        checked.where(F.col("status") == LOADED)
         .select("file_id", F.posexplode("lines").alias("index", "line"))
         .select("file_id", (F.col("index") + 1).cast("long").alias("record_no"), "line.*")
     )
 
 
-def refused_files(judged: DataFrame) -> DataFrame:
+def refused_files(checked: DataFrame) -> DataFrame:
     """Each file that does not load, with its name and the reason."""
-    return judged.where(F.col("status") != LOADED).select(
+    return checked.where(F.col("status") != LOADED).select(
         "file_id", "file_name", "status", "message"
     )
 
 
 def load_status(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Whether each received or expected file loads, and if not, why."""
-    judged = judge_files(files.select("file_id", "content")).drop("lines")
-    return judged.join(manifest.select("file_id"), "file_id", "full").fillna(
+    checked = check_files(files.select("file_id", "content")).drop("lines")
+    return checked.join(manifest.select("file_id"), "file_id", "full").fillna(
         {"status": "missing", "message": "The file is listed but never arrived"}
     )

@@ -20,6 +20,7 @@ from tillscope.sources.tables import constant_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_FEWEST_RANGES = 64
 # Bounds the borders held in a plan, and the range totals that one task adds up per group.
 _MOST_RANGES = 8_192
 # One task merges the quantile sketches of all others, so a huge table is scanned in fewer tasks.
@@ -44,7 +45,7 @@ def _with_value_range(rows: DataFrame) -> DataFrame:
     The borders are estimated quantiles. They only spread the work and never change a result, and
     as constants they put a row into the same range when a lost task is run again.
     """
-    ranges = min(shuffle_partitions(rows), _MOST_RANGES)
+    ranges = min(max(shuffle_partitions(rows), _FEWEST_RANGES), _MOST_RANGES)
     numbered = rows.withColumn("_number", F.col("value").cast("double"))
     shares = [step / ranges for step in range(ranges)]
     (estimates,) = estimated_quantiles(numbered, ["_number"], shares, accuracy=4 * ranges)

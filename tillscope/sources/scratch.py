@@ -1,6 +1,8 @@
 """Intermediate results, kept where every executor can reach them and none can lose them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,15 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def kept_in_memory(table: DataFrame) -> Iterator[DataFrame]:
+    """Cache a materialised table while an iterative method scans it again and again."""
+    try:
+        yield table.cache()
+    finally:
+        table.unpersist()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in shared storage for outputs that are needed only during this application."""
     return f"{filesystem.make_temporary_folder(spark, _shared_folder(spark))}/{label}"

@@ -95,11 +95,11 @@ class CsvIntake(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        judged = materialize(exports.judge_files(rows, require_complete=True))
-        lines = judged.select("received_at", F.inline("lines"))
+        checked = materialize(exports.check_files(rows, require_complete=True))
+        lines = checked.select("received_at", F.inline("lines"))
         run_together(
             self.spark,
-            lambda: self.refused.append(batch, exports.refused_files(judged)),
+            lambda: self.refused.append(batch, exports.refused_files(checked)),
             lambda: self.ledger.merge(batch, lines.where(rules.is_purchase())),
         )
         self.totals.catch_up()
