@@ -1,5 +1,6 @@
 """The export queries against a character-by-character reading of the same files."""
 
+import random
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -219,6 +220,16 @@ def test_streamed_intake(spark, data_dir, readable):
     assert_rows(stream_csv_intake(spark, data_dir), expected)
 
 
+def test_random_text_splits_as_it_reads(spark):
+    rng = random.Random(11)
+    alphabet = ['"', '"', ",", ",", "\n", "\r\n", "\r", " ", "\\", "a", "\N{TEAPOT}", "\x85"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(14))) for _ in range(5_000)]
+    files = exports.split_files(files_of(spark, *[f"{',' * 14}\n{text}" for text in texts]))
+    for file in files.collect():
+        records = [[field or "" for field in record] for record in file.records]
+        assert (None if file.fault else records) == split_csv(texts[file.file_id])
+
+
 def test_awkward_files_reach_every_status(spark, awkward_dir):
     rows = plans.csv_load_status(spark, awkward_dir).collect()
     statuses = {"missing", "empty", "unreadable", "missing_columns", "bad_values", "loaded"}

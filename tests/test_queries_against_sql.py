@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns what that statement does, by a plan that scales."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -25,31 +26,42 @@ def sql_of(name):
 STATED = [name for name in QUERIES if sql_of(name)]
 
 
-@pytest.fixture
-def plans(monkeypatch):
-    """The plan of everything that is materialised, collected or written during a test."""
-    recorded = []
+def assert_plan_scales(table):
+    plan = physical_plan(table)
+    assert not ALL_PAIRS_OR_PYTHON.search(plan) and not WINDOW_IN_ONE_TASK.search(plan), plan
 
-    def record(owner, method, table_of):
-        action = getattr(owner, method)
 
-        def recording(self, *arguments, **options):
-            recorded.append(physical_plan(table_of(self)))
-            return action(self, *arguments, **options)
+def checking_plan(action, table_of=lambda table: table):
+    def checked(owner, *arguments, **options):
+        assert_plan_scales(table_of(owner))
+        return action(owner, *arguments, **options)
 
-        monkeypatch.setattr(owner, method, recording)
+    return checked
 
-    record(DataFrame, "checkpoint", lambda table: table)
-    record(DataFrame, "collect", lambda table: table)
-    record(DataFrameWriter, "parquet", lambda writer: writer._df)
-    return recorded
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """Compare the selected queries several at a time, as small inputs leave most cores idle.
+
+    The plan of everything that is materialised, collected or written on the way is checked too.
+    """
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    write = checking_plan(DataFrameWriter.parquet, lambda writer: writer._df)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrame, "checkpoint", checking_plan(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "collect", checking_plan(DataFrame.collect))
+        patch.setattr(DataFrameWriter, "parquet", write)
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, plans, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
-    for plan in plans:
-        assert not ALL_PAIRS_OR_PYTHON.search(plan) and not WINDOW_IN_ONE_TASK.search(plan), plan
+def test_query_matches_its_sql(outcomes, name):
+    outcomes[name].result()
 
 
 def test_every_query_is_documented():
@@ -59,7 +71,8 @@ def test_every_query_is_documented():
 
 @pytest.mark.parametrize("window", ["rank() OVER (ORDER BY -id)", "sum(id) OVER ()"])
 def test_a_window_in_one_task_would_be_noticed(spark, window):
-    assert WINDOW_IN_ONE_TASK.search(physical_plan(spark.range(0, 9, 1, 2).selectExpr(window)))
+    with pytest.raises(AssertionError):
+        assert_plan_scales(spark.range(9, numPartitions=2).selectExpr(window))
 
 
 @pytest.mark.parametrize(

@@ -215,7 +215,8 @@ def test_no_difference_is_claimed_without_evidence(spark):
 
 
 def test_p_value_text(spark):
-    texts = [p_value_text(F.lit(p).cast("double")) for p in (0, 3.4e-7, 1e-123, 1e-4, 0.0312, None)]
+    p_values = (0, 3.4e-7, 1e-123, 1e-4, 1 / 32, None)
+    texts = [p_value_text(F.lit(p).cast("double")) for p in p_values]
     expected = ("0.0", "3.40e-07", "1.00e-123", "0.0001", "0.0312", None)
     assert_rows(spark.range(1).select(*texts), [expected])
 

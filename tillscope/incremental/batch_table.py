@@ -33,12 +33,14 @@ class BatchTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
 
     def last_batch(self) -> int:
         """The number of the latest complete batch, or `NO_BATCH`."""
@@ -99,6 +101,8 @@ class BatchTable:
         if self.partition_by:
             # Gives a few well-sized files per partition and splits a large one over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

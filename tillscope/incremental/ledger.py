@@ -35,11 +35,12 @@ class Ledger(BatchTable):
 
     A line may be resent at any time, so no watermark could ever retire it from streaming state. The
     table itself is the memory instead. It is partitioned by invoice month, which all copies of a
-    line share, so that a batch is compared only with the months it touches.
+    line share, so that a batch is compared only with the months it touches. Keeping an
+    invoice's lines together makes the columns that they share small on disk and quick to scan.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LEDGER_SCHEMA, partition_by=["month"])
+        super().__init__(spark, path, LEDGER_SCHEMA, partition_by=["month"], sort_by=["invoice_no"])
 
     def seed(self, history: DataFrame) -> None:
         """Start from the distinct lines of the history, unless the ledger has been started."""

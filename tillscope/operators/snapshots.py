@@ -127,7 +127,7 @@ def backtest(
     """
     moment = F.col("invoice_date")
     latest = sales.agg(F.max(moment)).first()[0]
-    dates = [date for date in dates if latest and date + follow_up <= latest]
+    dates = [date for date in dates if latest and latest - date >= follow_up]
     ends = [date + follow_up for date in dates]
     open_reviews = each_index(count_before(moment, ends), count_before(moment, dates))
     later = (
