@@ -63,6 +63,17 @@ def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     assert_rows(raw.read(spark, "raw data"), [line()])
 
 
+@pytest.mark.parametrize("records", [[], [RECORD + "\N{REPLACEMENT CHARACTER}"]])
+def test_a_bare_header_and_a_real_replacement_character_are_sound(spark, tmp_path, records):
+    raw = raw_csv(tmp_path, "\n".join([HEADER, *records]))
+    assert cleaning.clean(spark, raw, LineFiles(f"{tmp_path}/working")).working_rows == len(records)
+
+
+def test_a_raw_folder_without_files_is_missing_input(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="no file"):
+        cleaning.raw_fingerprint(spark, LineFiles(str(tmp_path), CsvLayout()))
+
+
 # These files are deliberately corrupted for the test.
 @pytest.mark.parametrize(
     ("content", "message"),
@@ -72,6 +83,7 @@ def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
         (b"\xff\xfe\x00noise", "could not be read or parsed"),
         (b"\xff\xfe\x00noise" * 50, "could not be read or parsed"),
         (f"{HEADER.replace('country', 'continent')}\n{RECORD}", "could not be read or parsed"),
+        (f"{HEADER}\n{RECORD}é".encode("latin-1"), "lines.csv .* not UTF-8"),
         (f"{HEADER}\n{RECORD},surplus", "could not be read or parsed"),
         (f"{HEADER}\n{RECORD.replace('01-01', '13-45')}", "could not be read or parsed"),
         (f"{HEADER}\n{RECORD.replace('1.0', '')}", r"unit_price \(1\)"),
@@ -152,7 +164,7 @@ def test_clean_validate_and_score_from_the_command_line(spark, tmp_path, capsys)
     content = f"{','.join(names)}\n007,S1,café,2,1/31/2024 8:05,1.5,9,Home\n"
     raw, working = raw_csv(tmp_path, content.encode("latin-1")), f"{tmp_path}/working"
     paths = [raw.path, working, "--working-format", "csv", "--header", *names]
-    paths += ["--timestamp-format", "M/d/yyyy H:mm", "--encoding", "ISO-8859-1"]
+    paths += ["--timestamp-format", "M/d/yyyy H:mm", "--encoding", "ISO-8859-1", "--single-line"]
 
     assert main(["clean", *paths]) == 0
     record = capsys.readouterr().out.splitlines()[-1].split()

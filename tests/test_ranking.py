@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from tillscope.operators import joins, ranking
 from tillscope.sources.tables import constant_table
 
@@ -84,6 +84,12 @@ def test_absent_rows_compare_nulls_as_equal(spark, join_mode):
     assert_rows(joins.absent_from(arrivals, stored, arrivals.columns), [("", 1.0), ("a", None)])
 
 
+def test_small_arrivals_thin_out_the_stored_rows_before_any_shuffle(spark):
+    stored = spark.range(1_000, numPartitions=2).selectExpr("id % 10 AS id").distinct()
+    plan = physical_plan(joins.absent_from(spark.range(3), stored, ["id"]))
+    assert "LeftSemi" in plan and "hashpartitioning" not in plan.partition("LeftSemi")[2]
+
+
 def test_restriction_repeats_no_row(spark, join_mode):
     wanted = constant_table(spark, [(1,), (1,), (9,)], "id long")
     assert_rows(joins.restricted_to(spark.range(3), wanted), [(1,)])

@@ -45,7 +45,12 @@ STREAMS_FROM_HISTORY = {
 def _raw(arguments: argparse.Namespace) -> LineFiles:
     if arguments.raw_format == "parquet":
         return LineFiles(arguments.raw)
-    layout = CsvLayout(tuple(arguments.header), arguments.timestamp_format, arguments.encoding)
+    layout = CsvLayout(
+        header=tuple(arguments.header),
+        timestamp_format=arguments.timestamp_format,
+        encoding=arguments.encoding,
+        multi_line=not arguments.single_line,
+    )
     return LineFiles(arguments.raw, layout)
 
 
@@ -144,6 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     raw.add_argument("--timestamp-format", help="Spark date pattern of the raw CSV, if not ISO")
     raw.add_argument("--encoding", default="UTF-8", help="encoding of the raw CSV")
+    raw.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no value holds a line break, so a large file can be read in parallel",
+    )
     working = argparse.ArgumentParser(add_help=False)
     working.add_argument("working", help="folder of the working set")
     working.add_argument("--working-format", choices=["csv", "parquet"], default="parquet")

@@ -44,7 +44,7 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the latest complete batch, or `NO_BATCH`."""
-        return max(self._complete("batches"), default=NO_BATCH)
+        return max(self._complete("*"), default=NO_BATCH)
 
     def has(self, batch: int) -> bool:
         """Whether the table is already at or past this batch."""
@@ -58,13 +58,12 @@ class BatchTable:
     def read(self, through: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The current rows as of a batch, optionally only those with a key in `among`."""
         base = max((b for b in self._complete("compacted") if b <= through), default=NO_BATCH)
-        rows = self._scan(
-            compacted=[] if base == NO_BATCH else [base],
-            batches=[batch for batch in self._complete("batches") if base < batch <= through],
-        )
+        compacted = [] if base == NO_BATCH else [base]
+        batches = [batch for batch in self._complete("batches") if base < batch <= through]
+        rows = self._scan(compacted=compacted, batches=batches)
         if among is not None:
             rows = restricted_to(rows, among.select(*self.key))
-        if self.key:
+        if self.key and len(compacted + batches) > 1:
             values = F.struct(*[name for name in self.schema.names if name not in self.key])
             latest = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("latest"))
             rows = latest.select(*self.key, "latest.*")

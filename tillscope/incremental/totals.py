@@ -64,7 +64,8 @@ class RunningTotals(BatchTable, ABC):
             if self.keys_within_month:
                 earlier = in_months_of(earlier, added)
             invoice = [*self.key, "invoice_no"]
-            new_invoices = absent_from(gains.select(*invoice), self._keyed(earlier), invoice)
+            known = self._keyed(earlier).select(*invoice).distinct()
+            new_invoices = absent_from(gains.select(*invoice), known, invoice)
             counted = new_invoices.withColumn("invoices", F.lit(1))
             parts = union_all(self.read(among=gains), gains, counted)
 

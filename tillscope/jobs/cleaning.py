@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.operators import cleaning, exports, gates, integrity
 from tillscope.operators.stacking import stack
@@ -25,8 +26,13 @@ class CleaningRecord:
 
 def _read_checked(spark: SparkSession, raw: LineFiles) -> tuple[DataFrame, int]:
     lines = raw.read(spark, RAW)
+    # Bytes that do not decode show as this character; only then is a second look needed.
+    suspect = F.concat_ws("", *gates.TEXT_TYPES).contains("\N{REPLACEMENT CHARACTER}")
     with explaining_read_errors(raw.path):
-        return lines, cleaning.require_complete(lines)
+        counts = cleaning.require_complete(lines, F.count_if(suspect).alias("suspect"))
+    if counts.suspect:
+        raw.require_decodable(spark)
+    return lines, counts.rows
 
 
 def clean(spark: SparkSession, raw: LineFiles, working: LineFiles) -> CleaningRecord:

@@ -6,7 +6,7 @@ changed or filled in, and extreme quantities and prices are kept.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillscope.errors import InvalidDataError, require_columns
@@ -15,17 +15,19 @@ from tillscope.functions.rows import as_rows
 from tillscope.schema import REQUIRED_COLUMNS, TRANSACTION_COLUMNS
 
 
-def require_complete(lines: DataFrame) -> int:
-    """Fail, naming column and count, if a required column holds a null. Returns the row count.
+def require_complete(lines: DataFrame, *figures: Column) -> Row:
+    """Fail, naming column and count, if a required column holds a null.
 
-    Every column is read, so a source that parses lazily is checked in full as well.
+    Every column is read, so a source that parses lazily is checked in full as well. Returns the
+    number of `rows` and any further aggregates that should share this scan.
     """
     require_columns(lines, TRANSACTION_COLUMNS, "transactions")
-    counts = lines.agg(F.count("*").alias("rows"), *null_counts(TRANSACTION_COLUMNS)).first()
+    rows = F.count("*").alias("rows")
+    counts = lines.agg(rows, *null_counts(TRANSACTION_COLUMNS), *figures).first()
     gaps = [f"{name} ({counts[name]})" for name in REQUIRED_COLUMNS if counts[name]]
     if gaps:
         raise InvalidDataError(f"Required columns hold nulls: {', '.join(gaps)}")
-    return counts["rows"]
+    return counts
 
 
 def drop_repeats(lines: DataFrame) -> DataFrame:

@@ -63,17 +63,18 @@ def lookup(
 
 
 def absent_from(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The materialised `arrivals`, one per key, whose key is not in `stored`. Null equals null.
+    """The materialised `arrivals` whose key is not in `stored`, where null equals null.
 
-    An anti-join cannot broadcast its left side and would shuffle all of `stored`. So arrivals that
-    measure small enough first pick out their own stored rows, in a plain scan.
+    Both sides should have one row per key. An anti-join cannot broadcast its left side and would
+    shuffle all of `stored`, so arrivals that measure small enough first pick out their own stored
+    rows in a plain scan.
     """
     known = stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
     wanted = arrivals.select(*keys)
     if fits_broadcast(wanted):
         known = known.join(F.broadcast(wanted), same_key, "left_semi")
-    return arrivals.join(known.distinct(), same_key, "left_anti")
+    return arrivals.join(known, same_key, "left_anti")
 
 
 def restricted_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillscope.errors import InvalidDataError, require_columns
+from tillscope.errors import InvalidDataError, MissingInputError, require_columns
 from tillscope.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from tillscope.sources import filesystem
 from tillscope.sources.outputs import require_replaceable
@@ -32,11 +32,15 @@ _BLANK_FILE_BYTES = 64 * 1024
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """How a source system writes its CSV: header names in column order, dates and encoding."""
+    """How a source system writes its CSV: header names in column order, dates and encoding.
+
+    Without `multi_line` no value may hold a line break, and Spark can split a large file.
+    """
 
     header: tuple[str, ...] = TRANSACTION_COLUMNS
     timestamp_format: str | None = None
     encoding: str = "UTF-8"
+    multi_line: bool = True
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,13 @@ class LineFiles:
         require_columns(lines, TRANSACTION_COLUMNS, what)
         return lines.select(*TRANSACTION_COLUMNS)
 
+    def require_decodable(self, spark: SparkSession) -> None:
+        """Fail if CSV that is meant to be UTF-8 is not. Spark's reader would replace the bytes."""
+        if self.csv and self.csv.encoding.upper() == "UTF-8":
+            garbled = spark.read.text(self.path).where(~F.is_valid_utf8("value"))
+            if found := garbled.select("_metadata.file_path").first():
+                raise InvalidDataError(f"{found[0]} could not be read or parsed: it is not UTF-8")
+
     def write(self, lines: DataFrame) -> None:
         """Write the eight transaction columns in order, in place of an earlier version."""
         require_replaceable(lines.sparkSession, self.path)
@@ -78,7 +89,7 @@ class LineFiles:
             **_CSV_DIALECT,
             encoding=self.csv.encoding,
             nullValue=_NULL_MARKER,
-            multiLine=True,
+            multiLine=self.csv.multi_line,
             enforceSchema=False,
             mode="FAILFAST",
         )
@@ -89,12 +100,15 @@ class LineFiles:
 
 def _require_no_empty_file(spark: SparkSession, path: str) -> None:
     """Spark skips a file without a header silently, which would hide a failed export."""
-    small = spark.read.format("binaryFile").load(path).where(F.col("length") <= _BLANK_FILE_BYTES)
+    files = spark.read.format("binaryFile").load(path)
+    small = files.where(F.col("length") <= _BLANK_FILE_BYTES)
     is_blank = F.col("content").cast("string").rlike(r"\A[\s\x{FEFF}]*\z")
     blank = [row.path for row in small.where(is_blank).select("path").orderBy("path").take(1)]
     empty = filesystem.zero_byte_files(spark, path) + blank
     if empty:
         raise InvalidDataError(f"{empty[0]} is empty")
+    if not files.inputFiles():
+        raise MissingInputError(f"There is no file in {path}")
 
 
 @contextmanager
