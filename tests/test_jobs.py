@@ -180,6 +180,16 @@ def test_clean_validate_and_score_from_the_command_line(spark, tmp_path, capsys)
     assert "transaction_level_valid, raw_integrity_valid" in capsys.readouterr().err
 
 
+def test_loading_a_folder_skips_and_names_its_broken_files(spark, tmp_path, capsys):
+    folder = Path(raw_csv(tmp_path).path)
+    (folder / "no bytes.csv").touch()
+    (folder / "cut short.csv").write_text(f'{HEADER}\nA1,"S')
+    assert main(["load", str(folder), f"{tmp_path}/out"]) == 0
+    shown = capsys.readouterr().out
+    assert "no bytes.csv" in shown and "cut short.csv" in shown and "lines.csv" not in shown
+    assert_rows(LineFiles(f"{tmp_path}/out/lines").read(spark, "lines"), [line(), line()])
+
+
 def test_snapshot_update_and_alert_from_the_command_line(spark, tmp_path, capsys):
     working, feed = f"{tmp_path}/working", f"{tmp_path}/feed"
     regular = [line(customer_id=2, invoice_no=no, invoice_date="2024-03-01") for no in "XY"]

@@ -32,6 +32,14 @@ def test_counts_below_do_not_depend_on_the_ranges(spark, settings, grouped_value
     assert_rows(ranking.cumulative_counts(table, ["group"]), expected)
 
 
+def test_one_large_group_with_a_heavy_tie_is_ranked_by_many_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", False)
+    rows = spark.range(30_000).selectExpr("id < 9 AS group", "if(id % 3 = 0, 5, id) AS value")
+    tasks = ranking.cumulative_counts(rows, ["group"]).groupBy(F.spark_partition_id())
+    sizes = [size for _, size, _ in tasks.agg(F.count("*"), F.max("n_below")).collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_quartiles_interpolate_linearly(spark, grouped_values):
     table = constant_table(spark, grouped_values, "group string, value double")
     result = ranking.cumulative_counts(table, ["group"]).groupBy("group").agg(*ranking.quartiles())

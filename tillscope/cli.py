@@ -15,6 +15,7 @@ from tillscope.operators.segments import segment_customers
 from tillscope.plans.catalog import QUERIES
 from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_COLUMNS
 from tillscope.session import build_session
+from tillscope.sources.export_folder import read_export_folder
 from tillscope.sources.outputs import protect_raw, store
 from tillscope.sources.transactions import CsvLayout, LineFiles
 from tillscope.streaming.customers import LiveSegments, WinbackAlerts
@@ -81,6 +82,13 @@ def _clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"--rows {record.working_rows} --fingerprint {fingerprint}")
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the sound CSV exports of a folder as typed lines, and show why others are refused."""
+    protect_raw(spark, arguments.exports, arguments.output)
+    files = read_export_folder(spark, arguments.exports)
+    _show(cleaning.load_exports(files, arguments.output)["refused_files"])
+
+
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the final gate, and fail unless the working set passes."""
     verdicts = cleaning.validate(
@@ -171,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run, raw, output)
     command("clean", _clean, raw, working)
+    load = command("load", _load)
+    load.add_argument("exports", help="folder of CSV files")
+    load.add_argument("output", help="folder for the lines and the refused files")
     validate = command("validate", _validate, raw, working)
     validate.add_argument("--rows", type=int, required=True, help="rows stored by `clean`")
     validate.add_argument("--fingerprint", required=True, help="fingerprint printed by `clean`")

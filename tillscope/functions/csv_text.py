@@ -43,7 +43,13 @@ def _unquoted(field: Column) -> Column:
     quoted_part = rf'\A"({_INSIDE_QUOTES})"?'
     inside = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
     rest = F.regexp_replace(field, quoted_part, "")
-    return F.when(field.startswith('"'), F.concat(inside, rest)).otherwise(field)
+    bare = F.replace(field, F.lit('"'))
+    only_outer_quotes = field.endswith('"') & (F.octet_length(field) - F.octet_length(bare) == 2)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(only_outer_quotes, bare)
+        .otherwise(F.concat(inside, rest))
+    )
 
 
 def split_fields(record: Column) -> Column:

@@ -8,11 +8,11 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def on_all_cores(table: DataFrame, unique_key: str) -> DataFrame:
+def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     """Spread a stored table that has fewer parts than there are cores. A large one stays as it is.
 
     Spark sizes parts by their bytes, which says little when each row is a file to be parsed or is
     about to become hundreds of rows.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique_key) if table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table

@@ -23,8 +23,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _FEWEST_RANGES = 64
 # Bounds the borders held in a plan, and the range totals that one task adds up per group.
 _MOST_RANGES = 8_192
-# One task merges the quantile sketches of all others, so a huge table is scanned in fewer tasks.
-_MOST_SKETCHES = 2_048
+# Bounds how many partial results, such as quantile sketches, one task has to merge.
+_MOST_PARTIALS = 2_048
 
 
 def estimated_quantiles(
@@ -36,7 +36,7 @@ def estimated_quantiles(
     """
     listed = F.expr("array({})".format(", ".join(f"{share}D" for share in shares)))
     estimates = [F.percentile_approx(name, listed, accuracy) for name in names]
-    return [values or [] for values in rows.coalesce(_MOST_SKETCHES).agg(*estimates).first()]
+    return [values or [] for values in rows.coalesce(_MOST_PARTIALS).agg(*estimates).first()]
 
 
 def _with_value_range(rows: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def top_per_group(
     Each group is first thinned in many parts, split by `unique_key`, so the final ranking sees at
     most `size` rows from each part however large the group is.
     """
-    parts = shuffle_partitions(rows)
+    parts = min(shuffle_partitions(rows), _MOST_PARTIALS)
 
     def leading(table: DataFrame, *keys: str | Column) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions import rules
-from tillscope.functions.dates import elapsed_days
+from tillscope.functions.dates import elapsed_days, moment_literal
 from tillscope.functions.money import line_revenue
 from tillscope.functions.scores import segment_of
 from tillscope.operators.cleaning import drop_repeats
 from tillscope.operators.joins import lookup
 from tillscope.operators.scoring import score_customers
+from tillscope.operators.stacking import union_all
 from tillscope.schema import TRANSACTION_COLUMNS
 from tillscope.sources.scratch import materialize
 
@@ -43,32 +44,32 @@ def _latest_purchase_at(asked: DataFrame, bought: DataFrame) -> DataFrame:
     """An as-of join: the latest `purchase` at or before each item and moment of `asked`.
 
     Both kinds of event go onto one timeline, with one row per item and moment. The latest purchase
-    is carried forward within each day, and then from day to day over one row per day. So no window
-    holds a busy item's whole history, and no pairs of rows are formed.
+    is carried forward within each minute, and then between minutes over one row for each. So the
+    calendar bounds every window however busy an item is, and no pairs of rows are formed.
     """
-    purchase = F.struct("invoice_date", "invoice_no")
-    events = bought.select(*_ITEM, "invoice_date", purchase.alias("purchase")).unionByName(
-        asked.select(*_ITEM, "invoice_date", F.lit(True).alias("asked")), allowMissingColumns=True
+    moment = F.col("invoice_date")
+    events = union_all(
+        bought.select(*_ITEM, moment, F.struct(moment, "invoice_no").alias("purchase")),
+        asked.select(*_ITEM, moment, F.lit(True).alias("asked")),
     )
-    timeline = materialize(
-        events.groupBy(*_ITEM, F.to_date("invoice_date").alias("day"), "invoice_date").agg(
-            F.max("purchase").alias("purchase"), F.max("asked").alias("asked")
-        )
-    )
-    earlier_days = (
-        Window.partitionBy(*_ITEM).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    minute = (moment - moment_literal("1970-01-01")).cast("interval minute").alias("minute")
+    summary = [F.max("purchase").alias("purchase"), F.max("asked").alias("asked")]
+    timeline = materialize(events.groupBy(*_ITEM, minute, moment).agg(*summary))
+
+    earlier_minutes = (
+        Window.partitionBy(*_ITEM).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     )
-    days = (
-        timeline.groupBy(*_ITEM, "day")
-        .agg(F.max("purchase").alias("purchase"), F.max("asked").alias("asked"))
-        .withColumn("before_day", F.max("purchase").over(earlier_days))
+    carried = (
+        timeline.groupBy(*_ITEM, "minute")
+        .agg(*summary)
+        .withColumn("earlier", F.max("purchase").over(earlier_minutes))
         .where("asked")
-        .select(*_ITEM, "day", "before_day")
+        .select(*_ITEM, "minute", "earlier")
     )
-    same_day = Window.partitionBy(*_ITEM, "day").orderBy("invoice_date")
+    same_minute = Window.partitionBy(*_ITEM, "minute").orderBy(moment)
     return (
-        timeline.join(days, [*_ITEM, "day"])
-        .withColumn("purchase", F.coalesce(F.max("purchase").over(same_day), "before_day"))
+        timeline.join(carried, [*_ITEM, "minute"])
+        .withColumn("purchase", F.coalesce(F.max("purchase").over(same_minute), "earlier"))
         .where("asked")
         .select(
             *_ITEM,
