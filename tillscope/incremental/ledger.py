@@ -1,5 +1,8 @@
 """The stored lines that deliveries are merged into, and the quarantine beside them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,13 +33,25 @@ def in_months_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return stored.where(F.col("month").isin(months))
 
 
+def in_invoice_ranges_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Only the stored lines whose invoice number lies within the span of those in `lines`.
+
+    There is one span per leading character, of at most 32. Where each series of numbers rises with
+    time, Parquet statistics then skip the older history; where it does not, nothing is lost.
+    """
+    invoice = F.col("invoice_no")
+    spans = lines.groupBy(F.ascii(invoice) % 32).agg(F.min(invoice), F.max(invoice)).collect()
+    within = [invoice.between(lowest, highest) for _, lowest, highest in spans]
+    return stored.where(reduce(or_, within, F.lit(False)))
+
+
 class Ledger(BatchTable):
     """Every distinct line once, with when it first arrived; null for lines of the history.
 
     A line may be resent at any time, so no watermark could ever retire it from streaming state. The
     table itself is the memory instead. It is partitioned by invoice month, which all copies of a
-    line share, so that a batch is compared only with the months it touches. Keeping an
-    invoice's lines together makes the columns that they share small on disk and quick to scan.
+    line share, so that a batch is compared only with the months it touches. Files are sorted by
+    invoice number, so that looking for invoices can skip most of them.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.money import MONEY, line_revenue
 from tillscope.incremental.batch_table import NO_BATCH, BatchTable
-from tillscope.incremental.ledger import Ledger, in_months_of
+from tillscope.incremental.ledger import Ledger, in_invoice_ranges_of, in_months_of
 from tillscope.operators.joins import absent_from
 from tillscope.operators.stacking import sums_of, union_all
 from tillscope.sources.scratch import materialize
@@ -60,9 +60,8 @@ class RunningTotals(BatchTable, ABC):
             parts = gains.withColumn("invoices", F.lit(1))
         else:
             gains = materialize(gains)
-            earlier = self.ledger.read(through=done)
-            if self.keys_within_month:
-                earlier = in_months_of(earlier, added)
+            narrowed = in_months_of if self.keys_within_month else in_invoice_ranges_of
+            earlier = narrowed(self.ledger.read(through=done), added)
             invoice = [*self.key, "invoice_no"]
             known = self._keyed(earlier).select(*invoice).distinct()
             new_invoices = absent_from(gains.select(*invoice), known, invoice)
