@@ -34,6 +34,7 @@ def test_invoices_count_once_and_revenue_adds_up(spark):
         ("2024-03-09 17:00", -1),
         ("2024-03-08 18:00", -1),
         (date(2024, 3, 12), 2),
+        ("9999-03-09 17:59:59.999999", (date(9999, 3, 8) - date(2024, 3, 9)).days),
     ],
 )
 def test_recency_counts_elapsed_days_rounded_down(spark, reference_date, days):

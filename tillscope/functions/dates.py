@@ -1,7 +1,7 @@
 """Calendar arithmetic on timestamps without a time zone, whatever zone the session uses."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def moment_literal(moment: Moment | None) -> Column:
     return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
 
 
+def duration_literal(duration: timedelta) -> Column:
+    """A day-time interval constant."""
+    return F.make_dt_interval(secs=F.lit(duration.total_seconds()))
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from `start` to `end`, rounded toward minus infinity.
 

@@ -6,8 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import elapsed_days, moment_literal
-from tillscope.functions.rows import as_rows
+from tillscope.functions.dates import duration_literal, elapsed_days, moment_literal
 from tillscope.sources.scratch import materialize
 
 HORIZON = timedelta(days=90)
@@ -26,15 +25,11 @@ def histories(
     `lapsed` and `actual_revenue` describe the horizon after the moment, whose length is `window`
     times the usual 90 days. Every other column uses only purchases up to the moment.
     """
-    windows = as_rows(
-        {"as_of": moment_literal(moment), "until": moment_literal(moment + horizon)}
-        for moment in moments
-    )
     sold_at, revenue, age = F.col("invoice_date"), F.col("revenue"), F.col("age")
     known = sold_at <= F.col("as_of")
     invoices = (
-        sales.select("*", windows)
-        .where(sold_at <= F.col("until"))
+        sales.withColumn("as_of", F.explode(F.array(*map(moment_literal, moments))))
+        .where(sold_at <= F.col("as_of") + duration_literal(horizon))
         .groupBy("as_of", "customer_id", "invoice_no")
         .agg(
             F.min(F.when(known, elapsed_days(sold_at, F.col("as_of")))).alias("age"),

@@ -18,7 +18,8 @@ CUSTOMER_COLUMNS = """last_purchase, recency_days, frequency, monetary::DOUBLE A
 
 def days_between(start: str, end: str) -> str:
     """Whole 24-hour periods, rounded down."""
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400000000)::BIGINT"
+    gap, day = f"(epoch_us({end}) - epoch_us({start}))", 86_400_000_000
+    return f"({gap} // {day} - ({gap} % {day} < 0)::INTEGER)"
 
 
 def score(metric: str, group: str = "true") -> str:

@@ -42,7 +42,7 @@ SCORE_DISTRIBUTION = WITH_SEGMENTS + " UNION ALL ".join(
 )
 
 SEGMENT_MONETARY_BOX = f"""{WITH_SEGMENTS},
-spends AS (SELECT segment, monetary::DECIMAL(30, 6) AS spend FROM segmented),
+spends AS (SELECT segment, monetary::DECIMAL(35, 6) AS spend FROM segmented),
 boxes AS (
     SELECT segment, quantile_cont(spend, 0.25) AS low, quantile_cont(spend, 0.5) AS middle,
         quantile_cont(spend, 0.75) AS high
@@ -68,8 +68,8 @@ points AS (
 CHART_TABLES = f"{_WITH_POINTS} SELECT * FROM points"
 
 METRIC_PAIR_BINS = f"""{_WITH_POINTS}
-SELECT panel, segment, (length(bin(floor(x + 1)::BIGINT)) - 1)::INTEGER AS x_bin,
-    (length(bin(floor(y + 1)::BIGINT)) - 1)::INTEGER AS y_bin, count(*) AS customers
+SELECT panel, segment, (length(bin(floor(x + 1)::HUGEINT)) - 1)::INTEGER AS x_bin,
+    (length(bin(floor(y + 1)::HUGEINT)) - 1)::INTEGER AS y_bin, count(*) AS customers
 FROM points GROUP BY ALL"""
 
 INSIGHTS_REPORT = f"""{_WITH_FIGURES},

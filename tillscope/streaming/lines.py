@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions import rules
+from tillscope.functions.dates import duration_literal
 from tillscope.incremental.batch_table import BatchTable
 from tillscope.incremental.ledger import QUARANTINE_SCHEMA, Ledger, incomplete_rows
 from tillscope.incremental.totals import CustomerTotals, DailyTotals, MonthlyTotals
@@ -66,8 +67,7 @@ class DailyRevenue(StreamJob):
         self.late_rows = BatchTable(spark, f"{folder}/late_rows", DELIVERY_SCHEMA)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        grace = F.make_dt_interval(secs=F.lit(self.grace.total_seconds()))
-        is_late = F.col("received_at") - F.col("invoice_date") > grace
+        is_late = F.col("received_at") - F.col("invoice_date") > duration_literal(self.grace)
         run_together(
             self.spark,
             lambda: self.late_rows.append(batch, rows.where(is_late)),
