@@ -100,13 +100,13 @@ def quantile(share: float, among: Column | bool = True) -> Column:
 
     `among` picks one group when the rows being aggregated span several.
     """
-    position = F.when(F.lit(among), (F.col("n_total") - 1) * F.lit(Decimal(str(share))))
-
-    def value_at(index: Column) -> Column:
-        return F.max(F.when(F.col("n_below") <= index, F.col("value")))
-
-    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-    return low + (high - low) * F.max(position % 1)
+    # Positions are counted in whole parts of a rank, so that the work per row is integer work.
+    numerator, parts = Decimal(str(share)).as_integer_ratio()
+    position = F.when(F.lit(among), (F.col("n_total") - 1) * numerator)
+    start = F.col("n_below") * parts
+    low = F.max(F.when(start <= position, F.col("value")))
+    high = F.max(F.when(start < position + parts, F.col("value")))
+    return low + (high - low) * (F.max(position % parts) * F.lit(1 / Decimal(parts)))
 
 
 def quartiles() -> list[Column]:
