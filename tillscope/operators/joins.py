@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillscope.sources.scratch import materialize
 
@@ -20,13 +20,25 @@ _SPLIT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored or materialised table of flat columns against the broadcast limit."""
+    """Measure a stored or materialised table against the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    content = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, content, lambda total, element: total + _bytes_of(element, kind.elementType)
+        )
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
