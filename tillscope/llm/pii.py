@@ -45,22 +45,8 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     `DISCOVERED` span that `resembles` one of the kinds. A null, empty or clean text has an empty
     array, and repeated rows get the same one. `docs` is read twice, so it should be stored.
     """
-    require_columns(docs, ["doc_id", "text"], "documents")
-    found = materialize(docs.select(*row_key(), F.inline(mentions(whole_text()))))
-    known = learn_values(found, bootstrap).withColumnRenamed("kind", "resembles")
-    seeds = found.where(F.isnotnull("kind")).withColumns(
-        {"resembles": F.col("kind"), "confidence": F.lit(1.0)}
-    )
-    others = found.where(F.isnull("kind")).withColumn("kind", F.lit(DISCOVERED))
-    span = F.struct("start", "end", "kind", "resembles", "confidence").alias("span")
-    ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
-    spans = materialize(
-        seeds.unionByName(lookup(others, known, ["value"]))
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(ranked))["span"].alias("spans"))
-    )
     row = F.col("row").withField("spans", F.coalesce("spans", F.array()))
-    return with_findings(docs, spans).select(row.alias("row")).select("row.*")
+    return _with_spans(docs, bootstrap).select(row.alias("row")).select("row.*")
 
 
 def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -68,14 +54,10 @@ def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
 
     Spans that overlap become one tag. A text without spans, or a null one, stays as it is.
     """
-    packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    exposed = F.when(F.size("spans") > 0, whole_text())
+    exposed = F.when(F.isnotnull("spans"), whole_text("row.text"))
     redacted = batch_column(lambda: _redact_all, "string", exposed, F.col("spans"))
-    return (
-        find_pii(packed, bootstrap)
-        .select("document", F.coalesce(redacted, "text").alias("text"))
-        .select(F.inline(F.array(F.col("document").withField("text", F.col("text")))))
-    )
+    row = F.col("row").withField("text", F.coalesce(redacted, "row.text"))
+    return _with_spans(docs, bootstrap).select(row.alias("row")).select("row.*")
 
 
 def learn_values(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -101,6 +83,25 @@ def learn_values(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return known
 
 
+def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each document as the struct `row`, beside its `spans`, which are null if it has none."""
+    require_columns(docs, ["doc_id", "text"], "documents")
+    found = materialize(docs.select(*row_key(), F.inline(mentions(whole_text()))))
+    known = learn_values(found, bootstrap).withColumnRenamed("kind", "resembles")
+    seeds = found.where(F.isnotnull("kind")).withColumns(
+        {"resembles": F.col("kind"), "confidence": F.lit(1.0)}
+    )
+    others = found.where(F.isnull("kind")).withColumn("kind", F.lit(DISCOVERED))
+    span = F.struct("start", "end", "kind", "resembles", "confidence").alias("span")
+    ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
+    spans = materialize(
+        seeds.unionByName(lookup(others, known, ["value"]))
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(F.collect_set(ranked))["span"].alias("spans"))
+    )
+    return with_findings(docs, spans)
+
+
 def _trusted_patterns(links: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The patterns that reveal one `kind` with enough support and `confidence`."""
     by_kind = (
