@@ -108,3 +108,11 @@ def test_broadcast_check_counts_the_bytes_of_text(spark, settings):
     assert joins.fits_broadcast(spark.range(10))
     assert not joins.fits_broadcast(spark.range(100))
     assert not joins.fits_broadcast(spark.range(1).selectExpr("repeat('x', 1000) AS text"))
+    nested = "array(named_struct('data', CAST(repeat('x', 1000) AS BINARY))) AS list"
+    assert not joins.fits_broadcast(spark.range(1).selectExpr(nested))
+
+
+def test_thinning_keeps_every_match_and_little_else(spark, join_mode):
+    wanted = spark.range(0, 100_000, 100).selectExpr("CAST(id AS INT)")
+    kept = {row.id for row in joins.possibly_in(spark.range(100_000), wanted).collect()}
+    assert set(range(0, 100_000, 100)) <= kept and len(kept) < 1_300

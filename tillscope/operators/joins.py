@@ -1,6 +1,7 @@
 """Joins that stay even when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 _BYTES_PER_FIELD = 24
 # Only the heaviest keys are split, which bounds their list. All others join unsplit.
 _SPLIT_KEYS = 100_000
+# Heavy keys are found in a sample that has about this many rows of a key that fills one task.
+_SAMPLED_PER_TASK = 100
+# A Bloom filter has one 64-bit word per two keys, up to this many, which bounds its broadcast.
+_MOST_FILTER_WORDS = 4_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -47,17 +52,19 @@ def lookup(
     A table that measures small enough is broadcast. Otherwise each key with more facts than one
     task should take is split into parts, and its table row is repeated once per part. A fact's part
     follows from the input partition it lies in: that separates even identical rows and, unlike a
-    random salt, is the same when a lost task is run again. Both sides may be read twice, so they
-    should be stored or materialised.
+    random salt, is the same when a lost task is run again. Heavy keys are estimated from a sample,
+    which changes no result. Both sides may be read twice, so they should be stored or materialised.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
 
     per_task = int(facts.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     key_hash = F.xxhash64(*keys)
+    share = min(_SAMPLED_PER_TASK / per_task, 1.0)
     heavy = materialize(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / per_task).alias("_parts"))
+        facts.sample(share, seed=0)
+        .groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / (share * per_task)).alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"))
         .limit(_SPLIT_KEYS)
@@ -74,22 +81,51 @@ def lookup(
     return split.join(repeated, [*keys, "_part"], how).drop("_part")
 
 
-def absent_from(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possibly_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin `rows`, without a shuffle, to a superset of those that match the materialised `wanted`.
+
+    A match is on all columns of `wanted`, where null equals null. If `wanted` measures small enough
+    it is broadcast and the result is exact; otherwise a Bloom filter of bounded size stands in.
+    """
+    keys = wanted.columns
+    wanted = wanted.select(
+        *[F.col(key).cast(rows.schema[key].dataType).alias(f"_wanted_{key}") for key in keys]
+    )
+    if fits_broadcast(wanted):
+        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
+        return rows.join(F.broadcast(wanted), same, "left_semi")
+
+    words = min(wanted.count() // 2 + 1, _MOST_FILTER_WORDS)
+
+    def word_and_bits(names: Sequence[str]) -> tuple[Column, Column]:
+        key_hash, one = F.xxhash64(*names), F.lit(1).cast("long")
+        places = [F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(4)]
+        bits = [F.call_function("shiftleft", one, place) for place in places]
+        return F.shiftrightunsigned(key_hash, 24) % words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = word_and_bits(wanted.columns)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(keys)
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def absent_from(
+    arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], repeats: bool = False
+) -> DataFrame:
     """The materialised `arrivals` whose key is not in `stored`, where null equals null.
 
-    Both sides should have one row per key. An anti-join cannot broadcast its left side and would
-    shuffle all of `stored`, so arrivals that measure small enough first pick out their own stored
-    rows in a plain scan.
+    Arrivals have one row per key, and so does `stored` unless it has `repeats`. An anti-join would
+    shuffle all of `stored`, so that is first thinned in its scan.
     """
-    known = stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
+    known = possibly_in(stored.select(*keys), arrivals.select(*keys))
+    known = (known.distinct() if repeats else known).toDF(*[f"_stored_{key}" for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-    wanted = arrivals.select(*keys)
-    if fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), same_key, "left_semi")
     return arrivals.join(known, same_key, "left_anti")
 
 
 def restricted_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `stored` rows that match a row of the materialised `wanted` on all of its columns."""
-    keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
-    return stored.join(keys, wanted.columns, "left_semi")
+    if fits_broadcast(wanted):
+        return stored.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return possibly_in(stored, wanted).join(wanted.distinct(), wanted.columns, "left_semi")

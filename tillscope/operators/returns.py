@@ -8,7 +8,7 @@ from tillscope.functions.dates import elapsed_days, moment_literal
 from tillscope.functions.money import line_revenue
 from tillscope.functions.scores import segment_of
 from tillscope.operators.cleaning import drop_repeats
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import lookup, possibly_in
 from tillscope.operators.scoring import score_customers
 from tillscope.operators.stacking import union_all
 from tillscope.schema import TRANSACTION_COLUMNS
@@ -83,15 +83,14 @@ def _latest_purchase_at(asked: DataFrame, bought: DataFrame) -> DataFrame:
 def match_cancellations(raw_lines: DataFrame) -> DataFrame:
     """Each distinct cancellation with that customer's latest earlier purchase of the same product.
 
-    Purchases need no de-duplication here, and those of items that nobody cancelled are dropped
-    before they are sorted.
+    Purchases need no de-duplication here, and nearly all of items that nobody cancelled are dropped
+    in the scan.
     """
     cancellations = materialize(drop_repeats(raw_lines.where(rules.is_cancellation())))
     asked = cancellations.dropna(subset=[*_ITEM, "invoice_date"])
-    bought = lookup(
+    bought = possibly_in(
         raw_lines.where(rules.is_purchase()).select(*_ITEM, "invoice_date", "invoice_no"),
-        materialize(asked.select(*_ITEM).distinct()),
-        _ITEM,
+        asked.select(*_ITEM),
     )
     matches = materialize(_latest_purchase_at(asked, bought))
     return lookup(cancellations, matches, [*_ITEM, "invoice_date"], "left").select(
