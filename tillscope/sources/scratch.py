@@ -14,7 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def _shared_folder(spark: SparkSession) -> str:
     """This application's own folder under the one that the cluster names for checkpoints.
 
-    Only a session on a single machine may do without that setting and use a temporary folder.
+    Only a session on a single machine may do without that setting and use a temporary folder,
+    which goes away when the application ends.
     """
     context = spark.sparkContext
     named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -25,7 +26,8 @@ def _shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
+        local = f"file:{tempfile.gettempdir()}"
+        context.setCheckpointDir(filesystem.make_temporary_folder(spark, local))
     return context.getCheckpointDir()
 
 
