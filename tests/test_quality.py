@@ -1,6 +1,7 @@
 """Cleaning rules, gates, fingerprints and reconciliation on tables with known faults."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, column, line, lines_of
@@ -82,6 +83,22 @@ def test_gates_fail_on_their_own_faults_only(spark, fault):
     assert final["decision"] == ("FAILED" if failed else "PASSED")
 
 
+def test_gates_say_why_they_fail(spark):
+    lines = lines_of(spark, *SOUND, line(), line(customer_id=None), line(quantity=0))
+    damaged = with_type("unit_price", "string")(lines).withColumn("frequency", F.lit(1))
+    row = gates.gate_summary(damaged).where("gate = 'outliers'").first()
+    assert (row.unexpected_columns, row.dtype_issues) == ("frequency", "unit_price")
+    assert "unit_price:string" in row.observed_dtypes.split(",")
+    assert [row[name] for name in gates.ROW_FAULTS] == [1, 1, 1]
+    lacking = gates.gate_summary(lines.drop("country", "quantity")).collect()
+    assert column(lacking, "missing_columns") == ["quantity,country"] * 4
+
+
+def test_revenue_beyond_exact_money_names_the_line(spark):
+    with pytest.raises(PySparkException, match="quantity 2 at unit_price 1.0E35"):
+        segments.segment_customers(lines_of(spark, line(quantity=2, unit_price=1e35)))
+
+
 def test_fingerprint_sees_every_change_and_ignores_order(spark):
     changed = {
         "two_more_copies": [*SOUND, SOUND[0], SOUND[0]],

@@ -22,8 +22,15 @@ def exact_amount(number: Column, exact_type: DecimalType = MONEY) -> Column:
 
 
 def line_revenue() -> Column:
-    """Quantity times unit price, exact; null if a factor is null or not finite."""
-    return F.col("quantity") * exact_amount(F.col("unit_price"))
+    """Quantity times unit price, exact; null if a factor is null or not finite.
+
+    A line that is worth more than `MONEY` can hold stops the job with its quantity and price.
+    """
+    quantity, price = F.col("quantity"), F.col("unit_price")
+    size = F.greatest(F.abs(quantity.cast("double")), F.lit(1)) * F.abs(price)
+    too_large = (size >= 10.0 ** (MONEY.precision - MONEY.scale)) & (F.abs(price) < float("inf"))
+    message = F.format_string("Revenue too large: quantity %s at unit_price %s", quantity, price)
+    return F.when(too_large, F.raise_error(message)).otherwise(quantity * exact_amount(price))
 
 
 def ratio_to_cents(numerator: Column, denominator: Column) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegralType,
@@ -143,15 +143,24 @@ def grain_gate(lines: DataFrame) -> DataFrame:
 
 
 def gate_summary(lines: DataFrame) -> DataFrame:
-    """The verdicts of the four single gates on one table."""
+    """The verdicts of the four single gates with their reasons; null where a gate does not look."""
     gates = {
         "filtering": filtering_gate,
         "types": type_gate,
         "outliers": outlier_gate,
         "grain": grain_gate,
     }
-    verdicts = {name: gate(lines).select("row_count", "verified") for name, gate in gates.items()}
-    return stack("gate", verdicts)
+    observed = ",".join(f"{name}:{spark_type}" for name, spark_type in lines.dtypes)
+    return stack("gate", {name: gate(lines) for name, gate in gates.items()}).select(
+        "gate",
+        "row_count",
+        "verified",
+        *[listed.alias(name) for name, listed in _column_lists(lines).items()],
+        F.lit(observed).alias("observed_dtypes"),
+        "dtype_issues",
+        "transaction_level",
+        *ROW_FAULTS,
+    )
 
 
 def final_gate(lines: DataFrame, raw_intact: bool, expected_rows: int | None = None) -> DataFrame:
@@ -177,3 +186,9 @@ def final_gate(lines: DataFrame, raw_intact: bool, expected_rows: int | None = N
         .withColumn("verified", all_equal(True, *flags))
         .withColumn("decision", F.when(F.col("verified"), "PASSED").otherwise("FAILED"))
     )
+
+
+def unreadable_gate(spark: SparkSession, raw_intact: bool) -> DataFrame:
+    """The row of `final_gate` for data that cannot be read: it has no columns and no known size."""
+    nothing = spark.range(0).select()
+    return final_gate(nothing, raw_intact).withColumn("row_count", F.lit(None).cast("long"))

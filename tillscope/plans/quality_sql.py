@@ -32,7 +32,16 @@ faults AS (
 
 TABLE_GATES = f"""{_WITH_FAULTS}
 SELECT dataset, unnest(['filtering', 'types', 'outliers', 'grain']) AS gate, row_count,
-    unnest([verified, true, verified, missing_customer_id = 0]) AS verified
+    unnest([verified, true, verified, missing_customer_id = 0]) AS verified,
+    '' AS missing_columns, '' AS unexpected_columns,
+    'invoice_no:string,stock_code:string,description:string,quantity:bigint,'
+        || 'invoice_date:timestamp_ntz,unit_price:double,customer_id:bigint,country:string'
+        AS observed_dtypes,
+    unnest([NULL, '', '', NULL]) AS dtype_issues,
+    unnest([NULL, NULL, NULL, true]) AS transaction_level,
+    unnest([1, NULL, 1, 1]) * missing_customer_id AS missing_customer_id,
+    unnest([1, NULL, 1, NULL]) * duplicate_rows AS duplicate_rows,
+    unnest([1, NULL, 1, NULL]) * invalid_rows_remaining AS invalid_rows_remaining
 FROM faults"""
 
 FINAL_VALIDATION = f"""{_WITH_FAULTS}
