@@ -18,7 +18,8 @@ from tillscope.cli import main
 from tillscope.errors import InvalidDataError, MissingInputError, UnsafeDestinationError
 from tillscope.jobs import analysis, cleaning
 from tillscope.plans import customers_sql, exploration_sql, inputs, segments_sql
-from tillscope.sources.transactions import CsvLayout, LineFiles
+from tillscope.sources.csv_lines import CsvLayout
+from tillscope.sources.transactions import LineFiles
 
 RECORD = "A1,S1,lamp,1,2024-01-01 00:00:00,1.0,1,Home"
 CUSTOMER_JOBS = [
@@ -80,6 +81,7 @@ def test_a_raw_folder_without_files_is_missing_input(spark, tmp_path):
     [
         ("", "is empty"),
         ("\n" * 200, "is empty"),
+        (" \r\n" * 350_000, "lines.csv is empty"),
         (b"\xff\xfe\x00noise", "could not be read or parsed"),
         (b"\xff\xfe\x00noise" * 50, "could not be read or parsed"),
         (f"{HEADER.replace('country', 'continent')}\n{RECORD}", "could not be read or parsed"),
@@ -87,7 +89,13 @@ def test_a_raw_folder_without_files_is_missing_input(spark, tmp_path):
         (f"{HEADER}\n{RECORD},surplus", "could not be read or parsed"),
         (f"{HEADER}\n{RECORD.replace('01-01', '13-45')}", "could not be read or parsed"),
         (f"{HEADER}\n{RECORD.replace('1.0', '')}", r"unit_price \(1\)"),
+        (f"{HEADER}\n{RECORD.replace('1.0', '2.5d')}", "lines.csv .* unit_price cannot be 2.5d"),
+        (f"{HEADER}\n{RECORD[:-4]}" + '"UK' + f"\n{RECORD}" * 998, "lines.csv .* never closed"),
+        (f"{HEADER.replace(',country', '')}\n{RECORD[:-5]}", "lines.csv .* lacks country"),
+        (f"{HEADER},country\n{RECORD},Away", "lines.csv .* named twice"),
+        (f"{HEADER},note\r{RECORD},x", "lines.csv .* malformed header"),
     ],
+    ids=lambda value: ascii(value[-24:]),
 )
 def test_bad_raw_data_stops_the_run_before_any_output(spark, tmp_path, content, message):
     raw = raw_csv(tmp_path, content)
@@ -143,9 +151,17 @@ def test_customer_analyses_need_customers(spark, tmp_path, job):
         job(spark, working, f"{tmp_path}/out")
 
 
+def test_full_run_needs_segments_that_can_be_compared(spark, tmp_path, capsys):
+    assert main(["run", raw_csv(tmp_path).path, f"{tmp_path}/out"]) == 1
+    assert "segments" in capsys.readouterr().err and not (tmp_path / "out/report").exists()
+
+
 def test_full_run_replaces_an_earlier_and_unfinished_run(spark, awkward_dir, tmp_path):
-    out = tmp_path / "out"
-    assert main(["run", raw_csv(tmp_path).path, str(out)]) == 0
+    out, first = tmp_path / "out", LineFiles(f"{tmp_path}/first", CsvLayout())
+    lines = [line(customer_id=n, quantity=1 + n // 2) for n in range(4)]
+    first.write(lines_of(spark, *lines))
+    assert main(["run", first.path, str(out), "--working-format", "csv"]) == 0
+    assert_rows(LineFiles(f"{out}/working_set", CsvLayout()).read(spark, "working set"), lines)
     (out / "customers/_temporary").mkdir()
     (out / "customers/part-99999.parquet").write_bytes(b"cut short")
 
@@ -164,7 +180,7 @@ def test_clean_validate_and_score_from_the_command_line(spark, tmp_path, capsys)
     content = f"{','.join(names)}\n007,S1,café,2,1/31/2024 8:05,1.5,9,Home\n"
     raw, working = raw_csv(tmp_path, content.encode("latin-1")), f"{tmp_path}/working"
     paths = [raw.path, working, "--working-format", "csv", "--header", *names]
-    paths += ["--timestamp-format", "M/d/yyyy H:mm", "--encoding", "ISO-8859-1", "--single-line"]
+    paths += ["--timestamp-format", "M/d/yyyy H:mm", "--encoding", "ISO-8859-1"]
 
     assert main(["clean", *paths]) == 0
     record = capsys.readouterr().out.splitlines()[-1].split()

@@ -15,9 +15,11 @@ from tillscope.operators.segments import segment_customers
 from tillscope.plans.catalog import QUERIES
 from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_COLUMNS
 from tillscope.session import build_session
+from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.export_folder import read_export_folder
 from tillscope.sources.outputs import protect_raw, store
-from tillscope.sources.transactions import CsvLayout, LineFiles
+from tillscope.sources.tables import constant_table
+from tillscope.sources.transactions import LineFiles
 from tillscope.streaming.customers import LiveSegments, WinbackAlerts
 from tillscope.streaming.lines import CleanLines, CsvIntake, CustomerMetrics, DailyRevenue
 from tillscope.streaming.quality import QualityMonitor
@@ -50,13 +52,16 @@ def _raw(arguments: argparse.Namespace) -> LineFiles:
         header=tuple(arguments.header),
         timestamp_format=arguments.timestamp_format,
         encoding=arguments.encoding,
-        multi_line=not arguments.single_line,
     )
     return LineFiles(arguments.raw, layout)
 
 
+def _working_layout(arguments: argparse.Namespace) -> CsvLayout | None:
+    return CsvLayout() if arguments.working_format == "csv" else None
+
+
 def _working(arguments: argparse.Namespace) -> LineFiles:
-    return LineFiles(arguments.working, CsvLayout() if arguments.working_format == "csv" else None)
+    return LineFiles(arguments.working, _working_layout(arguments))
 
 
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -71,15 +76,17 @@ def _show(table: DataFrame) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run everything, from the raw data to the findings report."""
-    _show(analysis.full_run(spark, _raw(arguments), arguments.output).orderBy("segment_order"))
+    overview = analysis.full_run(
+        spark, _raw(arguments), arguments.output, _working_layout(arguments)
+    )
+    _show(overview.orderBy("segment_order"))
 
 
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the working set, and print what `validate` will ask for."""
-    fingerprint = cleaning.raw_fingerprint(spark, _raw(arguments))
     record = cleaning.clean(spark, _raw(arguments), _working(arguments))
     print(f"Kept {record.working_rows:,} of {record.raw_rows:,} rows. To validate them later:")
-    print(f"--rows {record.working_rows} --fingerprint {fingerprint}")
+    print(f"--rows {record.working_rows} --fingerprint {cleaning.fingerprint_of(record.raw)}")
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -157,14 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     raw.add_argument("--timestamp-format", help="Spark date pattern of the raw CSV, if not ISO")
     raw.add_argument("--encoding", default="UTF-8", help="encoding of the raw CSV")
-    raw.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no value holds a line break, so a large file can be read in parallel",
-    )
-    working = argparse.ArgumentParser(add_help=False)
+    working_format = argparse.ArgumentParser(add_help=False)
+    working_format.add_argument("--working-format", choices=["csv", "parquet"], default="parquet")
+    working = argparse.ArgumentParser(add_help=False, parents=[working_format])
     working.add_argument("working", help="folder of the working set")
-    working.add_argument("--working-format", choices=["csv", "parquet"], default="parquet")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("output", help="folder for the results")
 
@@ -177,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler, job=job)
         return added
 
-    command("run", _run, raw, output)
+    command("run", _run, raw, output, working_format)
     command("clean", _clean, raw, working)
     load = command("load", _load)
     load.add_argument("exports", help="folder of CSV files")

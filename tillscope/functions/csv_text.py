@@ -16,10 +16,17 @@ _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN_TEXT}'
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
 _RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _OPEN_RECORD = rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
+# Stricter: nothing may follow a closing quote, and only quotes may hold a line break.
+_SOUND_FIELD = rf'"{_INSIDE_QUOTES}"|(?!")[^,\n]*+'
+_SOUND_RECORD = rf"\A(?:{_SOUND_FIELD})(?:,(?:{_SOUND_FIELD}))*+\z"
 
 _INTEGER = r"\A-?[0-9]++\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+_DOUBLE = r"\A(?:-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[Ee][+-]?[0-9]++)?|NaN|-?Inf(?:inity)?)\z"
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-5][0-9]"
+_TIMESTAMP = rf"\A{_DAY} {_TIME}\z"
+_PRECISE_TIMESTAMP = rf"\A{_DAY}[ T]{_TIME}(?:\.[0-9]{{1,6}}0*+)?\z"
 
 
 def decoded_text(content: Column) -> Column:
@@ -60,6 +67,23 @@ def split_fields(record: Column) -> Column:
     return F.transform(fields, lambda field: F.when(F.octet_length(field) > 0, field))
 
 
+def strict_fields(record: Column) -> Column:
+    """The fields of one record as written; null unless it is UTF-8 and its quotes are sound."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_SOUND_FIELD})"), 1)
+    return (
+        F.when(~F.is_valid_utf8(record), None)
+        .when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_SOUND_RECORD), quoted)
+    )
+
+
+def value_of(field: Column) -> Column:
+    """What one of the `strict_fields` says. Nothing means null, and two quotes the empty text."""
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
 def as_integer(field: Column) -> Column:
     """An optional minus and digits that fit 64 bits; null for anything else."""
     return F.when(field.rlike(_INTEGER), field.try_cast("long"))
@@ -75,6 +99,19 @@ def as_timestamp(field: Column) -> Column:
     return F.when(field.rlike(_TIMESTAMP), field.try_cast("timestamp_ntz"))
 
 
+def as_double(field: Column) -> Column:
+    """`as_number`, but also with an exponent or not finite, as any double may be written."""
+    return F.when(field.rlike(_DOUBLE), field.try_cast("double"))
+
+
+def as_precise_timestamp(field: Column, pattern: str | None = None) -> Column:
+    """`as_timestamp`, but also with a T or microseconds; or else a time in the given pattern."""
+    if pattern:
+        options = {"timestampNTZFormat": pattern, "sep": "\N{INFORMATION SEPARATOR ONE}"}
+        return F.from_csv(field, "moment timestamp_ntz", options)["moment"]
+    return F.when(field.rlike(_PRECISE_TIMESTAMP), field.try_cast("timestamp_ntz"))
+
+
 def kind_of(values: Column) -> Column:
     """The narrowest kind that fits an array of non-null fields."""
 

@@ -20,6 +20,7 @@ from tillscope.reporting.findings import findings_table
 from tillscope.reporting.markdown import render_report
 from tillscope.session import run_together
 from tillscope.sources import filesystem
+from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.outputs import protect_raw, publish
 from tillscope.sources.scratch import materialize
 from tillscope.sources.transactions import LineFiles
@@ -150,16 +151,20 @@ def run_overview(segmented: DataFrame, record: CleaningRecord) -> DataFrame:
     )
 
 
-def full_run(spark: SparkSession, raw: LineFiles, folder: str) -> DataFrame:
+def full_run(
+    spark: SparkSession, raw: LineFiles, folder: str, working_csv: CsvLayout | None = None
+) -> DataFrame:
     """Clean the raw data, run every analysis on it and return the overview of the run.
 
+    The working set is stored as Parquet, or as CSV if it is given a layout. As with `statistics`,
+    the run fails if the segments are too few or too small to compare.
     Customers are segmented and ranked once, and analyses that do not depend on each other overlap.
     """
     parts = ("working_set", "exploration", "customers", "charts", "statistics", "report")
     protect_raw(spark, raw.path, *[f"{folder}/{part}" for part in (*parts, "overview")])
-    working = LineFiles(f"{folder}/working_set")
-    record = clean(spark, raw, working)
-    lines = _read(spark, working)
+    record = clean(spark, raw, LineFiles(f"{folder}/working_set", working_csv))
+    lines = record.working
+    require_rows(lines, WORKING_SET)
     invoices = invoice_sales(lines)
 
     def report_on(segmented: DataFrame, ranks: DataFrame) -> None:
@@ -172,6 +177,7 @@ def full_run(spark: SparkSession, raw: LineFiles, folder: str) -> DataFrame:
 
     def analyse_customers() -> Tables:
         segmented, ranks = _segment_and_rank(invoices)
+        comparisons.require_comparable(segmented)
         overview = partial(run_overview, segmented, record)
         return run_together(
             spark,

@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillscope.errors import InvalidDataError, MissingInputError
 from tillscope.operators import cleaning, exports, gates, integrity
 from tillscope.operators.stacking import stack
 from tillscope.session import run_together
 from tillscope.sources.outputs import protect_raw, publish
 from tillscope.sources.scratch import materialize
+from tillscope.sources.tables import require_path
 from tillscope.sources.transactions import LineFiles, explaining_read_errors
 
 RAW = "raw data"
@@ -24,23 +25,27 @@ class CleaningRecord:
     working_rows: int
 
 
+@dataclass(frozen=True)
+class Cleaned(CleaningRecord):
+    """The record of a cleaning with both tables as they were read, so that none is parsed again."""
+
+    raw: DataFrame
+    working: DataFrame
+
+
 def _read_checked(spark: SparkSession, raw: LineFiles) -> tuple[DataFrame, int]:
-    lines = raw.read(spark, RAW)
-    # Bytes that do not decode show as this character; only then is a second look needed.
-    suspect = F.concat_ws("", *gates.TEXT_TYPES).contains("\N{REPLACEMENT CHARACTER}")
+    lines = raw.read_as_stored(spark, RAW, strict=True)
     with explaining_read_errors(raw.path):
-        counts = cleaning.require_complete(lines, F.count_if(suspect).alias("suspect"))
-    if counts.suspect:
-        raw.require_decodable(spark)
-    return lines, counts.rows
+        return lines, cleaning.require_complete(lines)
 
 
-def clean(spark: SparkSession, raw: LineFiles, working: LineFiles) -> CleaningRecord:
+def clean(spark: SparkSession, raw: LineFiles, working: LineFiles) -> Cleaned:
     """Store the working set. Nothing is written unless all raw lines parse and are complete."""
     protect_raw(spark, raw.path, working.path)
     lines, raw_rows = _read_checked(spark, raw)
-    working.write(cleaning.purchases(lines))
-    return CleaningRecord(raw_rows, working.read(spark, WORKING_SET).count())
+    working.write(cleaning.purchases(lines).sortWithinPartitions("invoice_date"))
+    stored = working.read(spark, WORKING_SET)
+    return Cleaned(raw_rows, stored.count(), lines, stored)
 
 
 def save_stages(
@@ -60,10 +65,15 @@ def save_stages(
     run_together(spark, *writes)
 
 
+def fingerprint_of(lines: DataFrame) -> str:
+    """The fingerprint of raw lines, to hand to `validate` later."""
+    return integrity.fingerprint(lines).first().fingerprint
+
+
 def raw_fingerprint(spark: SparkSession, raw: LineFiles) -> str:
-    """The fingerprint to record before cleaning and to hand to `validate` afterwards."""
+    """`fingerprint_of` the raw data as it lies now."""
     with explaining_read_errors(raw.path):
-        return integrity.fingerprint(raw.read_as_stored(spark, RAW)).first().fingerprint
+        return fingerprint_of(raw.read_as_stored(spark, RAW))
 
 
 def validate(
@@ -73,14 +83,26 @@ def validate(
     expected_rows: int,
     expected_fingerprint: str,
 ) -> DataFrame:
-    """Run the final gate on the stored working set and, for contrast, on the raw data."""
-    stored = working.read_as_stored(spark, WORKING_SET)
-    intact = raw_fingerprint(spark, raw) == expected_fingerprint
-    verdicts = {
-        "working": gates.final_gate(stored, intact, expected_rows),
-        "raw": gates.final_gate(raw.read_as_stored(spark, RAW), intact),
-    }
-    return stack("dataset", verdicts)
+    """Run the final gate on the stored working set and, for contrast, on the raw data.
+
+    Only an absent working set is an error. A dataset that cannot be read fails every check on it,
+    and raw data that cannot be read is not intact.
+    """
+    require_path(spark, working.path, WORKING_SET)
+    try:
+        with explaining_read_errors(raw.path):
+            lines = raw.read_as_stored(spark, RAW)
+            intact = fingerprint_of(lines) == expected_fingerprint
+            on_raw = gates.final_gate(lines, intact)
+    except (InvalidDataError, MissingInputError):
+        intact, on_raw = False, gates.unreadable_gate(spark, raw_intact=False)
+    try:
+        with explaining_read_errors(working.path):
+            stored = working.read_as_stored(spark, WORKING_SET)
+            on_working = materialize(gates.final_gate(stored, intact, expected_rows))
+    except InvalidDataError:
+        on_working = gates.unreadable_gate(spark, intact)
+    return stack("dataset", {"working": on_working, "raw": on_raw})
 
 
 def load_exports(files: DataFrame, folder: str) -> dict[str, DataFrame]:

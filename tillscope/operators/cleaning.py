@@ -15,19 +15,17 @@ from tillscope.functions.rows import as_rows
 from tillscope.schema import REQUIRED_COLUMNS, TRANSACTION_COLUMNS
 
 
-def require_complete(lines: DataFrame, *figures: Column) -> Row:
-    """Fail, naming column and count, if a required column holds a null.
+def require_complete(lines: DataFrame) -> int:
+    """Count the lines; fail, naming column and count, if a required column holds a null.
 
-    Every column is read, so a source that parses lazily is checked in full as well. Returns the
-    number of `rows` and any further aggregates that should share this scan.
+    Every column is read, so damage anywhere in a stored table shows here as well.
     """
     require_columns(lines, TRANSACTION_COLUMNS, "transactions")
-    rows = F.count("*").alias("rows")
-    counts = lines.agg(rows, *null_counts(TRANSACTION_COLUMNS), *figures).first()
+    counts = lines.agg(F.count("*").alias("rows"), *null_counts(TRANSACTION_COLUMNS)).first()
     gaps = [f"{name} ({counts[name]})" for name in REQUIRED_COLUMNS if counts[name]]
     if gaps:
         raise InvalidDataError(f"Required columns hold nulls: {', '.join(gaps)}")
-    return counts
+    return counts.rows
 
 
 def drop_repeats(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ def fingerprint(table: DataFrame) -> DataFrame:
     Row hashes are added, not XORed, so that an even number of extra copies still shows. Spark's
     hash skips nulls, so which columns are null is hashed as well.
     """
+    table = table.toDF(*[f"column_{place}" for place in range(len(table.columns))])
     cells = [cell for name in table.columns for cell in (table[name].isNull(), table[name])]
     sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")) for seed in (1, 2)]
     digest = F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)

@@ -9,9 +9,10 @@ from tillscope.operators import cleaning
 from tillscope.operators.stacking import stack
 from tillscope.plans import inputs
 from tillscope.plans.inputs import query
+from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import read_table
-from tillscope.sources.transactions import CsvLayout, LineFiles
+from tillscope.sources.transactions import LineFiles
 
 
 def _per_source(
@@ -25,8 +26,7 @@ def _per_source(
 def clean_working_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the working set, one copy of every valid line, and read it back."""
     working = LineFiles(scratch_folder(spark, "working_set"))
-    jobs.clean(spark, inputs.raw_files(data_dir), working)
-    return working.read(spark, jobs.WORKING_SET)
+    return jobs.clean(spark, inputs.raw_files(data_dir), working).working
 
 
 @query

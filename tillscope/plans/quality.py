@@ -50,7 +50,7 @@ def cross_stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue as each stage of the analysis has them; all must agree."""
     working = LineFiles(scratch_folder(spark, "working_set"))
     record = jobs.clean(spark, inputs.raw_files(data_dir), working)
-    lines = working.read(spark, jobs.WORKING_SET)
+    lines = record.working
     scored = materialize(scoring.score_customers(rfm.customer_metrics(lines)))
     segmented = segments.assign_segments(scored)
     return integrity.reconcile_stages(lines, scored, segmented, run_overview(segmented, record))

@@ -7,40 +7,22 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tillscope.errors import InvalidDataError, MissingInputError, require_columns
-from tillscope.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from tillscope.sources import filesystem
+from tillscope.errors import InvalidDataError, require_columns
+from tillscope.schema import TRANSACTION_COLUMNS
+from tillscope.sources.csv_lines import CsvLayout, read_csv_lines
 from tillscope.sources.outputs import require_replaceable
 from tillscope.sources.tables import require_path
 
 # Quotes are doubled rather than escaped with a backslash, and outer spaces belong to the value.
-_CSV_DIALECT = {
-    "header": True,
+CSV_DIALECT = {
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# By default Spark reads both an empty field and "" as null. With a null marker that is not text
-# (U+FFFF is a noncharacter), only the empty field is.
-_NULL_MARKER = "\uffffnull\uffff"
-# Files up to this size are opened to see whether they hold anything but white space.
-_BLANK_FILE_BYTES = 64 * 1024
-
-
-@dataclass(frozen=True)
-class CsvLayout:
-    """How a source system writes its CSV: header names in column order, dates and encoding.
-
-    Without `multi_line` no value may hold a line break, and Spark can split a large file.
-    """
-
-    header: tuple[str, ...] = TRANSACTION_COLUMNS
-    timestamp_format: str | None = None
-    encoding: str = "UTF-8"
-    multi_line: bool = True
+# Spark's names for the errors that a damaged file causes.
+_READ_ERRORS = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
 
 @dataclass(frozen=True)
@@ -50,23 +32,23 @@ class LineFiles:
     path: str
     csv: CsvLayout | None = None
 
-    def read_as_stored(self, spark: SparkSession, what: str) -> DataFrame:
-        """Read whatever columns there are. `what` names the data in error messages."""
+    def read_as_stored(self, spark: SparkSession, what: str, strict: bool = False) -> DataFrame:
+        """Read whatever columns there are. `what` names the data in error messages.
+
+        If `strict`, fail unless the eight transaction columns are among them, and in CSV readable.
+        """
         require_path(spark, self.path, what)
-        return self._read_csv(spark) if self.csv else spark.read.parquet(self.path)
+        with explaining_read_errors(self.path):
+            if self.csv:
+                return read_csv_lines(spark, self.path, self.csv, strict)
+            lines = spark.read.parquet(self.path)
+        if strict:
+            require_columns(lines, TRANSACTION_COLUMNS, what)
+        return lines
 
     def read(self, spark: SparkSession, what: str) -> DataFrame:
         """Read the eight transaction columns; fail if the data or one of them is absent."""
-        lines = self.read_as_stored(spark, what)
-        require_columns(lines, TRANSACTION_COLUMNS, what)
-        return lines.select(*TRANSACTION_COLUMNS)
-
-    def require_decodable(self, spark: SparkSession) -> None:
-        """Fail if CSV that is meant to be UTF-8 is not. Spark's reader would replace the bytes."""
-        if self.csv and self.csv.encoding.upper() == "UTF-8":
-            garbled = spark.read.text(self.path).where(~F.is_valid_utf8("value"))
-            if found := garbled.select("_metadata.file_path").first():
-                raise InvalidDataError(f"{found[0]} could not be read or parsed: it is not UTF-8")
+        return self.read_as_stored(spark, what, strict=True).select(*TRANSACTION_COLUMNS)
 
     def write(self, lines: DataFrame) -> None:
         """Write the eight transaction columns in order, in place of an earlier version."""
@@ -75,40 +57,10 @@ class LineFiles:
         if not self.csv:
             lines.write.mode("overwrite").parquet(self.path)
             return
-        lines.toDF(*self.csv.header).write.mode("overwrite").options(
-            **_CSV_DIALECT,
-            encoding=self.csv.encoding,
-            timestampNTZFormat=self.csv.timestamp_format or "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        ).csv(self.path)
-
-    def _read_csv(self, spark: SparkSession) -> DataFrame:
-        _require_no_empty_file(spark, self.path)
-        fields = zip(self.csv.header, TRANSACTION_SCHEMA, strict=True)
-        schema = StructType([StructField(name, field.dataType) for name, field in fields])
-        reader = spark.read.schema(schema).options(
-            **_CSV_DIALECT,
-            encoding=self.csv.encoding,
-            nullValue=_NULL_MARKER,
-            multiLine=self.csv.multi_line,
-            enforceSchema=False,
-            mode="FAILFAST",
-        )
+        writer = lines.toDF(*self.csv.header).write.mode("overwrite").options(**CSV_DIALECT)
         if self.csv.timestamp_format:
-            reader = reader.option("timestampNTZFormat", self.csv.timestamp_format)
-        return reader.csv(self.path).toDF(*TRANSACTION_COLUMNS)
-
-
-def _require_no_empty_file(spark: SparkSession, path: str) -> None:
-    """Spark skips a file without a header silently, which would hide a failed export."""
-    files = spark.read.format("binaryFile").load(path)
-    small = files.where(F.col("length") <= _BLANK_FILE_BYTES)
-    is_blank = F.col("content").cast("string").rlike(r"\A[\s\x{FEFF}]*\z")
-    blank = [row.path for row in small.where(is_blank).select("path").orderBy("path").take(1)]
-    empty = filesystem.zero_byte_files(spark, path) + blank
-    if empty:
-        raise InvalidDataError(f"{empty[0]} is empty")
-    if not files.inputFiles():
-        raise MissingInputError(f"There is no file in {path}")
+            writer = writer.option("timestampNTZFormat", self.csv.timestamp_format)
+        writer.csv(self.path, header=True, encoding=self.csv.encoding)
 
 
 @contextmanager
@@ -117,7 +69,7 @@ def explaining_read_errors(path: str) -> Iterator[None]:
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
+        if not any(name in str(error) for name in _READ_ERRORS):
             raise
         causes = [line for line in str(error).splitlines() if "Exception: " in line]
         details = " ".join(line.partition("Exception: ")[2] for line in causes[:2]) or str(error)
