@@ -3,12 +3,12 @@
 import math
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tillscope.errors import InvalidDataError
 from tillscope.operators.joins import restricted_to
 from tillscope.sources import filesystem
 from tillscope.sources.tables import constant_table
@@ -16,14 +16,20 @@ from tillscope.sources.tables import constant_table
 NO_BATCH = -1
 # What a table holds before the first delivery.
 INITIAL_BATCH = 0
+# So many folders of similar reach are merged into one.
+FAN_IN = 8
+
+Span = tuple[int, int]
 
 
 class BatchTable:
-    """Each batch is one folder, which counts once Spark has written its success marker.
+    """A chain of folders, each with the rows that came `after` one batch and through another.
 
-    A job that stops midway therefore leaves nothing visible, and writing a batch number again does
-    nothing. With a `key`, a batch holds only changed rows and the latest row per key is current, so
-    an upsert costs as much as it changes. One job at a time may write to a table.
+    A folder counts once Spark has written its success marker. A job that stops midway therefore
+    leaves nothing visible, and writing a batch number again does nothing. Appending also merges
+    recent folders in tiers, so a read follows a chain of logarithmic length and never lists the
+    rest. With a `key`, a batch holds only changed rows and the latest row per key is current. Files
+    are clustered by `sort_by`, or else by the key. One job at a time may write to a table.
     """
 
     def __init__(
@@ -35,16 +41,18 @@ class BatchTable:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ):
+        if filesystem.exists(spark, f"{path}/batches"):
+            raise InvalidDataError(f"{path} has the layout of version 0.1; rebuild it elsewhere")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
+        self.sort_by = list(sort_by or key)
 
     def last_batch(self) -> int:
         """The number of the latest complete batch, or `NO_BATCH`."""
-        return max(self._complete("*"), default=NO_BATCH)
+        return _end_of(self._chain())
 
     def has(self, batch: int) -> bool:
         """Whether the table is already at or past this batch."""
@@ -52,60 +60,79 @@ class BatchTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add `rows` as the given batch, unless the table already has it."""
-        if not self.has(batch):
-            self._write("batches", batch, rows)
+        chain = self._chain()
+        if batch > _end_of(chain):
+            chain.append((_end_of(chain), batch))
+            self._write(chain[-1], rows)
+        # The initial batch outweighs many later ones and is never rewritten.
+        later = [span for span in chain if span[1] > INITIAL_BATCH]
+        for first, (after, through) in enumerate(later[: 1 - FAN_IN]):
+            if FAN_IN * (through - max(after, INITIAL_BATCH)) <= _end_of(later) - after:
+                self._merge(later[first:])
+                break
 
     def read(self, through: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The current rows as of a batch, optionally only those with a key in `among`."""
-        base = max((b for b in self._complete("compacted") if b <= through), default=NO_BATCH)
-        compacted = [] if base == NO_BATCH else [base]
-        batches = [batch for batch in self._complete("batches") if base < batch <= through]
-        rows = self._scan(compacted=compacted, batches=batches)
+        return self._current(self._chain(through), among)
+
+    def added(self, after: int, through: int) -> DataFrame:
+        """The rows written by the batches in between; with a key, the latest for each."""
+        return self._current(self._chain(through, start=_end_of(self._chain(after))))
+
+    def compact(self) -> None:
+        """Store all current rows in a single folder."""
+        if len(chain := self._chain()) > 1:
+            self._merge(chain)
+
+    def _folder(self, after: int, through: int | str) -> str:
+        return f"{self.path}/after={after}/batch={through}"
+
+    def _chain(self, through: float = math.inf, start: int = NO_BATCH) -> list[Span]:
+        """The complete folders that lead from `start` towards `through` in the longest steps."""
+        chain = []
+        while start < through:
+            markers = filesystem.matches(self.spark, f"{self._folder(start, '*')}/_SUCCESS")
+            ends = [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
+            end = max((end for end in ends if end <= through), default=None)
+            if end is None:
+                break
+            chain.append((start, end))
+            start = end
+        return chain
+
+    def _current(self, chain: list[Span], among: DataFrame | None = None) -> DataFrame:
+        if not chain:
+            return constant_table(self.spark, [], self.schema)
+        schema = StructType(list(self.schema)).add("after", "long").add("batch", "long")
+        folders = [self._folder(*span) for span in chain]
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         if among is not None:
             rows = restricted_to(rows, among.select(*self.key))
-        if self.key and len(compacted + batches) > 1:
+        if self.key and len(chain) > 1:
             values = F.struct(*[name for name in self.schema.names if name not in self.key])
             latest = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("latest"))
             rows = latest.select(*self.key, "latest.*")
         return rows.select(*self.schema.names)
 
-    def added(self, after: int, through: int) -> DataFrame:
-        """The rows written by the batches in between, as they were written."""
-        batches = [batch for batch in self._complete("batches") if after < batch <= through]
-        return self._scan(batches=batches).select(*self.schema.names)
+    def _merge(self, chain: list[Span]) -> None:
+        rows = self._current(chain)
+        self._write((chain[0][0], _end_of(chain)), rows if self.sort_by else rows.hint("rebalance"))
 
-    def compact(self) -> None:
-        """Store the current rows in one folder, so that readers can skip all earlier batches."""
-        last = self.last_batch()
-        if last > max(self._complete("compacted"), default=NO_BATCH):
-            self._write("compacted", last, self.read(through=last))
-
-    def _complete(self, area: str) -> list[int]:
-        markers = filesystem.matches(self.spark, f"{self.path}/{area}/batch=*/_SUCCESS")
-        return [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
-
-    def _scan(self, **batches_by_area: list[int]) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        scans = [
-            self.spark.read.schema(schema)
-            .option("basePath", f"{self.path}/{area}")
-            .parquet(*[f"{self.path}/{area}/batch={batch}" for batch in batches])
-            for area, batches in batches_by_area.items()
-            if batches
-        ]
-        return reduce(DataFrame.unionByName, scans or [constant_table(self.spark, [], schema)])
-
-    def _write(self, area: str, batch: int, rows: DataFrame) -> None:
+    def _write(self, span: Span, rows: DataFrame) -> None:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.partition_by:
-            # Gives a few well-sized files per partition and splits a large one over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            # The hash spreads a value that holds many rows over several files.
+            order = [*self.partition_by, *self.sort_by]
+            ranged = rows.repartitionByRange(*order, F.hash(*self.schema.names))
+            rows = ranged.sortWithinPartitions(*order)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(self.partition_by)
-            .parquet(f"{self.path}/{area}/batch={batch}")
+            .parquet(self._folder(*span))
         )
+
+
+def _end_of(chain: list[Span]) -> int:
+    return chain[-1][1] if chain else NO_BATCH

@@ -1,6 +1,8 @@
 """The stored lines that deliveries are merged into, and the quarantine beside them."""
 
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,18 @@ from tillscope.sources.scratch import materialize
 LEDGER_SCHEMA = (
     StructType(list(TRANSACTION_SCHEMA))
     .add("first_received_at", "timestamp_ntz")
+    .add("day", "date")
     .add("month", "string")
 )
 QUARANTINE_SCHEMA = StructType(list(DELIVERY_SCHEMA)).add("reason", "string").add("copies", "long")
 
+# Bounds the filter that a scan is given. Beyond it, the nearest spans take in the days between them.
+_MOST_DAY_SPANS = 32
 
-def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("month", F.coalesce(month_of(F.col("invoice_date")), F.lit("undated")))
+
+def _with_dates(lines: DataFrame) -> DataFrame:
+    month = F.coalesce(month_of(F.col("invoice_date")), F.lit("undated"))
+    return lines.withColumns({"day": F.col("invoice_date").cast("date"), "month": month})
 
 
 def in_months_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -33,6 +40,18 @@ def in_months_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return stored.where(F.col("month").isin(months))
 
 
+def in_days_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Only the days of a ledger that `lines` touch, by a filter that Parquet statistics can use."""
+    months, days = lines.agg(F.collect_set("month"), F.collect_set(F.unix_date("day"))).first()
+    days = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    widest = nlargest(_MOST_DAY_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = sorted(chain(days[:1], days[-1:], *widest))
+    dates = [F.date_from_unix_date(F.lit(end)) for end in ends]
+    within = [F.col("day").between(first, last) for first, last in zip(dates[::2], dates[1::2])]
+    return stored.where(F.col("month").isin(months) & reduce(or_, within, F.isnull("day")))
+
+
 def in_invoice_ranges_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Only the stored lines whose invoice number lies within the span of those in `lines`.
 
@@ -49,18 +68,19 @@ class Ledger(BatchTable):
     """Every distinct line once, with when it first arrived; null for lines of the history.
 
     A line may be resent at any time, so no watermark could ever retire it from streaming state. The
-    table itself is the memory instead. It is partitioned by invoice month, which all copies of a
-    line share, so that a batch is compared only with the months it touches. Files are sorted by
-    invoice number, so that looking for invoices can skip most of them.
+    table itself is the memory instead. It is partitioned by month and clustered by day, which all
+    copies of a line share, so that a batch reads only the days it touches. Within a day lines are
+    sorted by invoice number, so that looking for invoices can skip most of them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LEDGER_SCHEMA, partition_by=["month"], sort_by=["invoice_no"])
+        order = ["day", "invoice_no"]
+        super().__init__(spark, path, LEDGER_SCHEMA, partition_by=["month"], sort_by=order)
 
     def seed(self, history: DataFrame) -> None:
         """Start from the distinct lines of the history, unless the ledger has been started."""
         undated = history.withColumn("first_received_at", moment_literal(None))
-        self.append(INITIAL_BATCH, _with_month(undated))
+        self.append(INITIAL_BATCH, _with_dates(undated))
 
     def merge(self, batch: int, delivered: DataFrame) -> None:
         """Add the delivered lines that the ledger does not hold yet."""
@@ -68,16 +88,16 @@ class Ledger(BatchTable):
         if batch <= last:
             return
         first_received = F.min("received_at").alias("first_received_at")
-        arrivals = _with_month(delivered.groupBy(*TRANSACTION_COLUMNS).agg(first_received))
+        arrivals = _with_dates(delivered.groupBy(*TRANSACTION_COLUMNS).agg(first_received))
         if last != NO_BATCH:
             arrivals = materialize(arrivals)
-            stored = in_months_of(self.read(), arrivals)
+            stored = in_days_of(self.read(), arrivals)
             arrivals = absent_from(arrivals, stored, TRANSACTION_COLUMNS)
         self.append(batch, arrivals)
 
     def lines(self) -> DataFrame:
         """The eight transaction columns and `first_received_at` of every line."""
-        return self.read().drop("month")
+        return self.read().drop("day", "month")
 
 
 def incomplete_rows(deliveries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.money import MONEY, line_revenue
 from tillscope.incremental.batch_table import NO_BATCH, BatchTable
-from tillscope.incremental.ledger import Ledger, in_invoice_ranges_of, in_months_of
+from tillscope.incremental.ledger import Ledger, in_days_of, in_invoice_ranges_of, in_months_of
 from tillscope.operators.joins import absent_from
 from tillscope.operators.stacking import sums_of, union_all
 from tillscope.sources.scratch import materialize
@@ -28,8 +28,6 @@ class RunningTotals(BatchTable, ABC):
     """
 
     key_schema: str
-    # Whether all lines of one key lie in the same month, which lets a batch skip the other months.
-    keys_within_month: bool
 
     def __init__(self, ledger: Ledger, path: str):
         schema = f"{self.key_schema}, {_MEASURES}"
@@ -40,6 +38,10 @@ class RunningTotals(BatchTable, ABC):
     def key_columns(self) -> Mapping[str, Column]:
         """The key of a ledger line."""
 
+    def near(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The part of the ledger in which lines can share key and invoice with the `added` ones."""
+        return in_invoice_ranges_of(stored, added)
+
     def catch_up(self, through: float = math.inf) -> None:
         """Take in whatever the ledger has gained since the last call, rewriting only those keys."""
         done, latest = self.last_batch(), min(self.ledger.last_batch(), through)
@@ -60,11 +62,9 @@ class RunningTotals(BatchTable, ABC):
             parts = gains.withColumn("invoices", F.lit(1))
         else:
             gains = materialize(gains)
-            narrowed = in_months_of if self.keys_within_month else in_invoice_ranges_of
-            earlier = narrowed(self.ledger.read(through=done), added)
+            earlier = self._keyed(self.near(self.ledger.read(through=done), added))
             invoice = [*self.key, "invoice_no"]
-            known = self._keyed(earlier).select(*invoice).distinct()
-            new_invoices = absent_from(gains.select(*invoice), known, invoice)
+            new_invoices = absent_from(gains.select(*invoice), earlier, invoice, repeats=True)
             counted = new_invoices.withColumn("invoices", F.lit(1))
             parts = union_all(self.read(among=gains), gains, counted)
 
@@ -86,7 +86,6 @@ class CustomerTotals(RunningTotals):
     """The totals behind recency, frequency and monetary value."""
 
     key_schema = "customer_id long"
-    keys_within_month = False
 
     def key_columns(self) -> Mapping[str, Column]:
         return {"customer_id": F.col("customer_id")}
@@ -106,11 +105,13 @@ class MonthlyTotals(RunningTotals):
     """The monthly trend."""
 
     key_schema = "month string"
-    keys_within_month = True
 
     def key_columns(self) -> Mapping[str, Column]:
         return {"month": F.col("month")}
 
+    def near(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        return in_months_of(super().near(stored, added), added)
+
     def months(self) -> DataFrame:
         """Each month's totals, and whether deliveries opened or restated it."""
         status = _change("new", "restated").alias("status")
@@ -121,7 +122,9 @@ class DailyTotals(RunningTotals):
     """Sales per day and country."""
 
     key_schema = "day date, country string"
-    keys_within_month = True
 
     def key_columns(self) -> Mapping[str, Column]:
-        return {"day": F.to_date("invoice_date"), "country": F.col("country")}
+        return {"day": F.col("day"), "country": F.col("country")}
+
+    def near(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        return in_days_of(stored, added)

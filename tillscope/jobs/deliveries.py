@@ -16,12 +16,14 @@ from tillscope.incremental.arrivals import in_arrival_order
 from tillscope.incremental.batch_table import INITIAL_BATCH, BatchTable
 from tillscope.incremental.ledger import QUARANTINE_SCHEMA, Ledger, incomplete_rows
 from tillscope.incremental.totals import CustomerTotals, MonthlyTotals, RunningTotals
+from tillscope.operators.integrity import fingerprint
 from tillscope.operators.joins import absent_from
 from tillscope.operators.rfm import with_recency
 from tillscope.operators.segments import segment_metrics
 from tillscope.schema import DELIVERY_SCHEMA, METRICS
 from tillscope.session import run_together
 from tillscope.sources.scratch import materialize
+from tillscope.sources.tables import constant_table
 
 _CHANGES_SCHEMA = (
     "customer_id long, old_segment string, new_segment string, movement string, "
@@ -44,6 +46,9 @@ class DeliveryStore:
             self.spark, f"{folder}/segments", "customer_id long, segment string", ["customer_id"]
         )
         self.changes = BatchTable(self.spark, f"{folder}/segment_changes", _CHANGES_SCHEMA)
+        self.refreshes = BatchTable(
+            self.spark, f"{folder}/refreshes", "fingerprint string, refresh long"
+        )
 
     def merge_lines(self, deliveries: DataFrame, batches: int = 1) -> DataFrame:
         """Merge the deliveries into the working set and return it."""
@@ -63,26 +68,41 @@ class DeliveryStore:
     def refresh_segments(self, deliveries: DataFrame, batches: int = 1) -> DataFrame:
         """Merge the deliveries, score everyone afresh and return those whose segment changed.
 
-        A refresh is numbered by how many delivered lines it has seen. Running it again finds the
-        same number, and so returns the changes already stored.
+        A refresh is known by the content of its deliveries. Running it again returns the changes
+        that it stored, while other deliveries that add no line change nobody.
         """
-        self._apply(deliveries, batches, [self.customers])
-        refresh = self.customers.read().agg(F.sum("added_lines")).first()[0] or INITIAL_BATCH
+        refresh, _ = run_together(
+            self.spark,
+            lambda: self._number_of(deliveries),
+            lambda: self._apply(deliveries, batches, [self.customers]),
+        )
         if not self.changes.has(refresh):
             _, current = run_together(
                 self.spark,
-                self._store_initial_segments,
+                self._update_segments,
                 lambda: segment_metrics(with_recency(self.customers.customers())),
             )
             self.changes.append(refresh, _segment_changes(self.segments.read(), current))
-        changes = self.changes.added(refresh - 1, refresh)
-        self.segments.append(refresh, changes.withColumnRenamed("new_segment", "segment"))
-        return changes
-
-    def _store_initial_segments(self) -> None:
+        self._update_segments()
+        return self.changes.added(refresh - 1, refresh)
+
+    def _number_of(self, deliveries: DataFrame) -> int:
+        content = fingerprint(deliveries.select(*DELIVERY_SCHEMA.names)).first().fingerprint
+        if known := self.refreshes.read().where(F.col("fingerprint") == content).first():
+            return known.refresh
+        refresh = max(self.refreshes.last_batch(), INITIAL_BATCH) + 1
+        entry = constant_table(self.spark, [(content, refresh)], self.refreshes.schema)
+        self.refreshes.append(refresh, entry)
+        return refresh
+
+    def _update_segments(self) -> None:
+        """Bring the segment table from the history's segments up to the last stored changes."""
         if not self.segments.has(INITIAL_BATCH):
             initial = with_recency(self.customers.customers(through=INITIAL_BATCH))
             self.segments.append(INITIAL_BATCH, segment_metrics(initial))
+        for refresh in range(self.segments.last_batch() + 1, self.changes.last_batch() + 1):
+            changes = self.changes.added(refresh - 1, refresh)
+            self.segments.append(refresh, changes.withColumnRenamed("new_segment", "segment"))
 
     def _apply(
         self, deliveries: DataFrame, batches: int, followers: Sequence[RunningTotals] = ()

@@ -3,15 +3,14 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillscope.functions.dates import moment_literal
 from tillscope.incremental.arrivals import in_arrival_order
 from tillscope.incremental.batch_table import INITIAL_BATCH
 from tillscope.schema import DELIVERY_SCHEMA
 from tillscope.sources import filesystem
+from tillscope.sources.scratch import materialize
 
 
 class StreamJob(ABC):
@@ -56,13 +55,12 @@ class StreamJob(ABC):
     def replay(self, backlog: DataFrame, batches: int) -> DataFrame:
         """Backfill from an archived feed, landing it slice by slice in arrival order.
 
-        A later call goes on after the last row that has landed.
+        A later call lands only the rows that have not landed yet, whenever they were received.
         """
         landing = f"{self.folder}/landing"
         if filesystem.exists(self.spark, landing):
             landed = self.spark.read.schema(self.schema).parquet(landing)
-            if latest := landed.agg(F.max("received_at")).first()[0]:
-                backlog = backlog.where(F.col("received_at") > moment_literal(latest))
+            backlog = materialize(backlog.select(*self.schema.names).exceptAll(landed))
         for rows in in_arrival_order(backlog, batches):
             rows.select(*self.schema.names).write.mode("append").parquet(landing)
             self.start(self.watch(landing), availableNow=True).awaitTermination()
