@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 
+from tillscope.operators.review_calendar import review_calendar
 from tillscope.plans.customers_sql import SEGMENT_CUSTOMERS
 from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_SCHEMA
 from tillscope.sources.tables import constant_table
@@ -45,6 +46,10 @@ def deliveries_of(spark, *rows):
     return constant_table(spark, rows, DELIVERY_SCHEMA)
 
 
+def calendar_of(spark, dates):
+    return review_calendar(constant_table(spark, zip(dates), "reference_date timestamp_ntz"))
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a folder of tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -109,3 +114,13 @@ def column(rows, name, **where):
 
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_metric(table, node_name, metric):
+    """A metric summed over the named nodes of a table that was collected without adaptive plans."""
+    nodes, total = [table._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().strip() == node_name:
+            total += node.metrics().apply(metric).value()
+    return total

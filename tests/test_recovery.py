@@ -7,33 +7,46 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, delivered, deliveries_of, line, lines_of
+from tests.awkward_tables import HEADER
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    calendar_of,
+    delivered,
+    deliveries_of,
+    line,
+    lines_of,
+    plan_metric,
+)
 from tillscope.cli import main
 from tillscope.functions.dates import moment_literal
 from tillscope.functions.money import decimals_as_doubles
+from tillscope.incremental import batch_table
 from tillscope.incremental.arrivals import in_arrival_order
 from tillscope.incremental.batch_table import BatchTable
+from tillscope.incremental.ledger import Ledger
 from tillscope.jobs.deliveries import DeliveryStore
 from tillscope.jobs.snapshots import merge_history, store_snapshots
+from tillscope.operators import joins
 from tillscope.operators.sales import line_sales
-from tillscope.operators.snapshots import review_dates
 from tillscope.plans import deliveries_sql, inputs, snapshots_sql, streams_sql
-from tillscope.schema import REQUIRED_COLUMNS
+from tillscope.schema import EXPORT_SCHEMA, REQUIRED_COLUMNS
 from tillscope.sources.tables import constant_table, read_table
 from tillscope.streaming.customers import LiveSegments, WinbackAlerts
-from tillscope.streaming.lines import CleanLines, CustomerMetrics, DailyRevenue
+from tillscope.streaming.lines import CleanLines, CsvIntake, CustomerMetrics, DailyRevenue
 from tillscope.streaming.quality import QualityMonitor
 
 
 @contextmanager
-def stopping_while_writing(table):
-    """Expect a job to die in its next write to `table`, leaving a half-written file behind."""
+def stopping_while_writing(table, batches=1):
+    """Expect a job to die when it next writes that many batches, leaving a half-written file."""
     write = BatchTable._write
 
-    def interrupted(self, area, batch, rows):
-        if self.path != table.path:
-            return write(self, area, batch, rows)
-        folder = Path(self.path, area, f"batch={batch}")
+    def interrupted(self, span, rows):
+        if self.path != table.path or span[1] - span[0] < batches:
+            return write(self, span, rows)
+        folder = Path(self._folder(*span))
         folder.mkdir(parents=True)
         (folder / "part-00000.parquet").write_bytes(b"cut short")
         raise RuntimeError("simulated stop")
@@ -59,7 +72,43 @@ def test_batch_table_upserts_ignores_repeats_and_compacts(spark, tmp_path):
     assert_rows(table.read(), [(1, "c"), (2, None)])
     assert_rows(table.read(through=0), [(1, "a"), (2, "b")])
     assert_rows(table.added(0, 9), [(2, None)])
-    assert not any("batches/batch=0" in name for name in table.read().inputFiles())
+    assert not any("/batch=0/" in name for name in table.read().inputFiles())
+
+
+def test_reads_stay_short_over_many_batches_and_a_stopped_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FAN_IN", 3)
+    table = BatchTable(spark, str(tmp_path), "id long")
+    for batch in range(28):
+        rows = spark.range(batch, batch + 1, numPartitions=1)
+        if batch == 9:
+            with stopping_while_writing(table, batches=2):
+                table.append(batch, rows)
+            assert_rows(table.read(), zip(range(10)))
+        table.append(batch, rows)
+        assert len(table.read().inputFiles()) <= 7
+    assert len(table.read().inputFiles()) == 2
+    assert_rows(table.read(), zip(range(28)))
+    assert_rows(table.read(through=13), zip(range(14)))
+    assert_rows(table.added(4, 20), zip(range(5, 21)))
+
+
+def test_a_late_line_reads_its_day_and_shuffles_next_to_nothing(spark, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+    settings(joins.BROADCAST_BYTES_SETTING, 0)
+    month = spark.range(300_000).selectExpr("id AS number").crossJoin(lines_of(spark, line()))
+    day = F.make_dt_interval((F.col("number") % 30).cast("int"))
+    history = month.withColumns({"quantity": month.number, "invoice_date": month.invoice_date + day})
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.seed(history)
+
+    resent, late = (delivered(1, "2024-06-01", quantity=quantity) for quantity in (30, 31))
+    with patch.object(Ledger, "append") as append:
+        ledger.merge(1, deliveries_of(spark, resent, late))
+    new_lines = append.call_args.args[1]
+    assert [row.quantity for row in new_lines.collect()] == [31]
+    assert 10_000 <= plan_metric(new_lines, "Scan parquet", "numOutputRows") <= 40_000
+    assert plan_metric(new_lines, "Exchange", "shuffleRecordsWritten") < 100
 
 
 @pytest.mark.parametrize(
@@ -104,16 +153,19 @@ def test_refresh_hands_on_the_same_changes_after_a_stop(spark, awkward_dir, tmp_
         assert_matches_sql(changes, awkward_dir, deliveries_sql.REFRESH_SEGMENTS)
     after = before | dict(changes.select("customer_id", "new_segment").collect())
     assert_rows(store.segments.read(), after.items())
+    for adds_nothing in (feed.limit(0), feed.withColumn("upload_id", -feed.upload_id)):
+        assert store.refresh_segments(adds_nothing).isEmpty()
+    assert_rows(store.segments.read(), after.items())
 
 
 def test_snapshots_and_history_can_be_built_date_by_date(spark, awkward_dir, tmp_path):
     sales = line_sales(inputs.purchases(spark, awkward_dir))
-    dates = review_dates(read_table(spark, awkward_dir, "reference_dates"))
+    dates = sorted(row[0] for row in read_table(spark, awkward_dir, "reference_dates").collect())
     table, history = f"{tmp_path}/snapshots", f"{tmp_path}/history"
 
-    merge_history(store_snapshots(sales, dates[:4], table), history)
-    store_snapshots(sales.where("customer_id > 50"), dates[4:5], table)
-    snapshots = store_snapshots(sales, dates[4:], table)
+    merge_history(store_snapshots(sales, calendar_of(spark, dates[:4]), table), history)
+    store_snapshots(sales.where("customer_id > 50"), calendar_of(spark, dates[4:5]), table)
+    snapshots = store_snapshots(sales, calendar_of(spark, dates[4:]), table)
     assert_matches_sql(snapshots, awkward_dir, snapshots_sql.SEGMENT_SNAPSHOTS)
     with stopping_while_writing(BatchTable(spark, history, snapshots.schema)):
         merge_history(snapshots, history)
@@ -122,7 +174,7 @@ def test_snapshots_and_history_can_be_built_date_by_date(spark, awkward_dir, tmp
         assert_matches_sql(merged, awkward_dir, snapshots_sql.SEGMENT_HISTORY)
 
     others = snapshots.where(F.col("reference_date") != moment_literal(dates[3])).collect()
-    assert_rows(store_snapshots(sales.limit(0), dates[3:4], table), others)
+    assert_rows(store_snapshots(sales.limit(0), calendar_of(spark, dates[3:4]), table), others)
 
 
 def from_history(job, history):
@@ -197,6 +249,34 @@ def test_a_second_replay_lands_only_what_is_new(spark, tmp_path):
     assert_rows(days.select(F.day("day"), "row_count", "duplicate_rows"), [(2, 1, 0), (3, 1, 1)])
 
 
+def test_a_second_replay_lands_rows_that_were_received_earlier(spark, tmp_path):
+    first, overlooked = delivered(1, "2024-01-03"), delivered(2, "2024-01-02", quantity=2)
+    job = CleanLines(spark, str(tmp_path))
+    job.replay(deliveries_of(spark, first), batches=1)
+    lines = job.replay(deliveries_of(spark, first, overlooked), batches=1)
+    assert_rows(lines, [line(), line(quantity=2)])
+
+
+def test_csv_intake_resumes_after_a_stop_and_lists_each_refused_file_once(spark, tmp_path):
+    landing, folder = f"{tmp_path}/landing", f"{tmp_path}/job"
+    record = "A1,S1,lamp,1,2024-01-01 00:00:00,1.0,1,Home"
+
+    def land(contents):
+        files = [(n, f"{n}.csv", at("2024-02-01"), text.encode()) for n, text in contents.items()]
+        constant_table(spark, files, EXPORT_SCHEMA).write.mode("append").parquet(landing)
+
+    # Files 2 and 4 are deliberately corrupted for the test.
+    job = CsvIntake(spark, folder)
+    land({1: f"{HEADER}\n{record}", 2: ""})
+    job.drain(landing)
+    land({3: f"{HEADER}\n{record}\n{record.replace('1.0', '2.5')}", 4: f'{HEADER}\nA2,"S'})
+    with stopping_while_writing(job.totals):
+        job.drain(landing)
+    resumed = CsvIntake(spark, folder)
+    assert_rows(resumed.drain(landing), [("2024-01", 2, 1, 3.5)])
+    assert_rows(resumed.refused.read().select("file_id", "file_name"), [(2, "2.csv"), (4, "4.csv")])
+
+
 def test_incomplete_rows_are_quarantined_with_upload_and_reason(spark, tmp_path):
     rows = [delivered(1, "2024-01-02"), delivered(2, "2024-01-02", quantity=None)]
     deliveries_of(spark, *rows).write.parquet(f"{tmp_path}/landing")

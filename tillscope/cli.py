@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.errors import InvalidDataError, MissingInputError
 from tillscope.jobs import analysis, cleaning, snapshots
 from tillscope.jobs.deliveries import DeliveryStore
-from tillscope.operators.sales import line_sales
+from tillscope.models import forecasts
+from tillscope.models.features import latest_sale
+from tillscope.operators.review_calendar import review_calendar
+from tillscope.operators.sales import invoice_sales, line_sales
 from tillscope.operators.segments import segment_customers
 from tillscope.plans.catalog import QUERIES
 from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_COLUMNS
@@ -117,9 +120,10 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the segments as they stood at the given dates, and extend the segment history."""
-    sales, dates = line_sales(_history(spark, arguments)), sorted(set(arguments.dates))
-    stored = snapshots.store_snapshots(sales, dates, f"{arguments.output}/snapshots")
-    _show(snapshots.merge_history(stored, f"{arguments.output}/history"))
+    dates = constant_table(spark, zip(arguments.dates), "reference_date timestamp_ntz")
+    sales, calendar = line_sales(_history(spark, arguments)), review_calendar(dates)
+    stored = snapshots.store_snapshots(sales, calendar, f"{arguments.output}/snapshots")
+    _show(snapshots.merge_history(stored, f"{arguments.output}/history", calendar))
 
 
 def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,6 +1,5 @@
 """Calendar arithmetic on timestamps without a time zone, whatever zone the session uses."""
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -39,16 +38,3 @@ def elapsed_days(start: Column, end: Column) -> Column:
 def month_of(moment: Column) -> Column:
     """The calendar month as yyyy-MM."""
     return F.substring_index(moment.cast("date").cast("string"), "-", 2)
-
-
-def count_before(moment: Column, boundaries: Sequence[datetime]) -> Column:
-    """How many of the ascending `boundaries` lie strictly before `moment`, by binary search."""
-
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        not_after = moment <= moment_literal(boundaries[middle])
-        return F.when(not_after, search(low, middle)).otherwise(search(middle + 1, high))
-
-    return search(0, len(boundaries))

@@ -1,62 +1,79 @@
 """The stored segment snapshots, and the history table that is merged from them."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment_literal
 from tillscope.functions.money import decimals_as_doubles
-from tillscope.incremental.batch_table import NO_BATCH, BatchTable
+from tillscope.incremental.batch_table import BatchTable
 from tillscope.operators import snapshots
+from tillscope.operators.joins import lookup
+from tillscope.operators.review_calendar import review_calendar
 from tillscope.sources import filesystem
 from tillscope.sources.outputs import store
+from tillscope.sources.scratch import materialize
 
 _HISTORY_SCHEMA = (
     "customer_id long, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "segment string, is_current boolean"
 )
-_TICK = timedelta(microseconds=1)
+_MERGED_SCHEMA = "reference_date timestamp_ntz, digest decimal(38,0)"
 
 
-def store_snapshots(sales: DataFrame, dates: Sequence[datetime], path: str) -> DataFrame:
-    """Replace the snapshots of the ascending `dates`, keep all others and return the whole table.
+def store_snapshots(sales: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
+    """Replace the snapshots of a `review_calendar`, keep all others and return the whole table.
 
     The table has one partition per date, named by its digits as in `review=20240101120000`.
     """
-    spark = sales.sparkSession
-    review = F.translate(F.col("reference_date").cast("string"), "-: ", "")
-    fresh = decimals_as_doubles(snapshots.segment_snapshots(sales, dates))
-    partitioned = fresh.withColumn("review", review)
+    spark, date = sales.sparkSession, F.col("reference_date")
+    review = F.translate(date.cast("string"), "-: ", "").alias("review")
+    fresh = decimals_as_doubles(snapshots.segment_snapshots(sales, calendar))
+    partitioned = fresh.select("*", review)
 
     # Overwriting touches only partitions that get rows, so a date that has lost all is emptied.
     if filesystem.exists(spark, path):
-        earliest = fresh.agg(F.min("reference_date")).first()[0] or datetime.max
-        for date in dates:
-            digits = f"{date:%Y%m%d%H%M%S}" + f".{date:%f}".rstrip(".0")
-            if date < earliest and filesystem.exists(spark, f"{path}/review={digits}"):
-                store(fresh.limit(0), f"{path}/review={digits}")
-
-    writer = partitioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("review").parquet(path)
+        earliest = fresh.agg(F.min(date)).first()[0] or datetime.max
+        stored = spark.read.schema(partitioned.schema).parquet(path).select("review")
+        emptied = calendar.where(date < moment_literal(earliest)).select(review).intersect(stored)
+        for (digits,) in materialize(emptied).toLocalIterator():
+            store(fresh.limit(0), f"{path}/review={digits}")
+
+    writer = partitioned.hint("rebalance", "review").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("review").parquet(path)
     return spark.read.schema(partitioned.schema).parquet(path).drop("review")
 
 
-def merge_history(segment_snapshots: DataFrame, path: str) -> DataFrame:
-    """Merge the snapshots later than any merged before into the stored history, and return it.
+def merge_history(
+    segment_snapshots: DataFrame, path: str, calendar: DataFrame | None = None
+) -> DataFrame:
+    """Merge snapshots into the stored history and return it, as if it were built in date order.
 
-    All of them are applied in date order in one pass. The batch is numbered by the latest date, so
-    the table itself records how far it is and merging a snapshot again changes nothing.
+    A digest of each merged date is kept beside the history. Snapshots that match theirs change
+    nothing; otherwise the history is restated from the earliest new or corrected date. Given the
+    `calendar` of the snapshots, a date that has lost all its customers counts as corrected too.
     """
-    spark = segment_snapshots.sparkSession
+    spark, date = segment_snapshots.sparkSession, F.col("reference_date")
     history = BatchTable(spark, path, _HISTORY_SCHEMA, key=["customer_id", "valid_from"])
-    pending, last = segment_snapshots, history.last_batch()
-    if last != NO_BATCH:
-        merged_through = moment_literal(datetime.min + last * _TICK)
-        pending = pending.where(F.col("reference_date") > merged_through)
-    latest = pending.agg(F.max("reference_date")).first()[0]
-    if latest is not None:
-        changes = snapshots.extend_history(history.read(), pending)
-        history.append((latest - datetime.min) // _TICK, changes)
-    return history.read()
+    merged = BatchTable(spark, f"{path}/merged_dates", _MERGED_SCHEMA, key=["reference_date"])
+
+    def runs() -> DataFrame:
+        return history.read().dropna(subset=["segment"])
+
+    observed = materialize(segment_snapshots.select("customer_id", date, "segment"))
+    digest = F.sum(F.xxhash64("customer_id", "segment").cast("decimal(28,0)")).alias("digest")
+    digests = observed.groupBy(date).agg(digest)
+    if calendar is not None:
+        digests = digests.join(calendar.select(date), "reference_date", "full")
+    changed = materialize(digests.subtract(merged.read()))
+    if since := changed.agg(F.min(date)).first()[0]:
+        observed = lookup(observed, changed.select(date), ["reference_date"])
+        later = merged.read().dropna().where(date > moment_literal(since))
+        unchanged = later.join(changed, "reference_date", "left_anti")
+        if not unchanged.isEmpty():
+            recorded = snapshots.as_recorded(runs(), review_calendar(unchanged))
+            observed = observed.unionByName(recorded)
+        history.append(history.last_batch() + 1, snapshots.restate_history(runs(), observed, since))
+        merged.append(merged.last_batch() + 1, changed)
+    return runs()

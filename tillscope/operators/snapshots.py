@@ -1,15 +1,14 @@
 """Segments over time: as they stood at each review date, how they moved and what they foretold."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.errors import InvalidDataError
-from tillscope.functions.dates import count_before, elapsed_days, moment_literal
+from tillscope.functions.dates import duration_literal, elapsed_days, moment_literal
 from tillscope.functions.rows import each_index
+from tillscope.operators.review_calendar import with_reference_date, with_reviews_before
 from tillscope.operators.scoring import score_within
 from tillscope.operators.segments import assign_segments
 from tillscope.schema import SEGMENTS
@@ -18,35 +17,20 @@ from tillscope.sources.tables import constant_table
 
 NEW_CUSTOMER = "New"
 FOLLOW_UP = timedelta(days=90)
-MOST_REVIEW_DATES = 5_000
 
 
-def review_dates(calendar: DataFrame) -> list[datetime]:
-    """The ascending dates of a review calendar, which become constants of the plan."""
-    rows = calendar.select("reference_date").limit(MOST_REVIEW_DATES + 1).collect()
-    if len(rows) > MOST_REVIEW_DATES:
-        raise InvalidDataError(
-            f"More than {MOST_REVIEW_DATES} review dates: store their snapshots in several runs"
-        )
-    return sorted({row.reference_date for row in rows})
-
-
-def _date_at(dates: Sequence[datetime], index: Column) -> Column:
-    return F.get(F.array(*map(moment_literal, dates)).cast("array<timestamp_ntz>"), index)
-
-
-def metrics_at(sales: DataFrame, dates: Sequence[datetime]) -> DataFrame:
-    """Every customer's metrics at each of the ascending `dates`, from the sales up to that date.
+def metrics_at(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every customer's metrics at each date of a `review_calendar`, from the sales up to then.
 
     Sales are not repeated per date. Each goes to the first date that sees it, an invoice counts at
     the first date that sees any of it, and running totals over a customer's dates do the rest.
     """
-    period = F.col("period")
+    period, reviews = F.col("period"), calendar.count()
     by_customer = Window.partitionBy("customer_id").orderBy(period)
     is_new = period == F.min(period).over(Window.partitionBy("customer_id", "invoice_no"))
     gains = (
-        sales.withColumn("period", count_before(F.col("invoice_date"), dates))
-        .where(F.col("invoice_date") <= moment_literal(max(dates, default=None)))
+        with_reviews_before(sales, calendar, period=F.col("invoice_date"))
+        .where(F.isnotnull("invoice_date") & (period < reviews))
         .groupBy("customer_id", "invoice_no", period)
         .agg(F.max("invoice_date").alias("last_purchase"), F.sum("revenue").alias("revenue"))
         .withColumn("is_new", is_new)
@@ -61,26 +45,27 @@ def metrics_at(sales: DataFrame, dates: Sequence[datetime]) -> DataFrame:
         {
             "frequency": F.sum("invoices").over(by_customer),
             "monetary": F.sum("revenue").over(by_customer),
-            "next_gain": F.lead(period, default=len(dates)).over(by_customer),
+            "next_gain": F.lead(period, default=reviews).over(by_customer),
         }
     )
-    reference_date = _date_at(dates, F.col("review"))
-    return standing.withColumn("review", each_index(period, F.col("next_gain"))).select(
-        reference_date.alias("reference_date"),
+    reviewed = standing.withColumn("review", each_index(period, F.col("next_gain")))
+    return with_reference_date(reviewed, calendar).select(
+        "reference_date",
         "customer_id",
         "last_purchase",
-        elapsed_days(F.col("last_purchase"), reference_date).alias("recency_days"),
+        elapsed_days(F.col("last_purchase"), F.col("reference_date")).alias("recency_days"),
         "frequency",
         "monetary",
     )
 
 
-def segment_snapshots(sales: DataFrame, dates: Sequence[datetime]) -> DataFrame:
-    """The segmentation at each of the ascending `dates`, each scored on its own customers."""
-    return assign_segments(score_within(materialize(metrics_at(sales, dates)), ["reference_date"]))
+def segment_snapshots(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The segmentation at each date of a `review_calendar`, each scored on its own customers."""
+    metrics = materialize(metrics_at(sales, calendar))
+    return assign_segments(score_within(metrics, ["reference_date"]))
 
 
-def migration(snapshots: DataFrame, dates: Sequence[datetime]) -> DataFrame:
+def migration(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """How many customers went from which segment to which between consecutive review dates."""
     by_customer = Window.partitionBy("customer_id").orderBy("reference_date")
     earlier_spend = F.coalesce(F.lag("monetary").over(by_customer), F.lit(0))
@@ -93,50 +78,59 @@ def migration(snapshots: DataFrame, dates: Sequence[datetime]) -> DataFrame:
     counted = moves.groupBy("to_date", "from_segment", "to_segment").agg(
         F.count("*").alias("customers"), F.sum("spend").alias("revenue_between")
     )
-    from_date = _date_at(dates, count_before(F.col("to_date"), dates) - 1)
-    return counted.select(from_date.alias("from_date"), "*").dropna(subset=["from_date"])
+    steps = calendar.select("previous_date", "reference_date").toDF("from_date", "to_date")
+    return counted.join(steps.dropna(), "to_date").select("from_date", *counted.columns)
 
 
-def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The history rows that later `snapshots` open or close, given the history so far.
+def restate_history(history: DataFrame, observed: DataFrame, since: datetime) -> DataFrame:
+    """The rows of a history that change if `observed` is all that was seen from a date on.
 
-    A history row is one unbroken run of review dates at which a customer had the same segment.
+    A history row is one unbroken run of review dates at which a customer had the same segment. A
+    row that no longer starts a run comes back with a null segment.
     """
-    standing = history.where("is_current").select(
-        "customer_id", "valid_from", "segment", F.lit(True).alias("stored")
-    )
-    observed = snapshots.select("customer_id", "reference_date", "segment", F.lit(False))
+    since, key = moment_literal(since), ["customer_id", "valid_from"]
+    affected = history.where(F.coalesce(F.col("valid_to") >= since, F.lit(True)))
+    standing = affected.where(F.col("valid_from") < since).select(*key, "segment")
     by_customer = Window.partitionBy("customer_id").orderBy("valid_from")
-    return (
-        standing.union(observed)
+    runs = (
+        standing.union(observed.select("customer_id", "reference_date", "segment"))
         .withColumn("earlier", F.lag("segment").over(by_customer))
         .where(~F.col("segment").eqNullSafe(F.col("earlier")))
         .withColumn("valid_to", F.lead("valid_from").over(by_customer))
-        .withColumn("is_current", F.isnull("valid_to"))
-        .where(~(F.col("stored") & F.col("is_current")))
-        .select("customer_id", "valid_from", "valid_to", "segment", "is_current")
     )
+    run = F.struct("valid_to", "segment")
+    return (
+        runs.join(affected.select(*key, run.alias("stored")), key, "full")
+        .where(~run.eqNullSafe(F.col("stored")))
+        .select(*key, "valid_to", "segment", F.isnull("valid_to").alias("is_current"))
+    )
+
+
+def as_recorded(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each customer's `segment` at each date of a `review_calendar`, according to a history."""
+    end = F.coalesce("valid_to", moment_literal(datetime.max))
+    spans = with_reviews_before(history, calendar, first=F.col("valid_from"), stop=end)
+    reviews = each_index(F.col("first"), F.col("stop")).alias("review")
+    return with_reference_date(spans.select("customer_id", "segment", reviews), calendar)
 
 
-def backtest(
-    sales: DataFrame, dates: Sequence[datetime], follow_up: timedelta = FOLLOW_UP
-) -> DataFrame:
+def backtest(sales: DataFrame, calendar: DataFrame, follow_up: timedelta = FOLLOW_UP) -> DataFrame:
     """For each review date and segment, who bought again within the follow-up, and for how much.
 
     Dates whose follow-up is not over by the latest of the stored `sales` are left out.
     """
-    moment = F.col("invoice_date")
-    latest = sales.agg(F.max(moment)).first()[0]
-    dates = [date for date in dates if latest and latest - date >= follow_up]
-    ends = [date + follow_up for date in dates]
-    open_reviews = each_index(count_before(moment, ends), count_before(moment, dates))
-    later = (
-        sales.withColumn("review", open_reviews)
-        .groupBy(_date_at(dates, F.col("review")).alias("reference_date"), "customer_id")
+    moment, length = F.col("invoice_date"), duration_literal(follow_up)
+    latest = moment_literal(sales.agg(F.max(moment)).first()[0])
+    calendar = calendar.where(latest - F.col("reference_date") >= length)
+    spent = (
+        with_reviews_before(sales, calendar, closed=moment - length, opened=moment)
+        .withColumn("review", each_index(F.col("closed"), F.col("opened")))
+        .groupBy("review", "customer_id")
         .agg(F.sum("revenue").alias("later"))
     )
+    later = with_reference_date(spent, calendar)
     return (
-        segment_snapshots(sales, dates)
+        segment_snapshots(sales, calendar)
         .join(later, ["reference_date", "customer_id"], "left")
         .groupBy("reference_date", "segment")
         .agg(

@@ -1,11 +1,10 @@
 """Queries that follow the segments over the dates of the review calendar."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.snapshots import merge_history, store_snapshots
 from tillscope.operators import snapshots
+from tillscope.operators.review_calendar import review_calendar
 from tillscope.operators.sales import invoice_sales, line_sales
 from tillscope.plans.inputs import purchases, query
 from tillscope.sources.scratch import scratch_folder
@@ -16,8 +15,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_sales(purchases(spark, data_dir))
 
 
-def _dates(spark: SparkSession, data_dir: str) -> list[datetime]:
-    return snapshots.review_dates(read_table(spark, data_dir, "reference_dates"))
+def _dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_calendar(read_table(spark, data_dir, "reference_dates"))
 
 
 @query
