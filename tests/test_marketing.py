@@ -1,9 +1,12 @@
 """Returns, campaign lists and revenue breakdowns on cases that can be checked by eye."""
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from tests.support import assert_rows, line, lines_of, segmented_of
-from tillscope.operators import campaigns, returns, revenue
+from tillscope.operators import baskets, campaigns, returns, revenue
 from tillscope.operators.sales import line_sales
 from tillscope.schema import AT_RISK, LOST, LOYAL
 
@@ -57,3 +60,20 @@ def test_reengagement_skips_nulls_and_breaks_ties_by_text(spark):
     )
     listed = campaigns.reengagement_list(lines, segmented).drop("recency_days", "monetary")
     assert_rows(listed, [(1, 1, "Bay", "a"), (0, 2, None, None)])
+
+
+def test_a_basket_that_is_split_into_tiles_gives_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_CODES_PER_SIDE", 4)
+    contents = {(1, "A"): range(30), (2, "A"): range(0, 30, 3), (1, "B"): [3, 6], (3, "C"): [3]}
+    rows = [
+        line(customer_id=customer, invoice_no=invoice, stock_code=str(code), quantity=quantity)
+        for (customer, invoice), codes in contents.items()
+        for code in codes
+        for quantity in (1, 2)
+    ]
+    pairs = baskets.product_affinity(lines_of(spark, *rows, line(stock_code=None)), min_baskets=1)
+    shared = Counter(
+        pair for codes in contents.values() for pair in combinations(sorted(map(str, codes)), 2)
+    )
+    expected = [(*pair, count / len(contents)) for pair, count in shared.items()]
+    assert_rows(pairs.select("stock_code_a", "stock_code_b", "support"), expected)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import campaigns, returns, revenue
+from tillscope.functions.rules import is_purchase
+from tillscope.operators import baskets, campaigns, returns, revenue
 from tillscope.operators.sales import invoice_sales
 from tillscope.operators.segments import segment_customers, segment_sales
 from tillscope.plans import inputs
@@ -29,6 +30,13 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.top_products(lines, segment_customers(lines))
 
 
+@query
+def product_affinity(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
+    """Which products are bought together, and how much more often than by chance."""
+    bought = inputs.raw_lines(spark, data_dir).where(is_purchase())
+    return baskets.product_affinity(bought, min_baskets)
+
+
 @query
 def reengagement_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All At-Risk customers by worth, with their latest country and favourite product."""

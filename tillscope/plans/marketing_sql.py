@@ -82,3 +82,16 @@ SELECT cancellations.*, matched_invoice_no, matched_date,
 FROM cancellations ASOF LEFT JOIN moments
     ON cancellations.customer_id = moments.customer_id
     AND cancellations.stock_code = moments.stock_code AND invoice_date >= matched_date"""
+
+PRODUCT_AFFINITY = f"""{WITH_PURCHASES},
+contents AS (
+    SELECT customer_id, invoice_no, stock_code, count(*) OVER (PARTITION BY stock_code) AS holders
+    FROM purchases WHERE stock_code IS NOT NULL GROUP BY customer_id, invoice_no, stock_code),
+everything AS (SELECT count(DISTINCT (customer_id, invoice_no)) AS total FROM contents)
+SELECT a.stock_code AS stock_code_a, b.stock_code AS stock_code_b, count(*) AS baskets,
+    a.holders AS baskets_a, b.holders AS baskets_b, baskets / total AS support,
+    baskets / baskets_a AS confidence_a_to_b, baskets / baskets_b AS confidence_b_to_a,
+    baskets * total / (baskets_a * baskets_b) AS lift
+FROM contents a JOIN contents b USING (customer_id, invoice_no), everything
+WHERE a.stock_code < b.stock_code
+GROUP BY a.stock_code, b.stock_code, a.holders, b.holders, total HAVING baskets >= 5"""
