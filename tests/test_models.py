@@ -1,4 +1,5 @@
-from datetime import timedelta
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -14,8 +15,9 @@ from tests.support import (
     run_sql,
     segmented_of,
 )
+from tillscope.cli import main
 from tillscope.functions.dates import moment_literal
-from tillscope.models import clustering, forecasts
+from tillscope.models import clustering, cross_sell, features, forecasts
 from tillscope.operators.sales import invoice_sales
 from tillscope.plans import estimates, inputs
 from tillscope.plans.inputs_sql import WITH_PURCHASES, days_between
@@ -142,3 +144,69 @@ def test_outlook_worsens_from_segment_to_segment(spark, medium_dir):
     assert sum(column(rows, "customers")) == len(expected_customers(medium_dir))
     assert np.diff([row.expected_lapses / row.customers for row in rows]).min() > 0
     assert np.diff([row.expected_revenue / row.customers for row in rows]).max() < 0
+    for row in rows:
+        assert abs(row.lapses_error) < 0.1 and abs(row.revenue_error) < 0.6
+
+
+def test_the_total_forecast_is_near_what_came_about(spark, medium_dir):
+    sales = invoice_sales(inputs.purchases(spark, medium_dir))
+    rows = forecasts.hold_out(sales, forecasts.fit_future_spend).collect()
+    for expected, actual in [("predicted_revenue", "actual_revenue"), ("risk", "lapsed")]:
+        total = float(sum(column(rows, actual)))
+        assert sum(column(rows, expected)) == pytest.approx(total, rel=0.1)
+
+
+def test_the_oldest_window_reaches_the_model(spark):
+    end = datetime(2024, 1, 1)
+    monthly = [line(invoice_date=end - timedelta(days=30 * n)) for n in range(61)]
+    training = features.training_set(invoice_sales(lines_of(spark, *monthly)), end)
+    assert_rows(training.select("as_of"), [(end - n * features.HORIZON,) for n in range(1, 20)])
+
+
+def test_one_command_trains_and_another_scores(spark, small_dir, tmp_path):
+    working, model = inputs.working_set(spark, small_dir).path, f"{tmp_path}/model"
+    scoring = ["forecast", working, f"{tmp_path}/out", "--model", model]
+    assert [main(scoring), main(["train", working, model]), main(scoring)] == [1, 0, 0]
+    stored = spark.read.parquet(f"{tmp_path}/out").where("predicted_revenue > 0 AND risk < 1")
+    assert stored.count() == len(expected_customers(small_dir))
+
+
+BOUGHT = f"""{WITH_PURCHASES}
+SELECT DISTINCT invoice_date <= max(invoice_date) OVER () - INTERVAL 90 DAYS AS known,
+    customer_id, stock_code
+FROM purchases"""
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
+def test_offers_are_new_products_and_their_success_is_stated(spark, request, folder):
+    data_dir, owned, later = request.getfixturevalue(folder), defaultdict(set), defaultdict(set)
+    for row in run_sql(data_dir, BOUGHT).to_pylist():
+        (owned if row["known"] else later)[row["customer_id"]].add(row["stock_code"])
+    buyers = Counter(code for codes in owned.values() for code in codes - {None})
+    best_sellers = sorted(buyers, key=lambda code: (-buyers[code], code))
+
+    result, offers, baseline = estimates.cross_sell_model(spark, data_dir), defaultdict(list), 0
+    for row in sorted(result.collect()):
+        offers[row.customer_id].append(row.stock_code)
+        assert row.position == len(offers[row.customer_id]) and row.segment in SEGMENTS
+        assert row.bought_later == (row.stock_code in later[row.customer_id])
+    assert set(offers) <= set(owned)
+    for customer, codes in owned.items():
+        candidates = [code for code in best_sellers if code not in codes]
+        assert len(set(offers[customer]) & set(candidates)) == len(offers[customer])
+        assert len(offers[customer]) == len(candidates[:10])
+        baseline += len(later[customer].intersection(candidates[:10]))
+    bought = sum(len(later[customer].intersection(codes)) for customer, codes in offers.items())
+    stated = result.schema["bought_later"].metadata["comment"]
+    assert stated == f"{bought} offers were bought, against {baseline} of the best sellers"
+
+
+def test_offers_follow_companions_and_ignore_later_purchases(spark):
+    def basket(customer, codes, day="2024-01-01"):
+        return [line(customer_id=customer, stock_code=code, invoice_date=day) for code in codes]
+
+    rows = [row for n in range(6) for row in basket(n, ["cup", "saucer"] if n < 2 else ["lamp"])]
+    rows += basket(9, ["cup"]) + basket(9, ["saucer"], "2024-06-01")
+    rows += [row for n in range(20, 30) for row in basket(n, ["cup", "lamp", "rug"], "2024-06-01")]
+    offers = cross_sell.hold_out(lines_of(spark, *rows)).offers.where("customer_id = 9")
+    assert_rows(offers.drop("customer_id", "segment"), [(1, "saucer", True), (2, "lamp", False)])

@@ -1,6 +1,7 @@
 """The command line. Every command ends with status 0, or with status 1 and the error."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import datetime
@@ -35,6 +36,7 @@ UPDATES = {
     "months": DeliveryStore.restate_months,
     "segments": DeliveryStore.refresh_segments,
 }
+MODELS = {"lapse_risk": forecasts.fit_lapse_risk, "future_spend": forecasts.fit_future_spend}
 STREAMS = {
     "clean_lines": CleanLines,
     "csv_intake": CsvIntake,
@@ -134,6 +136,21 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(UPDATES[arguments.table](tables, deliveries, arguments.batches))
 
 
+def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Train a forecasting model on the whole working set and store it."""
+    sales = invoice_sales(_history(spark, arguments))
+    forecasts.train(sales, MODELS[arguments.kind], latest_sale(sales), arguments.model)
+
+
+def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store what a stored model expects of each customer over the next 90 days."""
+    protect_raw(spark, arguments.working, arguments.output)
+    sales = line_sales(_history(spark, arguments))
+    expected = forecasts.forecast(sales, arguments.model, arguments.as_of or latest_sale(sales))
+    names = [name for name in ("risk", "predicted_revenue") if name in expected.columns]
+    _show(store(expected.select("customer_id", "as_of", *names), arguments.output))
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of tables, and show or store its result."""
     if arguments.output:
@@ -205,6 +222,13 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--table", choices=UPDATES, default="lines")
     update.add_argument("--batches", type=int, default=1, help="steps in which to apply them")
 
+    train = command("train", _train, working)
+    train.add_argument("model", help="new folder for the model")
+    train.add_argument("--kind", choices=MODELS, default="future_spend")
+    forecast = command("forecast", _forecast, working, output)
+    forecast.add_argument("--model", required=True, help="folder written by `train`")
+    forecast.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time to start from")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("tables", help="folder that holds the input tables as NAME.parquet")
@@ -222,6 +246,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.handler(build_session(), arguments)
     except Exception as error:

@@ -55,15 +55,17 @@ def histories(
     )
 
 
-def training_set(sales: DataFrame, cut_off: datetime, windows: int = 4) -> DataFrame:
+def training_set(sales: DataFrame, cut_off: datetime) -> DataFrame:
     """Materialised histories whose outcomes are over by `cut_off`; later sales play no part.
 
-    Consecutive horizons are stacked, up to about a year of them, so that no one season sets the
-    level. A history too short for a single horizon is split in the middle instead.
+    All consecutive horizons that saw any trade and have a whole horizon of history before them are
+    stacked. A history too short for a single one is split in the middle instead.
     """
-    known = sales.where(F.col("invoice_date") <= moment_literal(cut_off))
-    span = cut_off - (known.agg(F.min("invoice_date")).first()[0] or cut_off)
+    sold_at = F.col("invoice_date")
+    known = sales.where(sold_at <= moment_literal(cut_off))
+    steps_back = F.floor(elapsed_days(sold_at, moment_literal(cut_off)) / HORIZON.days) + 1
+    first, traded = known.agg(F.min(sold_at), F.collect_set(steps_back)).first()
+    span = cut_off - (first or cut_off)
     horizon = min(HORIZON, span / 2)
-    usable = min(windows, max(span // HORIZON - 1, 1))
-    moments = [cut_off - step * horizon for step in range(1, usable + 1)]
-    return materialize(histories(known, moments, horizon))
+    steps = sorted(step for step in traded if step < span // HORIZON) or [1]
+    return materialize(histories(known, [cut_off - step * horizon for step in steps], horizon))

@@ -11,12 +11,15 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.dates import moment_literal
 from tillscope.models.features import HORIZON, histories, latest_sale, training_set
-from tillscope.operators.segments import per_segment
-from tillscope.sources.scratch import kept_in_memory
+from tillscope.operators.rfm import customer_totals, with_recency
+from tillscope.operators.segments import per_segment, segment_metrics
+from tillscope.session import run_together
+from tillscope.sources.scratch import kept_in_memory, materialize
 from tillscope.sources.tables import require_path
 
 # An account with more invoices than this is modelled as several ordinary ones (`accounts`). Its
@@ -43,11 +46,34 @@ def _adding(**formulas: str) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
+def _seasonal_ratio(fitted: DataFrame, numerator: str, denominator: str) -> str:
+    """A formula for the ratio of two sums over the training windows of the season of `as_of`.
+
+    A window counts as far as its horizon covers the same days of the year as the one to forecast.
+    Days that no window covers get the ratio over all windows.
+    """
+    sums = fitted.groupBy(F.dayofyear("as_of")).agg(
+        F.sum(F.expr(numerator).cast("double")), F.sum(F.expr(denominator))
+    )
+    seasons = [(day, above, below) for day, above, below in sorted(sums.collect()) if below > 0]
+    if not seasons:
+        return "0D"
+    overall = sum(above for _, above, _ in seasons) / sum(below for _, _, below in seasons)
+    gaps = [f"abs(pmod(dayofyear(as_of) - {day} + 182, 365) - 182)" for day, _, _ in seasons]
+    overlaps = [f"greatest(1 - {gap} / {HORIZON.days}, 0)" for gap in gaps]
+    excess = " + ".join(
+        f"{overlap} * {above / below - overall}D"
+        for overlap, (_, above, below) in zip(overlaps, seasons, strict=True)
+    )
+    return f"({overall}D + ({excess}) / greatest({' + '.join(overlaps)}, 1))"
+
+
 def fit_lapse_risk(training: DataFrame) -> PipelineModel:
     """A logistic regression that adds `risk`, the probability of no purchase within the horizon.
 
     Without examples of both outcomes there is nothing to separate, and everyone gets the smoothed
-    base rate. A risk learned on shorter windows is compounded up to the full horizon.
+    base rate. The odds are then shifted, season by season, towards the lapses that really came
+    about. A risk learned on shorter windows is compounded up to the full horizon.
     """
     rows, lapsed, window = training.agg(F.count("*"), F.count_if("lapsed"), F.max("window")).first()
     if 0 < lapsed < rows:
@@ -61,15 +87,23 @@ def fit_lapse_risk(training: DataFrame) -> PipelineModel:
         _adding(**PREDICTORS),
         VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"),
         per_window,
-        _adding(risk=f"pow(window_risk, {1 / (window or 1)}D)"),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("lapsed").cast("double")))
+    labelled = training.withColumn("label", F.col("lapsed").cast("double"))
+    model = Pipeline(stages=stages).fit(labelled)
+    # One Newton step for an intercept of each season.
+    shift = _seasonal_ratio(
+        model.transform(labelled), "label - window_risk", "window_risk * (1 - window_risk)"
+    )
+    weight = f"window_risk * exp(greatest(least({shift}, 2), -2))"
+    risk = f"pow({weight} / ({weight} + 1 - window_risk), {1 / (window or 1)}D)"
+    return PipelineModel([*model.stages, _adding(risk=f"least({risk}, 1)")])
 
 
 def fit_future_spend(training: DataFrame) -> PipelineModel:
     """A two-part model that adds `predicted_revenue`: the chance to buy, times the spend if so.
 
-    That spend is taken as log-normal, whose mean lies half the residual variance above its median.
+    That spend is fitted on a log scale, which says who spends more but not how much. So the
+    product is scaled, season by season, until its total is the revenue that really came about.
     """
     lapse = fit_lapse_risk(training)
     buyers = lapse.transform(training.where(F.col("actual_revenue") > 0)).withColumn(
@@ -80,22 +114,23 @@ def fit_future_spend(training: DataFrame) -> PipelineModel:
         stages, per_account = [], f"{0 if highest is None else math.exp(highest)}D"
     else:
         amount = GeneralizedLinearRegression(predictionCol="log_spend", regParam=_RIDGE).fit(buyers)
-        residual = F.col("label") - F.col("log_spend")
-        variance = amount.transform(buyers).agg(F.var_pop(residual)).first()[0]
-        stages, per_account = [amount], f"exp(least(log_spend, {highest}D) + {variance / 2}D)"
-    combined = _adding(predicted_revenue=f"(1 - risk) * accounts * {per_account}")
-    return PipelineModel([*lapse.stages, *stages, combined])
+        stages, per_account = [amount], f"exp(least(log_spend, {highest}D))"
+    stages = [*lapse.stages, *stages, _adding(unscaled=f"(1 - risk) * accounts * {per_account}")]
+    fitted = PipelineModel(stages).transform(training)
+    level = _seasonal_ratio(fitted, "actual_revenue / window", "unscaled")
+    return PipelineModel([*stages, _adding(predicted_revenue=f"unscaled * {level}")])
 
 
-def train(sales: DataFrame, fit: Fit, cut_off: datetime, model_path: str) -> PipelineModel:
-    """Fit a model on the materialised sales up to `cut_off` and store it at a path that is new."""
+def train(sales: DataFrame, fit: Fit, cut_off: datetime, model_path: str | None) -> PipelineModel:
+    """Fit a model on the materialised sales up to `cut_off`, and store it if given a new path."""
     with kept_in_memory(training_set(sales, cut_off)) as training:
         model = fit(training)
-    model.save(model_path)
+    if model_path:
+        model.save(model_path)
     return model
 
 
-def hold_out(sales: DataFrame, fit: Fit, model_path: str) -> DataFrame:
+def hold_out(sales: DataFrame, fit: Fit, model_path: str | None = None) -> DataFrame:
     """Train without the last 90 days, and set the forecasts for them beside what happened."""
     cut_off = latest_sale(sales) - HORIZON
     return train(sales, fit, cut_off, model_path).transform(histories(sales, [cut_off]))
@@ -108,11 +143,35 @@ def forecast(sales: DataFrame, model_path: str, as_of: datetime) -> DataFrame:
     return PipelineModel.load(model_path).transform(known)
 
 
-def segment_outlook(segmented: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """How many of each segment's customers a spend model expects to lapse, and what revenue."""
-    outlook = per_segment(
-        segmented.select("customer_id", "segment").join(forecasts, "customer_id"),
-        F.sum("risk").alias("expected_lapses"),
-        F.sum("predicted_revenue").alias("expected_revenue"),
-    )
-    return outlook.fillna(0.0)
+def segment_outlook(sales: DataFrame, model_path: str) -> DataFrame:
+    """Train and store a spend model, and sum its forecasts for each of today's segments.
+
+    Beside each sum stands the relative error that the same method made for that segment over the
+    last 90 days, when it was trained without them; null if there was nothing to compare with.
+    """
+    today = latest_sale(sales)
+    cut_off = today - HORIZON
+    lapses, revenue = F.sum("risk"), F.sum("predicted_revenue")
+
+    def summed(forecasts: DataFrame, as_of: datetime, **sums: Column) -> DataFrame:
+        known = sales.where(F.col("invoice_date") <= moment_literal(as_of))
+        segmented = segment_metrics(with_recency(customer_totals(known), as_of))
+        labelled = segmented.select("customer_id", "segment").join(forecasts, "customer_id")
+        return materialize(per_segment(labelled, *[sums[name].alias(name) for name in sums]))
+
+    def expect() -> DataFrame:
+        forecasts = train(sales, fit_future_spend, today, model_path).transform(
+            histories(sales, [today])
+        )
+        return summed(forecasts, today, expected_lapses=lapses, expected_revenue=revenue)
+
+    def test() -> DataFrame:
+        return summed(
+            hold_out(sales, fit_future_spend),
+            cut_off,
+            lapses_error=F.try_divide(lapses, F.count_if("lapsed")) - 1,
+            revenue_error=F.try_divide(revenue, F.sum("actual_revenue")) - 1,
+        )
+
+    expected, errors = run_together(sales.sparkSession, expect, test)
+    return expected.fillna(0.0).join(errors.drop("customers"), ["segment_order", "segment"])

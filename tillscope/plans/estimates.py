@@ -1,10 +1,11 @@
 """Queries that estimate: from sketches, by resampling, by clustering and with learned models."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.rules import is_purchase
-from tillscope.models import clustering, forecasts
-from tillscope.models.features import latest_sale
+from tillscope.models import clustering, cross_sell, forecasts
 from tillscope.operators import approximate, bootstrap, scoring, segments
 from tillscope.operators.sales import invoice_sales
 from tillscope.plans import inputs
@@ -54,26 +55,40 @@ def customer_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_risk_model(spark: SparkSession, data_dir: str, model_path: str = "") -> DataFrame:
     """Each customer's learned risk of not buying for 90 days, beside what really happened."""
-    sales = invoice_sales(inputs.purchases(spark, data_dir))
-    tested = forecasts.hold_out(sales, forecasts.fit_lapse_risk, scratch_folder(spark, "model"))
+    sales, path = _sales(spark, data_dir), model_path or scratch_folder(spark, "model")
+    tested = forecasts.hold_out(sales, forecasts.fit_lapse_risk, path)
     return tested.select("customer_id", *METRICS, "lapsed", "risk")
 
 
 @query
-def future_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def future_spend_model(spark: SparkSession, data_dir: str, model_path: str = "") -> DataFrame:
     """Each customer's predicted spend over 90 days, beside what they really spent."""
-    sales = invoice_sales(inputs.purchases(spark, data_dir))
-    tested = forecasts.hold_out(sales, forecasts.fit_future_spend, scratch_folder(spark, "model"))
+    sales, path = _sales(spark, data_dir), model_path or scratch_folder(spark, "model")
+    tested = forecasts.hold_out(sales, forecasts.fit_future_spend, path)
     return tested.select("customer_id", *METRICS, "actual_revenue", "predicted_revenue")
 
 
 @query
-def segment_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lapses and revenue to expect from each of today's segments over the next 90 days."""
-    sales = invoice_sales(inputs.purchases(spark, data_dir))
-    today, model_path = latest_sale(sales), scratch_folder(spark, "model")
-    forecasts.train(sales, forecasts.fit_future_spend, today, model_path)
-    expected = forecasts.forecast(sales, model_path, today)
-    return forecasts.segment_outlook(segments.segment_sales(sales), expected)
+def segment_outlook(spark: SparkSession, data_dir: str, model_path: str = "") -> DataFrame:
+    """Each segment's lapses and revenue over the next 90 days, with the errors of the last 90."""
+    path = model_path or scratch_folder(spark, "model")
+    return forecasts.segment_outlook(_sales(spark, data_dir), path)
+
+
+@query
+def cross_sell_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new products to offer each customer, and whether they bought them in the last 90 days.
+
+    How many offers were bought, beside that count for the best sellers, is logged, and is kept with
+    the result as the comment of `bought_later`.
+    """
+    offers, bought, best_sellers = cross_sell.hold_out(inputs.stored_purchases(spark, data_dir))
+    comment = f"{bought} offers were bought, against {best_sellers} of the best sellers"
+    logging.getLogger(__name__).info(comment)
+    return offers.withMetadata("bought_later", {"comment": comment})
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return invoice_sales(inputs.purchases(spark, data_dir))
