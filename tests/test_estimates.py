@@ -9,7 +9,7 @@ from tests.support import assert_rows, column, expected_customers, run_sql, segm
 from tillscope.operators import approximate, bootstrap, campaigns, scoring
 from tillscope.plans import estimates, marketing
 from tillscope.plans.inputs_sql import WITH_PURCHASES
-from tillscope.schema import AVERAGE, CHAMPIONS, LOST, METRICS, SCORE_OF, SEGMENT_TOTALS, SEGMENTS
+from tillscope.schema import AVERAGE, CHAMPIONS, LOST, METRICS, SCORE_OF, SEGMENT_TOTALS, SEGMENT_TOTALS, SEGMENTS
 
 
 def test_distinct_counts(spark, data_dir):
@@ -52,7 +52,10 @@ def test_estimated_segments(spark, data_dir):
     names = ["customer_id", *METRICS]
     exact = [[row[name] for name in names] for row in expected_customers(data_dir)]
     assert_rows(result.select(names), exact)
-    assert_scores_are_close(result.collect())
+    assert_scores_are_close(rows := result.collect())
+    for row in rows:
+        lowest, highest = SEGMENT_TOTALS[row.segment]
+        assert lowest <= sum(row[name] for name in SCORE_OF.values()) <= highest
 
 
 def test_estimated_scale_with_heavy_ties(spark):

@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement returns what that statement does, by a plan that scales."""
+"""Every query has a plan that scales, and returns what its SQL statement does if it has one."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +14,8 @@ from tests.support import assert_matches_sql, physical_plan
 from tillscope.operators import joins
 from tillscope.plans.catalog import QUERIES
 
-ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+# The exact Mann-Whitney p-value is the one Python function, and sees aggregated rows only.
+ALL_PAIRS_OR_PYTHON = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython \[(?!p_value)")
 WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.* Sort .*\n)?.* Exchange SinglePartition")
 
 
@@ -47,7 +48,10 @@ def outcomes(request, spark, data_dir):
     """
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+        result = QUERIES[name](spark, data_dir)
+        assert_plan_scales(result)
+        if name in STATED:
+            assert_matches_sql(result, data_dir, sql_of(name))
 
     tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
@@ -64,6 +68,11 @@ def test_query_matches_its_sql(outcomes, name):
     outcomes[name].result()
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_query_without_sql_has_a_plan_that_scales(outcomes, name):
+    outcomes[name].result()
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
     assert [name for name in QUERIES if f"`{name}`" not in listing] == []
