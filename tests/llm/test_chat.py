@@ -73,6 +73,15 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, turns_per_part):
     assert bag(digests.drop("formatted_chars")) == bag(expected_digests(rows))
 
 
+def test_turns_that_share_a_number_or_have_none_are_split_into_parts_too(spark, without_broadcasts):
+    rows = [(None, None, "assistant", str(n % 7)) for n in range(50)]
+    rows += [*[(1, 0, "user", "again")] * 25, (1, 1, "assistant", "yes"), (2, 0, "user", "")]
+    parts = format_conversations(turns_of(spark, rows), turns_per_part=10)
+    sizes = [*[(None, 10)] * 5, (1, 10), (1, 10), (1, 6), (2, 1)]
+    assert bag(parts.select("conv_id", "n_turns")) == bag(sizes)
+    assert bag(conversation_digests(parts).drop("formatted_chars")) == bag(expected_digests(rows))
+
+
 def test_empty_table(spark):
     assert conversation_digests(format_conversations(turns_of(spark, []))).count() == 0
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillscope.errors import require_columns
 from tillscope.functions.rows import evaluated_once
-from tillscope.llm.documents import whole_text
+from tillscope.llm.documents import running_totals, whole_text
+from tillscope.operators.joins import lookup
+from tillscope.sources.scratch import materialize
 
 # The state that a role without a transition leads to, and that no role leads out of.
 REJECTED = "rejected"
@@ -155,21 +157,21 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of (`conv_id`, `turn`, `role`, `text`); other columns are ignored.
 
-    There is one row per conversation and range of `turns_per_part` turn numbers: `conv_id`, `part`
+    There is one row per part of a conversation, of at most `turns_per_part` turns: `conv_id`, `part`
     from 0, `n_parts`, `n_turns`, `segments` (`text`, `loss`), their concatenation `formatted`, the
     machine's `state` after the part, and for the whole conversation `valid` (no role was out of
     order) and `complete` (it ends in a final state). Invalid conversations are formatted too.
 
     A null text or role is empty. Null ids form one conversation. Turns without a number come last,
     and those with the same number, repeated rows included, are all kept, by role and then text.
+    `turns` is read more than once, so it should be stored or materialised.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "conversations")
     span = F.floor(F.col("turn") / turns_per_part)
     # As a struct, the key is equal to itself in a join even where its fields are null.
     key = F.struct("conv_id", F.isnull("turn").alias("unnumbered"), span.alias("span"))
-    keyed = turns.select(
-        key.alias("key"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
-    )
+    said = [whole_text("role").alias("role"), whole_text().alias("text")]
+    keyed = _split_crowded(turns.select(key.alias("key"), "turn", *said), turns_per_part)
 
     def parts_with(*fields: str) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("turn", *fields)))
@@ -204,6 +206,24 @@ def format_conversations(
     )
 
 
+def _split_crowded(keyed: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut further, by exact rank, the ranges in which shared or missing numbers pile up turns."""
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > turns_per_part))
+    if crowded.isEmpty():
+        return keyed
+    firsts = materialize(running_totals(crowded, ["key"], ["count"]))
+    marked = lookup(keyed, firsts, ["key"], "left")
+    # The input partition orders, and so spreads, rows that are equal in everything.
+    counted = {"origin": F.spark_partition_id(), "rows": F.lit(1)}
+    ranked = running_totals(
+        marked.where("count IS NOT NULL").withColumns(counted), [*keyed.columns, "origin"], ["rows"]
+    )
+    rank = F.col("rows_before") - F.col("count_before")
+    key = F.col("key").withField("share", F.floor(rank / turns_per_part))
+    every = marked.where("count IS NULL").unionByName(ranked, allowMissingColumns=True)
+    return every.withColumn("key", key).select(*keyed.columns)
+
+
 def _chain(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     """For the parts of conversations that have several: their number, first and last state."""
     states = F.lit([*template.transitions, REJECTED])

@@ -51,8 +51,9 @@ def write_token_store(
     require_columns(docs, ["doc_id", "text"], "documents")
     if block_ids < 1:
         raise ValueError("A block must hold at least one id")
+    # The input partition orders, and so spreads, rows that are equal in id and text.
     ordered = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).orderBy(
-        F.asc_nulls_last("doc_id"), F.xxhash64("text")
+        F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.spark_partition_id()
     )
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
     pack = partial(_pack_part, tokenizer, end_id, block_ids, level, to_arrow_schema(schema))
