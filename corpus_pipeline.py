@@ -4,13 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import decontamination, near_duplicates, piece_sampling, pii, quality_rules
 from tillscope.llm.queries import PIECE_MODEL
 from tillscope.llm.tokenizer_file import TokenizerFile
-from tillscope.sources.outputs import store
+from tillscope.session import build_session
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import read_table
 
@@ -52,10 +54,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`, storing each result and reading it back.
 
-    The results go to a folder per stage under `output_dir`, by default this application's scratch.
+    Each stage gets a new folder under `output_dir`, by default in this application's scratch space.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
