@@ -63,10 +63,8 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, turns_per_part):
     bits = [*INSTRUCTION_TEMPLATE.controls, *"\\<>[]/s$\n é🙂", "INST", "SYS", "\\\\"]
     roles = [*ROLES.values(), "user", "assistant", "[TEXT]\\"]
     hostile = ["".join(draw.choices(bits, k=draw.randint(0, 6))) for _ in range(600)]
-    rows = [
-        (draw.choice([None, *range(60)]), draw.choice([None, *range(-3, 30)]), draw.choice(roles), t)
-        for t in [*hostile, *ODD_TEXTS]
-    ]
+    choices = [[None, *range(60)], [None, *range(-3, 30)], roles]
+    rows = [(*map(draw.choice, choices), text) for text in [*hostile, *ODD_TEXTS]]
     rows += rows[:30]
     turns = cluttered(turns_of(spark, rows), "turns", "part", "segments")
     digests = conversation_digests(format_conversations(turns, turns_per_part=turns_per_part))

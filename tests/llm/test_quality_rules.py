@@ -37,7 +37,8 @@ def plain_counts(text):
 
 
 def test_counts_of_odd_rows_match_plain_python(spark):
-    rows = [*ODD_ROWS, *enumerate(FAULTY.values()), (9, "a b\n\n \n\na b\r\na b\na b c"), (9, "b c")]
+    rows = [*ODD_ROWS, *enumerate(FAULTY.values())]
+    rows += [(9, "a b\n\n \n\na b\r\na b\na b c"), (9, "b c")]
     judged = judge(cluttered(documents(spark, rows), "Kept", "n_words"), report=COUNTS)
     assert bag(judged.select("doc_id", *COUNTS)) == bag((n, *plain_counts(t)) for n, t in rows)
     assert physical_plan(judged.where("kept")).count("ArrowEvalPython") == 1

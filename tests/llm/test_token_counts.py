@@ -12,7 +12,8 @@ from tillscope.llm import batches, queries
 from tillscope.llm.token_counts import count_tokens
 from tillscope.llm.tokenizer_file import TokenizerFile
 
-FRAGMENTS = [*"  \n\n\t\r'.,<|>-_19aAstéß日▁\x00\x1c\x85\xa0\u2003\u3000🙂", "'ll", "<|endoftext|>", "the"]
+CHARACTERS = "  \n\n\t\r'.,<|>-_19aAstéß日▁\x00\x1c\x85\xa0\u2003\u3000🙂"
+FRAGMENTS = [*CHARACTERS, "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.mark.parametrize("name", [queries.PIECE_MODEL, queries.BYTE_MODEL, "word_bpe_49k.json"])

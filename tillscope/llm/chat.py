@@ -1,4 +1,4 @@
-"""Conversations as training text: a template lays out the turns, a state machine checks their order.
+"""Conversations as training text: a template lays out turns, a state machine checks their order.
 
 A long conversation is formatted in parts, in parallel. Each part's roles are first reduced to the
 state in which they would leave the machine, for every state in which it might enter; chaining these
@@ -157,7 +157,7 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of (`conv_id`, `turn`, `role`, `text`); other columns are ignored.
 
-    There is one row per part of a conversation, of at most `turns_per_part` turns: `conv_id`, `part`
+    Each row is a part of a conversation, of at most `turns_per_part` turns: `conv_id`, `part`
     from 0, `n_parts`, `n_turns`, `segments` (`text`, `loss`), their concatenation `formatted`, the
     machine's `state` after the part, and for the whole conversation `valid` (no role was out of
     order) and `complete` (it ends in a final state). Invalid conversations are formatted too.

@@ -52,8 +52,8 @@ _RUNS = "array<struct<length: int, first: int, shingles: array<long>, fingerprin
 class Matching:
     """When a window counts as a copy of an item.
 
-    `similarity` is the weighted Dice coefficient of their sets of shingles. A shingle weighs 8, less
-    one for every doubling of the number of items that have it, so shared wording counts for less.
+    `similarity` is the weighted Dice coefficient of their sets of shingles. A shingle weighs 8,
+    less one for every doubling of the items that have it, so shared wording counts for less.
     The benchmark is broadcast in portions of `portion_entries` shingles and index rows (plus at
     most one item); each portion costs one pass over the documents.
     """
@@ -201,7 +201,7 @@ def _weight(shingles: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class _Lexicon:
-    """A portion's sorted (weighted shingle, item length) pairs, and the weight each length needs."""
+    """Sorted (weighted shingle, item length) pairs, and the weight each length needs."""
 
     shingles: np.ndarray
     lengths: np.ndarray

@@ -1,4 +1,4 @@
-"""What in a text may identify a person: checked formats, and any other identifier with its context."""
+"""What in a text may identify a person: checked formats, and other identifiers in context."""
 
 import string
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from tillscope.llm.batches import batch_column
 
 # The formats of the seed entities, in the order that breaks ties between spans. (*SKIP) changes no
-# match: it only keeps a long run that cannot match from being tried again at each of its characters.
+# match: it only keeps a long run that cannot match from being tried again at every character.
 SEED_FORMATS = {
     "email": regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "ip": regex.compile(r"[0-9]++(*SKIP)\.[0-9]+\.[0-9]+\.[0-9]+"),

@@ -185,7 +185,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 
 def _search_tiles(bundle: pa.Table, radius: int) -> pa.Table:
-    """Sweep each tile in the order of the first pivot; link what is found to its smallest member."""
+    """Sweep each tile in the order of the first pivot; link each group to its smallest member."""
     tile, side, fingerprint = (bundle[name].to_numpy() for name in ("tile", "side", "fingerprint"))
     distances = pc.list_flatten(bundle["distances"]).to_numpy().reshape(len(bundle), -1)
     order = np.lexsort((distances[:, 0], tile))
@@ -211,7 +211,7 @@ def _search_tiles(bundle: pa.Table, radius: int) -> pa.Table:
 
 
 def _unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Merge the groups of each pair of nodes; `root` keeps naming every node's smallest relative."""
+    """Merge the groups of each pair of nodes; `root` names every node's smallest relative."""
     while not np.array_equal(left := root[one], right := root[other]):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := root[root], root):

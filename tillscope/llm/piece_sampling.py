@@ -33,7 +33,7 @@ from tillscope.llm.batches import (
 from tillscope.llm.documents import whole_text, with_fields
 from tillscope.llm.tokenizer_file import SPACE_MARK, TokenizerFile, spannable_pairs
 
-# Probabilities are added up as whole numbers of this many bits, which no batch can round its own way.
+# Probabilities are added as whole numbers of this many bits, so that sums are the same in any batch.
 _DRAW_BITS = 32
 
 
@@ -174,7 +174,7 @@ class _Sampler:
         return pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
 
     def _filter_forward(self, stretches: pa.Array) -> tuple[np.ndarray, ...]:
-        """Each stretch's last node, each node's first edge, and each edge's piece, source and limit.
+        """Each stretch's last node, each node's first edge, each edge's piece, source and limit.
 
         A draw takes the first edge of a node whose limit lies above it. Nodes are numbered by their
         depth in the stretch, so that one step handles the same depth of all stretches.
@@ -205,7 +205,7 @@ class _Sampler:
     def _edges(
         self, data: np.ndarray, places: np.ndarray, depths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The node and piece of every edge, by node, longest first. A node without one gets a byte."""
+        """Each edge's node and piece, by node, longest first. A node without one gets a byte."""
         nodes, pieces, bare = [], [], np.ones(len(data), bool)
         live, state, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(live):

@@ -1,6 +1,6 @@
 """Personal data by bootstrapped extraction: known formats teach the contexts that reveal others.
 
-Checked e-mail addresses, IP addresses, card and phone numbers are the seeds. Together with all other
+Checked e-mail addresses, IP addresses, card and phone numbers are the seeds. With all other
 identifiers of the corpus they form a graph between lexical patterns and the values seen in them. In
 each iteration a pattern is scored by the confidence of its values, and the trusted patterns pass
 their confidence on to values that had none (after Agichtein and Gravano, 2000). Links are distinct,

@@ -58,7 +58,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class Profile:
-    """From a sample: the seconds spent in each measure, and the documents per set of failed rules."""
+    """From a sample: the seconds per measure, and the documents per set of failed rules."""
 
     seconds: Mapping[str, float]
     failures: Mapping[frozenset[str], int]

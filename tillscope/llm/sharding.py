@@ -25,7 +25,7 @@ _MOST_BITS_PER_DIMENSION = 12
 
 
 def document_size() -> Column:
-    """The UTF-8 bytes of the text plus one for its separator, so that no document weighs nothing."""
+    """The UTF-8 bytes of the text plus one for its separator, so that every document counts."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 

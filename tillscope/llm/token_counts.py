@@ -1,7 +1,7 @@
 """Token counts through a cache of digests, so that no text is ever encoded twice.
 
 The cache is a Parquet table of (`digest`, `n_tokens`) with one folder per tokenizer version. An
-entry depends on nothing but its key, so whatever an interrupted or concurrent run appended is valid.
+entry depends only on its key, so whatever an interrupted or concurrent run appended is valid.
 """
 
 from collections.abc import Callable

@@ -130,7 +130,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
 
 
 def compress_planes(ids: np.ndarray, level: int) -> list[bytes]:
-    """One checksummed frame per byte of the ids, lowest first, without the planes of zeros on top."""
+    """One checksummed frame per byte of the ids, lowest first, but none for leading zeros."""
     width = max((int(ids.max()).bit_length() + 7) // 8, 1)
     planes = ids.astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize).T
     compressor = zstandard.ZstdCompressor(level=level, write_checksum=True)
