@@ -97,8 +97,8 @@ def test_a_late_line_reads_its_day_and_shuffles_next_to_nothing(spark, tmp_path,
     settings("spark.sql.adaptive.enabled", False)
     settings(joins.BROADCAST_BYTES_SETTING, 0)
     month = spark.range(300_000).selectExpr("id AS number").crossJoin(lines_of(spark, line()))
-    day = F.make_dt_interval((F.col("number") % 30).cast("int"))
-    history = month.withColumns({"quantity": month.number, "invoice_date": month.invoice_date + day})
+    day = month.invoice_date + F.make_dt_interval((month.number % 30).cast("int"))
+    history = month.withColumns({"quantity": month.number, "invoice_date": day})
     ledger = Ledger(spark, str(tmp_path))
     ledger.seed(history)
 

@@ -22,8 +22,8 @@ START = datetime(2024, 1, 1)
 def test_six_thousand_review_dates(spark, tmp_path):
     draw = random.Random(0)
     dense = [START + timedelta(days=40, seconds=7 * n) for n in range(3_000)]
-    dates = [*dense, *[START + timedelta(hours=n, minutes=n * n % 59, days=50) for n in range(3_000)]]
-    dates += [START - timedelta(days=400), START + timedelta(days=900)]
+    hourly = [START + timedelta(days=50, hours=n, minutes=n * n % 59) for n in range(3_000)]
+    dates = [*dense, *hourly, START - timedelta(days=400), START + timedelta(days=900)]
     moments = [*draw.sample(dates[:-2], 15), *[START + timedelta(days=11 * n) for n in range(25)]]
     rows = [
         line(invoice_no=f"A{n % 9}", customer_id=n % 6, quantity=1 + n, invoice_date=moment)

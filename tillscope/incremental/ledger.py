@@ -25,7 +25,7 @@ LEDGER_SCHEMA = (
 )
 QUARANTINE_SCHEMA = StructType(list(DELIVERY_SCHEMA)).add("reason", "string").add("copies", "long")
 
-# Bounds the filter that a scan is given. Beyond it, the nearest spans take in the days between them.
+# Bounds the filter that a scan is given. Beyond it, the nearest spans of days are joined.
 _MOST_DAY_SPANS = 32
 
 

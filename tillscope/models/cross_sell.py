@@ -1,7 +1,7 @@
 """Products to offer each customer, from what other baskets held beside the products they bought.
 
 The model keeps each product's most frequent companions. A product that a customer has not bought
-scores the sum of its confidences from those that they have; the best sellers break ties and fill up.
+scores the sum of its confidences from those that they have; best sellers break ties and fill up.
 """
 
 from typing import NamedTuple
@@ -27,7 +27,7 @@ _ITEM = ["customer_id", "stock_code"]
 
 
 class OfferTest(NamedTuple):
-    """The model's offers, how many of them were bought, and how many best sellers would have been."""
+    """The model's offers, how many were bought, and how many best sellers would have been."""
 
     offers: DataFrame
     bought: int
@@ -73,7 +73,7 @@ def make_offers(lines: DataFrame, model: DataFrame | None, offers: int = OFFERS)
 
 
 def hold_out(lines: DataFrame) -> OfferTest:
-    """Make offers without the last 90 days of the stored purchases, and see what was bought then."""
+    """Make offers without the last 90 days of the stored purchases, and see which were bought."""
     cut_off = latest_sale(lines) - HORIZON
     is_known = F.col("invoice_date") <= moment_literal(cut_off)
     known, later = lines.where(is_known), lines.where(~is_known)

@@ -1,4 +1,4 @@
-"""A calendar of review dates of any length, and placing moments in it by an equi-join on the day."""
+"""A calendar of review dates of any length, and placing moments in it by a join on the day."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -66,7 +66,7 @@ def read_csv_lines(spark: SparkSession, path: str, layout: CsvLayout, strict: bo
 
 
 def _columns(csv: CsvRecords, layout: CsvLayout, strict: bool) -> dict[str, str]:
-    """The table's columns and their names in the headers, in the order of a header that deviates."""
+    """The columns and their names in the headers, ordered as in a header that deviates, if any."""
     expected = F.lit(list(layout.header))
     lacking = F.array_except(expected, "names")
     complaint = F.concat(F.lit("it lacks "), F.array_join(lacking, ", "))
@@ -88,7 +88,7 @@ def _columns(csv: CsvRecords, layout: CsvLayout, strict: bool) -> dict[str, str]
 def _parse(
     csv: CsvRecords, columns: dict[str, str], readers: dict[str, Callable[[Column], Column]]
 ) -> DataFrame:
-    """Per record: its `file`, its `fault`, each `value_<place>`, and each `unread_<column>` text."""
+    """Per record: `file`, `fault`, each `value_<place>`, and each `unread_<column>` text."""
     places = [F.array_position("names", name).cast("int") - 1 for name in columns.values()]
     layouts = csv.headers.select(
         "file",

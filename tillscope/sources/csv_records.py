@@ -1,6 +1,6 @@
 """CSV files as records, read in parallel although quoted values may hold line breaks.
 
-Spark's CSV reader binds columns by position, cannot split such a file, rewrites quoted line ends and
+Spark's CSV reader binds columns by position, cannot split such a file, alters quoted line ends and
 lets an unclosed quote swallow the rest of a file. Here files are read as plain lines, in blocks of
 any size. Only a line with an odd number of quotes can open or close a value, so those few lines say
 which others belong together, and only the lines of such records are shuffled. Every record is then
