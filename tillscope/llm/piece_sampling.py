@@ -33,7 +33,7 @@ from tillscope.llm.batches import (
 from tillscope.llm.documents import whole_text, with_fields
 from tillscope.llm.tokenizer_file import SPACE_MARK, TokenizerFile, spannable_pairs
 
-# Probabilities are added as whole numbers of this many bits, so that sums are the same in any batch.
+# Probabilities are added as whole numbers of this many bits, so sums are the same in any batch.
 _DRAW_BITS = 32
 
 
