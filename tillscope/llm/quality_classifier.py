@@ -3,13 +3,15 @@
 Features are the n-grams of the words and of their shapes (`Aa,` for `Well,`); shapes carry what was
 learnt over to unseen words. Training is FTRL-Proximal (McMahan et al., 2013) with iterative
 parameter mixing: in each epoch every task runs the online updates over its own examples, and Spark
-averages the tasks' states feature by feature.
+averages the tasks' states.
 """
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,14 @@ from tillscope.llm.batches import (
 from tillscope.llm.documents import whole_text
 from tillscope.sources.scratch import materialize
 
-# What each run of capitals, other letters or digits becomes in a word's shape.
-_SHAPE_RUNS = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lo}\p{Lm}\p{Lt}\p{M}]+": "a", r"\p{N}+": "0"}
+# What a run of capitals, other letters or digits becomes in a word's shape, by Unicode category.
+_SHAPE_MARKS = {"Lu": "A", "Ll": "a", "Lo": "a", "Mn": "a", "Mc": "a", "Nd": "0"}
 # The shape of a word that repeats the word before it.
 _ECHO = 0
 _INTERCEPT = 0
 _EXAMPLES_PER_TASK = 2_500
+# In how many blocks the state is averaged, each by one task.
+_BLOCKS = 64
 
 SparseRows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -146,15 +150,17 @@ def train(
         .sortWithinPartitions(F.xxhash64("doc_id"))
         .select("text", "label")
     )
-    z, n = np.zeros((2, 1 << features.bits))
+    state = np.zeros((2, 1 << features.bits))
     for _ in range(epochs if count else 0):
-        learn = partial(_learn, features, learner, z, n)
-        changes = examples.mapInArrow(learn, "feature long, z double, n double")
-        mixed = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
-        feature, z_change, n_change = (column.to_numpy() for column in mixed.toArrow().columns)
-        z[feature] += z_change / count
-        n[feature] += n_change / count
-    return QualityModel(features, learner.weights(z, n).astype(np.float32))
+        learn = partial(_learn, features, learner, state)
+        mixed = (
+            examples.mapInArrow(learn, "block long, change array<float>")
+            .groupBy("block")
+            .applyInArrow(_add_changes, "block long, change array<double>")
+        )
+        change = pc.list_flatten(mixed.toArrow().sort_by("block")["change"]).to_numpy()
+        state = state + change.reshape(state.shape) / count
+    return QualityModel(features, learner.weights(*state).astype(np.float32))
 
 
 def _scorer(model: QualityModel) -> Callable[[pa.Array], pa.Array]:
@@ -168,14 +174,11 @@ def _scorer(model: QualityModel) -> Callable[[pa.Array], pa.Array]:
 
 
 def _learn(
-    features: HashedNgrams,
-    learner: Ftrl,
-    shared_z: np.ndarray,
-    shared_n: np.ndarray,
-    batches: Iterator[pa.RecordBatch],
+    features: HashedNgrams, learner: Ftrl, shared: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's epoch: how far it moved the state, times the number of its examples."""
-    vectors, z, n, seen = features.vectoriser(), shared_z.copy(), shared_n.copy(), 0
+    vectors, state, seen = features.vectoriser(), shared.copy(), 0
+    z, n = state
     for batch in batches:
         seen += len(batch)
         for part in slices(batch["text"]):
@@ -183,20 +186,26 @@ def _learn(
             for start, stop, label in zip(offsets, offsets[1:], batch["label"][part].to_numpy()):
                 at = indices[start:stop]
                 z[at], n[at] = learner.step(z[at], n[at], values[start:stop], label)
-    moved = np.flatnonzero(z != shared_z)
-    yield pa.record_batch(
-        {"feature": moved, "z": seen * (z - shared_z)[moved], "n": seen * (n - shared_n)[moved]}
-    )
+    change = (seen * (state - shared)).astype(np.float32).reshape(_BLOCKS, -1)
+    yield pa.record_batch({"block": np.arange(_BLOCKS), "change": list(change)})
+
+
+def _add_changes(changes: pa.Table) -> pa.Table:
+    """The sum of all tasks' changes to one block of the state."""
+    values = pc.list_flatten(changes["change"]).to_numpy().reshape(len(changes), -1)
+    total = values.sum(axis=0, dtype=np.float64)
+    return pa.table({"block": changes["block"][:1], "change": [total]})
 
 
 def _word_and_shape_hashes(words: list[str]) -> list[tuple[int, int]]:
-    shapes = pa.array(words, pa.large_string())
-    for run, mark in _SHAPE_RUNS.items():
-        shapes = pc.replace_substring_regex(shapes, run, mark)
-    return [
-        (xxh64_intdigest(word.encode()), xxh64_intdigest(shape.encode(), 1))
-        for word, shape in zip(words, shapes.to_numpy(zero_copy_only=False), strict=True)
-    ]
+    return [(xxh64_intdigest(word.encode()), xxh64_intdigest(_shape(word), 1)) for word in words]
+
+
+def _shape(word: str) -> bytes:
+    if word.isalpha() and word.islower():
+        return b"a"
+    marks = "".join([_SHAPE_MARKS.get(category(character), character) for character in word])
+    return re.sub("(?<=A)A+|(?<=a)a+|(?<=0)0+", "", marks).encode()
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
