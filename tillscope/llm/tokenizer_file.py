@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import partial
@@ -25,6 +26,13 @@ _LIBRARY_OF = {".json": "tokenizers", ".model": "sentencepiece"}
 _MOST_BYTES = 64 << 20
 # Any normalisation that SentencePiece offers changes something in this text.
 _NORMALISATION_PROBE = " A ﬁ  \n\t "
+_LATIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏ]*"
+# A byte-level vocabulary writes each byte as its Latin-1 character, and these from U+0100 onwards.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -74,26 +82,29 @@ def spannable_pairs(tokens: Iterable[bytes]) -> np.ndarray:
 
 
 def _load_json(content: bytes) -> tuple[Callable, Callable]:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_word, merge = re.compile(_LATIN_WORD).fullmatch, tokenizer.model.tokenize
     splits_words = (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(is_word(token.content) for token in added)
     )
+
+    def encode(text: str) -> list[int]:
+        if splits_words and is_word(text):
+            # It is a single pre-token, so all stages before the model can be skipped.
+            symbols = text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return [token.id for token in merge(symbols)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     spannable = spannable_pairs(token.content.encode() for token in added)
-    return encode, partial(_cut_byte_level, spannable) if splits_words else _uncut
+    return partial(map, encode), partial(_cut_byte_level, spannable) if splits_words else _uncut
 
 
 def _load_model(content: bytes) -> tuple[Callable, Callable]:
