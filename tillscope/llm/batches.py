@@ -10,21 +10,23 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working memory is a multiple of this. A longer text is a slice of its own and is never cut.
 _SLICE_BYTES = 1 << 20
 _MEMO_BYTES = 64 << 20
 _MEMO_BYTES_PER_ENTRY = 130
+_MEMO_LIFETIME = 8
 _WORDS_PER_CALL = 512
 
 
 def batch_column(make_kernel: Callable[[], Callable], returns: str, *arguments: Column) -> Column:
-    """A column computed from slices of the `arguments` by a kernel that each task builds once."""
+    """A column computed from slices of the `arguments` by a kernel that is built on first use."""
+    get_kernel = once_per_worker(make_kernel)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = make_kernel()
+        kernel = get_kernel()
         for batch in batches:
             for part in slices(batch.field(0)):
                 yield kernel(*batch[part].flatten())
@@ -33,6 +35,22 @@ def batch_column(make_kernel: Callable[[], Callable], returns: str, *arguments:
     return F.arrow_udf(run, returns)(F.struct(*named))
 
 
+def once_per_worker(make: Callable[[], Callable]) -> Callable[[], Callable]:
+    """Let the tasks that a Python worker runs in a row share a tokenizer, its tables and its memo.
+
+    They are kept in the worker's own copy of an empty broadcast, which Spark drops as soon as the
+    worker turns to other work.
+    """
+    slot = SparkSession.active().sparkContext.broadcast([])
+
+    def get() -> Callable:
+        if not slot.value:
+            slot.value.append(make())
+        return slot.value[0]
+
+    return get
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut an array of texts or lists into runs of rows that are small enough to work on at once."""
     if pa.types.is_list(values.type):
@@ -134,7 +152,8 @@ class WordMemo:
 
     `encode` maps a list of words to a sequence of numbers for each, and `typecode` is the numbers'
     type as in the `array` module. Once the memo is full, further words are encoded once per call;
-    the frequent ones have turned up by then.
+    the frequent ones have turned up by then. After many such words it starts afresh, in case the
+    texts have changed their language.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], typecode: str):
@@ -161,8 +180,9 @@ class WordMemo:
             for start in range(0, len(words), _WORDS_PER_CALL)
             for numbers in self._encode(words[start : start + _WORDS_PER_CALL])
         ]
-        size = _MEMO_BYTES_PER_ENTRY * len(words) + sum(map(len, words + packed))
-        if size <= self._room:
+        self._room -= _MEMO_BYTES_PER_ENTRY * len(words) + sum(map(len, words + packed))
+        if self._room >= 0:
             self._known.update(zip(words, packed, strict=True))
-            self._room -= size
+        elif self._room < -_MEMO_LIFETIME * _MEMO_BYTES:
+            self._known, self._room = {}, _MEMO_BYTES
         return pa.array(packed, pa.large_binary())

@@ -122,7 +122,7 @@ def decode_pieces(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
 
 class _Sampler:
-    """One task's tables for finding pieces, and the two passes over a slice of texts.
+    """The tables for finding pieces, and the two passes over a slice of texts.
 
     A node is the position after a byte. An edge is a piece that ends at a node. Node -1 stands for
     the start of every stretch.

@@ -10,7 +10,7 @@ any file system:
   written last, so a store that has an index is complete.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillscope.errors import require_columns
-from tillscope.llm.batches import batch_column, slices
+from tillscope.llm.batches import batch_column, once_per_worker, slices
 from tillscope.llm.documents import whole_text
-from tillscope.llm.tokenizer_file import TokenizerFile
+from tillscope.llm.tokenizer_file import Encoder, TokenizerFile
 from tillscope.sources.tables import require_path
 
 # Readers hand out ids as little-endian unsigned 32-bit integers.
@@ -56,7 +56,8 @@ def write_token_store(
         F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.spark_partition_id()
     )
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
-    pack = partial(_pack_part, tokenizer, end_id, block_ids, level, to_arrow_schema(schema))
+    encoder = once_per_worker(tokenizer.encoder)
+    pack = partial(_pack_part, encoder, end_id, block_ids, level, to_arrow_schema(schema))
     ordered.mapInArrow(pack, schema).write.parquet(f"{path}/chunks", compression="none")
 
     chunks = _chunks(docs.sparkSession, path)
@@ -162,7 +163,7 @@ def _ids_between(block: Column, offset: Column, length: Column) -> Column:
 
 
 def _pack_part(
-    tokenizer: TokenizerFile,
+    encoder: Callable[[], Encoder],
     end_id: int,
     block_ids: int,
     level: int,
@@ -170,16 +171,15 @@ def _pack_part(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
-    documents = _encoded(tokenizer, end_id, batches)
+    documents = _encoded(encoder(), end_id, batches)
     for number, (ids, pieces) in enumerate(_blocks(documents, block_ids)):
         chunk = (part, number * block_ids, len(ids), compress_planes(ids, level), pieces)
         yield pa.record_batch([[value] for value in chunk], schema=schema)
 
 
 def _encoded(
-    tokenizer: TokenizerFile, end_id: int, batches: Iterator[pa.RecordBatch]
+    encode: Encoder, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int | None, np.ndarray]]:
-    encode = tokenizer.encoder()
     for batch in batches:
         for part in slices(batch["text"]):
             ids, offsets = encode(batch["text"][part])
