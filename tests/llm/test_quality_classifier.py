@@ -73,6 +73,14 @@ def test_only_the_bounded_sample_is_learnt_from(spark):
     assert np.array_equal(bounded.weights, same.weights)
 
 
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    docs, features = documents(spark, TEXTS[:20]), HashedNgrams(longest=3, bits=12)
+    model = train(docs, labels_of(spark, EXAMPLES), epochs=1, features=features)
+    quality_classifier.save_model(spark, model, f"{tmp_path}/model")
+    loaded = quality_classifier.load_model(spark, f"{tmp_path}/model")
+    assert bag(score(docs, loaded)) == bag(score(docs, model))
+
+
 def test_empty_tables(spark):
     model = train(documents(spark, []), labels_of(spark, []))
     assert score(documents(spark, []), model).count() == 0

@@ -16,7 +16,7 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -31,6 +31,7 @@ from tillscope.llm.batches import (
 )
 from tillscope.llm.documents import whole_text
 from tillscope.sources.scratch import materialize
+from tillscope.sources.tables import constant_table, require_path
 
 # What a run of capitals, other letters or digits becomes in a word's shape, by Unicode category.
 _SHAPE_MARKS = {"Lu": "A", "Ll": "a", "Lo": "a", "Mn": "a", "Mc": "a", "Nd": "0"}
@@ -163,6 +164,19 @@ def train(
     return QualityModel(features, learner.weights(*state).astype(np.float32))
 
 
+def save_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Store a model at a new path, as a table of one row."""
+    row = (model.features.longest, model.features.bits, model.weights)
+    constant_table(spark, [row], "longest int, bits int, weights array<float>").write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that `save_model` stored."""
+    require_path(spark, path, "quality model")
+    longest, bits, weights = spark.read.parquet(path).first()
+    return QualityModel(HashedNgrams(longest, bits), np.array(weights, np.float32))
+
+
 def _scorer(model: QualityModel) -> Callable[[pa.Array], pa.Array]:
     vectors = model.features.vectoriser()
 
