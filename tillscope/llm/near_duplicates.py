@@ -86,12 +86,9 @@ def close_links(fingerprints: DataFrame, radius: int, tile_rows: int = _TILE_ROW
     if not 0 <= radius < 32:
         raise ValueError("The radius must be from 0 to 31 bits")
     count, fingerprint = fingerprints.count(), F.col("fingerprint")
-    pivots = scramble(np.arange(1, _PIVOTS + 1, dtype=np.uint64)).view(np.int64).tolist()
-    distances = [F.bit_count(fingerprint.bitwiseXOR(pivot)).cast("byte") for pivot in pivots]
     masks = bucket_masks(count, radius)
     buckets = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks]
-    table = fingerprints.select("fingerprint", F.array(*distances).alias("distances"))
-    dealt = table.withColumn("bucket", F.explode(F.array(*buckets)))
+    dealt = fingerprints.select(fingerprint, F.explode(F.array(*buckets)).alias("bucket"))
 
     sizes = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("sides"))
     crowded = materialize(sizes.where("sides > 1"))
@@ -108,15 +105,22 @@ def close_links(fingerprints: DataFrame, radius: int, tile_rows: int = _TILE_ROW
             F.xxhash64("bucket", F.least(own, met), F.greatest(own, met)).alias("tile"),
             F.sign(own - met).cast("byte").alias("side"),
             "fingerprint",
-            "distances",
         )
     )
 
     def search(bundle: pa.Table) -> pa.Table:
         return _search_tiles(bundle, radius)
 
-    bundled = tiles.withColumn("bundle", F.pmod("tile", F.lit(bundles))).groupBy("bundle")
-    return bundled.applyInArrow(search, "one long, other long")
+    # The table is four times the size of its fingerprints, so it is filled in after the shuffle.
+    bundled = tiles.withColumn("bundle", F.pmod("tile", F.lit(bundles))).repartition("bundle")
+    table = bundled.withColumn("distances", pivot_distances(fingerprint))
+    return table.groupBy("bundle").applyInArrow(search, "one long, other long")
+
+
+def pivot_distances(fingerprint: Column) -> Column:
+    """One row of the pivot table: the Hamming distances to fixed random fingerprints."""
+    pivots = scramble(np.arange(1, _PIVOTS + 1, dtype=np.uint64)).view(np.int64).tolist()
+    return F.array(*[F.bit_count(fingerprint.bitwiseXOR(pivot)).cast("byte") for pivot in pivots])
 
 
 def bucket_masks(count: int, radius: int) -> list[int]:
