@@ -1,6 +1,7 @@
 """Raw CSV is read exactly or refused, and the final gate reports on CSV instead of failing."""
 
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,15 @@ def test_files_of_any_layout_are_read_exactly_in_any_blocks(spark, tmp_path, set
     assert_rows(csv_folder(tmp_path, **contents).read(spark, "raw data"), lines, tolerance=0)
 
 
+def test_whatever_text_is_written_comes_back(spark, tmp_path):
+    characters = ["", *'\r\n\0\t ",\\#a\ufeff\x85']
+    texts = ["".join(chosen) for chosen in product(characters, repeat=3)]
+    rows = [line(invoice_no=text, description=text, country=text) for text in texts]
+    files = LineFiles(str(tmp_path), CsvLayout())
+    files.write(lines_of(spark, *rows))
+    assert_rows(files.read(spark, "copy"), rows)
+
+
 def test_a_quote_within_plain_text_and_further_columns_are_harmless(spark, tmp_path):
     names = ['7" plate', 'frame 9"', "two\nlines", 'a "b" c']
     fields = [written(name) if "\n" in name else name for name in names]

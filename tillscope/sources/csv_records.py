@@ -59,7 +59,7 @@ def read_records(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Csv
             text.alias("text"),
         )
     )
-    blocks = materialize(_survey(lines))
+    blocks = materialize(_summarise_blocks(lines))
     header = csv_text.strict_fields(_without_line_end(F.col("header.text")))
     headers = blocks.where("ends_file AND header IS NOT NULL").select(
         "file",
@@ -129,7 +129,7 @@ def _with_inside(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return counted.withColumn("inside", (F.col("flipped") - at_reset) % 2 == 1)
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _summarise_blocks(lines: DataFrame) -> DataFrame:
     """One row per block: its file's header, and the `marks` at which quotes open and close.
 
     A line with an odd number of quotes closes an open value. Otherwise it opens one, unless its
