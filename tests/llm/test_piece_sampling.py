@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, prose, stored_rows
-from tillscope.llm import queries
+from tillscope.llm import batches, queries
 from tillscope.llm.piece_sampling import Vocabulary, decode_pieces, sample_pieces
 from tillscope.sources.tables import constant_table
 
@@ -66,6 +66,13 @@ def test_odd_rows_decode_to_exactly_their_text(spark, piece_file, piece_library)
         assert min(row.piece_ids, default=3) >= 3
 
 
+def test_a_long_text_is_sampled_alike_in_slices_of_any_size(spark, piece_file, monkeypatch):
+    docs = documents(spark, [(1, prose(1, 2_000)), (2, "a" * 900)])
+    whole = sampled(docs, piece_file)
+    monkeypatch.setattr(batches, "_SLICE_BYTES", 200)
+    assert sampled(docs, piece_file) == whole
+
+
 def test_decoding_odd_ids(spark, piece_file, piece_library):
     word, stray_byte = piece_library.piece_to_id(["▁the", "<0xFF>"])
     lists = [(None,), ([],), ([1, word, None, word, 2],), ([stray_byte],)]

@@ -51,8 +51,8 @@ def once_per_worker(make: Callable[[], Callable]) -> Callable[[], Callable]:
     return get
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts or lists into runs of rows that are small enough to work on at once."""
+def slices(values: pa.Array, factor: int = 1) -> Iterator[slice]:
+    """Cut an array of texts or lists into runs of rows, of `factor` times the usual size."""
     if pa.types.is_list(values.type):
         item_bytes = values.values.nbytes // max(len(values.values), 1)
         sizes = values.value_lengths().fill_null(0).to_numpy() * np.int64(item_bytes)
@@ -61,7 +61,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
     offsets = offsets_of(sizes)
     start = 0
     while start < len(values):
-        fitting = np.searchsorted(offsets, offsets[start] + _SLICE_BYTES, "right") - 1
+        fitting = np.searchsorted(offsets, offsets[start] + factor * _SLICE_BYTES, "right") - 1
         stop = max(int(fitting), start + 1)
         yield slice(start, stop)
         start = stop

@@ -149,12 +149,24 @@ class _Sampler:
     def __call__(self, texts: pa.Array, seeds: pa.Array) -> pa.Array:
         data, offsets = byte_view(with_prefix(texts, self.vocabulary.prefix))
         stretches, firsts = cut_texts(data, offsets, ~self.spannable[data[:-1], data[1:]])
+        ends = byte_view(stretches)[1][1:]
+        streams = np.repeat(seeds.to_numpy() - offsets[:-1], np.diff(firsts))
+        chosen = np.full(len(data), -1, np.int32)
+        # Only a very long text has more than one slice, and so never needs its whole lattice.
+        for part in slices(stretches, factor=2):
+            self._sample_backward(stretches[part], ends[part], streams[part], chosen)
+        used = np.flatnonzero(chosen >= 0)
+        ids = as_lists(chosen[used], np.searchsorted(used, offsets))
+        same = pc.equal(self.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
+
+    def _sample_backward(
+        self, stretches: pa.Array, end: np.ndarray, stream: np.ndarray, chosen: np.ndarray
+    ) -> None:
+        """Walk stretches back from their ends, noting each piece in `chosen` where it ends."""
         coded = stretches.dictionary_encode()
         last_nodes, first_edges, pieces, sources, limits = self._filter_forward(coded.dictionary)
-
-        chosen = np.full(len(data), -1, np.int32)
-        node, end = last_nodes[coded.indices.to_numpy()], byte_view(stretches)[1][1:]
-        stream = np.repeat(seeds.to_numpy() - offsets[:-1], np.diff(firsts))
+        node = last_nodes[coded.indices.to_numpy()]
         while len(node):
             # The random number is a hash of the row's seed and the position in its text.
             draw = (scramble((stream + end).view(np.uint64)) >> (64 - _DRAW_BITS)).view(np.int64)
@@ -168,11 +180,6 @@ class _Sampler:
             going = np.flatnonzero(node >= 0)
             node, end, stream = node[going], (end - self.lengths[piece])[going], stream[going]
 
-        used = np.flatnonzero(chosen >= 0)
-        ids = as_lists(chosen[used], np.searchsorted(used, offsets))
-        same = pc.equal(self.decode(ids), texts.cast(pa.binary()))
-        return pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
-
     def _filter_forward(self, stretches: pa.Array) -> tuple[np.ndarray, ...]:
         """Each stretch's last node, each node's first edge, each edge's piece, source and limit.
 
