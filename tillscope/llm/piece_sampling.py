@@ -28,6 +28,7 @@ from tillscope.llm.batches import (
     offsets_of,
     ranges,
     scramble,
+    slices,
     with_prefix,
 )
 from tillscope.llm.documents import whole_text, with_fields
