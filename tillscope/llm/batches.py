@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Working memory is a multiple of this. A longer text is a slice of its own and is never cut.
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
 _MEMO_BYTES_PER_ENTRY = 130
 _MEMO_LIFETIME = 8
@@ -23,6 +25,7 @@ _WORDS_PER_CALL = 512
 
 def batch_column(make_kernel: Callable[[], Callable], returns: str, *arguments: Column) -> Column:
     """A column computed from slices of the `arguments` by a kernel that is built on first use."""
+    prefer_small_batches()
     get_kernel = once_per_worker(make_kernel)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -35,6 +38,16 @@ def batch_column(make_kernel: Callable[[], Callable], returns: str, *arguments:
     return F.arrow_udf(run, returns)(F.struct(*named))
 
 
+def prefer_small_batches() -> None:
+    """Have the session send Python a few megabytes at a time, unless it names a size of its own.
+
+    Spark holds several copies of a batch outside the heap, and its default suits short rows.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def once_per_worker(make: Callable[[], Callable]) -> Callable[[], Callable]:
     """Let the tasks that a Python worker runs in a row share a tokenizer, its tables and its memo.
 

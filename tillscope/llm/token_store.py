@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillscope.errors import require_columns
-from tillscope.llm.batches import batch_column, once_per_worker, slices
+from tillscope.llm.batches import batch_column, once_per_worker, prefer_small_batches, slices
 from tillscope.llm.documents import whole_text
 from tillscope.llm.tokenizer_file import Encoder, TokenizerFile
 from tillscope.sources.tables import require_path
@@ -56,6 +56,7 @@ def write_token_store(
         F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.spark_partition_id()
     )
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
+    prefer_small_batches()
     encoder = once_per_worker(tokenizer.encoder)
     pack = partial(_pack_part, encoder, end_id, block_ids, level, to_arrow_schema(schema))
     ordered.mapInArrow(pack, schema).write.parquet(f"{path}/chunks", compression="none")
