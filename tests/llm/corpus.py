@@ -67,7 +67,8 @@ def _size(text):
 
 def cluttered(table, *more_names):
     """The table with further columns whose names the operators also use."""
-    return table.withColumns({name: F.lit("extra") for name in (*CLASHING_NAMES, *more_names)})
+    extra = {name: F.lit("extra") for name in (*CLASHING_NAMES, *more_names)}
+    return table.withColumns(extra | {"nested": F.struct(F.lit(None).cast("int").alias("text"))})
 
 
 def bag(rows):

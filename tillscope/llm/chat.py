@@ -164,7 +164,8 @@ def format_conversations(
 
     A null text or role is empty. Null ids form one conversation. Turns without a number come last,
     and those with the same number, repeated rows included, are all kept, by role and then text.
-    `turns` is read more than once, so it should be stored or materialised.
+    `turns` is read more than once, so it should be stored or materialised. Texts of any length are
+    written whole, and an empty table gives no rows.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "conversations")
     span = F.floor(F.col("turn") / turns_per_part)

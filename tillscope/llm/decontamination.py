@@ -82,7 +82,9 @@ def find_contamination(
     The columns are `similarity`, `distance` in bits, `first_word` from 0 and the item's `n_words`.
     Words are runs of letters and digits, compared without case or compatibility forms. A document
     shorter than an item is one window. Null texts, and texts or items with fewer words than a
-    shingle, match nothing. Repeated rows give one result, and the earliest of equal windows wins.
+    shingle, match nothing. Repeated rows give one result, and the earliest of equal windows wins. A
+    null id is one more id. Texts of any length are searched whole, an empty table gives no rows,
+    and other columns are ignored.
     """
     best = F.max(F.struct("similarity", -F.col("first_word"), "distance", "first_word", "n_words"))
     found = _matches(docs, benchmark, matching).groupBy("doc_id", "item_id").agg(best.alias("best"))

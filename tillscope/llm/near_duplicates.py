@@ -52,7 +52,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
     Documents are linked if their fingerprints differ in at most `radius` bits, and `component_id`
     is the smallest id that a document reaches through links, its own included. Null and wordless
-    texts share the fingerprint zero. A component whose ids are all null has a null id.
+    texts share the fingerprint zero. A component whose ids are all null has a null id. Repeated
+    rows each keep their row. Texts of any length count whole, an empty table gives no rows, and
+    other columns are ignored.
     """
     grouped = _grouped(docs, shingle_words, radius)
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")

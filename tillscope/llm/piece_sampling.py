@@ -103,7 +103,9 @@ def sample_pieces(
     equally likely, and large values approach the best one. The draw depends only on `seed`, the
     row's `key` and its text, so repeated rows and repeated tasks agree; a null key is one more key.
     Texts are not normalised, characters without a piece become byte pieces, and strings such as
-    `<s>` are ordinary text. A null or empty text has no pieces. Nothing is shuffled.
+    `<s>` are ordinary text. A null or empty text has no pieces. Nothing is shuffled. Texts of any
+    length are encoded whole, an empty table stays empty, and columns that have the names of the
+    results are replaced.
     """
     require_columns(docs, [key, "text"], "documents")
     sampler = partial(_Sampler, Vocabulary.of(tokenizer), alpha)

@@ -43,7 +43,9 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     Positions are code points, end exclusive; spans are ordered by start and then as in `KINDS`. All
     seed entities are spans, with confidence 1. So is every occurrence of a discovered value, as a
     `DISCOVERED` span that `resembles` one of the kinds. A null, empty or clean text has an empty
-    array, and repeated rows get the same one. `docs` is read twice, so it should be stored.
+    array, and repeated rows get the same one. `docs` is read twice, so it should be stored. A null
+    id is one more id. Texts of any length are searched whole, an empty table stays empty, and
+    earlier `spans` are replaced.
     """
     row = F.col("row").withField("spans", F.coalesce("spans", F.array()))
     return _with_spans(docs, bootstrap).select(row.alias("row")).select("row.*")

@@ -111,7 +111,8 @@ class QualityModel:
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability of label 1, from the text alone and without a shuffle.
 
-    A null or wordless text gets the probability of the intercept.
+    A null or wordless text gets the probability of the intercept. Equal texts get equal scores.
+    Texts of any length count whole, an empty table stays empty, and an earlier `score` is replaced.
     """
     require_columns(docs, ["text"], "documents")
     return docs.withColumn("score", batch_column(partial(_scorer, model), "double", whole_text()))

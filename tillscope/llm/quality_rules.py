@@ -114,7 +114,8 @@ def judge(
 
     Reported counts are measured for every text, all others only as far as the cascade gets. A null
     or wordless text has counts of zero. Each row is judged alone, so ids and repeats play no part.
-    Without a `profile`, one is taken from `docs`. Nothing is shuffled.
+    Without a `profile`, one is taken from `docs`. Nothing is shuffled. Texts of any length count
+    whole, an empty table stays empty, and columns that have the names of the results are replaced.
     """
     return with_fields(docs, _verdict(docs, rules, report, profile))
 

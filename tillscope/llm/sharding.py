@@ -43,7 +43,9 @@ def assign_shards(
     type, each cut into up to `2**bits` cells; null lies in the lowest. Documents of one cell are
     ordered by a hash of id and text, so a dominant source or group of copies spreads over shards
     and tasks. Repeated rows take consecutive places. With few documents some shards stay empty.
-    `docs` is read twice, so it should be stored or materialised.
+    `docs` is read twice, so it should be stored or materialised. A null text has no bytes and a
+    null id is one more id. Texts of any length count whole, an empty table stays empty, and columns
+    that have the names of the results are replaced.
     """
     require_columns(docs, ["doc_id", "text", *dimensions], "documents")
     if shards < 1 or balance not in ("rows", "bytes"):

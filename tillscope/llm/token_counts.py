@@ -34,8 +34,9 @@ def count_tokens(
 
     What is digested and counted is the normalised content: valid UTF-8, null as the empty text,
     which has no tokens, and then `normalise` if given. Nothing else is folded by default, because
-    case and white space change a count. Repeated rows and null ids each keep their row.
-    `docs` is read a second time if there are misses, so it should be stored or materialised.
+    case and white space change a count. Repeated rows and null ids each keep their row. `docs` is
+    read a second time if there are misses, so it should be stored or materialised. Texts of any
+    length count whole, an empty table gives no rows, and other columns are ignored.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     spark, folder = docs.sparkSession, f"{cache_path}/tokenizer={tokenizer.digest}"

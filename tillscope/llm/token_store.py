@@ -46,7 +46,9 @@ def write_token_store(
     """Encode every text, append `end_id` to each, and store the ids at a new path.
 
     Documents follow each other by ascending whole-number `doc_id`, null last. Rows with the same id
-    are all stored, ordered by a hash of their texts. A null or empty text is just the end id.
+    are all stored, ordered by a hash of their texts. A null or empty text is just the end id. A
+    long text runs on over several blocks, an empty table gives an empty store, and other columns
+    are ignored.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     if block_ids < 1:
