@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, de-duplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Further columns pass through whatever
+their names, nulls outside `text` drop no row, texts of any length are handled whole, and an empty
+table stays empty.
 """
 
 import argparse
