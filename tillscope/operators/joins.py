@@ -47,7 +47,7 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many `facts` to a `table` with one row per key, as an inner or left join.
+    """Join many `facts` to a `table` with one or a few rows per key, as an inner or left join.
 
     A table that measures small enough is broadcast. Otherwise each key with more facts than one
     task should take is split into parts, and its table row is repeated once per part. A fact's part
