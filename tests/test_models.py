@@ -132,8 +132,9 @@ def test_later_purchases_change_no_forecast_and_the_stored_model_agrees(spark, s
     assert_rows(forecasts.forecast(sales, stored, cut_off).select(names), expected)
 
 
-def test_a_history_too_short_to_learn_from_gives_the_base_rate(spark, tmp_path):
-    sales = invoice_sales(lines_of(spark, line(), line(customer_id=2, invoice_date="2024-06-01")))
+@pytest.mark.parametrize("end", ["2024-06-01", "2024-03-31"])
+def test_a_history_too_short_to_learn_from_gives_the_base_rate(spark, tmp_path, end):
+    sales = invoice_sales(lines_of(spark, line(), line(customer_id=2, invoice_date=end)))
     tested = forecasts.hold_out(sales, forecasts.fit_future_spend, str(tmp_path / "model"))
     assert_rows(tested.select("customer_id", "lapsed", "predicted_revenue"), [(1, True, 0.0)])
     assert 0 < tested.first().risk < 1
@@ -199,6 +200,7 @@ def test_offers_are_new_products_and_their_success_is_stated(spark, request, fol
     bought = sum(len(later[customer].intersection(codes)) for customer, codes in offers.items())
     stated = result.schema["bought_later"].metadata["comment"]
     assert stated == f"{bought} offers were bought, against {baseline} of the best sellers"
+    assert bought > baseline or len(owned) < 1_000
 
 
 def test_offers_follow_companions_and_ignore_later_purchases(spark):

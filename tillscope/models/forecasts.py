@@ -117,8 +117,8 @@ def fit_future_spend(training: DataFrame) -> PipelineModel:
         stages, per_account = [amount], f"exp(least(log_spend, {highest}D))"
     stages = [*lapse.stages, *stages, _adding(unscaled=f"(1 - risk) * accounts * {per_account}")]
     fitted = PipelineModel(stages).transform(training)
-    level = _seasonal_ratio(fitted, "actual_revenue / window", "unscaled")
-    return PipelineModel([*stages, _adding(predicted_revenue=f"unscaled * {level}")])
+    level = _seasonal_ratio(fitted, "actual_revenue / if(window > 0, window, 1)", "unscaled")
+    return PipelineModel([*stages, _adding(predicted_revenue=f"unscaled * greatest({level}, 0)")])
 
 
 def train(sales: DataFrame, fit: Fit, cut_off: datetime, model_path: str | None) -> PipelineModel:
