@@ -57,6 +57,23 @@ def test_the_machine_judges_whole_conversations_however_they_are_cut(spark, turn
         assert "".join(part.formatted for part in own).count("<s>") == 1
 
 
+def test_every_part_of_a_long_sparsely_numbered_conversation_gets_its_state(spark):
+    orders = {None: "s" + "ua" * 600, 1: "ua" * 530 + "a" + "ua" * 20, 2: "ua" * 16 + "u", 3: "u"}
+    rows = [
+        (conv_id, place * 1_000_000, ROLES[role], "x")
+        for conv_id, order in orders.items()
+        for place, role in enumerate(order)
+    ]
+    expected = []
+    for conv_id, order in orders.items():
+        state = "start"
+        for place, role in enumerate(order):
+            state = INSTRUCTION_TEMPLATE.transitions.get(state, {}).get(ROLES[role], "rejected")
+            expected.append((conv_id, place, len(order), state, conv_id != 1))
+    parts = format_conversations(turns_of(spark, rows))
+    assert bag(parts.select("conv_id", "part", "n_parts", "state", "valid")) == bag(expected)
+
+
 @pytest.mark.parametrize("turns_per_part", [4, 1024])
 def test_hostile_and_odd_turns_are_read_back_exactly(spark, turns_per_part):
     draw = random.Random(0)

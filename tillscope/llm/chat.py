@@ -2,14 +2,15 @@
 
 A long conversation is formatted in parts, in parallel. Each part's roles are first reduced to the
 state in which they would leave the machine, for every state in which it might enter; chaining these
-summaries gives each part its true first state. Everything is a DataFrame expression.
+summaries in a tree gives each part its true first state. Everything is a DataFrame expression.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_columns
@@ -21,6 +22,10 @@ from tillscope.sources.scratch import materialize
 # The state that a role without a transition leads to, and that no role leads out of.
 REJECTED = "rejected"
 
+# So many consecutive summaries are chained into one on each level of the tree.
+_FAN_IN = 32
+_CHAIN_COLUMNS = {"part": "int", "n_parts": "int", "first_state": "string", "last_state": "string"}
+
 
 @dataclass(frozen=True)
 class TurnFormat:
@@ -174,12 +179,8 @@ def format_conversations(
     said = [whole_text("role").alias("role"), whole_text().alias("text")]
     keyed = _split_crowded(turns.select(key.alias("key"), "turn", *said), turns_per_part)
 
-    def parts_with(*fields: str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("turn", *fields)))
-        return keyed.repartition("key").groupBy("key").agg(in_order.alias("turns"))
-
     initial = F.lit(next(iter(template.transitions)))
-    parts = parts_with("role", "text").join(_chain(parts_with("role"), template), "key", "left")
+    parts = _parts(keyed, "role", "text").join(_chain(keyed, template, initial), "key", "left")
     part = F.coalesce("part", F.lit(0))
     opening = F.array(_segment(F.when(part == 0, template.begin).otherwise("")))
     body = F.flatten(F.transform("turns", lambda turn: template.segments(turn)))
@@ -225,28 +226,70 @@ def _split_crowded(keyed: DataFrame, turns_per_part: int) -> DataFrame:
     return every.withColumn("key", key).select(*keyed.columns)
 
 
-def _chain(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For the parts of conversations that have several: their number, first and last state."""
+def _parts(keyed: DataFrame, *fields: str) -> DataFrame:
+    """One row per `key`, with the given fields of its `turns` in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("turn", *fields)))
+    return keyed.repartition("key").groupBy("key").agg(in_order.alias("turns"))
+
+
+def _chain(keyed: DataFrame, template: ChatTemplate, initial: Column) -> DataFrame:
+    """The `_CHAIN_COLUMNS` of each `key` in the conversations that have several parts."""
+    conversation = F.struct("key.conv_id").alias("conversation")
+    roles = keyed.select(conversation, "key", "turn", "role")
+    sizes = roles.groupBy("conversation").agg(F.count_distinct("key").alias("n_parts"))
+    sizes = materialize(sizes.where("n_parts > 1"))
+    longest = sizes.agg(F.max("n_parts")).first()[0]
+    columns = [F.col(name).cast(kind) for name, kind in _CHAIN_COLUMNS.items()]
+    if longest is None:
+        unset = dict.fromkeys(_CHAIN_COLUMNS, F.lit(None))
+        return keyed.limit(0).withColumns(unset).select("key", *columns)
+
+    sizes = materialize(running_totals(sizes, ["conversation"], ["n_parts"]))
     states = F.lit([*template.transitions, REJECTED])
     exits = F.transform(states, lambda state: template.advance(state, F.col("turns.role")))
-    summaries = F.sort_array(F.collect_list(F.struct("key", exits.alias("exits"))))
-    split = parts.groupBy("key.conv_id").agg(summaries.alias("parts")).where("size(parts) > 1")
-
-    def extended(path: Column, summary: Column) -> Column:
-        entered = F.array_position(states, F.element_at(path, -1)) - 1
-        return F.array_append(path, summary["exits"][entered])
-
-    path = F.aggregate("parts", F.slice(states, 1, 1), extended)
-    return (
-        split.select("parts", F.size("parts").alias("n_parts"), path.alias("path"))
-        .select("n_parts", "path", F.posexplode("parts.key").alias("part", "key"))
-        .select(
-            "key",
-            "part",
-            "n_parts",
-            F.col("path")[F.col("part")].alias("first_state"),
-            F.element_at("path", -1).alias("last_state"),
-        )
+    summaries = _parts(lookup(roles, sizes, ["conversation"]), "role").select(
+        conversation, "key", F.map_from_arrays(states, exits).alias("exits"), F.lit(1).alias("rows")
+    )
+    ranked = lookup(running_totals(summaries, ["key"], ["rows"]), sizes, ["conversation"])
+    numbered = ranked.withColumn("part", F.col("rows_before") - F.col("n_parts_before"))
+    entered = materialize(_with_first_state(numbered, initial, longest))
+    ends = entered.where("part = n_parts - 1").select(
+        "conversation", F.col("exits")[F.col("first_state")].alias("last_state")
+    )
+    return lookup(entered, ends, ["conversation"]).select("key", *columns)
+
+
+def _with_first_state(steps: DataFrame, initial: Column, longest: int) -> DataFrame:
+    """Add the state in which each `part` of a `conversation` of at most `longest` is entered.
+
+    `exits` maps the state before a part to the state after it. Consecutive parts form blocks, which
+    are the parts of the next level, so no row or window holds more than `_FAN_IN` of them.
+    """
+    in_block = Window.partitionBy("conversation", "block").orderBy("part")
+    earlier = F.collect_list("exits").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    entries = F.transform_values(
+        "exits", lambda start, _: F.aggregate("earlier", start, lambda state, exits: exits[state])
+    )
+    blocked = (
+        steps.withColumn("block", F.floor(F.col("part") / _FAN_IN))
+        .withColumns({"earlier": earlier, "ends_block": F.lead("part").over(in_block).isNull()})
+        .withColumn("entries", entries)
+        .drop("earlier")
+    )
+    if longest <= _FAN_IN:
+        return blocked.select(*steps.columns, F.col("entries")[initial].alias("first_state"))
+
+    blocked = materialize(blocked)
+    blocks = blocked.where("ends_block").select(
+        "conversation",
+        F.col("block").alias("part"),
+        F.transform_values("entries", lambda _, state: F.col("exits")[state]).alias("exits"),
+    )
+    starts = _with_first_state(blocks, initial, math.ceil(longest / _FAN_IN)).select(
+        "conversation", F.col("part").alias("block"), F.col("first_state").alias("start")
+    )
+    return blocked.join(starts, ["conversation", "block"]).select(
+        *steps.columns, F.col("entries")[F.col("start")].alias("first_state")
     )
 
 
