@@ -6,9 +6,11 @@ import re
 import time
 
 from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, prose, stored_rows
+from tests.support import physical_plan
 from tillscope.llm import queries
 from tillscope.llm.mentions import KINDS, mentions_in
 from tillscope.llm.pii import Bootstrap, find_pii, redact_pii
+from tillscope.operators.joins import BROADCAST_BYTES_SETTING
 
 
 def digits(value):
@@ -94,6 +96,23 @@ def test_redaction_changes_nothing_but_the_spans(spark, without_broadcasts):
     assert bag(row[:2] for row in rows) == bag([*ODD_ROWS, *[row[::2] for row in changes]])
 
 
+def test_discovered_spans_are_redacted_in_order_with_the_seeds(spark, without_broadcasts):
+    teaching = [(n, f"ring us +1 555 010 00{n:02}", "ring us [PHONE]") for n in range(20)]
+    mixed = (None, "a@b.example ring us 0100-207 10.0.0.1", "[EMAIL] ring us [IDENTIFIER] [IP]")
+    rows = [*teaching, *[mixed] * 7, (30, "🙂 0100-207", "🙂 [IDENTIFIER]")]
+    docs = cluttered(documents(spark, [row[:2] for row in rows]), "discovered")
+    redacted = redact_pii(docs, Bootstrap(iterations=1))
+    assert bag(redacted.select("doc_id", "text")) == bag(row[::2] for row in rows)
+
+
+def test_seeds_beyond_the_broadcast_limit_shuffle_no_text(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings(BROADCAST_BYTES_SETTING, 1_000)
+    found = find_pii(documents(spark, [(n, f"kim{n}@example.org") for n in range(200)]))
+    assert "hashpartitioning" not in physical_plan(found)
+    assert [len(row.spans) for row in found.collect()] == [1] * 200
+
+
 def test_empty_table(spark):
     assert find_pii(cluttered(documents(spark, []), "spans")).count() == 0
 

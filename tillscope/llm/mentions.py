@@ -52,18 +52,30 @@ def mentions(text: Column) -> Column:
     return batch_column(lambda: _mention_lists, f"array<struct<{fields}>>", text)
 
 
-def mentions_in(text: str) -> Iterator[Mention]:
-    """The seed entities, then the other identifiers that overlap none of them.
+def searchable(texts: pa.Array) -> list[str]:
+    """The texts as strings, but empty where there is no digit or @ and so nothing to find."""
+    hopeful = zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True)
+    return [text.as_py() if possible else "" for text, possible in hopeful]
+
+
+def seeds_in(text: str) -> Iterator[tuple[int, int, str]]:
+    """The start, end and kind of each seed entity, in the order of `KINDS`.
 
     Matches of one format are leftmost and do not overlap; one that fails its check is dropped and
     not retried. Matches of different formats may overlap.
     """
-    seeded = bytearray(len(text))
     for kind, pattern in SEED_FORMATS.items():
         for match in pattern.finditer(text):
             if _passes_check(kind, match[0]):
-                seeded[match.start() : match.end()] = b"\1" * len(match[0])
-                yield _mention(text, *match.span(), kind)
+                yield *match.span(), kind
+
+
+def mentions_in(text: str) -> Iterator[Mention]:
+    """The seed entities, then the other identifiers that overlap none of them."""
+    seeded = bytearray(len(text))
+    for start, end, kind in seeds_in(text):
+        seeded[start:end] = b"\1" * (end - start)
+        yield _mention(text, start, end, kind)
     for token in _TOKEN_WITH_DIGIT.finditer(text):
         for match in _IDENTIFIER.finditer(text, *token.span()):
             telling = len(match[0]) >= _FEWEST_CHARACTERS and _n_digits(match[0]) >= _FEWEST_DIGITS
@@ -72,8 +84,7 @@ def mentions_in(text: str) -> Iterator[Mention]:
 
 
 def _mention_lists(texts: pa.Array) -> pa.Array:
-    hopeful = zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True)
-    found = [list(mentions_in(text.as_py())) if possible else [] for text, possible in hopeful]
+    found = [list(mentions_in(text)) for text in searchable(texts)]
     return pa.array(found, pa.list_(pa.struct(_MENTION_FIELDS)))
 
 

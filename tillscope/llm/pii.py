@@ -5,18 +5,25 @@ identifiers of the corpus they form a graph between lexical patterns and the val
 each iteration a pattern is scored by the confidence of its values, and the trusted patterns pass
 their confidence on to values that had none (after Agichtein and Gravano, 2000). Links are distinct,
 so a passage that is copied a million times is still one piece of evidence.
+
+A second pass marks the seeds where the texts lie. Only the discovered spans are joined to them, so
+however much personal data has a known format, it adds nothing to a broadcast or a shuffle of texts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillscope.errors import require_columns
 from tillscope.llm.batches import batch_column
 from tillscope.llm.documents import ROW_KEY, row_key, tasks_for, whole_text, with_findings
-from tillscope.llm.mentions import KINDS, mentions
+from tillscope.llm.mentions import mentions, searchable, seeds_in
 from tillscope.operators.joins import lookup
 from tillscope.sources.scratch import materialize
 
@@ -24,6 +31,18 @@ from tillscope.sources.scratch import materialize
 DISCOVERED = "identifier"
 
 
+class _Span(NamedTuple):
+    start: int
+    end: int
+    kind: str
+    resembles: str
+    confidence: float
+
+
+_SPAN_TYPES = (pa.int32(), pa.int32(), pa.string(), pa.string(), pa.float64())
+_SPANS = pa.list_(pa.struct(zip(_Span._fields, _SPAN_TYPES, strict=True)))
+
+
 @dataclass(frozen=True)
 class Bootstrap:
     """When a pattern is trusted to reveal a kind, and for how many iterations trust spreads.
@@ -47,8 +66,10 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     id is one more id. Texts of any length are searched whole, an empty table stays empty, and
     earlier `spans` are replaced.
     """
-    row = F.col("row").withField("spans", F.coalesce("spans", F.array()))
-    return _with_spans(docs, bootstrap).select(row.alias("row")).select("row.*")
+    returns = from_arrow_type(_SPANS).simpleString()
+    spans = batch_column(lambda: _span_lists, returns, whole_text("row.text"), F.col("discovered"))
+    row = F.col("row").withField("spans", spans)
+    return _with_discovered(docs, bootstrap).select(row.alias("row")).select("row.*")
 
 
 def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -56,10 +77,10 @@ def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
 
     Spans that overlap become one tag. A text without spans, or a null one, stays as it is.
     """
-    exposed = F.when(F.isnotnull("spans"), whole_text("row.text"))
-    redacted = batch_column(lambda: _redact_all, "string", exposed, F.col("spans"))
+    text = whole_text("row.text")
+    redacted = batch_column(lambda: _redact_all, "string", text, F.col("discovered"))
     row = F.col("row").withField("text", F.coalesce(redacted, "row.text"))
-    return _with_spans(docs, bootstrap).select(row.alias("row")).select("row.*")
+    return _with_discovered(docs, bootstrap).select(row.alias("row")).select("row.*")
 
 
 def learn_values(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -85,23 +106,18 @@ def learn_values(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return known
 
 
-def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each document as the struct `row`, beside its `spans`, which are null if it has none."""
+def _with_discovered(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each document as the struct `row`, beside its `discovered` spans; null if it has none."""
     require_columns(docs, ["doc_id", "text"], "documents")
     found = materialize(docs.select(*row_key(), F.inline(mentions(whole_text()))))
     known = learn_values(found, bootstrap).withColumnRenamed("kind", "resembles")
-    seeds = found.where(F.isnotnull("kind")).withColumns(
-        {"resembles": F.col("kind"), "confidence": F.lit(1.0)}
-    )
     others = found.where(F.isnull("kind")).withColumn("kind", F.lit(DISCOVERED))
-    span = F.struct("start", "end", "kind", "resembles", "confidence").alias("span")
-    ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
-    spans = materialize(
-        seeds.unionByName(lookup(others, known, ["value"]))
+    discovered = materialize(
+        lookup(others, known, ["value"])
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(ranked))["span"].alias("spans"))
+        .agg(F.collect_set(F.struct(*_Span._fields)).alias("discovered"))
     )
-    return with_findings(docs, spans)
+    return with_findings(docs, discovered)
 
 
 def _trusted_patterns(links: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -121,15 +137,28 @@ def _trusted_patterns(links: DataFrame, known: DataFrame, bootstrap: Bootstrap)
     ).select("pattern", "best.kind", confidence.alias("confidence"))
 
 
-def _redact_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-    return pa.array([text and _redact(text, found) for text, found in pairs], pa.string())
+def _marked(texts: pa.Array, discovered: pa.Array) -> Iterator[tuple[str, list[_Span]]]:
+    """Each searchable text with its seeds and discovered spans, by start."""
+    for text, others in zip(searchable(texts), discovered.to_pylist(), strict=True):
+        spans = [_Span(start, end, kind, kind, 1.0) for start, end, kind in seeds_in(text)]
+        spans += [_Span(**span) for span in others or ()]
+        yield text, sorted(spans, key=attrgetter("start"))
+
+
+def _span_lists(texts: pa.Array, discovered: pa.Array) -> pa.Array:
+    return pa.array([spans for _, spans in _marked(texts, discovered)], _SPANS)
+
+
+def _redact_all(texts: pa.Array, discovered: pa.Array) -> pa.Array:
+    """The redacted texts; null for those without a span, which need not be sent back."""
+    marked = _marked(texts, discovered)
+    return pa.array([_redact(text, spans) if spans else None for text, spans in marked], "string")
 
 
-def _redact(text: str, spans: list[dict]) -> str:
+def _redact(text: str, spans: list[_Span]) -> str:
     pieces, done = [], 0
     for span in spans:
-        if span["start"] >= done:
-            pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
+        if span.start >= done:
+            pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
+        done = max(done, span.end)
     return "".join(pieces) + text[done:]
