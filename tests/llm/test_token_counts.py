@@ -62,9 +62,10 @@ def test_a_dominant_text_is_encoded_once(
     spark, piece_file, piece_library, tmp_path, without_broadcasts
 ):
     rows = [(n, prose(n % 3 and n)) for n in range(60)]
-    counts = count_tokens(documents(spark, rows), piece_file, str(tmp_path))
-    assert bag(counts) == expected_counts(rows, piece_library)
-    assert spark.read.parquet(str(tmp_path)).count() == 41
+    for arrived, entries in [(rows[:30], 21), (rows, 41)]:
+        counts = count_tokens(documents(spark, arrived), piece_file, str(tmp_path))
+        assert bag(counts) == expected_counts(arrived, piece_library)
+        assert spark.read.parquet(str(tmp_path)).count() == entries
 
 
 def test_empty_table(spark, piece_file, tmp_path):

@@ -16,7 +16,7 @@ from tillscope.errors import require_columns
 from tillscope.llm.batches import batch_column
 from tillscope.llm.documents import whole_text
 from tillscope.llm.tokenizer_file import TokenizerFile
-from tillscope.operators.joins import fits_broadcast, lookup
+from tillscope.operators.joins import fits_broadcast, lookup, possibly_in
 from tillscope.sources import filesystem
 from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import constant_table
@@ -66,11 +66,11 @@ def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _one_text_each(digested: DataFrame, misses: DataFrame) -> DataFrame:
-    """The content behind each missed digest. Copies collapse before the texts' only shuffle."""
+    """The content behind each missed digest. Hits and copies go before the texts' only shuffle."""
     texts = digested.select("digest", "content")
     if fits_broadcast(misses):
         return texts.join(F.broadcast(misses), "digest").dropDuplicates(["digest"])
-    return texts.dropDuplicates(["digest"]).join(misses, "digest")
+    return possibly_in(texts, misses).dropDuplicates(["digest"]).join(misses, "digest")
 
 
 def _counter(tokenizer: TokenizerFile) -> Callable[[pa.Array], pa.Array]:
