@@ -1,7 +1,8 @@
 """Token counts through a cache of digests, so that no text is ever encoded twice.
 
 The cache is a Parquet table of (`digest`, `n_tokens`) with one folder per tokenizer version. An
-entry depends only on its key, so whatever an interrupted or concurrent run appended is valid.
+entry depends only on its key, so whatever an interrupted or concurrent run appended is valid. It is
+read once and thinned in its scan, so a small run does not shuffle a large cache.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from tillscope.errors import require_columns
 from tillscope.llm.batches import batch_column
 from tillscope.llm.documents import whole_text
 from tillscope.llm.tokenizer_file import TokenizerFile
-from tillscope.operators.joins import fits_broadcast, lookup, possibly_in
+from tillscope.operators.joins import fits_broadcast, lookup, possibly_in, restricted_to
 from tillscope.sources import filesystem
 from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import constant_table
@@ -46,16 +47,17 @@ def count_tokens(
     )
     n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
     rows = materialize(digested.select("doc_id", "digest", n_bytes))
-    wanted = rows.select("digest").distinct()
+    wanted = rows.select("digest")
 
-    misses = materialize(wanted.join(_stored_counts(spark, folder), "digest", "left_anti"))
+    hits = restricted_to(_stored_counts(spark, folder), wanted)
+    counts = materialize(hits.dropDuplicates(["digest"]))
+    misses = materialize(wanted.distinct().join(counts, "digest", "left_anti"))
     if not misses.isEmpty():
         n_tokens = batch_column(partial(_counter, tokenizer), "long", F.col("content"))
-        counted = _one_text_each(digested, misses).select("digest", n_tokens.alias("n_tokens"))
+        texts = _one_text_each(digested, misses)
+        counted = materialize(texts.select("digest", n_tokens.alias("n_tokens")))
         counted.write.mode("append").parquet(folder)
-
-    stored = _stored_counts(spark, folder).join(wanted, "digest", "left_semi")
-    counts = materialize(stored.dropDuplicates(["digest"]))
+        counts = counts.union(counted)
     return lookup(rows, counts, ["digest"], "left").select("doc_id", "n_bytes", "n_tokens")
 
 
