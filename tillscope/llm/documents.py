@@ -59,7 +59,9 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]
         shifts.append((number, *so_far))
         so_far = [before + added for before, added in zip(so_far, sums, strict=True)]
     schema = ", ".join(["range int", *[f"{amount}_before long" for amount in amounts]])
-    shifted = ranged.join(F.broadcast(constant_table(rows.sparkSession, shifts, schema)), "range")
+    # Hashing the numbers would put several ranges into some tasks and leave others idle.
+    dealt = ranged.repartitionById(shifts[-1][0] + 1 if shifts else 1, "range")
+    shifted = dealt.join(F.broadcast(constant_table(rows.sparkSession, shifts, schema)), "range")
     up_to_here = (
         Window.partitionBy("range")
         .orderBy(*order)
