@@ -1,6 +1,7 @@
 import random
 import unicodedata
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, prose, stored_rows
 from tests.support import assert_rows
-from tillscope.llm import queries
+from tillscope.llm import decontamination, queries
 from tillscope.llm.batches import ngram_hashes, scramble
 from tillscope.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tillscope.sources.tables import constant_table
@@ -92,6 +93,17 @@ def test_disguised_copies_go_and_all_other_rows_stay(spark, without_broadcasts):
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+def test_only_suspects_meet_the_portions_of_a_large_benchmark(spark):
+    leaks = [(100 + item_id, f"{prose(item_id)} {text}") for item_id, text in ITEMS]
+    clean = [*ODD_ROWS, *[(200 + n, prose(f"clean {n}")) for n in range(200)]]
+    docs, matching = cluttered(documents(spark, [*clean, *leaks])), Matching(portion_entries=500)
+    search = decontamination._match_portion
+    with patch.object(decontamination, "_match_portion", wraps=search) as searches:
+        found = find_contamination(docs, benchmark_of(spark, ITEMS), matching)
+    assert [bag(call.args[0]) for call in searches.call_args_list] == [bag(leaks)] * 2
+    assert bag(found.select("doc_id", "item_id")) == bag((100 + n, n) for n, _ in ITEMS)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ITEMS, [])])
 def test_empty_tables(spark, rows, items):
     assert find_contamination(documents(spark, rows), benchmark_of(spark, items)).count() == 0

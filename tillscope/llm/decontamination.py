@@ -42,6 +42,10 @@ _WEIGHT_MASK = 15
 _TOP_WEIGHT = 8
 _BLOCKS, _BLOCK_BITS = 8, 8
 _SIEVE_BITS = 24
+# In the Bloom filter of a large benchmark, a shingle's top bits choose one of at most so many
+# 64-bit words, and the six bits at each of these shifts choose a bit of that word.
+_MOST_FILTER_WORDS = 4_000_000
+_FILTER_BIT_SHIFTS, _FILTER_WORD_SHIFT = range(4, 34, 6), 34
 _WINDOWS_PER_RUN = 4_096
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -55,7 +59,8 @@ class Matching:
     `similarity` is the weighted Dice coefficient of their sets of shingles. A shingle weighs 8,
     less one for every doubling of the items that have it, so shared wording counts for less.
     The benchmark is broadcast in portions of `portion_entries` shingles and index rows (plus at
-    most one item); each portion costs one pass over the documents.
+    most one item). However many there are, the documents are searched in one pass: with several
+    portions, that pass sets aside the documents that could match, and only these meet each portion.
     """
 
     shingle_words: int = 5
@@ -116,9 +121,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     require_columns(docs, ["doc_id", "text"], "documents")
     require_columns(benchmark, ["item_id", "text"], "benchmark")
     items = materialize(_weighted_items(benchmark, matching))
-    last = items.agg(F.max("portion")).first()[0] or 0
+    last = items.agg(F.max("portion")).first()[0]
+    if not last:
+        return _match_portion(docs, items, matching)
+    suspects = materialize(docs.select("doc_id", "text").where(_could_match(items, matching)))
     portions = [items.where(F.col("portion") == number) for number in range(last + 1)]
-    return reduce(DataFrame.union, [_match_portion(docs, part, matching) for part in portions])
+    # Matching them in turn keeps their broadcasts from being needed all at once.
+    matches = [materialize(_match_portion(suspects, part, matching)) for part in portions]
+    return reduce(DataFrame.union, matches)
 
 
 def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -187,6 +197,38 @@ def _match_portion(docs: DataFrame, items: DataFrame, matching: Matching) -> Dat
     ).where(F.col("similarity") >= matching.similarity)
 
 
+def _could_match(items: DataFrame, matching: Matching) -> Column:
+    """True for every text that matches any item, and for few others, by a bounded Bloom filter.
+
+    Items whose lengths have as many binary digits share one test: whether a window as long as the
+    longest of them could share as much weight as the lightest needs.
+    """
+    classes = items.groupBy(F.length(F.bin("length"))).agg(
+        F.max("length").alias("longest"),
+        _needed_weight(matching.similarity).alias("needed"),
+        F.sum("length").alias("shingles"),
+    )
+    rows, shingle = classes.collect(), F.col("shingle")
+    bloom = np.zeros(min(sum(row.shingles for row in rows), _MOST_FILTER_WORDS), np.int64)
+    places = [F.shiftright(shingle, by).bitwiseAND(63).cast("int") for by in _FILTER_BIT_SHIFTS]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    words = (
+        items.select(F.explode("item_shingles").alias("shingle"))
+        .groupBy(F.pmod(F.shiftright(shingle, _FILTER_WORD_SHIFT), F.lit(len(bloom))))
+        .agg(F.bit_or(reduce(lambda one, other: one.bitwiseOR(other), bits)))
+        .toArrow()
+    )
+    bloom[words[0].to_numpy()] = words[1].to_numpy()
+    needed = {row.longest: row.needed for row in rows}
+    return batch_column(partial(_screener, bloom, needed, matching), "boolean", whole_text())
+
+
+def _needed_weight(similarity: float) -> Column:
+    """Aggregate over items: the least weight that a window must share to match one of them."""
+    # A window weighs at least what it shares, so Dice >= s needs s / (2 - s) of the item.
+    return F.greatest(F.floor(F.min("item_weight") * (similarity / (2 - similarity))), F.lit(1))
+
+
 def _block(fingerprint: Column, block: int) -> Column:
     return F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
 
@@ -213,9 +255,7 @@ class _Lexicon:
     def of(cls, items: DataFrame, similarity: float) -> "_Lexicon":
         pairs = items.select(F.explode("item_shingles"), "length").toArrow()
         shingles, lengths = np.unique([column.to_numpy() for column in pairs.columns], axis=1)
-        # A window weighs at least what it shares, so Dice >= s needs s / (2 - s) of the item.
-        least = F.floor(F.min("item_weight") * (similarity / (2 - similarity)))
-        needed = items.groupBy("length").agg(F.greatest(least, F.lit(1)))
+        needed = items.groupBy("length").agg(_needed_weight(similarity))
         return cls(shingles, lengths, dict(needed.collect()))
 
 
@@ -247,6 +287,26 @@ def _item_fingerprints(items: pa.Array) -> pa.Array:
     return pa.array(whole, pa.int64())
 
 
+def _screener(
+    bloom: np.ndarray, needed: dict[int, int], matching: Matching
+) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to whether any window has enough shingles that pass the filter."""
+    shingle = _shingler(matching)
+
+    def screen(texts: pa.Array) -> pa.Array:
+        bare, offsets = shingle(texts)
+        words = bloom[(bare >> _FILTER_WORD_SHIFT) % len(bloom)]
+        bits = (words >> (bare >> by & 63) for by in _FILTER_BIT_SHIFTS)
+        hits = np.flatnonzero(reduce(np.bitwise_and, bits, 1))
+        weights, suspect = np.full(len(hits), _TOP_WEIGHT), np.zeros(len(texts), bool)
+        for length, weight in needed.items():
+            for text, _, _ in _window_starts(hits, weights, offsets, length, weight):
+                suspect[text] = True
+        return pa.array(suspect)
+
+    return screen
+
+
 def _run_finder(lexicon: _Lexicon, matching: Matching) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their runs of consecutive windows that could match an item."""
     shingle = _shingler(matching)
