@@ -1,6 +1,8 @@
 """Metrics, scores and segments on small tables with known answers."""
 
+import random
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_rows, at, column, line, lines_of, segmented_of
 from tillscope.errors import InvalidDataError
-from tillscope.functions.money import ratio_to_cents
+from tillscope.functions.money import MONEY, line_revenue, ratio_to_cents
 from tillscope.operators import charts, profiles, rfm, scoring, segments
 from tillscope.schema import AT_RISK, AVERAGE, CHAMPIONS, LOST, LOYAL, SCORES, SEGMENTS
 from tillscope.sources.tables import constant_table
@@ -25,6 +27,18 @@ def test_invoices_count_once_and_revenue_adds_up(spark):
     assert_rows(rfm.customer_metrics(lines), [(1, latest, 0, 2, 230.0, latest)])
 
 
+def test_revenue_is_exact_for_prices_of_any_size_and_precision(spark):
+    draw = random.Random(0)
+    prices = [0.0, 0.00005, 0.00015, 2.675, 0.1 + 0.2, 9_999_999_999.9999, 1e10, 5e-324]
+    prices += [round(draw.uniform(-1, 1) * 10 ** (n % 11), n % 6) for n in range(3_000)]
+    pairs = [(quantity, price) for price in prices for quantity in (0, 1, -7, 10**12)]
+    lines = constant_table(spark, pairs, "quantity long, unit_price double")
+    priced = lines.withColumn("revenue", line_revenue())
+    assert priced.schema["revenue"].dataType == MONEY
+    for quantity, price, revenue in priced.collect():
+        assert revenue == quantity * Decimal(str(price)).quantize(Decimal("1e-4"), ROUND_HALF_UP)
+
+
 @pytest.mark.parametrize(
     ("reference_date", "days"),
     [

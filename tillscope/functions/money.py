@@ -4,11 +4,16 @@ Sums of doubles depend on the order of addition, which on a cluster differs from
 noise would split customers who spent the same, so amounts stay decimal until they are published.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(38, 4)
+_UNITS_PER_ONE = 10**MONEY.scale
+# Below this amount, both a double and a long hold its number of smallest units exactly.
+_ORDINARY_AMOUNT = 1e10
 
 
 def is_positive_finite(number: Column) -> Column:
@@ -30,7 +35,14 @@ def line_revenue() -> Column:
     size = F.greatest(F.abs(quantity.cast("double")), F.lit(1)) * F.abs(price)
     too_large = (size >= 10.0 ** (MONEY.precision - MONEY.scale)) & (F.abs(price) < float("inf"))
     message = F.format_string("Revenue too large: quantity %s at unit_price %s", quantity, price)
-    return F.when(too_large, F.raise_error(message)).otherwise(quantity * exact_amount(price))
+    # Spark casts a double to a decimal by way of text. A price of whole units can skip that.
+    units = F.rint(price.cast("double") * _UNITS_PER_ONE)
+    ordinary = (size < _ORDINARY_AMOUNT) & (units / _UNITS_PER_ONE == price)
+    return (
+        F.when(ordinary, quantity * units.cast("long") * (Decimal(1) / _UNITS_PER_ONE))
+        .when(too_large, F.raise_error(message))
+        .otherwise(quantity * exact_amount(price))
+    )
 
 
 def ratio_to_cents(numerator: Column, denominator: Column) -> Column:
