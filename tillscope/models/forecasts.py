@@ -37,6 +37,10 @@ PREDICTORS = {
     "log_typical_invoice": "mean_log_invoice",
 }
 _RIDGE = 1e-3
+# Spend is levelled in bands of 0, 1-2, 3-6, 7-14, 15-30 and more invoices in the last quarter. A
+# band with so many examples is trusted halfway.
+_BANDS, _HALF_TRUST_ROWS = 6, 30
+_BAND = f"least(length(bin(quarter_invoices + 1)), {_BANDS}) - 1"
 
 Fit = Callable[[DataFrame], PipelineModel]
 
@@ -68,6 +72,24 @@ def _seasonal_ratio(fitted: DataFrame, numerator: str, denominator: str) -> str:
     return f"({overall}D + ({excess}) / greatest({' + '.join(overlaps)}, 1))"
 
 
+def _band_ratio(fitted: DataFrame, estimate: str) -> str:
+    """A formula for how much more of an `estimate` came about in a customer's band than overall."""
+    sums = fitted.groupBy(F.expr(_BAND).alias("band")).agg(
+        F.count("*").alias("examples"),
+        F.sum(F.col("actual_revenue").cast("double")).alias("actual"),
+        F.sum(estimate).alias("estimated"),
+    )
+    bands = [row for row in sorted(sums.collect()) if row.estimated > 0]
+    if not any(row.actual for row in bands):
+        return "1D"
+    overall = sum(row.actual for row in bands) / sum(row.estimated for row in bands)
+    ratios = [1.0] * _BANDS
+    for band, examples, actual, estimated in bands:
+        trust = examples / (examples + _HALF_TRUST_ROWS)
+        ratios[band] += trust * (actual / estimated / overall - 1)
+    return f"array({', '.join(f'{ratio}D' for ratio in ratios)})[{_BAND}]"
+
+
 def fit_lapse_risk(training: DataFrame) -> PipelineModel:
     """A logistic regression that adds `risk`, the probability of no purchase within the horizon.
 
@@ -103,7 +125,8 @@ def fit_future_spend(training: DataFrame) -> PipelineModel:
     """A two-part model that adds `predicted_revenue`: the chance to buy, times the spend if so.
 
     That spend is fitted on a log scale, which says who spends more but not how much. So the
-    product is scaled, season by season, until its total is the revenue that really came about.
+    product is scaled towards the revenue that really came about, first by how often the customer
+    has bought of late and then season by season.
     """
     lapse = fit_lapse_risk(training)
     buyers = lapse.transform(training.where(F.col("actual_revenue") > 0)).withColumn(
@@ -115,7 +138,9 @@ def fit_future_spend(training: DataFrame) -> PipelineModel:
     else:
         amount = GeneralizedLinearRegression(predictionCol="log_spend", regParam=_RIDGE).fit(buyers)
         stages, per_account = [amount], f"exp(least(log_spend, {highest}D))"
-    stages = [*lapse.stages, *stages, _adding(unscaled=f"(1 - risk) * accounts * {per_account}")]
+    stages = [*lapse.stages, *stages, _adding(product=f"(1 - risk) * accounts * {per_account}")]
+    by_band = _band_ratio(PipelineModel(stages).transform(training), "product")
+    stages = [*stages, _adding(unscaled=f"product * {by_band}")]
     fitted = PipelineModel(stages).transform(training)
     level = _seasonal_ratio(fitted, "actual_revenue / if(window > 0, window, 1)", "unscaled")
     return PipelineModel([*stages, _adding(predicted_revenue=f"unscaled * greatest({level}, 0)")])
