@@ -77,6 +77,20 @@ def test_pruning_and_the_index_lose_no_match(spark, matching):
     assert_rows(found, expected)
 
 
+def test_similar_copies_are_found_however_far_their_fingerprints_are(spark):
+    # Made-up items, and copies with one word replaced. Shared wording makes an edit weigh more.
+    alike = [(100 + n, f"{prose('alike', 70)} answer{n}") for n in range(64)]
+    items, rows = [*[(n, prose(f"item {n}", 30)) for n in range(4)], *alike], []
+    for _, text in items[:5]:
+        words = text.split()
+        for place in range(0, len(words), 3):
+            rows.append((len(rows), " ".join([*words[:place], "edited", *words[place + 1 :]])))
+    expected = list(every_window_against_every_item(rows, items, Matching(radius=64)))
+    assert {match[0] for match in expected} == set(range(len(rows)))
+    assert any(match[3] > 23 for match in expected)
+    assert_rows(find_contamination(documents(spark, rows), benchmark_of(spark, items)), expected)
+
+
 def test_disguised_copies_go_and_all_other_rows_stay(spark, without_broadcasts):
     item = ITEMS[2][1]
     leaks = [

@@ -1,12 +1,13 @@
-"""Finding benchmark items inside documents, with SimHash windows and a multi-index Hamming search.
+"""Finding benchmark items inside documents, with sliding windows of weighted shingles.
 
-For every length that an item has, a window of that many shingles slides over each document and
-gets a weighted SimHash fingerprint. Fingerprints are cut into blocks; two within the radius differ
-in at most `radius // blocks` bits of some block, so an equi-join on the blocks finds them all
-(Norouzi et al., 2012). The exact weighted similarity of the shingles then decides.
+For every length that an item has, a window of that many shingles slides over each document. One
+that shares too little weight with all items of its length together is passed over, which spares
+nearly all windows of a clean corpus. An index from shingles to items pairs each other window with
+the items that it shares enough with. Neither bound loses a match, and the exact weighted similarity
+of the shingles then decides.
 
-A window that shares too little weight with the items of its length to pass that last test is not
-fingerprinted. This bound changes no result and spares nearly all windows of a clean corpus.
+A match also states how far the two weighted SimHash fingerprints are apart. That distance cannot
+choose the candidates: no radius short of all 64 bits holds every window that is similar enough.
 """
 
 import unicodedata
@@ -40,7 +41,6 @@ from tillscope.sources.scratch import materialize
 # A weighted shingle is one long: its hash, with its weight in the lowest four bits.
 _WEIGHT_MASK = 15
 _TOP_WEIGHT = 8
-_BLOCKS, _BLOCK_BITS = 8, 8
 _SIEVE_BITS = 24
 # In the Bloom filter of a large benchmark, a shingle's top bits choose one of at most so many
 # 64-bit words, and the six bits at each of these shifts choose a bit of that word.
@@ -49,7 +49,7 @@ _FILTER_BIT_SHIFTS, _FILTER_WORD_SHIFT = range(4, 34, 6), 34
 _WINDOWS_PER_RUN = 4_096
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-_RUNS = "array<struct<length: int, first: int, shingles: array<long>, fingerprints: array<long>>>"
+_RUNS = "array<struct<item: long, first: int, shingles: array<long>, fingerprints: array<long>>>"
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ class Matching:
 
     `similarity` is the weighted Dice coefficient of their sets of shingles. A shingle weighs 8,
     less one for every doubling of the items that have it, so shared wording counts for less.
+    By default it alone decides; a `radius` below 64 also demands fingerprints within so many bits.
     The benchmark is broadcast in portions of `portion_entries` shingles and index rows (plus at
     most one item). However many there are, the documents are searched in one pass: with several
     portions, that pass sets aside the documents that could match, and only these meet each portion.
@@ -65,19 +66,13 @@ class Matching:
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 15
+    radius: int = 64
     portion_entries: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 0 <= self.radius <= 64:
             raise ValueError(f"{self} is out of range")
 
-    @property
-    def flips(self) -> list[int]:
-        """The ways in which the closest block of two fingerprints within the radius can differ."""
-        most = self.radius // _BLOCKS
-        return [flip for flip in range(1 << _BLOCK_BITS) if flip.bit_count() <= most]
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -145,7 +140,8 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     weighted = lookup(listed, materialize(listed.groupBy("shingle").agg(weight)), ["shingle"])
     items = weighted.groupBy("item_id", "wording").agg(
         F.collect_list(F.col("shingle") + F.col("weight")).alias("all_shingles"),
-        (F.count("*") + _BLOCKS * len(matching.flips)).alias("entries"),
+        # A shingle travels twice: with its item, and as a row of the index.
+        (2 * F.count("*")).alias("entries"),
     )
     every = F.col("all_shingles")
     return running_totals(items, ["entries", "wording", "item_id"], ["entries"]).select(
@@ -165,25 +161,8 @@ def _match_portion(docs: DataFrame, items: DataFrame, matching: Matching) -> Dat
     windows = docs.select(
         "doc_id", *row_key(), F.inline(batch_column(finder, _RUNS, whole_text()))
     ).select("*", F.posexplode("fingerprints").alias("shift", "fingerprint"))
-    probes = windows.select("*", _blocks_of("fingerprint"))
-    index = (
-        items.select("item", "length", "item_fingerprint", _blocks_of("item_fingerprint"))
-        .withColumn("flip", F.explode(F.lit(matching.flips)))
-        .withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip")))
-    )
+    candidates = windows.join(F.broadcast(items), "item")
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    # A pair meets once in every block that is close enough; the first of them speaks for it.
-    first_close_block = F.coalesce(
-        *[
-            F.when(F.bit_count(_block(difference, block)) <= matching.radius // _BLOCKS, block)
-            for block in range(_BLOCKS)
-        ]
-    )
-    candidates = (
-        probes.join(F.broadcast(index), ["length", "block", "bits"])
-        .where((F.bit_count(difference) <= matching.radius) & (first_close_block == F.col("block")))
-        .join(F.broadcast(items.select("item", "item_id", "item_shingles", "item_weight")), "item")
-    )
     window = F.array_distinct(F.slice("shingles", F.col("shift") + 1, F.col("length")))
     shared = _weight(F.array_intersect(window, "item_shingles"))
     return candidates.select(
@@ -194,7 +173,7 @@ def _match_portion(docs: DataFrame, items: DataFrame, matching: Matching) -> Dat
         (F.col("first") + F.col("shift")).alias("first_word"),
         (F.col("length") + matching.shingle_words - 1).alias("n_words"),
         evaluated_once(similarity=2 * shared / (_weight(window) + F.col("item_weight"))),
-    ).where(F.col("similarity") >= matching.similarity)
+    ).where((F.col("similarity") >= matching.similarity) & (F.col("distance") <= matching.radius))
 
 
 def _could_match(items: DataFrame, matching: Matching) -> Column:
@@ -205,7 +184,7 @@ def _could_match(items: DataFrame, matching: Matching) -> Column:
     """
     classes = items.groupBy(F.length(F.bin("length"))).agg(
         F.max("length").alias("longest"),
-        _needed_weight(matching.similarity).alias("needed"),
+        F.min(_needed_weight(matching.similarity)).alias("needed"),
         F.sum("length").alias("shingles"),
     )
     rows, shingle = classes.collect(), F.col("shingle")
@@ -224,18 +203,9 @@ def _could_match(items: DataFrame, matching: Matching) -> Column:
 
 
 def _needed_weight(similarity: float) -> Column:
-    """Aggregate over items: the least weight that a window must share to match one of them."""
+    """The least weight that a window must share with an item to match it."""
     # A window weighs at least what it shares, so Dice >= s needs s / (2 - s) of the item.
-    return F.greatest(F.floor(F.min("item_weight") * (similarity / (2 - similarity))), F.lit(1))
-
-
-def _block(fingerprint: Column, block: int) -> Column:
-    return F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-
-
-def _blocks_of(name: str) -> Column:
-    blocks = [_block(F.col(name), block) for block in range(_BLOCKS)]
-    return F.posexplode(F.array(*blocks)).alias("block", "bits")
+    return F.greatest(F.floor(F.col("item_weight") * (similarity / (2 - similarity))), F.lit(1))
 
 
 def _weight(shingles: Column) -> Column:
@@ -245,18 +215,46 @@ def _weight(shingles: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class _Lexicon:
-    """Sorted (weighted shingle, item length) pairs, and the weight each length needs."""
+    """Sorted (weighted shingle, item length) pairs, and the weight each length needs.
+
+    From `offsets[i]` up to `offsets[i + 1]` lie the items with pair `i`, and the weight each needs.
+    """
 
     shingles: np.ndarray
     lengths: np.ndarray
     needed: dict[int, int]
+    offsets: np.ndarray
+    items: np.ndarray
+    item_needs: np.ndarray
 
     @classmethod
     def of(cls, items: DataFrame, similarity: float) -> "_Lexicon":
-        pairs = items.select(F.explode("item_shingles"), "length").toArrow()
-        shingles, lengths = np.unique([column.to_numpy() for column in pairs.columns], axis=1)
-        needed = items.groupBy("length").agg(_needed_weight(similarity))
-        return cls(shingles, lengths, dict(needed.collect()))
+        need = _needed_weight(similarity)
+        index = items.select(F.explode("item_shingles"), "length", "item", need).toArrow()
+        rows = np.array([column.to_numpy() for column in index.columns])
+        rows = rows[:, np.lexsort((rows[1], rows[0]))]
+        pairs, counts = np.unique(rows[:2], axis=1, return_counts=True)
+        needed = items.groupBy("length").agg(F.min(need))
+        return cls(*pairs, dict(needed.collect()), offsets_of(counts), *rows[2:])
+
+    def item_windows(
+        self, hits: np.ndarray, pairs: np.ndarray, size: int, length: int
+    ) -> Iterator[tuple[int, int, int]]:
+        """Runs (item, first start, last start) of the windows that share enough with one item.
+
+        The windows lie in a stretch of `size` shingles that has the `pairs` at the places `hits`.
+        """
+        counts = self.offsets[pairs + 1] - self.offsets[pairs]
+        rows = ranges(self.offsets[pairs], counts)
+        order = np.argsort(self.items[rows], kind="stable")
+        rows, hits = rows[order], np.repeat(hits, counts)[order]
+        weights = np.repeat(self.shingles[pairs] & _WEIGHT_MASK, counts)[order]
+        items, heads, sizes = np.unique(self.items[rows], return_index=True, return_counts=True)
+        needs, stretch = self.item_needs[rows[heads]], np.array([0, size])
+        for n in np.flatnonzero(np.add.reduceat(weights, heads) >= needs):
+            own = slice(heads[n], heads[n] + sizes[n])
+            for _, *starts in _window_starts(hits[own], weights[own], stretch, length, needs[n]):
+                yield items[n], *starts
 
 
 def _shingler(matching: Matching) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
@@ -313,7 +311,7 @@ def _run_finder(lexicon: _Lexicon, matching: Matching) -> Callable[[pa.Array], p
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[lexicon.shingles >> (64 - _SIEVE_BITS)] = True
     longs = pa.list_(pa.int64())
-    fields = {"length": pa.int32(), "first": pa.int32(), "shingles": longs, "fingerprints": longs}
+    fields = {"item": pa.int64(), "first": pa.int32(), "shingles": longs, "fingerprints": longs}
 
     def find_runs(texts: pa.Array) -> pa.Array:
         bare, offsets = shingle(texts)
@@ -326,12 +324,16 @@ def _run_finder(lexicon: _Lexicon, matching: Matching) -> Callable[[pa.Array], p
 
         runs = [[] for _ in range(len(texts))]
         for length in np.unique(lengths).tolist():
-            hits = places[lengths == length]
+            hits, pairs = places[lengths == length], entries[lengths == length]
             weights, needed = shingles[hits] & _WEIGHT_MASK, lexicon.needed[length]
-            for text, first, last in _window_starts(hits, weights, offsets, length, needed):
-                covered = shingles[first : min(last + length, offsets[text + 1])]
-                fingerprints = window_fingerprints(covered, min(length, len(covered)))
-                runs[text].append((length, first - offsets[text], covered, fingerprints))
+            for text, begin, end in _window_starts(hits, weights, offsets, length, needed):
+                stretch = shingles[begin : min(end + length, offsets[text + 1])]
+                near = slice(*np.searchsorted(hits, [begin, begin + len(stretch)]))
+                found = lexicon.item_windows(hits[near] - begin, pairs[near], len(stretch), length)
+                for item, first, last in found:
+                    covered = stretch[first : last + length]
+                    fingerprints = window_fingerprints(covered, min(length, len(covered)))
+                    runs[text].append((item, begin + first - offsets[text], covered, fingerprints))
         return pa.array(runs, pa.list_(pa.struct(fields)))
 
     return find_runs
