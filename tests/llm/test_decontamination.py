@@ -104,9 +104,28 @@ def test_disguised_copies_go_and_all_other_rows_stay(spark, without_broadcasts):
     items = [*ITEMS, ITEMS[2], (None, item), (20, None), (21, ""), (22, "one")]
     docs = cluttered(documents(spark, [*clean, *leaks]))
     kept = drop_contaminated(docs, cluttered(benchmark_of(spark, items)))
+    clean.remove((1, "one"))  # A verbatim copy of item 22.
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(portion_entries=6)], ids=["defaults", "in portions"]
+)
+def test_items_shorter_than_a_shingle_match_as_a_whole(spark, matching):
+    # These benchmark items are made up for the test.
+    short = ["Zebra", "blue whale", "red fox den", "four old grey owls"]
+    items = [ITEMS[0], *enumerate(short, start=1), (5, "?!")]
+    rows = [
+        *items,
+        (10, f"{prose(1, 7)} FOUR old, grey owls; red fox den, blue whale, zebra {ITEMS[0][1]}"),
+        *enumerate(["zebras", "whale blue", "whale", "red fox", "four old grey hens"], start=20),
+    ]
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), matching)
+    places = {4: (7, 4), 3: (11, 3), 2: (14, 2), 1: (16, 1), 0: (17, 12)}
+    alone = [(n, n, 1.0, 0, 0, n_words) for n, (_, n_words) in places.items()]
+    assert_rows(found, [*alone, *[(10, n, 1.0, 0, *place) for n, place in places.items()]])
+
+
 def test_only_suspects_meet_the_portions_of_a_large_benchmark(spark):
     leaks = [(100 + item_id, f"{prose(item_id)} {text}") for item_id, text in ITEMS]
     clean = [*ODD_ROWS, *[(200 + n, prose(f"clean {n}")) for n in range(200)]]

@@ -30,6 +30,7 @@ from tillscope.llm.batches import (
     batch_column,
     ngram_hashes,
     offsets_of,
+    owners,
     ranges,
     scramble,
     split_words,
@@ -49,6 +50,7 @@ _FILTER_BIT_SHIFTS, _FILTER_WORD_SHIFT = range(4, 34, 6), 34
 _WINDOWS_PER_RUN = 4_096
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+_SHINGLES = "array<struct<shingle: long, width: int>>"
 _RUNS = "array<struct<item: long, first: int, shingles: array<long>, fingerprints: array<long>>>"
 
 
@@ -81,10 +83,11 @@ def find_contamination(
 
     The columns are `similarity`, `distance` in bits, `first_word` from 0 and the item's `n_words`.
     Words are runs of letters and digits, compared without case or compatibility forms. A document
-    shorter than an item is one window. Null texts, and texts or items with fewer words than a
-    shingle, match nothing. Repeated rows give one result, and the earliest of equal windows wins. A
-    null id is one more id. Texts of any length are searched whole, an empty table gives no rows,
-    and other columns are ignored.
+    shorter than an item is one window. An item with fewer words than a shingle is one shingle, and
+    matches wherever all its words stand in a row. Null texts, and texts or items without a word,
+    match nothing. Repeated rows give one result, and the earliest of equal windows wins. A null id
+    is one more id. Texts of any length are searched whole, an empty table gives no rows, and other
+    columns are ignored.
     """
     best = F.max(F.struct("similarity", -F.col("first_word"), "distance", "first_word", "n_words"))
     found = _matches(docs, benchmark, matching).groupBy("doc_id", "item_id").agg(best.alias("best"))
@@ -127,18 +130,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 
 def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct item with its weighted shingles, its fingerprint and its portion."""
-    shingles = batch_column(partial(_shingle_lists, matching), "array<long>", F.col("text"))
+    """Each distinct item with its weighted shingles of `width` words, fingerprint and portion."""
+    shingles = batch_column(partial(_shingle_lists, matching), _SHINGLES, F.col("text"))
     distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
     listed = materialize(
-        distinct.select(
-            "item_id", F.xxhash64("text").alias("wording"), F.explode(shingles).alias("shingle")
-        )
+        distinct.select("item_id", F.xxhash64("text").alias("wording"), F.inline(shingles))
     )
     doublings = F.length(F.bin(F.count_distinct("wording"))) - 1
     weight = F.greatest(_TOP_WEIGHT - doublings, F.lit(1)).alias("weight")
     weighted = lookup(listed, materialize(listed.groupBy("shingle").agg(weight)), ["shingle"])
-    items = weighted.groupBy("item_id", "wording").agg(
+    items = weighted.groupBy("item_id", "wording", "width").agg(
         F.collect_list(F.col("shingle") + F.col("weight")).alias("all_shingles"),
         # A shingle travels twice: with its item, and as a row of the index.
         (2 * F.count("*")).alias("entries"),
@@ -148,6 +149,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         "item_id",
         F.col("entries_before").alias("item"),
         F.floor(F.col("entries_before") / matching.portion_entries).alias("portion"),
+        "width",
         F.size(every).alias("length"),
         F.array_distinct(every).alias("item_shingles"),
         _weight(F.array_distinct(every)).alias("item_weight"),
@@ -157,7 +159,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _match_portion(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """All verified windows for one bounded portion of the items, without a shuffle."""
-    finder = partial(_run_finder, _Lexicon.of(items, matching.similarity), matching)
+    finder = partial(_run_finder, _Lexicon.of(items, matching.similarity))
     windows = docs.select(
         "doc_id", *row_key(), F.inline(batch_column(finder, _RUNS, whole_text()))
     ).select("*", F.posexplode("fingerprints").alias("shift", "fingerprint"))
@@ -171,7 +173,7 @@ def _match_portion(docs: DataFrame, items: DataFrame, matching: Matching) -> Dat
         "item_id",
         F.bit_count(difference).alias("distance"),
         (F.col("first") + F.col("shift")).alias("first_word"),
-        (F.col("length") + matching.shingle_words - 1).alias("n_words"),
+        (F.col("length") + F.col("width") - 1).alias("n_words"),
         evaluated_once(similarity=2 * shared / (_weight(window) + F.col("item_weight"))),
     ).where((F.col("similarity") >= matching.similarity) & (F.col("distance") <= matching.radius))
 
@@ -179,10 +181,10 @@ def _match_portion(docs: DataFrame, items: DataFrame, matching: Matching) -> Dat
 def _could_match(items: DataFrame, matching: Matching) -> Column:
     """True for every text that matches any item, and for few others, by a bounded Bloom filter.
 
-    Items whose lengths have as many binary digits share one test: whether a window as long as the
-    longest of them could share as much weight as the lightest needs.
+    Items of one width whose lengths have as many binary digits share one test: whether a window as
+    long as the longest of them could share as much weight as the lightest needs.
     """
-    classes = items.groupBy(F.length(F.bin("length"))).agg(
+    classes = items.groupBy("width", F.length(F.bin("length"))).agg(
         F.max("length").alias("longest"),
         F.min(_needed_weight(matching.similarity)).alias("needed"),
         F.sum("length").alias("shingles"),
@@ -198,8 +200,10 @@ def _could_match(items: DataFrame, matching: Matching) -> Column:
         .toArrow()
     )
     bloom[words[0].to_numpy()] = words[1].to_numpy()
-    needed = {row.longest: row.needed for row in rows}
-    return batch_column(partial(_screener, bloom, needed, matching), "boolean", whole_text())
+    needed = {}
+    for row in rows:
+        needed.setdefault(row.width, {})[row.longest] = row.needed
+    return batch_column(partial(_screener, bloom, needed), "boolean", whole_text())
 
 
 def _needed_weight(similarity: float) -> Column:
@@ -218,11 +222,13 @@ class _Lexicon:
     """Sorted (weighted shingle, item length) pairs, and the weight each length needs.
 
     From `offsets[i]` up to `offsets[i + 1]` lie the items with pair `i`, and the weight each needs.
+    `widths` are the numbers of words that the shingles have.
     """
 
     shingles: np.ndarray
     lengths: np.ndarray
     needed: dict[int, int]
+    widths: list[int]
     offsets: np.ndarray
     items: np.ndarray
     item_needs: np.ndarray
@@ -230,12 +236,13 @@ class _Lexicon:
     @classmethod
     def of(cls, items: DataFrame, similarity: float) -> "_Lexicon":
         need = _needed_weight(similarity)
-        index = items.select(F.explode("item_shingles"), "length", "item", need).toArrow()
-        rows = np.array([column.to_numpy() for column in index.columns])
+        index = items.select(F.explode("item_shingles"), "length", "item", need, "width").toArrow()
+        rows = np.array([column.to_numpy() for column in index.columns[:4]])
         rows = rows[:, np.lexsort((rows[1], rows[0]))]
         pairs, counts = np.unique(rows[:2], axis=1, return_counts=True)
         needed = items.groupBy("length").agg(F.min(need))
-        return cls(*pairs, dict(needed.collect()), offsets_of(counts), *rows[2:])
+        widths = index["width"].unique().to_pylist()
+        return cls(*pairs, dict(needed.collect()), widths, offsets_of(counts), *rows[2:])
 
     def item_windows(
         self, hits: np.ndarray, pairs: np.ndarray, size: int, length: int
@@ -257,8 +264,8 @@ class _Lexicon:
                 yield items[n], *starts
 
 
-def _shingler(matching: Matching) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their shingles, as yet without weight, and their offsets."""
+def _word_hasher() -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the hashes of their words, and their offsets."""
     find_words = regex.compile(_WORD).findall
 
     def word_hashes(tokens: list[str]) -> Iterator[list[int]]:
@@ -267,17 +274,31 @@ def _shingler(matching: Matching) -> Callable[[pa.Array], tuple[np.ndarray, np.n
             yield [xxh64_intdigest(word.encode()) for word in words]
 
     memo = WordMemo(word_hashes, "Q")
+    return lambda texts: memo(*split_words(texts))
 
-    def shingle(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, offsets = ngram_hashes(*memo(*split_words(texts)), matching.shingle_words)
-        return hashes.view(np.int64) & ~_WEIGHT_MASK, offsets
 
-    return shingle
+def _shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of `width` hashed words, as yet without weight, and their offsets."""
+    hashes, offsets = ngram_hashes(words, offsets, width)
+    return hashes.view(np.int64) & ~_WEIGHT_MASK, offsets
 
 
 def _shingle_lists(matching: Matching) -> Callable[[pa.Array], pa.Array]:
-    shingle = _shingler(matching)
-    return lambda texts: as_lists(*shingle(texts))
+    """A function from items to their shingles, which are no wider than the item has words."""
+    hash_words = _word_hasher()
+
+    def shingle(texts: pa.Array) -> pa.Array:
+        words, word_offsets = hash_words(texts)
+        widths = np.clip(np.diff(word_offsets), 1, matching.shingle_words).astype(np.int32)
+        offsets = offsets_of(np.diff(word_offsets) - widths + 1)
+        shingles, own_widths = np.zeros(offsets[-1], np.int64), widths[owners(offsets)]
+        for width in np.unique(own_widths).tolist():
+            bare, starts = _shingles(words, word_offsets, width)
+            shingles[own_widths == width] = bare[widths[owners(starts)] == width]
+        fields = pa.StructArray.from_arrays([shingles, own_widths], ["shingle", "width"])
+        return as_lists(fields, offsets)
+
+    return shingle
 
 
 def _item_fingerprints(items: pa.Array) -> pa.Array:
@@ -286,35 +307,36 @@ def _item_fingerprints(items: pa.Array) -> pa.Array:
 
 
 def _screener(
-    bloom: np.ndarray, needed: dict[int, int], matching: Matching
+    bloom: np.ndarray, needed: dict[int, dict[int, int]]
 ) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to whether any window has enough shingles that pass the filter."""
-    shingle = _shingler(matching)
+    hash_words = _word_hasher()
 
     def screen(texts: pa.Array) -> pa.Array:
-        bare, offsets = shingle(texts)
-        words = bloom[(bare >> _FILTER_WORD_SHIFT) % len(bloom)]
-        bits = (words >> (bare >> by & 63) for by in _FILTER_BIT_SHIFTS)
-        hits = np.flatnonzero(reduce(np.bitwise_and, bits, 1))
-        weights, suspect = np.full(len(hits), _TOP_WEIGHT), np.zeros(len(texts), bool)
-        for length, weight in needed.items():
-            for text, _, _ in _window_starts(hits, weights, offsets, length, weight):
-                suspect[text] = True
+        hashed, suspect = hash_words(texts), np.zeros(len(texts), bool)
+        for width, by_length in needed.items():
+            bare, offsets = _shingles(*hashed, width)
+            words = bloom[(bare >> _FILTER_WORD_SHIFT) % len(bloom)]
+            bits = (words >> (bare >> by & 63) for by in _FILTER_BIT_SHIFTS)
+            hits = np.flatnonzero(reduce(np.bitwise_and, bits, 1))
+            weights = np.full(len(hits), _TOP_WEIGHT)
+            for length, weight in by_length.items():
+                for text, _, _ in _window_starts(hits, weights, offsets, length, weight):
+                    suspect[text] = True
         return pa.array(suspect)
 
     return screen
 
 
-def _run_finder(lexicon: _Lexicon, matching: Matching) -> Callable[[pa.Array], pa.Array]:
+def _run_finder(lexicon: _Lexicon) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their runs of consecutive windows that could match an item."""
-    shingle = _shingler(matching)
+    hash_words = _word_hasher()
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[lexicon.shingles >> (64 - _SIEVE_BITS)] = True
     longs = pa.list_(pa.int64())
     fields = {"item": pa.int64(), "first": pa.int32(), "shingles": longs, "fingerprints": longs}
 
-    def find_runs(texts: pa.Array) -> pa.Array:
-        bare, offsets = shingle(texts)
+    def runs_among(bare: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, tuple]]:
         sieved = np.flatnonzero(sieve[bare >> (64 - _SIEVE_BITS)])
         low = np.searchsorted(lexicon.shingles, bare[sieved])
         counts = np.searchsorted(lexicon.shingles, bare[sieved] | _WEIGHT_MASK, "right") - low
@@ -322,7 +344,6 @@ def _run_finder(lexicon: _Lexicon, matching: Matching) -> Callable[[pa.Array], p
         shingles, lengths = bare | _TOP_WEIGHT, lexicon.lengths[entries]
         shingles[places] = lexicon.shingles[entries]
 
-        runs = [[] for _ in range(len(texts))]
         for length in np.unique(lengths).tolist():
             hits, pairs = places[lengths == length], entries[lengths == length]
             weights, needed = shingles[hits] & _WEIGHT_MASK, lexicon.needed[length]
@@ -333,7 +354,13 @@ def _run_finder(lexicon: _Lexicon, matching: Matching) -> Callable[[pa.Array], p
                 for item, first, last in found:
                     covered = stretch[first : last + length]
                     fingerprints = window_fingerprints(covered, min(length, len(covered)))
-                    runs[text].append((item, begin + first - offsets[text], covered, fingerprints))
+                    yield text, (item, begin + first - offsets[text], covered, fingerprints)
+
+    def find_runs(texts: pa.Array) -> pa.Array:
+        hashed, runs = hash_words(texts), [[] for _ in range(len(texts))]
+        for width in lexicon.widths:
+            for text, run in runs_among(*_shingles(*hashed, width)):
+                runs[text].append(run)
         return pa.array(runs, pa.list_(pa.struct(fields)))
 
     return find_runs
