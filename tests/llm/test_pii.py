@@ -105,6 +105,24 @@ def test_discovered_spans_are_redacted_in_order_with_the_seeds(spark, without_br
     assert bag(redacted.select("doc_id", "text")) == bag(row[::2] for row in rows)
 
 
+def test_trusted_contexts_reveal_spaced_numbers_addresses_and_brief_values(spark):
+    rows = [
+        *[(f"ring us +1 555 010 00{n:02}", "ring us [PHONE]") for n in range(20)],
+        *[(f"write to kim{n}@example.org", "write to [EMAIL]") for n in range(20)],
+        ("ring us 555 010 0099, 24 hours", "ring us [IDENTIFIER], 24 hours"),
+        ("ring us (555) 010-0098.", "ring us [IDENTIFIER]."),
+        ("ring us 4711", "ring us [IDENTIFIER]"),
+        ("write to kim@intranet.", "write to [IDENTIFIER]."),
+        ("write to kim+desk@intranet", "write to [IDENTIFIER]"),
+        ("🙂 555 010 0099 is kim@intranet", "🙂 [IDENTIFIER] is [IDENTIFIER]"),
+        *[(text, text) for text in ["page 4711 of 555", "lot 555 010 0097", "ring us today at 9"]],
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(rows)])
+    assert bag(redact_pii(docs).select("text")) == bag(row[1:] for row in rows)
+    for row in find_pii(docs, Bootstrap(iterations=1)).collect():
+        assert len(row.spans) == rows[row.doc_id][1].count("[")
+
+
 def test_seeds_beyond_the_broadcast_limit_shuffle_no_text(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings(BROADCAST_BYTES_SETTING, 1_000)

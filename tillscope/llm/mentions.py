@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,9 +22,12 @@ SEED_FORMATS = {
 }
 KINDS = tuple(SEED_FORMATS)
 
-# Any other identifier: letters and digits, perhaps joined by punctuation, with enough digits.
+# Any other identifier: letters and digits, perhaps joined by punctuation, with a digit or an @.
 _IDENTIFIER = regex.compile(r"[\p{L}\p{N}]++(?:[._/:@-][\p{L}\p{N}]++)*+")
-_TOKEN_WITH_DIGIT = regex.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+_ADDRESS = regex.compile(r"@?\w++(?:[./:@%+'-]++\w++)*+")
+_TOKEN_WITH_DIGIT_OR_AT = regex.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_BETWEEN_DIGIT_GROUPS = regex.compile(r"[\p{Zs}\p{Pd}\t()/]++")
+# A value with less than this and no @ is brief: the same "24" means something else in each place.
 _FEWEST_CHARACTERS, _FEWEST_DIGITS = 7, 4
 _CONTEXT_CHARACTERS = 64
 
@@ -46,10 +50,10 @@ class Mention(NamedTuple):
     patterns: list[str]
 
 
-def mentions(text: Column) -> Column:
+def mentions(text: Column, brief: bool = False) -> Column:
     """The array of `mentions_in` a text that is not null."""
     fields = "start: int, end: int, kind: string, value: string, patterns: array<string>"
-    return batch_column(lambda: _mention_lists, f"array<struct<{fields}>>", text)
+    return batch_column(lambda: partial(_mention_lists, brief), f"array<struct<{fields}>>", text)
 
 
 def searchable(texts: pa.Array) -> list[str]:
@@ -70,21 +74,55 @@ def seeds_in(text: str) -> Iterator[tuple[int, int, str]]:
                 yield *match.span(), kind
 
 
-def mentions_in(text: str) -> Iterator[Mention]:
-    """The seed entities, then the other identifiers that overlap none of them."""
+def mentions_in(text: str, brief: bool = False) -> Iterator[Mention]:
+    """The seed entities, then the other identifiers that overlap none of them and are not brief.
+
+    With `brief`, only the brief identifiers instead.
+    """
     seeded = bytearray(len(text))
     for start, end, kind in seeds_in(text):
         seeded[start:end] = b"\1" * (end - start)
-        yield _mention(text, start, end, kind)
-    for token in _TOKEN_WITH_DIGIT.finditer(text):
-        for match in _IDENTIFIER.finditer(text, *token.span()):
-            telling = len(match[0]) >= _FEWEST_CHARACTERS and _n_digits(match[0]) >= _FEWEST_DIGITS
-            if telling and seeded.find(1, *match.span()) < 0:
-                yield _mention(text, *match.span(), None)
+        if not brief:
+            yield _mention(text, start, end, kind)
+    for start, end in _identifiers(text, seeded):
+        if _is_brief(text[start:end]) == brief:
+            yield _mention(text, start, end, None)
 
 
-def _mention_lists(texts: pa.Array) -> pa.Array:
-    found = [list(mentions_in(text)) for text in searchable(texts)]
+def _identifiers(text: str, seeded: bytearray) -> list[tuple[int, int]]:
+    """The spans outside seeds: each word with a digit or an @, and each run of digit groups."""
+    groups, addresses = [], []
+    for token in _TOKEN_WITH_DIGIT_OR_AT.finditer(text):
+        for match in _IDENTIFIER.finditer(text, *token.span()):
+            if _n_digits(match[0]) and seeded.find(1, *match.span()) < 0:
+                groups.append(match.span())
+        for match in _ADDRESS.finditer(text, *token.span()) if "@" in token[0] else ():
+            if "@" in match[0] and seeded.find(1, *match.span()) < 0:
+                addresses.append(match.span())
+    return sorted({*groups, *addresses, *_runs_of(text, groups)})
+
+
+def _runs_of(text: str, groups: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Neighbouring digit groups as one span, with the plus sign or bracket that opens them."""
+    runs = []
+    for start, end in groups:
+        if runs and _BETWEEN_DIGIT_GROUPS.fullmatch(text, runs[-1][1], start):
+            start = runs.pop()[0]
+        runs.append((start, end))
+    for start, end in runs:
+        opening = "+(" if ")" in text[start:end] else "+"
+        while start and text[start - 1] in opening:
+            start -= 1
+        yield start, end
+
+
+def _is_brief(value: str) -> bool:
+    short = len(value) < _FEWEST_CHARACTERS or _n_digits(value) < _FEWEST_DIGITS
+    return short and "@" not in value
+
+
+def _mention_lists(brief: bool, texts: pa.Array) -> pa.Array:
+    found = [list(mentions_in(text, brief)) for text in searchable(texts)]
     return pa.array(found, pa.list_(pa.struct(_MENTION_FIELDS)))
 
 

@@ -6,7 +6,10 @@ each iteration a pattern is scored by the confidence of its values, and the trus
 their confidence on to values that had none (after Agichtein and Gravano, 2000). Links are distinct,
 so a passage that is copied a million times is still one piece of evidence.
 
-A second pass marks the seeds where the texts lie. Only the discovered spans are joined to them, so
+Brief values such as "4711" stay out of the graph, as they mean something else in each place. If any
+pattern is trusted, a further pass matches it against the texts and takes those that fill its slot.
+
+The last pass marks the seeds where the texts lie. Only the discovered spans are joined to them, so
 however much personal data has a known format, it adds nothing to a broadcast or a shuffle of texts.
 """
 
@@ -61,10 +64,11 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
     Positions are code points, end exclusive; spans are ordered by start and then as in `KINDS`. All
     seed entities are spans, with confidence 1. So is every occurrence of a discovered value, as a
-    `DISCOVERED` span that `resembles` one of the kinds. A null, empty or clean text has an empty
-    array, and repeated rows get the same one. `docs` is read twice, so it should be stored. A null
-    id is one more id. Texts of any length are searched whole, an empty table stays empty, and
-    earlier `spans` are replaced.
+    `DISCOVERED` span that `resembles` one of the kinds, and a brief value where it fills the slot
+    of a trusted pattern. A discovered span inside another is left out. A null, empty or clean text
+    has an empty array, and repeated rows get the same one. `docs` is read more than once, so it
+    should be stored. A null id is one more id. Texts of any length are searched whole, an empty
+    table stays empty, and earlier `spans` are replaced.
     """
     returns = from_arrow_type(_SPANS).simpleString()
     spans = batch_column(lambda: _span_lists, returns, whole_text("row.text"), F.col("discovered"))
@@ -83,13 +87,17 @@ def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
     return _with_discovered(docs, bootstrap).select(row.alias("row")).select("row.*")
 
 
-def learn_values(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each seed and discovered `value` with its `kind` and `confidence`, from stored mentions."""
+def learn_values(found: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """Each seed and discovered `value`, and each trusted `pattern`, from stored mentions.
+
+    Both come with their `kind` and `confidence`.
+    """
     tasks = tasks_for(found, found.count())
     links = found.select("value", F.explode("patterns").alias("pattern")).distinct()
     links = materialize(links.coalesce(tasks))
     seeds = found.where(F.isnotnull("kind")).groupBy("value").agg(F.min("kind").alias("kind"))
     known = materialize(seeds.withColumn("confidence", F.lit(1.0)).coalesce(tasks))
+    trusted = known.withColumnRenamed("value", "pattern").limit(0)
     for _ in range(bootstrap.iterations):
         trusted = materialize(_trusted_patterns(links, known, bootstrap).coalesce(tasks))
         discovered = materialize(
@@ -103,23 +111,39 @@ def learn_values(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         if discovered.isEmpty():
             break
         known = known.union(discovered)
-    return known
+    return known, trusted
 
 
 def _with_discovered(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each document as the struct `row`, beside its `discovered` spans; null if it has none."""
     require_columns(docs, ["doc_id", "text"], "documents")
     found = materialize(docs.select(*row_key(), F.inline(mentions(whole_text()))))
-    known = learn_values(found, bootstrap).withColumnRenamed("kind", "resembles")
-    others = found.where(F.isnull("kind")).withColumn("kind", F.lit(DISCOVERED))
+    known, trusted = learn_values(found, bootstrap)
+    spans = lookup(found.where(F.isnull("kind")).drop("kind"), known, ["value"])
+    spans = spans.select(*ROW_KEY, "start", "end", "kind", "confidence")
+    if not trusted.isEmpty():
+        spans = spans.unionByName(_brief_spans(docs, trusted))
     discovered = materialize(
-        lookup(others, known, ["value"])
+        spans.withColumnRenamed("kind", "resembles")
+        .withColumn("kind", F.lit(DISCOVERED))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct(*_Span._fields)).alias("discovered"))
     )
     return with_findings(docs, discovered)
 
 
+def _brief_spans(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The brief values in trusted slots, with the `kind` and `confidence` of their best pattern."""
+    brief = docs.select(*row_key(), F.inline(mentions(whole_text(), brief=True)))
+    slots = brief.select(*ROW_KEY, "start", "end", F.explode("patterns").alias("pattern"))
+    return (
+        lookup(slots, trusted, ["pattern"])
+        .groupBy(*ROW_KEY, "start", "end")
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        .select(*ROW_KEY, "start", "end", "best.*")
+    )
+
+
 def _trusted_patterns(links: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The patterns that reveal one `kind` with enough support and `confidence`."""
     by_kind = (
@@ -141,10 +165,18 @@ def _marked(texts: pa.Array, discovered: pa.Array) -> Iterator[tuple[str, list[_
     """Each searchable text with its seeds and discovered spans, by start."""
     for text, others in zip(searchable(texts), discovered.to_pylist(), strict=True):
         spans = [_Span(start, end, kind, kind, 1.0) for start, end, kind in seeds_in(text)]
-        spans += [_Span(**span) for span in others or ()]
+        spans += _outermost([_Span(**span) for span in others or ()])
         yield text, sorted(spans, key=attrgetter("start"))
 
 
+def _outermost(spans: list[_Span]) -> Iterator[_Span]:
+    done = 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.end > done:
+            done = span.end
+            yield span
+
+
 def _span_lists(texts: pa.Array, discovered: pa.Array) -> pa.Array:
     return pa.array([spans for _, spans in _marked(texts, discovered)], _SPANS)
 
