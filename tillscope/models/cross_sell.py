@@ -6,19 +6,19 @@ scores the sum of its confidences from those that they have; best sellers break
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment_literal
-from tillscope.functions.rows import each_index
 from tillscope.models.features import HORIZON, latest_sale
 from tillscope.operators.baskets import product_affinity
+from tillscope.operators.grouping import per_key, tasks_for
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import number_rows, top_per_group
 from tillscope.operators.segments import segment_customers
 from tillscope.operators.stacking import union_all
 from tillscope.session import run_together
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import materialize, spool
 
 OFFERS = 10
 COMPANIONS = 20
@@ -34,6 +34,28 @@ class OfferTest(NamedTuple):
     best_sellers_bought: int
 
 
+class Holdings(NamedTuple):
+    """Each customer's `stock_codes`, and each product's `rank` by its `count` of buyers."""
+
+    shelves: DataFrame
+    ranked: DataFrame
+
+
+def _shelves(lines: DataFrame) -> DataFrame:
+    def shelved(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(F.collect_set("stock_code").alias("stock_codes"))
+
+    return spool(per_key(lines.select(*_ITEM), ["customer_id"], shelved))
+
+
+def holdings_of(lines: DataFrame) -> Holdings:
+    """Who has bought what, according to the stored `lines`."""
+    shelves = _shelves(lines)
+    owned = shelves.select(F.explode("stock_codes").alias("stock_code"))
+    buyers, order = owned.groupBy("stock_code").count(), [F.desc("count"), F.col("stock_code")]
+    return Holdings(shelves, materialize(number_rows(buyers, order, "rank")))
+
+
 def fit_companions(lines: DataFrame, companions: int = COMPANIONS) -> DataFrame:
     """The model: for each `stock_code`, its likeliest `companion` products and their confidence."""
     pairs = product_affinity(lines, _FEWEST_BASKETS)
@@ -44,43 +66,95 @@ def fit_companions(lines: DataFrame, companions: int = COMPANIONS) -> DataFrame:
     return materialize(top_per_group(rules, ["stock_code"], order, companions, "companion"))
 
 
-def make_offers(lines: DataFrame, model: DataFrame | None, offers: int = OFFERS) -> DataFrame:
+def make_offers(
+    lines: DataFrame,
+    model: DataFrame | None,
+    offers: int = OFFERS,
+    holdings: Holdings | None = None,
+) -> DataFrame:
     """For every customer of the stored `lines`, the best products that only others have bought.
 
-    Without a model they are simply the best sellers: those with the most distinct buyers.
+    Without a model they are simply the best sellers: those with the most distinct buyers. Calls on
+    the same lines can share their `holdings`.
+
+    Customers are dealt to tasks before their products are expanded into candidates, which are then
+    scored and ranked in place. However much an account buys, the catalogue bounds its candidates.
     """
-    owned = materialize(lines.select(*_ITEM).distinct())
-    buyers = owned.dropna().groupBy("stock_code").count()
-    ranked = materialize(number_rows(buyers, [F.desc("count"), F.col("stock_code")], "rank"))
-    # Among so many best sellers, enough are new to the customer.
-    depth = F.least(F.count("stock_code") + offers, F.lit(ranked.count())).alias("depth")
-    ranks = owned.groupBy("customer_id").agg(depth)
-    ranks = ranks.select("customer_id", each_index(F.lit(1), F.col("depth") + 1).alias("rank"))
-    parts = [
-        owned.withColumns({"owned": F.lit(True), "score": F.lit(0.0)}),
-        lookup(ranks, ranked, ["rank"]).select(*_ITEM),
-    ]
+    shelves, ranked = holdings or holdings_of(lines)
+    products, held = ranked.agg(F.count("*"), F.sum("count")).first()
+    candidates = (held or 0) + offers * shelves.count()
     if model is not None:
-        suggested = lookup(owned, model, ["stock_code"]).select("customer_id", "companion", "score")
-        parts.append(suggested.toDF(*_ITEM, "score"))
-    # An exact sum, so that the order of addition cannot change the order of the offers.
-    score = F.sum(F.floor(F.col("score") * 2**30)).alias("score")
-    scored = union_all(*parts).groupBy(*_ITEM).agg(score, F.max("owned").alias("owned"))
-    candidates = lookup(materialize(scored.where(F.isnull("owned"))), ranked, ["stock_code"])
-    order = [F.desc_nulls_last("score"), F.col("rank")]
-    best = top_per_group(candidates, ["customer_id"], order, offers, "rank")
-    return best.select("customer_id", "position", "stock_code")
+        candidates += lookup(model, ranked, ["stock_code"]).agg(F.sum("count")).first()[0] or 0
+    ranks = ranked.select("stock_code", "rank")
+    owned = shelves.repartition(tasks_for(shelves, candidates), "customer_id").select(
+        "customer_id", F.explode_outer("stock_codes").alias("stock_code")
+    )
+    # Among so many best sellers, enough are new to the customer.
+    leading = F.sequence(F.lit(1), F.least(F.size("owned") + offers, F.lit(products)))
+    customers = (
+        lookup(owned, ranks, ["stock_code"], "left")
+        .groupBy("customer_id")
+        .agg(F.collect_list("rank").alias("owned"))
+        .withColumn("best_sellers", F.slice(F.array_except(leading, "owned"), 1, offers))
+    )
+    if model is None:
+        best = customers.select("customer_id", F.posexplode("best_sellers").alias("place", "rank"))
+        best = best.withColumn("position", F.col("place") + 1)
+    else:
+        best = _best_scored(customers, _votes(model, ranks), offers)
+    return lookup(spool(best), ranks, ["rank"]).select("customer_id", "position", "stock_code")
+
+
+def _votes(model: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What a `source` product says about the product at `rank`, by whether a customer `has` it.
+
+    One that they have scores its companions and bars itself; a best seller only names itself.
+    """
+    rules = lookup(model, ranks.toDF("stock_code", "source"), ["stock_code"])
+    rules = lookup(rules, ranks.toDF("companion", "rank"), ["companion"])
+    # Whole numbers, so that the order of addition cannot change the order of the offers.
+    score = F.floor(F.col("score") * 2**30).alias("score")
+    companions = rules.select("source", F.lit(True).alias("has"), "rank", score)
+    itself = ranks.select(
+        F.col("rank").alias("source"), F.explode(F.lit([True, False])).alias("has"), "rank"
+    )
+    return materialize(union_all(companions, itself.withColumn("barred", F.col("has"))))
+
+
+def _best_scored(customers: DataFrame, votes: DataFrame, offers: int) -> DataFrame:
+    sources = customers.select(
+        "customer_id",
+        F.size("owned").alias("held"),
+        F.concat("owned", "best_sellers").alias("sources"),
+    ).select("customer_id", "held", F.posexplode("sources").alias("place", "source"))
+    sources = sources.select("customer_id", "source", F.expr("place < held").alias("has"))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("score"), "rank")
+    return (
+        lookup(sources, votes, ["source", "has"])
+        .groupBy("customer_id", "rank")
+        .agg(F.sum("score").alias("score"), F.count_if("barred").alias("bars"))
+        .where("bars = 0")
+        .select("customer_id", "rank", F.row_number().over(best_first).alias("position"))
+        .where(F.col("position") <= offers)
+    )
 
 
 def hold_out(lines: DataFrame) -> OfferTest:
     """Make offers without the last 90 days of the stored purchases, and see which were bought."""
     cut_off = latest_sale(lines) - HORIZON
     is_known = F.col("invoice_date") <= moment_literal(cut_off)
-    known, later = lines.where(is_known), lines.where(~is_known)
+    known = lines.where(is_known)
+    holdings, later = run_together(
+        lines.sparkSession, lambda: holdings_of(known), lambda: _shelves(lines.where(~is_known))
+    )
+
+    def tested(model: DataFrame | None) -> DataFrame:
+        return _with_outcome(make_offers(known, model, holdings=holdings), later)
+
     offered, best_sellers_bought, segmented = run_together(
         lines.sparkSession,
-        lambda: materialize(_with_outcome(make_offers(known, fit_companions(known)), later)),
-        lambda: _with_outcome(make_offers(known, None), later).where("bought_later").count(),
+        lambda: spool(tested(fit_companions(known))),
+        lambda: tested(None).where("bought_later").count(),
         lambda: segment_customers(known, cut_off),
     )
     offers = offered.join(segmented, "customer_id").select(
@@ -90,5 +164,6 @@ def hold_out(lines: DataFrame) -> OfferTest:
 
 
 def _with_outcome(offered: DataFrame, later: DataFrame) -> DataFrame:
-    bought = later.select(*_ITEM, F.lit(True).alias("bought_later")).distinct()
-    return offered.join(bought, _ITEM, "left").fillna({"bought_later": False})
+    bought = F.array_contains("stock_codes", F.col("stock_code")).eqNullSafe(True)
+    joined = offered.join(later, "customer_id", "left")
+    return joined.select(*offered.columns, bought.alias("bought_later"))

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.rows import each_index
+from tillscope.operators.grouping import per_key
 from tillscope.operators.joins import lookup
 from tillscope.operators.partitioning import shuffle_partitions
-from tillscope.sources.scratch import materialize
+from tillscope.operators.ranking import number_rows
+from tillscope.sources.scratch import materialize, spool
 
 _BASKET = ["customer_id", "invoice_no"]
 _CODES_PER_SIDE = 256
@@ -16,22 +19,32 @@ def product_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
 
     Counts are exact, and repeated lines or lines without a product change nothing.
     """
-    contents = materialize(lines.select(*_BASKET, "stock_code").dropna().distinct())
-    sizes = materialize(contents.groupBy(*_BASKET).count())
-    # A pair cannot be in more baskets than either of its products.
-    products = materialize(
-        contents.groupBy("stock_code").count().where(F.col("count") >= min_baskets)
-    )
-    pairs = materialize(
-        _pairs_within(lookup(contents, products.select("stock_code"), ["stock_code"]), sizes)
-        .groupBy("stock_code_a", "stock_code_b")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
+    contents = lines.select(*_BASKET, "stock_code").dropna()
+    # A pair cannot be in more baskets than either of its products has lines.
+    frequent = contents.groupBy("stock_code").count().where(F.col("count") >= min_baskets)
+    numbered = number_rows(materialize(frequent), [F.col("stock_code")], "product")
+    numbered = numbered.select("stock_code", F.col("product").cast("int"))
+
+    def filled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_BASKET).agg(F.sort_array(F.collect_set("product")).alias("products"))
+
+    def counted(partners: DataFrame) -> DataFrame:
+        return (
+            partners.select("product_a", F.explode("partners").alias("product_b"))
+            .groupBy("product_a", "product_b")
+            .agg(F.count("*").alias("baskets"))
+            .where(F.col("baskets") >= min_baskets)
+        )
+
+    contents = lookup(contents, numbered, ["stock_code"], "left").drop("stock_code")
+    baskets = spool(per_key(contents, _BASKET, filled).select("products"))
+    held = baskets.select(F.explode("products").alias("product")).groupBy("product").count()
+    products = materialize(numbered.join(held, "product"))
+    pairs = spool(per_key(_partners_within(baskets), ["product_a"], counted))
     for side in "ab":
-        counts = products.toDF(f"stock_code_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, counts, [f"stock_code_{side}"])
-    both, total = F.col("baskets"), sizes.count()
+        counts = products.toDF(f"product_{side}", f"stock_code_{side}", f"baskets_{side}")
+        pairs = lookup(pairs, counts, [f"product_{side}"])
+    both, total = F.col("baskets"), baskets.count()
     return pairs.select(
         "stock_code_a",
         "stock_code_b",
@@ -45,31 +58,28 @@ def product_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def _pairs_within(contents: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each pair of codes in each basket once.
+def _partners_within(baskets: DataFrame) -> DataFrame:
+    """Each pair of products in each basket once, as `product_a` with a list of higher `partners`.
 
-    A large basket's codes are split into sides, and each pair of sides is a tile of its own, so its
-    pairs are formed by many tasks and no list is longer than a side.
+    A large basket's products are split into sides, and each pair of sides is a tile of its own, so
+    its pairs are formed by many tasks and no list of partners is longer than a side.
     """
-    sides = F.ceil(F.col("count") / _CODES_PER_SIDE).alias("sides")
-    large = sizes.where(F.col("count") > _CODES_PER_SIDE).select(*_BASKET, sides)
-    sides, code, met = F.coalesce("sides", F.lit(1)), F.col("stock_code"), F.col("met")
-    own, tile = F.pmod(F.hash(code), sides), [*_BASKET, "low", "high"]
-    tiles = (
-        lookup(contents, large, _BASKET, "left")
-        .withColumn("met", F.explode(F.sequence(F.lit(0), sides - 1)))
-        .withColumns({"own": own, "low": F.least(own, met), "high": F.greatest(own, met)})
-        .repartition(shuffle_partitions(contents), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.collect_list(F.when(F.col("own") == F.col("low"), code)).alias("ones"),
-            F.collect_list(F.when(F.col("own") == F.col("high"), code)).alias("others"),
-        )
+    size, low, high = F.size("products"), F.col("low"), F.col("high")
+    sides = F.ceil(size / _CODES_PER_SIDE).cast("int")
+    ones, others = (
+        F.slice("products", side * _CODES_PER_SIDE + 1, _CODES_PER_SIDE) for side in (low, high)
+    )
+    split = (
+        baskets.where(size > _CODES_PER_SIDE)
+        .withColumn("low", each_index(F.lit(0), sides))
+        .withColumn("high", each_index(low, sides))
+        .select(ones.alias("ones"), F.when(low < high, others).alias("others"))
+        .repartition(shuffle_partitions(baskets), "ones", "others")
     )
+    whole = baskets.where(size.between(2, _CODES_PER_SIDE)).select("products", F.lit(None))
+    rest_of_side = F.slice("ones", F.col("place") + 2, _CODES_PER_SIDE)
     return (
-        tiles.withColumn("one", F.explode("ones"))
-        .withColumn("other", F.explode("others"))
-        .where("low < high OR one < other")
-        .select(F.least("one", "other"), F.greatest("one", "other"))
-        .toDF("stock_code_a", "stock_code_b")
+        split.union(whole)
+        .select("*", F.posexplode("ones").alias("place", "product_a"))
+        .select("product_a", F.coalesce("others", rest_of_side).alias("partners"))
     )

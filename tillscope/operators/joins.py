@@ -44,6 +44,19 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
 
 
+def heavy_keys(facts: DataFrame, keys: Sequence[str], per_task: int) -> DataFrame:
+    """The `_key_hash` of keys that a sample shows to need several tasks, with how many `_parts`."""
+    share = min(_SAMPLED_PER_TASK / per_task, 1.0)
+    return materialize(
+        facts.sample(share, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / (share * per_task)).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"))
+        .limit(_SPLIT_KEYS)
+    )
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -59,16 +72,7 @@ def lookup(
         return facts.join(F.broadcast(table), list(keys), how)
 
     per_task = int(facts.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    key_hash = F.xxhash64(*keys)
-    share = min(_SAMPLED_PER_TASK / per_task, 1.0)
-    heavy = materialize(
-        facts.sample(share, seed=0)
-        .groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / (share * per_task)).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"))
-        .limit(_SPLIT_KEYS)
-    )
+    key_hash, heavy = F.xxhash64(*keys), heavy_keys(facts, keys, per_task)
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
@@ -81,20 +85,30 @@ def lookup(
     return split.join(repeated, [*keys, "_part"], how).drop("_part")
 
 
+def _typed_as(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    typed = [F.col(key).cast(rows.schema[key].dataType) for key in wanted.columns]
+    return wanted.select(*typed).toDF(*[f"_wanted_{key}" for key in wanted.columns])
+
+
 def possibly_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Thin `rows`, without a shuffle, to a superset of those that match the materialised `wanted`.
 
     A match is on all columns of `wanted`, where null equals null. If `wanted` measures small enough
     it is broadcast and the result is exact; otherwise a Bloom filter of bounded size stands in.
     """
-    keys = wanted.columns
-    wanted = wanted.select(
-        *[F.col(key).cast(rows.schema[key].dataType).alias(f"_wanted_{key}") for key in keys]
-    )
-    if fits_broadcast(wanted):
-        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
-        return rows.join(F.broadcast(wanted), same, "left_semi")
+    typed = _typed_as(rows, wanted)
+    if fits_broadcast(typed):
+        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in wanted.columns]
+        return rows.join(F.broadcast(typed), same, "left_semi")
+    return sift(rows, wanted)[0]
+
 
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part `rows` into those that may match the materialised `wanted` and those that surely do not.
+
+    A Bloom filter of bounded size decides in the scan, so equal keys always fall on the same side.
+    """
+    keys, wanted = wanted.columns, _typed_as(rows, wanted)
     words = min(wanted.count() // 2 + 1, _MOST_FILTER_WORDS)
 
     def word_and_bits(names: Sequence[str]) -> tuple[Column, Column]:
@@ -104,10 +118,10 @@ def possibly_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return F.shiftrightunsigned(key_hash, 24) % words, reduce(lambda a, b: a.bitwiseOR(b), bits)
 
     word, bits = word_and_bits(wanted.columns)
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     word, bits = word_and_bits(keys)
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
 def absent_from(

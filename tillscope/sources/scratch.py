@@ -37,6 +37,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def spool(table: DataFrame) -> DataFrame:
+    """`materialize` for a table as long as the input, kept as compressed Parquet.
+
+    That takes a fraction of the space of a checkpoint. The table comes back in other partitions,
+    and its files stay until the application ends.
+    """
+    path = scratch_folder(table.sparkSession, "spool")
+    table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def kept_in_memory(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a materialised table while an iterative method scans it again and again."""
