@@ -100,3 +100,18 @@ def test_product_pairs_are_the_same_in_small_tasks(lines, small_tasks):
     expected = product_affinity(lines, 2).collect()
     small_tasks()
     assert_rows(product_affinity(lines, 2), expected, tolerance=0)
+
+
+def test_reading_csv_takes_less_scratch_space_than_the_csv(spark, tmp_path, settings):
+    rows = [line(invoice_no=f"A{n // 6}", stock_code=f"S{n % 900}") for n in range(20_000)]
+    rows += [line(description=f"two\nlines {n}") for n in range(50)]
+    files = LineFiles(f"{tmp_path}/csv", CsvLayout())
+    files.write(lines_of(spark, *rows).coalesce(2))
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parents[1]
+    earlier, csv = set(scratch.rglob("part-*")), bytes_of(tmp_path.rglob("part-*"))
+    settings("spark.tillscope.broadcastBytes", 1_000)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    read, moved = shuffled(spark, lambda: files.read(spark, "copy"))
+    kept = bytes_of(set(scratch.rglob("part-*")) - earlier)
+    assert_rows(read, rows, tolerance=0)
+    assert kept < csv / 2 and moved < csv / 20
