@@ -115,3 +115,22 @@ def test_reading_csv_takes_less_scratch_space_than_the_csv(spark, tmp_path, sett
     kept = bytes_of(set(scratch.rglob("part-*")) - earlier)
     assert_rows(read, rows, tolerance=0)
     assert kept < csv / 2 and moved < csv / 20
+
+
+def test_copies_are_counted_exactly_in_small_tasks(spark, small_tasks):
+    # Spark's hash skips nulls, so these two lines differ although their hashes are equal.
+    twins = [line(stock_code=None, description="x"), line(stock_code="x", description=None)]
+    prices = [line(unit_price=price) for price in (0.0, -0.0, float("nan"), float("nan"), None)]
+    single = [line(quantity=n) for n in range(2, 30)]
+    lines = lines_of(spark, *twins, *prices, *single, *[line()] * 40, *[(None,) * 8] * 2)
+    expected = lines.groupBy(*lines.columns).count().collect()
+    small_tasks(10)
+    assert_rows(count_copies(lines), expected, tolerance=0)
+
+
+def test_gates_do_not_shuffle_lines_that_have_no_copy(spark, lines, small_tasks):
+    expected = gate_summary(lines).collect()
+    small_tasks()
+    verdicts, moved = shuffled(spark, lambda: gate_summary(lines).collect())
+    assert verdicts == expected and verdicts[0].duplicate_rows == 180
+    assert moved < moving_all(lines) / 4

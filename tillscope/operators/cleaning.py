@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillscope.errors import InvalidDataError, require_columns
 from tillscope.functions import rules
 from tillscope.functions.rows import as_rows
+from tillscope.operators.grouping import count_equal
 from tillscope.schema import REQUIRED_COLUMNS, TRANSACTION_COLUMNS
 
 
@@ -28,9 +29,9 @@ def require_complete(lines: DataFrame) -> int:
     return counts.rows
 
 
-def drop_repeats(lines: DataFrame) -> DataFrame:
-    """One copy of each distinct line."""
-    return lines.select(*TRANSACTION_COLUMNS).distinct()
+def drop_repeats(lines: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """One copy of each distinct stored line. Those that had to be moved are sorted by `order`."""
+    return count_equal(lines.select(*TRANSACTION_COLUMNS), order).drop("copies")
 
 
 def drop_invalid(lines: DataFrame) -> DataFrame:
@@ -38,13 +39,13 @@ def drop_invalid(lines: DataFrame) -> DataFrame:
     return lines.where(~rules.is_invalid())
 
 
-def purchases(lines: DataFrame) -> DataFrame:
+def purchases(lines: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """The working set: one copy of each complete, valid line.
 
     Copies are valid or invalid together, so filtering first is the same and shuffles less.
     """
     require_columns(lines, TRANSACTION_COLUMNS, "transactions")
-    return drop_repeats(lines.where(rules.is_purchase()))
+    return drop_repeats(lines.where(rules.is_purchase()), order)
 
 
 def null_counts(names: Sequence[str]) -> list[Column]:
@@ -54,7 +55,7 @@ def null_counts(names: Sequence[str]) -> list[Column]:
 
 def count_copies(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct line of each group with its number of `copies`."""
-    return lines.groupBy(*by, *TRANSACTION_COLUMNS).agg(F.count("*").alias("copies"))
+    return count_equal(lines.select(*by, *TRANSACTION_COLUMNS))
 
 
 def copies_where(condition: Column | bool = True) -> Column:

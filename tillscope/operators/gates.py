@@ -18,6 +18,7 @@ from tillscope.functions import rules
 from tillscope.operators.cleaning import copies_where, count_copies, null_counts
 from tillscope.operators.stacking import stack
 from tillscope.schema import REQUIRED_COLUMNS, TRANSACTION_COLUMNS
+from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import constant_table
 
 _TIMESTAMP = (TimestampNTZType, TimestampType)
@@ -122,11 +123,14 @@ def type_gate(lines: DataFrame) -> DataFrame:
     return size.withColumns(lists).withColumn("verified", all_equal("", *lists))
 
 
-def outlier_gate(lines: DataFrame) -> DataFrame:
-    """Schema, types and rows are sound as they are. Extreme values are no fault."""
+def outlier_gate(lines: DataFrame, filtering: DataFrame | None = None) -> DataFrame:
+    """Schema, types and rows are sound as they are. Extreme values are no fault.
+
+    Given the verdict of the `filtering` gate on the same lines, they are not counted again.
+    """
     issues = _type_issues(lines, {**USABLE_TYPES, **TEXT_TYPES})
     return (
-        filtering_gate(lines)
+        (filtering_gate(lines) if filtering is None else filtering)
         .withColumn("dtype_issues", issues)
         .withColumn("verified", F.col("verified") & all_equal("", "dtype_issues"))
     )
@@ -144,14 +148,15 @@ def grain_gate(lines: DataFrame) -> DataFrame:
 
 def gate_summary(lines: DataFrame) -> DataFrame:
     """The verdicts of the four single gates with their reasons; null where a gate does not look."""
-    gates = {
-        "filtering": filtering_gate,
-        "types": type_gate,
-        "outliers": outlier_gate,
-        "grain": grain_gate,
+    filtering = materialize(filtering_gate(lines))
+    verdicts = {
+        "filtering": filtering,
+        "types": type_gate(lines),
+        "outliers": outlier_gate(lines, filtering),
+        "grain": grain_gate(lines),
     }
     observed = ",".join(f"{name}:{spark_type}" for name, spark_type in lines.dtypes)
-    return stack("gate", {name: gate(lines) for name, gate in gates.items()}).select(
+    return stack("gate", verdicts).select(
         "gate",
         "row_count",
         "verified",

@@ -47,7 +47,7 @@ def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned history as a lazy plan, for queries that read it once."""
+    """The cleaned history, not stored, for queries that read it once."""
     return cleaning.purchases(raw_lines(spark, data_dir))
 
 
