@@ -134,3 +134,10 @@ def test_gates_do_not_shuffle_lines_that_have_no_copy(spark, lines, small_tasks)
     verdicts, moved = shuffled(spark, lambda: gate_summary(lines).collect())
     assert verdicts == expected and verdicts[0].duplicate_rows == 180
     assert moved < moving_all(lines) / 4
+
+
+def test_cleaning_moves_only_repeated_lines(spark, history, lines, tmp_path, small_tasks):
+    small_tasks()
+    record, moved = shuffled(spark, lambda: jobs.clean(spark, history, LineFiles(str(tmp_path))))
+    assert_rows(record.working, set(lines.collect()), tolerance=0)
+    assert moved < moving_all(lines) / 4

@@ -43,7 +43,7 @@ def clean(spark: SparkSession, raw: LineFiles, working: LineFiles) -> Cleaned:
     """Store the working set. Nothing is written unless all raw lines parse and are complete."""
     protect_raw(spark, raw.path, working.path)
     lines, raw_rows = _read_checked(spark, raw)
-    working.write(cleaning.purchases(lines).sortWithinPartitions("invoice_date"))
+    working.write(cleaning.purchases(lines, order=["invoice_date"]))
     stored = working.read(spark, WORKING_SET)
     return Cleaned(raw_rows, stored.count(), lines, stored)
 
