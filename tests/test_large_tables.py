@@ -141,3 +141,11 @@ def test_cleaning_moves_only_repeated_lines(spark, history, lines, tmp_path, sma
     record, moved = shuffled(spark, lambda: jobs.clean(spark, history, LineFiles(str(tmp_path))))
     assert_rows(record.working, set(lines.collect()), tolerance=0)
     assert moved < moving_all(lines) / 4
+
+
+def test_stages_can_be_stored_as_gzipped_csv(spark, history, lines, tmp_path):
+    stage = LineFiles(str(tmp_path), CsvLayout(compression="gzip"))
+    jobs.save_stages(spark, history, deduplicated=stage)
+    headers = {gzip.decompress(file.read_bytes()).split()[0] for file in tmp_path.glob("part-*")}
+    assert headers == {",".join(lines.columns).encode()}
+    assert_rows(stage.read(spark, "stage"), set(lines.collect()), tolerance=0)

@@ -31,10 +31,10 @@ def clean_working_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def save_deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the intermediate cleaning stages as CSV and read the de-duplicated one back."""
-    folder = scratch_folder(spark, "stages")
-    checked = LineFiles(f"{folder}/checked", CsvLayout())
-    deduplicated = LineFiles(f"{folder}/deduplicated", CsvLayout())
+    """Store the cleaning stages as gzipped CSV and read the de-duplicated one back."""
+    folder, layout = scratch_folder(spark, "stages"), CsvLayout(compression="gzip")
+    checked = LineFiles(f"{folder}/checked", layout)
+    deduplicated = LineFiles(f"{folder}/deduplicated", layout)
     jobs.save_stages(spark, inputs.raw_files(data_dir), checked, deduplicated)
     return deduplicated.read(spark, "de-duplicated stage")
 

@@ -60,7 +60,9 @@ class LineFiles:
         writer = lines.toDF(*self.csv.header).write.mode("overwrite").options(**CSV_DIALECT)
         if self.csv.timestamp_format:
             writer = writer.option("timestampNTZFormat", self.csv.timestamp_format)
-        writer.csv(self.path, header=True, encoding=self.csv.encoding)
+        writer.csv(
+            self.path, header=True, encoding=self.csv.encoding, compression=self.csv.compression
+        )
 
 
 @contextmanager
