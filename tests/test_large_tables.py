@@ -149,3 +149,12 @@ def test_stages_can_be_stored_as_gzipped_csv(spark, history, lines, tmp_path):
     headers = {gzip.decompress(file.read_bytes()).split()[0] for file in tmp_path.glob("part-*")}
     assert headers == {",".join(lines.columns).encode()}
     assert_rows(stage.read(spark, "stage"), set(lines.collect()), tolerance=0)
+
+
+def test_top_products_shuffle_no_whole_lines(spark, history, lines, small_tasks):
+    data_dir = str(Path(history.path).parent)
+    small_tasks()
+    best, moved = shuffled(spark, lambda: segment_top_products(spark, data_dir).localCheckpoint())
+    small_tasks(1_000_000)
+    assert_rows(best, segment_top_products(spark, data_dir).collect(), tolerance=0)
+    assert moved < moving_all(lines) / 2

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment_literal
 from tillscope.functions.money import line_revenue
+from tillscope.operators.grouping import per_key
 from tillscope.operators.ranking import number_rows, top_per_group
 from tillscope.operators.revenue import with_segment
 from tillscope.operators.segments import per_segment
 from tillscope.schema import AT_RISK, METRICS
+from tillscope.sources.scratch import spool
 
 
 def reengagement_list(lines: DataFrame, segmented: DataFrame, segment: str = AT_RISK) -> DataFrame:
@@ -48,12 +50,15 @@ def reengagement_list(lines: DataFrame, segmented: DataFrame, segment: str = AT_
 
 def top_products(lines: DataFrame, segmented: DataFrame, size: int = 10) -> DataFrame:
     """The products that earn most in each segment, with the share of the segment that buys them."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "stock_code").agg(F.sum(line_revenue()).alias("revenue"))
+
+    spend = spool(per_key(lines.dropna(subset=["stock_code"]), ["customer_id"], summed))
     products = (
-        with_segment(lines.dropna(subset=["stock_code"]), segmented)
+        with_segment(spend, segmented)
         .groupBy("segment", "stock_code")
-        .agg(
-            F.sum(line_revenue()).alias("revenue"), F.count_distinct("customer_id").alias("buyers")
-        )
+        .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("buyers"))
     )
     order = [F.desc("revenue"), F.asc("stock_code")]
     best = top_per_group(products, ["segment"], order, size, "stock_code")
