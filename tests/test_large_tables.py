@@ -158,3 +158,12 @@ def test_top_products_shuffle_no_whole_lines(spark, history, lines, small_tasks)
     small_tasks(1_000_000)
     assert_rows(best, segment_top_products(spark, data_dir).collect(), tolerance=0)
     assert moved < moving_all(lines) / 2
+
+
+def test_a_ledger_is_seeded_in_tasks_of_bounded_size(spark, lines, tmp_path, small_tasks):
+    small_tasks()
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.seed(lines)
+    sizes = ledger.read().groupBy(F.input_file_name()).count().collect()
+    assert sum(size for _, size in sizes) == lines.count()
+    assert max(size for _, size in sizes) < 7_500

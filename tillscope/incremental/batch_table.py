@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.errors import InvalidDataError
+from tillscope.operators.grouping import tasks_for
 from tillscope.operators.joins import restricted_to
 from tillscope.sources import filesystem
 from tillscope.sources.tables import constant_table
@@ -118,12 +119,17 @@ class BatchTable:
         rows = self._current(chain)
         self._write((chain[0][0], _end_of(chain)), rows if self.sort_by else rows.hint("rebalance"))
 
+    def _sort_tasks(self, span: Span, rows: DataFrame) -> int:
+        """The initial batch may be of any size, so it is counted. Spark sizes the later ones."""
+        return tasks_for(rows, rows.count()) if span[1] == INITIAL_BATCH else 1
+
     def _write(self, span: Span, rows: DataFrame) -> None:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.sort_by:
             # The hash spreads a value that holds many rows over several files.
             order = [*self.partition_by, *self.sort_by]
-            ranged = rows.repartitionByRange(*order, F.hash(*self.schema.names))
+            keys, tasks = [*order, F.hash(*self.schema.names)], self._sort_tasks(span, rows)
+            ranged = rows.repartitionByRange(*([tasks, *keys] if tasks > 1 else keys))
             rows = ranged.sortWithinPartitions(*order)
         (
             rows.write.mode("overwrite")
