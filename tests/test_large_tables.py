@@ -151,6 +151,19 @@ def test_stages_can_be_stored_as_gzipped_csv(spark, history, lines, tmp_path):
     assert_rows(stage.read(spark, "stage"), set(lines.collect()), tolerance=0)
 
 
+def test_histories_shuffle_sales_once_for_all_moments(spark, lines, small_tasks):
+    # Every line is an invoice of its own, of one of about a hundred customers.
+    sales = line_sales(lines).withColumns(
+        {"invoice_no": lines.description, "customer_id": lines.stock_code.substr(-2, 2)}
+    )
+    moments = [datetime(2024, month, 2) for month in range(1, 7)]
+    expected = histories(sales, moments).collect()
+    small_tasks(20_000)
+    known, moved = shuffled(spark, lambda: histories(sales, moments).localCheckpoint())
+    assert_rows(known, expected)
+    assert moved < 1.5 * moving_all(sales)
+
+
 def test_top_products_shuffle_no_whole_lines(spark, history, lines, small_tasks):
     data_dir = str(Path(history.path).parent)
     small_tasks()

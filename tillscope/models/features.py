@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import duration_literal, elapsed_days, moment_literal
+from tillscope.operators.grouping import per_key
 from tillscope.sources.scratch import materialize
 
 HORIZON = timedelta(days=90)
@@ -25,6 +27,11 @@ def histories(
     `lapsed` and `actual_revenue` describe the horizon after the moment, whose length is `window`
     times the usual 90 days. Every other column uses only purchases up to the moment.
     """
+    summarise = partial(_histories, moments=moments, horizon=horizon)
+    return per_key(sales, ["customer_id"], summarise, growth=len(moments))
+
+
+def _histories(sales: DataFrame, moments: Sequence[datetime], horizon: timedelta) -> DataFrame:
     sold_at, revenue, age = F.col("invoice_date"), F.col("revenue"), F.col("age")
     known = sold_at <= F.col("as_of")
     invoices = (
