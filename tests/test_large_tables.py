@@ -180,3 +180,16 @@ def test_a_ledger_is_seeded_in_tasks_of_bounded_size(spark, lines, tmp_path, sma
     sizes = ledger.read().groupBy(F.input_file_name()).count().collect()
     assert sum(size for _, size in sizes) == lines.count()
     assert max(size for _, size in sizes) < 7_500
+
+
+def test_a_history_sent_twice_is_cleaned_in_tasks_of_bounded_size(
+    spark, lines, tmp_path, small_tasks, settings
+):
+    twice = LineFiles(f"{tmp_path}/raw")
+    twice.write(lines.union(lines))
+    small_tasks()
+    settings("spark.sql.shuffle.partitions", 1)
+    working = jobs.clean(spark, twice, LineFiles(f"{tmp_path}/working")).working
+    sizes = working.groupBy(F.input_file_name()).count().collect()
+    assert sorted(working.collect()) == sorted(set(lines.collect()))
+    assert max(size for _, size in sizes) < 5_000

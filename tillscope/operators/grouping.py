@@ -60,10 +60,12 @@ def count_equal(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     Of a large table only the row hashes are shuffled at first. A row whose hash occurs once has no
     copy and stays where it lies. The others are shuffled and compared in all columns, so equal
     hashes never merge different rows; these moved rows are sorted by `order` within each task.
+    Those tasks are of bounded size even if every row has a copy.
     """
 
     def compared(suspects: DataFrame) -> DataFrame:
-        counted = suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        groups = suspects.groupBy(*suspects.columns)
+        counted = groups.agg(F.count("*").alias("copies")).drop("_row_hash")
         return counted.sortWithinPartitions(*order) if order else counted
 
     def shared(hashes: DataFrame) -> DataFrame:
@@ -75,4 +77,6 @@ def count_equal(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     repeated = materialize(per_key(rows.select(row_hash.alias("_row_hash")), ["_row_hash"], shared))
     suspects, single = sift(rows.select("*", evaluated_once(_row_hash=row_hash)), repeated)
     once = single.select(*rows.columns, F.lit(1).cast("long").alias("copies"))
-    return once.union(compared(suspects))
+    if tasks_for(rows, repeated.count()) == 1:
+        return once.union(compared(suspects.drop("_row_hash")))
+    return once.union(per_key(suspects, ["_row_hash"], compared))
