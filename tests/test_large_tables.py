@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, line, lines_of
+from tillscope.functions.money import MONEY
 from tillscope.incremental.ledger import Ledger
 from tillscope.jobs import cleaning as jobs
 from tillscope.models.cross_sell import make_offers
 from tillscope.models.features import histories
+from tillscope.models.forecasts import segments_as_of
 from tillscope.operators.baskets import product_affinity
 from tillscope.operators.cleaning import count_copies
 from tillscope.operators.gates import gate_summary
@@ -49,6 +51,22 @@ def lines(spark, history):
     return history.read(spark, "history")
 
 
+@pytest.fixture
+def invoices(spark):
+    # Made up for the test: 1,000 customers who buy all through two years and in 30 countries.
+    def drawn(seed, values):
+        return F.pmod(F.hash("id", F.lit(seed)), values)
+
+    sales = spark.range(40_000, numPartitions=2).select(
+        drawn(1, 1_000).cast("long").alias("customer_id"),
+        F.col("id").cast("string").alias("invoice_no"),
+        F.date_add(F.lit("2023-01-01"), drawn(2, 730)).cast("timestamp_ntz").alias("invoice_date"),
+        drawn(3, 30).cast("string").alias("country"),
+        (drawn(4, 500) + 1).cast(MONEY).alias("revenue"),
+    )
+    return sales.localCheckpoint()
+
+
 @pytest.fixture
 def small_tasks(settings):
     return lambda rows=5_000: settings("spark.tillscope.groupedRows", rows)
@@ -193,3 +211,13 @@ def test_a_history_sent_twice_is_cleaned_in_tasks_of_bounded_size(
     sizes = working.groupBy(F.input_file_name()).count().collect()
     assert sorted(working.collect()) == sorted(set(lines.collect()))
     assert max(size for _, size in sizes) < 5_000
+
+
+def test_past_segments_shuffle_the_invoices_once(spark, invoices, small_tasks, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    as_of = datetime(2024, 10, 1)
+    expected, in_two_steps = shuffled(spark, lambda: segments_as_of(invoices, as_of).collect())
+    small_tasks()
+    segments, moved = shuffled(spark, lambda: segments_as_of(invoices, as_of).collect())
+    assert sorted(segments) == sorted(expected)
+    assert moved < 0.9 * in_two_steps

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import moment_literal
 from tillscope.models.features import HORIZON, histories, latest_sale, training_set
+from tillscope.operators.grouping import per_key
 from tillscope.operators.rfm import customer_totals, with_recency
 from tillscope.operators.segments import per_segment, segment_metrics
 from tillscope.session import run_together
@@ -168,6 +169,13 @@ def forecast(sales: DataFrame, model_path: str, as_of: datetime) -> DataFrame:
     return PipelineModel.load(model_path).transform(known)
 
 
+def segments_as_of(sales: DataFrame, as_of: datetime) -> DataFrame:
+    """Each customer's `segment` at a moment, from one shuffle of the materialised sales."""
+    known = sales.where(F.col("invoice_date") <= moment_literal(as_of))
+    totals = per_key(known, ["customer_id"], customer_totals)
+    return segment_metrics(with_recency(totals, as_of)).select("customer_id", "segment")
+
+
 def segment_outlook(sales: DataFrame, model_path: str) -> DataFrame:
     """Train and store a spend model, and sum its forecasts for each of today's segments.
 
@@ -179,9 +187,7 @@ def segment_outlook(sales: DataFrame, model_path: str) -> DataFrame:
     lapses, revenue = F.sum("risk"), F.sum("predicted_revenue")
 
     def summed(forecasts: DataFrame, as_of: datetime, **sums: Column) -> DataFrame:
-        known = sales.where(F.col("invoice_date") <= moment_literal(as_of))
-        segmented = segment_metrics(with_recency(customer_totals(known), as_of))
-        labelled = segmented.select("customer_id", "segment").join(forecasts, "customer_id")
+        labelled = segments_as_of(sales, as_of).join(forecasts, "customer_id")
         return materialize(per_segment(labelled, *[sums[name].alias(name) for name in sums]))
 
     def expect() -> DataFrame:
