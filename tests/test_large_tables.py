@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -19,6 +20,7 @@ from tillscope.models.forecasts import segments_as_of
 from tillscope.operators.baskets import product_affinity
 from tillscope.operators.cleaning import count_copies
 from tillscope.operators.gates import gate_summary
+from tillscope.operators.joins import absent_from
 from tillscope.operators.sales import line_sales
 from tillscope.plans.marketing import segment_top_products
 from tillscope.sources.csv_lines import CsvLayout
@@ -221,3 +223,17 @@ def test_past_segments_shuffle_the_invoices_once(spark, invoices, small_tasks, s
     segments, moved = shuffled(spark, lambda: segments_as_of(invoices, as_of).collect())
     assert sorted(segments) == sorted(expected)
     assert moved < 0.9 * in_two_steps
+
+
+def test_arrivals_that_are_surely_new_are_not_shuffled(spark, lines, settings):
+    # The hashes of these two lines are equal, and the arrivals have a narrower type.
+    old, new = line(stock_code=None, description="x"), line(stock_code="x", description=None)
+    resent = [*lines.distinct().take(200), line(country=None)]
+    stored = lines_of(spark, old, line(quantity=2**40), *resent).localCheckpoint()
+    arrivals = lines.union(lines_of(spark, new, *resent)).distinct()
+    arrivals = arrivals.withColumn("quantity", F.col("quantity").cast("int")).localCheckpoint()
+    settings("spark.tillscope.broadcastBytes", 1_000)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    absent, moved = shuffled(spark, lambda: absent_from(arrivals, stored, lines.columns).collect())
+    assert Counter(absent) == Counter(arrivals.collect()) - Counter(stored.collect())
+    assert moved < moving_all(arrivals) / 3

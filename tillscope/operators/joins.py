@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillscope.functions.rows import evaluated_once
 from tillscope.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tillscope.broadcastBytes"
@@ -130,12 +131,22 @@ def absent_from(
     """The materialised `arrivals` whose key is not in `stored`, where null equals null.
 
     Arrivals have one row per key, and so does `stored` unless it has `repeats`. An anti-join would
-    shuffle all of `stored`, so that is first thinned in its scan.
+    shuffle all of `stored`, so that is first thinned in its scan. Of many arrivals, those that are
+    surely new stay out of the shuffle as well.
     """
     known = possibly_in(stored.select(*keys), arrivals.select(*keys))
     known = (known.distinct() if repeats else known).toDF(*[f"_stored_{key}" for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-    return arrivals.join(known, same_key, "left_anti")
+    if fits_broadcast(arrivals):
+        return arrivals.join(known, same_key, "left_anti")
+
+    known = materialize(known)
+    as_stored = F.xxhash64(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
+    suspects, new = sift(
+        arrivals.select("*", evaluated_once(_key_hash=as_stored)),
+        known.select(F.xxhash64(*known.columns).alias("_key_hash")),
+    )
+    return new.union(suspects.join(known, same_key, "left_anti")).drop("_key_hash")
 
 
 def restricted_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
