@@ -14,6 +14,7 @@ from tests.support import assert_rows, line, lines_of
 from tillscope.functions.money import MONEY
 from tillscope.incremental.ledger import Ledger
 from tillscope.jobs import cleaning as jobs
+from tillscope.jobs.deliveries import DeliveryStore
 from tillscope.models.cross_sell import make_offers
 from tillscope.models.features import histories
 from tillscope.models.forecasts import segments_as_of
@@ -21,6 +22,7 @@ from tillscope.operators.baskets import product_affinity
 from tillscope.operators.cleaning import count_copies
 from tillscope.operators.gates import gate_summary
 from tillscope.operators.joins import absent_from
+from tillscope.operators.rfm import customer_totals
 from tillscope.operators.sales import line_sales
 from tillscope.plans.marketing import segment_top_products
 from tillscope.sources.csv_lines import CsvLayout
@@ -69,6 +71,26 @@ def invoices(spark):
     return sales.localCheckpoint()
 
 
+@pytest.fixture
+def feed(lines):
+    # Made up for the test: every line is delivered, and those of one product again a day later.
+    def upload(rows, day):
+        received = F.lit(f"2024-02-0{day}").cast("timestamp_ntz")
+        return rows.withColumns({"upload_id": F.lit(day).cast("long"), "received_at": received})
+
+    return upload(lines.where("stock_code = 'S1'"), 2).union(upload(lines, 1)).localCheckpoint()
+
+
+@pytest.fixture
+def store(spark, tmp_path, small_tasks, settings):
+    """A store with one old line, to which the whole feed is a large delivery."""
+    small_tasks()
+    settings("spark.tillscope.broadcastBytes", 1_000_000)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    old = line(customer_id=-1, invoice_date=datetime(2023, 6, 1))
+    return DeliveryStore(lines_of(spark, old), str(tmp_path))
+
+
 @pytest.fixture
 def small_tasks(settings):
     return lambda rows=5_000: settings("spark.tillscope.groupedRows", rows)
@@ -237,3 +259,13 @@ def test_arrivals_that_are_surely_new_are_not_shuffled(spark, lines, settings):
     absent, moved = shuffled(spark, lambda: absent_from(arrivals, stored, lines.columns).collect())
     assert Counter(absent) == Counter(arrivals.collect()) - Counter(stored.collect())
     assert moved < moving_all(arrivals) / 3
+
+
+def test_upserting_customers_shuffles_whole_deliveries_only_once(spark, lines, feed, store):
+    customers, moved = shuffled(spark, lambda: store.upsert_customers(feed))
+    expected = customer_totals(line_sales(lines.distinct())).collect()
+    inserted = customers.where("change = 'inserted'").drop("change").collect()
+    assert sorted(inserted) == sorted(expected)
+    received = Counter(row.first_received_at for row in store.ledger.lines().collect())
+    assert received == {None: 1, datetime(2024, 2, 1): 18_000}
+    assert moved < 2 * moving_all(feed)

@@ -13,6 +13,7 @@ from tillscope.functions import rules
 from tillscope.functions.dates import moment_literal, month_of
 from tillscope.incremental.batch_table import INITIAL_BATCH, NO_BATCH, BatchTable
 from tillscope.operators.cleaning import count_copies
+from tillscope.operators.grouping import merge_equal
 from tillscope.operators.joins import absent_from
 from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from tillscope.sources.scratch import materialize
@@ -87,8 +88,9 @@ class Ledger(BatchTable):
         last = self.last_batch()
         if batch <= last:
             return
-        first_received = F.min("received_at").alias("first_received_at")
-        arrivals = _with_dates(delivered.groupBy(*TRANSACTION_COLUMNS).agg(first_received))
+        received = F.col("received_at").alias("first_received_at")
+        copies = delivered.select(*TRANSACTION_COLUMNS, received)
+        arrivals = _with_dates(merge_equal(copies, "first_received_at", F.min))
         if last != NO_BATCH:
             arrivals = materialize(arrivals)
             stored = in_days_of(self.read(), arrivals)

@@ -8,7 +8,7 @@ scan their input several times, so it should be stored or materialised.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.rows import evaluated_once
@@ -55,7 +55,17 @@ def per_key(
 
 
 def count_equal(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Each distinct row with its exact number of `copies`, where null equals null.
+    """Each distinct row with its exact number of `copies`, by `merge_equal`."""
+    counted = rows.withColumn("copies", F.lit(1).cast("long"))
+    return merge_equal(counted, "copies", F.count, order)
+
+
+def merge_equal(
+    rows: DataFrame, measure: str, combine: Callable[[str], Column], order: Sequence[str] = ()
+) -> DataFrame:
+    """One row for all that are equal apart from their `measure`, where null equals null.
+
+    The aggregate `combine` gives their joint measure, and must leave that of a single row as it is.
 
     Of a large table only the row hashes are shuffled at first. A row whose hash occurs once has no
     copy and stays where it lies. The others are shuffled and compared in all columns, so equal
@@ -64,19 +74,19 @@ def count_equal(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """
 
     def compared(suspects: DataFrame) -> DataFrame:
-        groups = suspects.groupBy(*suspects.columns)
-        counted = groups.agg(F.count("*").alias("copies")).drop("_row_hash")
-        return counted.sortWithinPartitions(*order) if order else counted
+        groups = suspects.groupBy(*suspects.drop(measure).columns)
+        merged = groups.agg(combine(measure).alias(measure)).select(*rows.columns)
+        return merged.sortWithinPartitions(*order) if order else merged
 
     def shared(hashes: DataFrame) -> DataFrame:
         return hashes.groupBy("_row_hash").count().where("count > 1").select("_row_hash")
 
     if tasks_for(rows, rows.count()) == 1:
         return compared(rows)
-    row_hash = F.xxhash64(*rows.columns)
+    row_hash = F.xxhash64(*rows.drop(measure).columns)
     repeated = materialize(per_key(rows.select(row_hash.alias("_row_hash")), ["_row_hash"], shared))
     suspects, single = sift(rows.select("*", evaluated_once(_row_hash=row_hash)), repeated)
-    once = single.select(*rows.columns, F.lit(1).cast("long").alias("copies"))
+    once = single.drop("_row_hash")
     if tasks_for(rows, repeated.count()) == 1:
         return once.union(compared(suspects.drop("_row_hash")))
     return once.union(per_key(suspects, ["_row_hash"], compared))
