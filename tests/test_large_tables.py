@@ -24,6 +24,7 @@ from tillscope.operators.gates import gate_summary
 from tillscope.operators.joins import absent_from
 from tillscope.operators.rfm import customer_totals
 from tillscope.operators.sales import line_sales
+from tillscope.operators.segments import segment_customers
 from tillscope.plans.marketing import segment_top_products
 from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.scratch import scratch_folder
@@ -269,3 +270,11 @@ def test_upserting_customers_shuffles_whole_deliveries_only_once(spark, lines, f
     received = Counter(row.first_received_at for row in store.ledger.lines().collect())
     assert received == {None: 1, datetime(2024, 2, 1): 18_000}
     assert moved < 2 * moving_all(feed)
+
+
+def test_refreshing_segments_shuffles_whole_deliveries_only_once(spark, feed, store):
+    changes, moved = shuffled(spark, lambda: store.refresh_segments(feed))
+    expected = segment_customers(store.ledger.lines()).where("customer_id >= 0")
+    new = changes.where("movement = 'new'").select("customer_id", "new_segment")
+    assert sorted(new.collect()) == sorted(expected.select("customer_id", "segment").collect())
+    assert moved < 2 * moving_all(feed)
