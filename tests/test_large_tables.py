@@ -22,6 +22,7 @@ from tillscope.operators.baskets import product_affinity
 from tillscope.operators.cleaning import count_copies
 from tillscope.operators.gates import gate_summary
 from tillscope.operators.joins import absent_from
+from tillscope.operators.revenue import revenue_cube
 from tillscope.operators.rfm import customer_totals
 from tillscope.operators.sales import line_sales
 from tillscope.operators.segments import segment_customers
@@ -278,3 +279,31 @@ def test_refreshing_segments_shuffles_whole_deliveries_only_once(spark, feed, st
     new = changes.where("movement = 'new'").select("customer_id", "new_segment")
     assert sorted(new.collect()) == sorted(expected.select("customer_id", "segment").collect())
     assert moved < 2 * moving_all(feed)
+
+
+def test_the_cube_does_not_shuffle_customers_once_per_subtotal(spark, invoices, small_tasks):
+    # One account is too heavy for a task, and some invoices span cells or lack a country.
+    sales = invoices.withColumns(
+        {
+            "customer_id": F.greatest("customer_id", F.lit(300)),
+            "invoice_no": (F.col("invoice_no").cast("int") % 39_900).cast("string"),
+            "country": F.nullif(F.left("country", F.lit(1)), F.lit("1")),
+        }
+    )
+    segment = (F.col("customer_id") % 2).cast("string").alias("segment")
+    segmented = sales.select("customer_id", segment).distinct().localCheckpoint()
+    dimensions = ["segment", "month", "country"]
+    expected = (
+        sales.select("*", segment, F.date_format("invoice_date", "yyyy-MM").alias("month"))
+        .cube(*dimensions)
+        .agg(
+            *[F.grouping(name) == 1 for name in dimensions],
+            F.count_distinct("customer_id"),
+            F.count_distinct("invoice_no"),
+            F.sum("revenue"),
+        )
+    )
+    small_tasks(40_000)
+    cube, moved = shuffled(spark, lambda: revenue_cube(sales, segmented).collect())
+    assert Counter(row[3:6] + row[:3] + row[6:] for row in cube) == Counter(expected.collect())
+    assert moved < 2.5 * moving_all(sales)

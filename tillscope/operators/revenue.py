@@ -1,16 +1,19 @@
 """Where revenue comes from: its concentration, its breakdown, and its growth by cohort."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import month_of
 from tillscope.functions.money import line_revenue
+from tillscope.functions.rows import as_rows
+from tillscope.operators.grouping import per_key
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import centred_rank, cumulative_counts
 from tillscope.operators.stacking import sums_of, union_all
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import materialize, spool
 
 TOP_PERCENTS = (1, 5, 10, 20, 50)
 
@@ -52,33 +55,52 @@ def _cube(cells: DataFrame, *measures: Column) -> DataFrame:
     return cells.cube(*CUBE_FLAGS).agg(*flags, *measures)
 
 
+def _invoice_cells(sales: DataFrame) -> DataFrame:
+    """The revenue of each invoice in each cell, and whether it lies in that cell `alone`."""
+    return (
+        sales.groupBy(*CUBE_FLAGS, "invoice_no")
+        .agg(F.sum("revenue").alias("revenue"))
+        .withColumn("alone", F.count("*").over(Window.partitionBy("invoice_no")) == 1)
+    )
+
+
+def _buyer_cells(sales: DataFrame) -> DataFrame:
+    """Each customer once for every cell and every subtotal in which they bought."""
+    groupings = as_rows(
+        dict(zip(CUBE_FLAGS.values(), flags, strict=True))
+        for flags in product((False, True), repeat=len(CUBE_FLAGS))
+    )
+    return (
+        sales.select("customer_id", *CUBE_FLAGS)
+        .distinct()
+        .select("*", groupings)
+        .withColumns({name: F.when(~F.col(flag), F.col(name)) for name, flag in CUBE_FLAGS.items()})
+        .distinct()
+    )
+
+
 def revenue_cube(sales: DataFrame, segmented: DataFrame) -> DataFrame:
     """Customers, invoices and revenue by segment, month and country, with every subtotal.
 
     A cube with two distinct counts would shuffle each sale sixteen times. But nearly every invoice
     lies in a single cell, and such invoices add up just as revenue does. Only the few others, and
-    one row per customer and cell, need counting in each of the eight groupings.
+    one row per customer and cell, need counting in each of the eight groupings. Sales are shuffled
+    by customer before they are repeated for those groupings, so only counts are shuffled after.
     """
     dated = with_segment(sales, segmented).withColumn("month", month_of(F.col("invoice_date")))
-    invoices = materialize(
-        dated.groupBy(*CUBE_FLAGS, "invoice_no")
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("alone", F.count("*").over(Window.partitionBy("invoice_no")) == 1)
-    )
+    dated = spool(dated.select(*CUBE_FLAGS, "customer_id", "invoice_no", "revenue"))
+    invoices = materialize(per_key(dated, ["invoice_no"], _invoice_cells))
     cells = invoices.groupBy(*CUBE_FLAGS).agg(
         F.count_if("alone").alias("invoices"), F.sum("revenue").alias("revenue")
     )
-    buyers = dated.select(*CUBE_FLAGS, "customer_id").distinct()
+    buyers = per_key(dated, ["customer_id"], _buyer_cells, growth=2 ** len(CUBE_FLAGS))
+    place = [*CUBE_FLAGS.values(), *CUBE_FLAGS]
     parts = [
-        _cube(buyers, F.count_distinct("customer_id").alias("customers")),
+        buyers.groupBy(*place).agg(F.count("customer_id").alias("customers")),
         _cube(invoices.where(~F.col("alone")), F.count_distinct("invoice_no").alias("invoices")),
         _cube(cells, *sums_of("invoices", "revenue")),
     ]
-    return (
-        union_all(*parts)
-        .groupBy(*CUBE_FLAGS.values(), *CUBE_FLAGS)
-        .agg(*sums_of("customers", "invoices", "revenue"))
-    )
+    return union_all(*parts).groupBy(*place).agg(*sums_of("customers", "invoices", "revenue"))
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
