@@ -307,3 +307,10 @@ def test_the_cube_does_not_shuffle_customers_once_per_subtotal(spark, invoices,
     cube, moved = shuffled(spark, lambda: revenue_cube(sales, segmented).collect())
     assert Counter(row[3:6] + row[:3] + row[6:] for row in cube) == Counter(expected.collect())
     assert moved < 2.5 * moving_all(sales)
+
+
+def test_restating_months_shuffles_whole_deliveries_only_once(spark, feed, store):
+    months, moved = shuffled(spark, lambda: store.restate_months(feed))
+    expected = [("2023-06", 1, 0, "unchanged"), ("2024-01", 3_000, 18_000, "new")]
+    assert sorted(months.drop("revenue").collect()) == expected
+    assert moved < 2 * moving_all(feed)
