@@ -26,6 +26,7 @@ from tillscope.operators.revenue import revenue_cube
 from tillscope.operators.rfm import customer_totals
 from tillscope.operators.sales import line_sales
 from tillscope.operators.segments import segment_customers
+from tillscope.plans.estimates import approx_line_quartiles
 from tillscope.plans.marketing import segment_top_products
 from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.scratch import scratch_folder
@@ -314,3 +315,14 @@ def test_restating_months_shuffles_whole_deliveries_only_once(spark, feed, store
     expected = [("2023-06", 1, 0, "unchanged"), ("2024-01", 3_000, 18_000, "new")]
     assert sorted(months.drop("revenue").collect()) == expected
     assert moved < 2 * moving_all(feed)
+
+
+def test_quartiles_sketch_each_distinct_line_where_it_lies(spark, history, lines, small_tasks):
+    data_dir = str(Path(history.path).parent)
+    small_tasks()
+    rows, moved = shuffled(spark, lambda: approx_line_quartiles(spark, data_dir).collect())
+    assert Counter((row.period, row.n) for row in rows) == {
+        ("2024-01", 18_000): 3,
+        ("all", 18_000): 3,
+    }
+    assert moved < moving_all(lines) / 2
