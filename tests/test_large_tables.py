@@ -27,7 +27,7 @@ from tillscope.operators.rfm import customer_totals
 from tillscope.operators.sales import line_sales
 from tillscope.operators.segments import segment_customers
 from tillscope.plans.estimates import approx_line_quartiles
-from tillscope.plans.exploration import exploratory_summary
+from tillscope.plans.exploration import exploratory_summary, line_revenue
 from tillscope.plans.marketing import segment_top_products
 from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.scratch import scratch_folder
@@ -335,3 +335,11 @@ def test_the_summary_does_not_group_all_lines(spark, history, lines, small_tasks
     summary, moved = shuffled(spark, lambda: exploratory_summary(spark, data_dir).first())
     assert (summary.row_count, summary.unique_invoices) == (18_000, 3_000)
     assert moved < moving_all(lines) / 2
+
+
+def test_line_revenue_does_not_group_all_lines(spark, history, lines, small_tasks):
+    data_dir = str(Path(history.path).parent)
+    small_tasks()
+    sales, moved = shuffled(spark, lambda: line_revenue(spark, data_dir).collect())
+    assert Counter(row[:-1] for row in sales) == Counter(set(lines.collect()))
+    assert moved < moving_all(lines) / 4
