@@ -29,6 +29,7 @@ from tillscope.operators.segments import segment_customers
 from tillscope.plans.estimates import approx_line_quartiles
 from tillscope.plans.exploration import exploratory_summary, line_revenue
 from tillscope.plans.marketing import segment_top_products
+from tillscope.plans.segments import chart_tables
 from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import constant_table
@@ -343,3 +344,12 @@ def test_line_revenue_does_not_group_all_lines(spark, history, lines, small_task
     sales, moved = shuffled(spark, lambda: line_revenue(spark, data_dir).collect())
     assert Counter(row[:-1] for row in sales) == Counter(set(lines.collect()))
     assert moved < moving_all(lines) / 4
+
+
+def test_charts_do_not_group_all_lines(spark, history, lines, small_tasks):
+    data_dir = str(Path(history.path).parent)
+    small_tasks()
+    points, moved = shuffled(spark, lambda: chart_tables(spark, data_dir).collect())
+    one_per_panel = {row.customer_id: 3 for row in lines.collect()}
+    assert Counter(point.customer_id for point in points) == one_per_panel
+    assert moved < moving_all(lines) / 2
