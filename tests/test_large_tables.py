@@ -29,7 +29,7 @@ from tillscope.operators.segments import segment_customers
 from tillscope.plans.estimates import approx_line_quartiles
 from tillscope.plans.exploration import exploratory_summary, line_revenue
 from tillscope.plans.marketing import segment_top_products
-from tillscope.plans.segments import chart_tables
+from tillscope.plans.segments import chart_tables, insights_report
 from tillscope.sources.csv_lines import CsvLayout
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import constant_table
@@ -353,3 +353,11 @@ def test_charts_do_not_group_all_lines(spark, history, lines, small_tasks):
     one_per_panel = {row.customer_id: 3 for row in lines.collect()}
     assert Counter(point.customer_id for point in points) == one_per_panel
     assert moved < moving_all(lines) / 2
+
+
+def test_the_report_does_not_group_all_lines(spark, history, lines, small_tasks):
+    data_dir = str(Path(history.path).parent)
+    small_tasks()
+    headlines, moved = shuffled(spark, lambda: insights_report(spark, data_dir).collect())
+    assert len(headlines) == 1
+    assert moved < moving_all(lines) / 2
