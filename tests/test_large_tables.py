@@ -60,6 +60,20 @@ def lines(spark, history):
     return history.read(spark, "history")
 
 
+@pytest.fixture
+def catalogue_lines(spark, lines):
+    # Made up for the test: each product has one description, and a few have odd texts.
+    texts = [(None, "x"), ("x", None), (None, None), ("", ""), ("x", "y"), ("X", "y ")]
+    odd = [
+        line(stock_code=code, description=text, quantity=n, invoice_date=datetime(2024, 1, 2))
+        for code, text in [*texts, ("x", "é" * 300)]
+        for n in range(1, 41)
+    ]
+    product = (F.substring("stock_code", 2, 3).cast("int") % 300).cast("string")
+    listed = lines.withColumns({"stock_code": product, "description": F.sha2(product, 512)})
+    return listed.union(lines_of(spark, *odd)).distinct().localCheckpoint()
+
+
 @pytest.fixture
 def invoices(spark):
     # Made up for the test: 1,000 customers who buy all through two years and in 30 countries.
@@ -361,3 +375,14 @@ def test_the_report_does_not_group_all_lines(spark, history, lines, small_tasks)
     headlines, moved = shuffled(spark, lambda: insights_report(spark, data_dir).collect())
     assert len(headlines) == 1
     assert moved < moving_all(lines) / 2
+
+
+def test_a_ledger_is_seeded_without_shuffling_frequent_texts(
+    spark, catalogue_lines, tmp_path, small_tasks
+):
+    small_tasks()
+    ledger = Ledger(spark, str(tmp_path))
+    _, moved = shuffled(spark, lambda: ledger.seed(catalogue_lines))
+    stored = ledger.lines().drop("first_received_at")
+    assert Counter(stored.collect()) == Counter(catalogue_lines.collect())
+    assert moved < 0.7 * moving_all(catalogue_lines)

@@ -123,14 +123,16 @@ class BatchTable:
         """The initial batch may be of any size, so it is counted. Spark sizes the later ones."""
         return tasks_for(rows, rows.count()) if span[1] == INITIAL_BATCH else 1
 
+    def _in_ranges(self, rows: DataFrame, tasks: int) -> DataFrame:
+        # The hash spreads a value that holds many rows over several files.
+        keys = [*self.partition_by, *self.sort_by, F.hash(*rows.columns)]
+        return rows.repartitionByRange(*([tasks, *keys] if tasks > 1 else keys))
+
     def _write(self, span: Span, rows: DataFrame) -> None:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.sort_by:
-            # The hash spreads a value that holds many rows over several files.
-            order = [*self.partition_by, *self.sort_by]
-            keys, tasks = [*order, F.hash(*self.schema.names)], self._sort_tasks(span, rows)
-            ranged = rows.repartitionByRange(*([tasks, *keys] if tasks > 1 else keys))
-            rows = ranged.sortWithinPartitions(*order)
+            ranged = self._in_ranges(rows, self._sort_tasks(span, rows))
+            rows = ranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

@@ -13,6 +13,7 @@ from tillscope.functions import rules
 from tillscope.functions.dates import moment_literal, month_of
 from tillscope.incremental.batch_table import INITIAL_BATCH, NO_BATCH, BatchTable
 from tillscope.operators.cleaning import count_copies
+from tillscope.operators.code_book import CodeBook
 from tillscope.operators.grouping import merge_equal
 from tillscope.operators.joins import absent_from
 from tillscope.schema import DELIVERY_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
@@ -101,6 +102,14 @@ class Ledger(BatchTable):
         """The eight transaction columns and `first_received_at` of every line."""
         return self.read().drop("day", "month")
 
+    def _in_ranges(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Product texts are the bulk of a line, so those of a large history travel as codes."""
+        if tasks == 1:
+            return super()._in_ranges(rows, tasks)
+        products = CodeBook(rows.sample(1 / tasks, seed=0), ["stock_code", "description"])
+        ranged = super()._in_ranges(products.encode(rows), tasks)
+        return products.decode(ranged).select(*rows.columns)
+
 
 def incomplete_rows(deliveries: DataFrame) -> DataFrame:
     """The delivered rows that lack a required field, with upload, reason and number of copies."""
