@@ -386,3 +386,11 @@ def test_a_ledger_is_seeded_without_shuffling_frequent_texts(
     stored = ledger.lines().drop("first_received_at")
     assert Counter(stored.collect()) == Counter(catalogue_lines.collect())
     assert moved < 0.7 * moving_all(catalogue_lines)
+
+
+def test_restating_months_sorts_a_large_delivery_in_tasks_of_bounded_size(feed, store, settings):
+    settings("spark.sql.shuffle.partitions", 1)
+    added = store.restate_months(feed).select("month", "added_lines")
+    sizes = store.ledger.read().groupBy(F.input_file_name()).count().collect()
+    assert sorted(added.collect()) == [("2023-06", 0), ("2024-01", 18_000)]
+    assert max(size for _, size in sizes) < 5_000

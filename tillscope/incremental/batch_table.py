@@ -59,12 +59,15 @@ class BatchTable:
         """Whether the table is already at or past this batch."""
         return batch <= self.last_batch()
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add `rows` as the given batch, unless the table already has it."""
+    def append(self, batch: int, rows: DataFrame, expected_rows: int = 0) -> None:
+        """Add `rows` as the given batch, unless the table already has it.
+
+        `expected_rows` only decides how many tasks sort them.
+        """
         chain = self._chain()
         if batch > _end_of(chain):
             chain.append((_end_of(chain), batch))
-            self._write(chain[-1], rows)
+            self._write(chain[-1], self._laid_out(chain[-1], rows, expected_rows))
         # The initial batch outweighs many later ones and is never rewritten.
         later = [span for span in chain if span[1] > INITIAL_BATCH]
         for first, (after, through) in enumerate(later[: 1 - FAN_IN]):
@@ -116,23 +119,26 @@ class BatchTable:
         return rows.select(*self.schema.names)
 
     def _merge(self, chain: list[Span]) -> None:
-        rows = self._current(chain)
-        self._write((chain[0][0], _end_of(chain)), rows if self.sort_by else rows.hint("rebalance"))
+        rows, span = self._current(chain), (chain[0][0], _end_of(chain))
+        self._write(span, self._laid_out(span, rows if self.sort_by else rows.hint("rebalance")))
 
-    def _sort_tasks(self, span: Span, rows: DataFrame) -> int:
-        """The initial batch may be of any size, so it is counted. Spark sizes the later ones."""
-        return tasks_for(rows, rows.count()) if span[1] == INITIAL_BATCH else 1
+    def _sort_tasks(self, span: Span, rows: DataFrame, expected_rows: int) -> int:
+        """The initial batch is counted. Spark sizes a later one unless many rows are expected."""
+        return tasks_for(rows, rows.count() if span[1] == INITIAL_BATCH else expected_rows)
 
     def _in_ranges(self, rows: DataFrame, tasks: int) -> DataFrame:
         # The hash spreads a value that holds many rows over several files.
         keys = [*self.partition_by, *self.sort_by, F.hash(*rows.columns)]
         return rows.repartitionByRange(*([tasks, *keys] if tasks > 1 else keys))
 
-    def _write(self, span: Span, rows: DataFrame) -> None:
+    def _laid_out(self, span: Span, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.sort_by:
-            ranged = self._in_ranges(rows, self._sort_tasks(span, rows))
-            rows = ranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if not self.sort_by:
+            return rows
+        ranged = self._in_ranges(rows, self._sort_tasks(span, rows, expected_rows))
+        return ranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
+
+    def _write(self, span: Span, rows: DataFrame) -> None:
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

@@ -92,18 +92,19 @@ class Ledger(BatchTable):
         received = F.col("received_at").alias("first_received_at")
         copies = delivered.select(*TRANSACTION_COLUMNS, received)
         arrivals = _with_dates(merge_equal(copies, "first_received_at", F.min))
-        if last != NO_BATCH:
-            arrivals = materialize(arrivals)
-            stored = in_days_of(self.read(), arrivals)
-            arrivals = absent_from(arrivals, stored, TRANSACTION_COLUMNS)
-        self.append(batch, arrivals)
+        if last == NO_BATCH:
+            self.append(batch, arrivals)
+            return
+        arrivals = materialize(arrivals)
+        stored = in_days_of(self.read(), arrivals)
+        self.append(batch, absent_from(arrivals, stored, TRANSACTION_COLUMNS), arrivals.count())
 
     def lines(self) -> DataFrame:
         """The eight transaction columns and `first_received_at` of every line."""
         return self.read().drop("day", "month")
 
     def _in_ranges(self, rows: DataFrame, tasks: int) -> DataFrame:
-        """Product texts are the bulk of a line, so those of a large history travel as codes."""
+        """Product texts are the bulk of a line, so those of a large batch travel as codes."""
         if tasks == 1:
             return super()._in_ranges(rows, tasks)
         products = CodeBook(rows.sample(1 / tasks, seed=0), ["stock_code", "description"])
