@@ -23,6 +23,8 @@ _SPLIT_KEYS = 100_000
 _SAMPLED_PER_TASK = 100
 # A Bloom filter has one 64-bit word per two keys, up to this many, which bounds its broadcast.
 _MOST_FILTER_WORDS = 4_000_000
+# Shuffling so few arrivals costs less than the checkpoint and the filter that would spare them.
+_FEW_ARRIVALS = 1_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -137,7 +139,7 @@ def absent_from(
     known = possibly_in(stored.select(*keys), arrivals.select(*keys))
     known = (known.distinct() if repeats else known).toDF(*[f"_stored_{key}" for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-    if fits_broadcast(arrivals):
+    if fits_broadcast(arrivals) or arrivals.count() <= _FEW_ARRIVALS:
         return arrivals.join(known, same_key, "left_anti")
 
     known = materialize(known)
